@@ -1,0 +1,42 @@
+"""Joins against lookup tables that grow with the data. Nothing is broadcast before it has been measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTES_PER_ROW = 32
+_BYTES_PER_FIELD = 8
+
+
+def broadcast_if_small(lookup: DataFrame, budget: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a table for broadcast if it fits the budget, and for a shuffle join if not."""
+    size = lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0
+    return lookup.hint("broadcast" if size <= budget else "merge")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str, budget: int = BROADCAST_BYTES) -> DataFrame:
+    """Left-join rows to a lookup with one row per key, however unevenly the rows are spread over the keys.
+
+    ``weight`` is the lookup's positive measure of how common each key is. A lookup within the budget
+    is broadcast whole. Of a larger one, an entry is broadcast if its share of the weight is at least
+    its share of the budget, so these entries together cannot exceed the budget. Only the rows of the
+    remaining keys are shuffled, and each of those keys is rare.
+    """
+    size = _row_bytes(lookup)
+    total_size, total_weight = lookup.agg(F.sum(size), F.sum(weight)).first()
+    if (total_size or 0) <= budget:
+        return rows.join(F.broadcast(lookup), key, "left")
+
+    is_common = F.col(weight) / total_weight >= size / budget
+    tried = rows.join(F.broadcast(lookup.where(is_common)), key, "left")
+    is_settled = F.col(weight).isNotNull() | F.col(key).isNull()
+    rare = tried.where(~is_settled).select(*rows.columns).join(lookup.where(~is_common).hint("merge"), key, "left")
+    return tried.where(is_settled).unionByName(rare)
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """The memory that a row of numbers and strings takes in a join's hash table."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    return sum(texts, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("long"))

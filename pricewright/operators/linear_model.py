@@ -1,0 +1,94 @@
+"""A frozen linear model and its formula.
+
+A prediction is ``intercept + sum(coef * (x - mean) / std)``. A gap in x takes the feature's fill, and a
+feature whose deviation is 0 adds nothing. The formula is one column expression, so scoring needs no
+vector, UDF or shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pricewright.errors import InvalidInput
+from pricewright.functions.numbers import fill_gap
+from pricewright.operators.features import FeatureScale, Preparation
+from pricewright.schema import require_features
+
+INTERCEPT = "intercept"
+FEATURE_PARAMETERS = ("fill", "mean", "std", "coef")
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A preparation, the weights of the standardised features and an intercept."""
+
+    preparation: Preparation
+    coefs: tuple[float, ...]
+    intercept: float
+
+    @property
+    def features(self) -> list[str]:
+        return self.preparation.features
+
+    @property
+    def terms(self) -> list[tuple[FeatureScale, float]]:
+        """Each feature's scale with its weight."""
+        return list(zip(self.preparation.scales, self.coefs, strict=True))
+
+    @property
+    def unit_coefs(self) -> list[float]:
+        """What one unscaled unit of each feature adds."""
+        return [coef / scale.std if scale.std else 0.0 for scale, coef in self.terms]
+
+    @property
+    def unit_intercept(self) -> float:
+        """The intercept that goes with ``unit_coefs``."""
+        return self.intercept - sum(coef * scale.mean for coef, scale in zip(self.unit_coefs, self.preparation.scales))
+
+    def effects(self) -> dict[str, Column]:
+        """What each feature adds to a row's prediction."""
+        return {
+            scale.name: coef * (scale.filled() - scale.mean) / scale.std if scale.std else F.lit(0.0)
+            for scale, coef in self.terms
+        }
+
+    def prediction(self) -> Column:
+        return sum(self.effects().values(), F.lit(self.intercept))
+
+    def parameters(self) -> dict[str, float]:
+        """Everything the model has learned, under the names of ``parameter_names``."""
+        values = [value for scale, coef in self.terms for value in (scale.fill, scale.mean, scale.std, coef)]
+        return dict(zip(parameter_names(self.features), [self.intercept, *values]))
+
+    @classmethod
+    def from_parameters(cls, parameters: Mapping[str, float]) -> LinearModel:
+        """The inverse of ``parameters``. The ``_coef`` entries give the features and their order."""
+        features = [name.removesuffix("_coef") for name in parameters if name.endswith("_coef")]
+        require_features(features)
+        absent = [name for name in parameter_names(features) if parameters.get(name) is None]
+        if absent:
+            raise InvalidInput(f"the model lacks {absent}")
+        scales = [
+            FeatureScale(name, parameters[f"{name}_fill"], parameters[f"{name}_mean"], parameters[f"{name}_std"])
+            for name in features
+        ]
+        coefs = [parameters[f"{name}_coef"] for name in features]
+        return cls(Preparation(tuple(scales)), tuple(coefs), parameters[INTERCEPT])
+
+
+def parameter_names(features: Sequence[str]) -> list[str]:
+    """``intercept``, then ``<feature>_fill``, ``_mean``, ``_std`` and ``_coef`` for each feature."""
+    return [INTERCEPT, *(f"{name}_{part}" for name in features for part in FEATURE_PARAMETERS)]
+
+
+def prediction_from(parameter: Callable[[str], Column], features: Sequence[str]) -> Column:
+    """The formula for rows that each bring their own model; null where the parameters are null."""
+    total = parameter(INTERCEPT)
+    for name in features:
+        fill, mean, std, coef = (parameter(f"{name}_{part}") for part in FEATURE_PARAMETERS)
+        total += F.when(std != 0, coef * (fill_gap(F.col(name), fill) - mean) / std).otherwise(0.0)
+    return total

@@ -1,0 +1,118 @@
+"""Linear fits. Spark reduces the rows to their moments; what is left is one equation per feature."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from pricewright.operators.features import Preparation
+from pricewright.operators.linear_model import INTERCEPT, LinearModel
+from pricewright.operators.moments import Moments, measure
+from pricewright.schema import RecordSchema
+from pricewright.sources.frames import small_frame
+
+# A mix of standardised features with less variance than this counts as collinear.
+MIN_VARIANCE = 1e-9
+LASSO_TOLERANCE = 1e-12
+MAX_LASSO_SWEEPS = 100_000
+
+
+@dataclass(frozen=True, eq=False)
+class NormalEquations:
+    """The centred sums of products of standardised features: among themselves (``gram``) and with the label."""
+
+    preparation: Preparation
+    count: int
+    label_mean: float
+    label_std: float
+    gram: np.ndarray
+    cross: np.ndarray
+
+    @classmethod
+    def of(cls, moments: Moments, fills: Sequence[float] | None = None) -> NormalEquations:
+        """Fill gaps, by default with the rows' own means, and standardise."""
+        *features, label = [moments.known_values(name) for name in moments.schema.numbers]
+        fills = fills or [feature.mean_fill() for feature in features]
+        preparation = Preparation(tuple(feature.scale(fill) for feature, fill in zip(features, fills)))
+        label_scale = label.scale(label.mean)
+        gram, cross = standardized_scatter(moments.filled(fills)[1], preparation)
+        return cls(preparation, moments.count, label_scale.mean, label_scale.std, gram, cross * (label_scale.std > 0))
+
+    def whitening(self, gram: np.ndarray | None = None) -> np.ndarray:
+        """A matrix W for which W @ W.T inverts the gram matrix. It has one column per independent direction."""
+        scatters, directions = np.linalg.eigh(self.gram if gram is None else gram)
+        independent = scatters > MIN_VARIANCE * self.count
+        return directions[:, independent] / np.sqrt(scatters[independent])
+
+    def least_squares(self, penalty: float = 0.0, only: Collection[str] | None = None) -> LinearModel:
+        """Minimise the mean squared error plus ``penalty`` times the sum of the squared weights.
+
+        Constant features, and features outside ``only``, get weight 0. Collinear ones share their weight.
+        """
+        scales = self.preparation.scales
+        used = np.flatnonzero([scale.std > 0 and (only is None or scale.name in only) for scale in scales])
+        whitening = self.whitening(self.gram[np.ix_(used, used)] + penalty * self.count * np.eye(len(used)))
+        coefs = np.zeros(len(scales))
+        coefs[used] = whitening @ whitening.T @ self.cross[used]
+        return self._model(coefs)
+
+    def lasso(self, alpha: float) -> LinearModel:
+        """Minimise half the mean squared error plus ``alpha`` times the sum of the absolute weights.
+
+        Coordinate descent (Friedman, Hastie and Tibshirani, 2010) leaves weak features at exactly 0.
+        """
+        coefs = np.zeros(len(self.cross))
+        threshold = alpha * self.count
+        for _ in range(MAX_LASSO_SWEEPS):
+            before = coefs.copy()
+            for index in np.flatnonzero(self.gram.diagonal()):
+                pull = self.cross[index] - self.gram[index] @ coefs + self.gram[index, index] * coefs[index]
+                coefs[index] = (pull - np.clip(pull, -threshold, threshold)) / self.gram[index, index]
+            if np.abs(coefs - before).max() <= LASSO_TOLERANCE * self.label_std:
+                break
+        return self._model(coefs)
+
+    def _model(self, coefs: np.ndarray) -> LinearModel:
+        return LinearModel(self.preparation, tuple(coefs.tolist()), self.label_mean)
+
+
+def standardized_scatter(scatter: np.ndarray, preparation: Preparation) -> tuple[np.ndarray, np.ndarray]:
+    """Turn centred sums of products of features and label into ``gram`` and ``cross``."""
+    factors = np.array([1 / scale.std if scale.std else 0.0 for scale in preparation.scales])
+    return scatter[:-1, :-1] * np.outer(factors, factors), scatter[:-1, -1] * factors
+
+
+def fit_moments(moments: Moments, fills: Sequence[float] | None = None) -> LinearModel:
+    """Ordinary least squares with an intercept, on the rows that the moments describe."""
+    return NormalEquations.of(moments, fills).least_squares()
+
+
+def can_fit(moments: Moments) -> bool:
+    """Whether every feature has a value to learn its fill from."""
+    return all(moments.known_values(name).n_known for name in moments.schema.features)
+
+
+def fit_linear(train: DataFrame, schema: RecordSchema) -> LinearModel:
+    """Learn fills, scaling and least squares weights from usable rows, in one pass."""
+    return fit_moments(measure(train, schema))
+
+
+def rmse_on(moments: Moments, model: LinearModel) -> float | None:
+    """The model's root mean squared error on the rows that the moments describe; None without rows."""
+    if not moments.count:
+        return None
+    means, scatter = moments.filled(model.preparation.fills)
+    error = np.array([*model.unit_coefs, -1.0])
+    bias = model.unit_intercept + error @ means
+    return math.sqrt(max(error @ scatter @ error / moments.count, 0.0) + bias**2)
+
+
+def describe_model(spark: SparkSession, model: LinearModel) -> DataFrame:
+    """All that a model has learned: one row per feature and one for the intercept."""
+    rows = [(scale.name, float(scale.fill), scale.mean, scale.std, coef) for scale, coef in model.terms]
+    rows.append((INTERCEPT, None, None, None, model.intercept))
+    return small_frame(spark, rows, "term string, fill_value double, mean_value double, std_value double, coef double")

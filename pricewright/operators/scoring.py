@@ -1,0 +1,65 @@
+"""Applying frozen models to tables and streams. No label is needed and no row is dropped."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions.numbers import is_missing
+from pricewright.operators.linear_model import LinearModel, prediction_from
+from pricewright.operators.shaping import count_true
+from pricewright.schema import require_columns
+from pricewright.sources.models import StoredModel
+
+PREDICTION = "prediction"
+
+
+def predict(rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Add ``prediction``. An infinite feature makes it infinite or NaN."""
+    require_columns(rows, model.features)
+    return rows.withColumn(PREDICTION, model.prediction())
+
+
+def count_gaps(features: Sequence[str]) -> Column:
+    """How many of a row's features a model has to fill: the more, the less its prediction says."""
+    return count_true(is_missing(F.col(name)) for name in features)
+
+
+def explain(rows: DataFrame, model: LinearModel) -> DataFrame:
+    """Add each ``<feature>_effect``, the prediction that they add up to, and ``top_feature``.
+
+    The top feature has the greatest absolute effect; of equals, the earlier column of the input wins.
+    """
+    require_columns(rows, model.features)
+    sizes = {name: F.abs(f"{name}_effect") for name in rows.columns if name in model.features}
+    greatest = F.greatest(F.lit(0.0), *sizes.values())
+    effects = rows.withColumns({f"{name}_effect": effect for name, effect in model.effects().items()})
+    return effects.withColumns(
+        {
+            PREDICTION: sum((F.col(f"{name}_effect") for name in model.features), F.lit(model.intercept)),
+            "top_feature": F.coalesce(*[F.when(size == greatest, name) for name, size in sizes.items()]),
+        }
+    )
+
+
+def predict_as_of(rows: DataFrame, models: Sequence[StoredModel], time: str) -> DataFrame:
+    """Add ``model_id`` and ``prediction`` of the model in service at each row's time.
+
+    That is the one deployed last, and of several deployed at once the one with the greatest id. Rows
+    from before the first deployment get nulls. The choice is an expression, so no join is needed.
+    """
+    model_id, prediction = F.lit(None).cast("long"), F.lit(None).cast("double")
+    choices, formulas = [], []
+    for stored in sorted(models, key=lambda stored: (stored.deployed_at, stored.model_id), reverse=True):
+        require_columns(rows, stored.model.features)
+        choices.append(F.when(F.col(time) >= stored.deployed_at, stored.model_id))
+        formulas.append(F.when(F.col("model_id") == stored.model_id, stored.model.prediction()))
+    chosen = rows.withColumn("model_id", F.coalesce(*choices, model_id))
+    return chosen.withColumn(PREDICTION, F.coalesce(*formulas, prediction))
+
+
+def predict_from_columns(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``prediction`` to rows that have been joined to a table of model parameters."""
+    return rows.withColumn(PREDICTION, prediction_from(F.col, features))

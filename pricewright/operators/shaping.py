@@ -1,0 +1,70 @@
+"""Small DataFrame idioms that several operators share."""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold on a row."""
+    return sum((condition.cast("int") for condition in conditions), F.lit(0))
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under the name that it has in the mapping."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def as_rows(rows: Sequence[Mapping[str, Column]]) -> Column:
+    """Sets of columns as an array of structs, which ``inline`` turns into one row each."""
+    return F.array(*[F.struct(*named(columns)) for columns in rows])
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for expressions that are too costly to be computed twice.
+
+    Spark moves a later filter below a projection by copying the projected expressions into it, so
+    each text would be parsed again for every condition on its value. It leaves filters above the
+    output of a generator, and this one yields exactly one row per input row.
+    """
+    kept = [name for name in rows.columns if name not in columns]
+    order = list(dict.fromkeys([*rows.columns, *columns]))
+    return rows.select(*kept, F.inline(as_rows([columns]))).select(*order)
+
+
+def aggregate_as_rows(rows: DataFrame, results: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """Compute several rows of aggregates in one pass. All of them are there even if the input is empty."""
+    return rows.agg(as_rows(results).alias("results")).select(F.inline("results"))
+
+
+def findings(rows: DataFrame, keys: Sequence[str], checks: Sequence[tuple[Column, Mapping[str, Column]]]) -> DataFrame:
+    """For each input row and each (condition, columns) check that holds on it: its keys and those columns."""
+    found = F.array(*[F.when(condition, F.struct(*named(columns))) for condition, columns in checks])
+    exploded = rows.select(*keys, F.explode(found).alias("finding"))
+    return exploded.where(F.col("finding").isNotNull()).select(*keys, "finding.*")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the passes inside the block. Their lineage stays, so lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

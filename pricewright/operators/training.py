@@ -1,0 +1,65 @@
+"""The training job: from raw text records to a fitted model and its held-out errors."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.functions.metrics import error_metrics
+from pricewright.functions.numbers import is_finite, is_missing
+from pricewright.operators.casting import cast_records
+from pricewright.operators.cleaning import is_usable, require_rows, usable_rows
+from pricewright.operators.linear_model import LinearModel
+from pricewright.operators.regression import fit_linear
+from pricewright.operators.shaping import all_of, named
+from pricewright.operators.splitting import IS_TRAIN, Split
+from pricewright.schema import RecordSchema
+from pricewright.sources.folders import materialize
+
+
+@dataclass(frozen=True)
+class Training:
+    """A fitted model, and a one-row report of record counts and test errors that is computed when asked for."""
+
+    model: LinearModel
+    report: DataFrame
+
+
+def stage_typed(raw: Split, schema: RecordSchema, *keys: str) -> DataFrame:
+    """Write down each record's numbers and side, so that later passes neither parse nor split again."""
+    return materialize(cast_records(raw.rows, schema).select(*keys, IS_TRAIN, *schema.numbers), "typed-records")
+
+
+def train_and_evaluate(raw: Split, schema: RecordSchema) -> Training:
+    """Cast split text records, fit on the usable training rows and judge the fit on the usable test rows.
+
+    Raises ``NotEnoughData`` if either side has no usable row or a feature has no training value.
+    """
+    records = stage_typed(raw, schema)
+    kept = Split(usable_rows(records, schema))
+    model = fit_linear(kept.train, schema)
+    require_rows(kept.test, "no row is left to test on")
+
+    tested_label = F.when(is_usable(schema) & ~F.col(IS_TRAIN), F.col(schema.label))
+    metrics = error_metrics(tested_label, model.prediction())
+    return Training(model, records.agg(F.count("*").alias("n_read"), *named(_split_counts(schema)), *metrics))
+
+
+def readiness(raw: Split, schema: RecordSchema) -> DataFrame:
+    """Count, in one pass, the records left after each step of preparation, and say if training can go ahead."""
+    counts = _split_counts(schema)
+    trains = is_usable(schema) & F.col(IS_TRAIN)
+    features_known = all_of(F.count_if(trains & is_finite(F.col(name))) > 0 for name in schema.features)
+    return cast_records(raw.rows, schema).agg(
+        F.count("*").alias("n_read"),
+        F.count_if(~is_missing(F.col(schema.label))).alias("n_priced"),
+        *named(counts),
+        (features_known & (counts["n_test"] > 0)).alias("can_train"),
+    )
+
+
+def _split_counts(schema: RecordSchema) -> dict[str, Column]:
+    kept, is_train = is_usable(schema), F.col(IS_TRAIN)
+    return {"n_kept": F.count_if(kept), "n_train": F.count_if(kept & is_train), "n_test": F.count_if(kept & ~is_train)}

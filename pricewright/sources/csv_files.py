@@ -1,0 +1,87 @@
+"""CSV history as text columns, from files on disk or from a table that holds such files line by line.
+
+Both readers follow the same rules. Blank lines hold no record. A file's first other line is its
+header and is skipped, whatever it says. Fields bind by position: absent and empty ones are null,
+surplus ones are dropped, and nothing is trimmed or cast.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.functions.text import SEPARATOR, is_blank, split_csv_fields
+from pricewright.operators.joins import broadcast_if_small
+from pricewright.schema import RecordSchema, require_columns
+from pricewright.sources.folders import materialize
+from pricewright.sources.tables import reading
+
+LINE_COLUMNS = ("file_id", "line_no", "line_text")
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+def read_csv_files(
+    spark: SparkSession, path: str, schema: RecordSchema, header: bool = True, sep: str = SEPARATOR
+) -> DataFrame:
+    """Read a CSV file or a folder of them. Spark splits large files over many tasks."""
+    with reading(path):
+        return spark.read.csv(path, schema=schema.as_text, header=header, sep=sep, mode="PERMISSIVE")
+
+
+def read_csv_lines(lines: DataFrame, schema: RecordSchema, sep: str = SEPARATOR) -> DataFrame:
+    """Read CSV files that are stored as rows of (file_id, line_no, line_text).
+
+    The lines of a file are never brought together, so one huge file costs no more than many small
+    ones. An aggregate finds each header's place, and an anti-join on that place takes it out.
+    """
+    require_columns(lines, LINE_COLUMNS)
+    filled = lines.where(~is_blank(F.col("line_text")))
+    headers = materialize(filled.groupBy("file_id").agg(F.min("line_no").alias("line_no")), "csv-headers")
+    records = filled.join(broadcast_if_small(headers), ["file_id", "line_no"], "left_anti")
+    fields = records.select(split_csv_fields(F.col("line_text"), sep).alias("fields"))
+    return fields.select(
+        *[F.nullif(F.get("fields", position), F.lit("")).alias(name) for position, name in enumerate(schema.names)]
+    )
+
+
+def audit_csv_lines(lines: DataFrame, schema: RecordSchema, sep: str = SEPARATOR) -> DataFrame:
+    """Per file, what a read by position would get wrong without a word: the header and the field counts.
+
+    One aggregation counts all lines and finds the header; the header's own share is then taken off.
+    """
+    require_columns(lines, LINE_COLUMNS)
+    expected = len(schema.names)
+    text, width, header = F.col("line_text"), F.col("width"), F.col("header")
+    files = (
+        lines.withColumn("width", F.when(~is_blank(text), F.size(split_csv_fields(text, sep))))
+        .groupBy("file_id")
+        .agg(
+            F.min(F.when(width.isNotNull(), F.struct("line_no", "width", "line_text"))).alias("header"),
+            F.count(width).alias("filled"),
+            F.count_if(width.isNull()).alias("n_blank"),
+            F.count_if(width < expected).alias("short"),
+            F.count_if(width > expected).alias("long"),
+        )
+    )
+
+    def without_header(count: str, header_counted: Column) -> Column:
+        return F.col(count) - F.when(header_counted, 1).otherwise(0)
+
+    return files.select(
+        "file_id",
+        _names_the_fields(header["line_text"], schema, sep).alias("header_ok"),
+        without_header("filled", header.isNotNull()).alias("n_records"),
+        "n_blank",
+        without_header("short", header["width"] < expected).alias("n_short"),
+        without_header("long", header["width"] > expected).alias("n_long"),
+    )
+
+
+def _names_the_fields(header: Column, schema: RecordSchema, sep: str) -> Column:
+    """Whether a header lists the fields in order, ignoring ASCII case, outer spaces and a byte order mark."""
+    fields = split_csv_fields(F.regexp_replace(header, rf"\A{BYTE_ORDER_MARK}", ""), sep)
+    patterns = F.lit([rf"(?i)\A *{re.escape(name)} *\z" for name in schema.names])
+    agreements = F.zip_with(fields, patterns, lambda field, pattern: F.rlike(field, pattern))
+    return F.forall(agreements, lambda agrees: agrees).eqNullSafe(True)

@@ -1,0 +1,133 @@
+"""Folders on the cluster's file system: work space for a run, and output that appears all at once.
+
+Nothing here overwrites or deletes what a caller's folder holds.
+"""
+
+from __future__ import annotations
+
+import functools
+import tempfile
+import uuid
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from pricewright.errors import InvalidInput
+from pricewright.sources.frames import small_frame
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A path on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._hadoop_path)
+
+    def create(self) -> None:
+        self._files.mkdirs(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The names of the entries, or none if the folder does not exist."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path)]
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder to a path that must still be free."""
+        if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+
+@functools.cache
+def _local_work_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="pricewright-", ignore_cleanup_errors=True)
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path that every executor can reach, below the folder named in ``spark.checkpoint.dir``.
+
+    Only a session that runs on one machine may leave that setting out.
+    """
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
+            raise InvalidInput(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        root = Path(_local_work_root().name).as_uri()
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once and keep them in a work folder, where they outlive any executor."""
+    spark = rows.sparkSession
+    path = work_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class NumberedFolders:
+    """Parquet folders ``<root>/<name>=<number>``, each written once: a stream's batches or a table's versions.
+
+    Rows go to a hidden folder first and are renamed into place, so readers never see half a result
+    and a step that is run again finds its work done. Like Spark's own stream checkpoints, this needs
+    a file system with an atomic rename, and one writer per root.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str = "batch_id") -> None:
+        self.spark = spark
+        self.root = root
+        self.name = name
+
+    def folder(self, number: int) -> Folder:
+        return Folder(self.spark, f"{self.root}/{self.name}={number}")
+
+    def has(self, number: int) -> bool:
+        return self.folder(number).exists()
+
+    def numbers(self) -> list[int]:
+        """The published numbers, rising."""
+        entries = (entry.partition("=") for entry in Folder(self.spark, self.root).names())
+        return sorted(int(number) for name, _, number in entries if name == self.name)
+
+    def last(self) -> int | None:
+        return max(self.numbers(), default=None)
+
+    def last_before(self, number: int) -> int | None:
+        """The nearest lower number that is published. It probes backwards instead of listing a long history."""
+        return next((earlier for earlier in reversed(range(number)) if self.has(earlier)), None)
+
+    def publish(self, rows: DataFrame, number: int) -> None:
+        """Write the rows under this number, unless the number is published already."""
+        target = self.folder(number)
+        if not target.exists():
+            pending = Folder(self.spark, f"{self.root}/_pending-{uuid.uuid4().hex}")
+            rows.write.parquet(pending.path)
+            pending.move_to(target)
+
+    def read(self, number: int) -> DataFrame:
+        return self.spark.read.parquet(self.folder(number).path)
+
+    def read_last(self, otherwise: DataFrame) -> DataFrame:
+        """The rows of the greatest number, or ``otherwise`` while nothing is published."""
+        number = self.last()
+        return otherwise if number is None else self.read(number)
+
+    def read_all(self, schema: StructType | str) -> DataFrame:
+        """The rows of all numbers. The schema may name the number as a column."""
+        if not Folder(self.spark, self.root).exists():
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.root)

@@ -1,0 +1,27 @@
+"""Moving a bounded number of rows, such as fitted statistics, between Spark and Python."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from pricewright.errors import InvalidInput
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few rows. Going through Arrow keeps them in the plan, so no Python worker has to start."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
+    """Collect all rows of a table that has to be small. More than ``bound`` is an error, never a cut."""
+    collected = rows.limit(bound + 1).collect()
+    if len(collected) > bound:
+        raise InvalidInput(f"expected at most {bound} {what}")
+    return collected

@@ -1,0 +1,17 @@
+"""Folders of headerless text lines: what a producer hands to the scoring stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from pricewright.operators.lines import LINE
+from pricewright.schema import require_columns
+
+
+def write_line_files(lines: DataFrame, path: str, append: bool = False) -> None:
+    """Write the lines, and no other column, as UTF-8 text files: one for each task.
+
+    The folder has to be new unless ``append`` is set, which feeds a stream that is watching it.
+    """
+    require_columns(lines, [LINE])
+    lines.select(LINE).write.mode("append" if append else "errorifexists").text(path)

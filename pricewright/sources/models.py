@@ -1,0 +1,75 @@
+"""The model table: one Parquet row for each frozen linear model.
+
+A row holds ``model_id``, ``deployed_at``, ``intercept`` and, for each feature in order,
+``<feature>_fill``, ``_mean``, ``_std`` and ``_coef``. The greatest id is the newest model.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from pricewright.errors import InvalidInput
+from pricewright.operators.linear_model import LinearModel
+from pricewright.schema import require_columns
+from pricewright.sources.folders import Folder
+from pricewright.sources.frames import collect_bounded, small_frame
+from pricewright.sources.tables import read_parquet
+
+# Jobs that use all models at once put each one's formula into their plan.
+MAX_MODELS = 1000
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+
+@dataclass(frozen=True)
+class StoredModel:
+    """A model with its id and the time at which it went into service."""
+
+    model_id: int
+    deployed_at: datetime
+    model: LinearModel
+
+
+def newest_model(spark: SparkSession, path: str) -> StoredModel:
+    """Load the model with the greatest id."""
+    row = _model_rows(spark, path).orderBy(F.desc("model_id")).first()
+    if row is None:
+        raise InvalidInput(f"there is no model in {path}")
+    return _stored_model(row)
+
+
+def load_models(spark: SparkSession, path: str) -> list[StoredModel]:
+    """Load all models, by rising id."""
+    rows = collect_bounded(_model_rows(spark, path).orderBy("model_id"), MAX_MODELS, "models")
+    return [_stored_model(row) for row in rows]
+
+
+def save_model(spark: SparkSession, model: LinearModel, path: str, deployed_at: datetime | None = None) -> int:
+    """Add a model to the table in this folder as its newest, and return the id it got."""
+    has_models = any(name.endswith(".parquet") for name in Folder(spark, path).names())
+    model_id = newest_model(spark, path).model_id + 1 if has_models else 1
+    row = model_row(spark, model, deployed_at).select(F.lit(model_id).cast("long").alias("model_id"), "*")
+    row.write.mode("append").parquet(path)
+    return model_id
+
+
+def model_row(spark: SparkSession, model: LinearModel, deployed_at: datetime | None = None) -> DataFrame:
+    """A model as one row of the table, still without an id. By default it is in service from now on."""
+    parameters = model.parameters()
+    columns = [f"`{name}` {'long' if isinstance(value, int) else 'double'}" for name, value in parameters.items()]
+    values = (deployed_at or datetime.now(UTC), *parameters.values())
+    return small_frame(spark, [values], ", ".join(["deployed_at timestamp", *columns]))
+
+
+def _model_rows(spark: SparkSession, path: str) -> DataFrame:
+    rows = read_parquet(spark, path)
+    require_columns(rows, ["model_id", "deployed_at"])
+    return rows.withColumn("deployed_at", F.unix_micros("deployed_at"))
+
+
+def _stored_model(row: Row) -> StoredModel:
+    deployed_at = EPOCH + timedelta(microseconds=row.deployed_at)
+    return StoredModel(row.model_id, deployed_at, LinearModel.from_parameters(row.asDict()))
