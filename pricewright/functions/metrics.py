@@ -6,6 +6,8 @@ grouping, on a table or a stream. They pass over rows whose label is null and gi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,6 +68,6 @@ METRICS = {"bias": bias, "mae": mae, "rmse": rmse, "r2": r2, "mape": mape, "msle
 STANDARD_METRICS = ("mae", "rmse", "r2", "mape", "msle")
 
 
-def error_metrics(label: Column, prediction: Column, names: tuple[str, ...] = STANDARD_METRICS) -> list[Column]:
+def error_metrics(label: Column, prediction: Column, names: Sequence[str] = STANDARD_METRICS) -> list[Column]:
     """The named metrics as aliased aggregates."""
     return [METRICS[name](label, prediction).alias(name) for name in names]

@@ -1,35 +1,30 @@
 """Reading numbers from text, and telling usable numbers from gaps.
 
-The results do not depend on ``spark.sql.ansi.enabled``. Each text is matched against a pattern
-before it is cast, so a column full of junk does not cost one JVM exception per value.
+The results do not depend on ``spark.sql.ansi.enabled``. A cast that fails costs a JVM exception, so
+text is looked at first: with a cheap test that nearly all numbers pass, and else with a pattern.
 """
 
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
+from pricewright.functions.text import GAP_TEXT, matches
+
 # The accepted forms of number text. ASCII white space may surround each of them.
-DECIMAL_TEXT = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+DOUBLE_TEXT = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:nan|[+-]?inf|[+-]?infinity)"
 INTEGER_TEXT = r"[+-]?\d++"
 INTEGER_WITH_FRACTION_TEXT = r"[+-]?\d++(?:\.\d*+)?"
-SPECIAL_TEXTS = {r"(?i:nan)": math.nan, r"\+?(?i:inf|infinity)": math.inf, r"-(?i:inf|infinity)": -math.inf}
-
-
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text, apart from ASCII white space around it, has the given form."""
-    return text.rlike(rf"\A\s*+(?:{pattern})\s*+\z")
 
 
 def parse_double(text: Column) -> Column:
     """A decimal number, NaN or an infinity; null for any other text."""
-    value = F.when(matches(text, DECIMAL_TEXT), text.try_cast("double"))
-    for pattern, special in SPECIAL_TEXTS.items():
-        value = value.when(matches(text, pattern), special)
-    return value
+    worth_casting = _starts_and_ends_with_digit(text) | matches(text, DOUBLE_TEXT)
+    return F.when(text == GAP_TEXT, math.nan).when(worth_casting, text.try_cast("double"))
 
 
 def parse_integer(text: Column, data_type: DataType | str = "int", strict: bool = False) -> Column:
@@ -38,7 +33,8 @@ def parse_integer(text: Column, data_type: DataType | str = "int", strict: bool
     Exports often write whole numbers as ``8.0``, so a fraction is cut off unless ``strict`` is set.
     """
     pattern = INTEGER_TEXT if strict else INTEGER_WITH_FRACTION_TEXT
-    return F.when(matches(text, pattern), F.substring_index(text, ".", 1).try_cast(data_type))
+    worth_casting = (~text.contains(".") & _starts_and_ends_with_digit(text)) | matches(text, pattern)
+    return F.when(worth_casting, F.substring_index(text, ".", 1).try_cast(data_type))
 
 
 def parse_as(text: Column, data_type: DataType, strict: bool = False) -> Column:
@@ -70,8 +66,8 @@ def is_infinite(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
-    """The number if it is finite, else null, so that aggregates pass over it."""
-    return F.when(is_finite(value), value)
+    """The number as a double if it is finite, else null, so that aggregates pass over it."""
+    return F.when(is_finite(value), value.cast("double"))
 
 
 def known_or_null(value: Column) -> Column:
@@ -82,3 +78,8 @@ def known_or_null(value: Column) -> Column:
 def fill_gap(value: Column, fill: Column | float) -> Column:
     """The number, or ``fill`` where it is null or NaN."""
     return F.when(is_missing(value), fill).otherwise(value)
+
+
+def _starts_and_ends_with_digit(text: Column) -> Column:
+    after_nine = chr(ord("9") + 1)
+    return (text >= "0") & (text < after_nine) & F.lit(string.digits).contains(F.substring(text, -1, 1))

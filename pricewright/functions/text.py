@@ -8,16 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewright.functions.numbers import matches
-
 # The line format: fields joined by a bare separator, with a fixed word for a missing value.
 SEPARATOR = ","
 GAP_TEXT = "nan"
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text, apart from ASCII white space around it, has the given form."""
+    return text.rlike(rf"\A\s*+(?:{pattern})\s*+\z")
+
+
 def is_blank(text: Column) -> Column:
-    """Whether the text is empty or only ASCII white space."""
-    return matches(text, "")
+    """Whether the text is empty or only ASCII white space. Text that starts visibly skips the pattern."""
+    return (text < "!") & matches(text, "")
 
 
 def is_gap_text(text: Column) -> Column:
@@ -31,7 +34,7 @@ def split_fields(line: Column, sep: str = SEPARATOR) -> Column:
 
 
 def split_csv_fields(line: Column, sep: str = SEPARATOR) -> Column:
-    """Cut a CSV line into all its fields, however many it has.
+    """Cut a CSV line into all its fields. Unlike ``from_csv``, this copes with any number of them.
 
     A field in double quotes may hold the one-character separator and loses its quotes. Any other
     quote is ordinary text. Only lines with a quote pay for the pattern.
@@ -45,4 +48,4 @@ def split_csv_fields(line: Column, sep: str = SEPARATOR) -> Column:
 
 def join_fields(names: Sequence[str], sep: str = SEPARATOR, gap: str = GAP_TEXT) -> Column:
     """Join columns into one unquoted line. A null is written as ``gap``, so later fields keep their place."""
-    return F.array_join(F.array(*[F.col(name).cast("string") for name in names]), sep, gap)
+    return F.concat_ws(sep, *[F.coalesce(F.col(name).cast("string"), F.lit(gap)) for name in names])

@@ -9,14 +9,18 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.models.linear import INTERCEPT, LinearModel
 from pricewright.operators.features import Preparation
-from pricewright.operators.linear_model import INTERCEPT, LinearModel
 from pricewright.operators.moments import Moments, measure
 from pricewright.schema import RecordSchema
-from pricewright.sources.frames import small_frame
+from pricewright.support.frames import small_frame
 
 # A mix of standardised features with less variance than this counts as collinear.
 MIN_VARIANCE = 1e-9
+
+# Errors below this share of the label's size are what rounding leaves of a perfect fit.
+ROUNDING_NOISE = 1e-7
+
 LASSO_TOLERANCE = 1e-12
 MAX_LASSO_SWEEPS = 100_000
 
@@ -86,29 +90,39 @@ def standardized_scatter(scatter: np.ndarray, preparation: Preparation) -> tuple
     return scatter[:-1, :-1] * np.outer(factors, factors), scatter[:-1, -1] * factors
 
 
-def fit_moments(moments: Moments, fills: Sequence[float] | None = None) -> LinearModel:
-    """Ordinary least squares with an intercept, on the rows that the moments describe."""
-    return NormalEquations.of(moments, fills).least_squares()
-
-
 def can_fit(moments: Moments) -> bool:
     """Whether every feature has a value to learn its fill from."""
     return all(moments.known_values(name).n_known for name in moments.schema.features)
 
 
+def fit_moments(moments: Moments, fills: Sequence[float] | None = None) -> LinearModel:
+    """Ordinary least squares with an intercept, on the rows that the moments describe."""
+    return NormalEquations.of(moments, fills).least_squares()
+
+
 def fit_linear(train: DataFrame, schema: RecordSchema) -> LinearModel:
-    """Learn fills, scaling and least squares weights from usable rows, in one pass."""
+    """Learn fills, scaling and least squares weights from usable rows, in one pass.
+
+    Raises ``NotEnoughData`` if there is no row or a feature has no value.
+    """
     return fit_moments(measure(train, schema))
 
 
+def fit_lasso(train: DataFrame, schema: RecordSchema, strength: float = 0.05) -> LinearModel:
+    """A sparse fit. Its penalty is ``strength`` deviations of the label, so it does not depend on the label's unit."""
+    equations = NormalEquations.of(measure(train, schema))
+    return equations.lasso(strength * equations.label_std)
+
+
 def rmse_on(moments: Moments, model: LinearModel) -> float | None:
     """The model's root mean squared error on the rows that the moments describe; None without rows."""
     if not moments.count:
         return None
     means, scatter = moments.filled(model.preparation.fills)
     error = np.array([*model.unit_coefs, -1.0])
-    bias = model.unit_intercept + error @ means
-    return math.sqrt(max(error @ scatter @ error / moments.count, 0.0) + bias**2)
+    mse = error @ scatter @ error / moments.count + (model.unit_intercept + error @ means) ** 2
+    label_square = scatter[-1, -1] / moments.count + (means[-1] - moments.origin[-1]) ** 2
+    return math.sqrt(mse) if mse > ROUNDING_NOISE**2 * label_square else 0.0
 
 
 def describe_model(spark: SparkSession, model: LinearModel) -> DataFrame:

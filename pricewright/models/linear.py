@@ -7,7 +7,7 @@ vector, UDF or shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -57,6 +57,7 @@ class LinearModel:
         }
 
     def prediction(self) -> Column:
+        """The formula, over the columns that bear the features' names."""
         return sum(self.effects().values(), F.lit(self.intercept))
 
     def parameters(self) -> dict[str, float]:
@@ -85,10 +86,10 @@ def parameter_names(features: Sequence[str]) -> list[str]:
     return [INTERCEPT, *(f"{name}_{part}" for name in features for part in FEATURE_PARAMETERS)]
 
 
-def prediction_from(parameter: Callable[[str], Column], features: Sequence[str]) -> Column:
-    """The formula for rows that each bring their own model; null where the parameters are null."""
-    total = parameter(INTERCEPT)
+def prediction_from_columns(features: Sequence[str]) -> Column:
+    """The formula for rows that have been joined to their model's parameters; null where those are null."""
+    total = F.col(INTERCEPT)
     for name in features:
-        fill, mean, std, coef = (parameter(f"{name}_{part}") for part in FEATURE_PARAMETERS)
+        fill, mean, std, coef = (F.col(f"{name}_{part}") for part in FEATURE_PARAMETERS)
         total += F.when(std != 0, coef * (fill_gap(F.col(name), fill) - mean) / std).otherwise(0.0)
     return total

@@ -7,16 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import all_of, named
 from pricewright.functions.metrics import error_metrics
 from pricewright.functions.numbers import is_finite, is_missing
+from pricewright.models.least_squares import fit_linear
+from pricewright.models.linear import LinearModel
 from pricewright.operators.casting import cast_records
 from pricewright.operators.cleaning import is_usable, require_rows, usable_rows
-from pricewright.operators.linear_model import LinearModel
-from pricewright.operators.regression import fit_linear
-from pricewright.operators.shaping import all_of, named
 from pricewright.operators.splitting import IS_TRAIN, Split
 from pricewright.schema import RecordSchema
-from pricewright.sources.folders import materialize
+from pricewright.support.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,9 @@ def train_and_evaluate(raw: Split, schema: RecordSchema) -> Training:
     require_rows(kept.test, "no row is left to test on")
 
     tested_label = F.when(is_usable(schema) & ~F.col(IS_TRAIN), F.col(schema.label))
-    metrics = error_metrics(tested_label, model.prediction())
-    return Training(model, records.agg(F.count("*").alias("n_read"), *named(_split_counts(schema)), *metrics))
+    judged = records.withColumns({"_label": tested_label, "_prediction": model.prediction()})
+    metrics = error_metrics(F.col("_label"), F.col("_prediction"))
+    return Training(model, judged.agg(F.count("*").alias("n_read"), *named(_split_counts(schema)), *metrics))
 
 
 def readiness(raw: Split, schema: RecordSchema) -> DataFrame:

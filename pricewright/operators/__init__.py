@@ -1 +1 @@
-"""Batch operators: functions from DataFrames to DataFrames or to fitted values, for any record schema."""
+"""Operators that read, clean, split, prepare and summarise records of any schema."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pricewright.errors import InvalidInput
 from pricewright.functions.numbers import parse_as
-from pricewright.operators.shaping import findings, with_columns_once
 from pricewright.schema import RecordSchema, require_columns
+from pricewright.support.frames import findings, with_columns_once
 
 
 def typed_values(texts: Mapping[str, Column], schema: RecordSchema) -> dict[str, Column]:
@@ -36,6 +36,7 @@ def refused_values(raw: DataFrame, schema: RecordSchema, *keys: str) -> DataFram
     ``lenient_value`` is what the default cast still reads from it. The two casts differ only in whole
     numbers written with a fraction.
     """
+    require_columns(raw, schema.typed_names)
     checks = []
     for name in schema.typed_names:
         text, data_type = F.col(name), schema.fields[name].dataType

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import NotEnoughData
+from pricewright.functions.columns import all_of
 from pricewright.functions.numbers import is_finite, is_infinite, is_missing
-from pricewright.operators.shaping import all_of
 from pricewright.schema import RecordSchema
 
 

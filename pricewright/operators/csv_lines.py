@@ -1,40 +1,32 @@
-"""CSV history as text columns, from files on disk or from a table that holds such files line by line.
+"""CSV files that are stored in a table, one row of (file_id, line_no, line_text) per line.
 
-Both readers follow the same rules. Blank lines hold no record. A file's first other line is its
+They read like CSV files on disk. Blank lines hold no record. A file's first other line is its
 header and is skipped, whatever it says. Fields bind by position: absent and empty ones are null,
 surplus ones are dropped, and nothing is trimmed or cast.
+
+The lines of a file are never brought together, so one huge file costs no more than many small ones.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.text import SEPARATOR, is_blank, split_csv_fields
-from pricewright.operators.joins import broadcast_if_small
 from pricewright.schema import RecordSchema, require_columns
-from pricewright.sources.folders import materialize
-from pricewright.sources.tables import reading
+from pricewright.support.folders import materialize
+from pricewright.support.joins import broadcast_if_small
 
 LINE_COLUMNS = ("file_id", "line_no", "line_text")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_csv_files(
-    spark: SparkSession, path: str, schema: RecordSchema, header: bool = True, sep: str = SEPARATOR
-) -> DataFrame:
-    """Read a CSV file or a folder of them. Spark splits large files over many tasks."""
-    with reading(path):
-        return spark.read.csv(path, schema=schema.as_text, header=header, sep=sep, mode="PERMISSIVE")
-
-
-def read_csv_lines(lines: DataFrame, schema: RecordSchema, sep: str = SEPARATOR) -> DataFrame:
-    """Read CSV files that are stored as rows of (file_id, line_no, line_text).
+def csv_records(lines: DataFrame, schema: RecordSchema, sep: str = SEPARATOR) -> DataFrame:
+    """The records of all files, as the schema's text columns.
 
-    The lines of a file are never brought together, so one huge file costs no more than many small
-    ones. An aggregate finds each header's place, and an anti-join on that place takes it out.
+    An aggregate finds each header's place, and an anti-join on that place takes it out.
     """
     require_columns(lines, LINE_COLUMNS)
     filled = lines.where(~is_blank(F.col("line_text")))

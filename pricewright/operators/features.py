@@ -6,19 +6,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from pricewright.errors import InvalidInput, NotEnoughData
+from pricewright.functions.columns import any_of
 from pricewright.functions.numbers import fill_gap, is_missing, known_or_null
-from pricewright.operators.shaping import aggregate_as_rows, any_of
+from pricewright.operators.quantiles import for_sketching, sketched_quantile
 from pricewright.operators.splitting import IS_TRAIN, Split
 from pricewright.schema import require_columns, require_features
-from pricewright.sources.frames import small_frame
-
-# A sketched quantile is off by at most one in this many rows.
-QUANTILE_ACCURACY = 2000
+from pricewright.support.frames import aggregate_as_rows, small_frame
 
 
 @dataclass(frozen=True)
@@ -60,6 +59,11 @@ class Preparation:
         """Add each feature filled, centred and scaled."""
         return rows.withColumns({scale.name + suffix: scale.standardized() for scale in self.scales})
 
+    def mixes(self, weights: np.ndarray) -> list[Column]:
+        """The standardised features times a matrix: one weighted sum for each of its columns."""
+        values = [scale.standardized() for scale in self.scales]
+        return [sum(value * weight for value, weight in zip(values, column)) for column in weights.T.tolist()]
+
 
 @dataclass(frozen=True)
 class KnownValues:
@@ -123,7 +127,7 @@ class Imputation:
     report: DataFrame
 
 
-def impute_median(split: Split, features: Sequence[str], accuracy: int = QUANTILE_ACCURACY) -> Imputation:
+def impute_median(split: Split, features: Sequence[str]) -> Imputation:
     """Fill gaps on both sides with a sketched training median: a value that occurs and that outliers do not move."""
     require_features(features)
 
@@ -134,10 +138,10 @@ def impute_median(split: Split, features: Sequence[str], accuracy: int = QUANTIL
             "feature": F.lit(name),
             "n_known": F.count(trained),
             "n_filled": F.count_if(value.isNull()),
-            "fill_value": F.percentile_approx(trained, 0.5, accuracy),
+            "fill_value": sketched_quantile(trained, 0.5),
         }
 
-    report = aggregate_as_rows(split.rows, [summary(name) for name in features])
+    report = aggregate_as_rows(for_sketching(split.rows), [summary(name) for name in features])
     medians = report.collect()
     filled = {}
     for median in medians:

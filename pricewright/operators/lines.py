@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import any_of
 from pricewright.functions.numbers import known_or_null
 from pricewright.functions.text import SEPARATOR, is_blank, is_gap_text, join_fields, split_fields
 from pricewright.operators.casting import typed_values
 from pricewright.operators.cleaning import usable_rows
-from pricewright.operators.shaping import any_of, findings, with_columns_once
 from pricewright.schema import RecordSchema, require_columns
+from pricewright.support.frames import findings, with_columns_once
 
 LINE = "line_text"
 STATUS = "status"

@@ -4,10 +4,10 @@ Each row is seen as the vector
 
     (1, features with gaps as 0, label, one 0/1 gap marker per feature)
 
-and Spark sums all pairwise products. A filled feature is ``value + fill * marker``, so the sums give
-the covariances for *any* fills. Imputing, scaling and fitting therefore share a single scan. The sums
-of disjoint sets add up, which turns folds, learning curves and learning from a stream into additions.
-Their size depends only on the number of features.
+and Spark sums all products of two entries. A filled feature is ``value + fill * marker``, so the sums
+give the covariances for *any* fills. Imputing, scaling and fitting therefore share a single scan. The
+sums of disjoint sets add up, which turns folds, learning curves and learning from a stream into
+additions. Their size depends only on the number of features.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pricewright.errors import InvalidInput
 from pricewright.functions.numbers import known_or_null
 from pricewright.operators.features import KnownValues
 from pricewright.schema import RecordSchema, require_columns
-from pricewright.sources.folders import materialize
-from pricewright.sources.frames import collect_bounded
+from pricewright.support.folders import materialize
+from pricewright.support.frames import collect_bounded
 
 MOMENT_COLUMNS = ("origin", "products", "low", "high")
 MOMENT_SCHEMA = ", ".join(f"{name} array<double>" for name in MOMENT_COLUMNS)
@@ -49,12 +49,13 @@ class Moments:
 
     @classmethod
     def empty(cls, schema: RecordSchema) -> Moments:
+        """The moments of no rows."""
         width = len(schema.numbers)
         unknown = np.full(width, np.nan)
         return cls(schema, np.zeros(width), np.zeros((2 * width, 2 * width)), unknown, unknown)
 
     @classmethod
-    def from_row(cls, schema: RecordSchema, row: Sequence[Sequence[float]]) -> Moments:
+    def from_row(cls, schema: RecordSchema, row: Iterable[Sequence[float]]) -> Moments:
         """Read the values of ``MOMENT_COLUMNS``."""
         origin, triangle, low, high = (np.array(values, dtype=float) for values in row)
         if not np.isfinite(triangle).all():
@@ -64,6 +65,7 @@ class Moments:
         return cls(schema, origin, products + np.triu(products, 1).T, low, high)
 
     def to_row(self) -> list[list[float]]:
+        """The values of ``MOMENT_COLUMNS``."""
         triangle = self.products[np.triu_indices_from(self.products)]
         return [values.tolist() for values in (self.origin, triangle, self.low, self.high)]
 
@@ -119,76 +121,103 @@ def total(parts: Iterable[Moments], schema: RecordSchema) -> Moments:
     return sum(parts, Moments.empty(schema))
 
 
-def measure(rows: DataFrame, schema: RecordSchema) -> Moments:
-    """The moments of all rows."""
-    return measure_by(rows, schema)[()]
+def measure(rows: DataFrame, schema: RecordSchema, has_gaps: bool = True) -> Moments:
+    """The moments of all rows. Rows that are known to be filled already need less than half of the sums."""
+    return measure_by(rows, schema, has_gaps=has_gaps)[()]
 
 
-def measure_by(rows: DataFrame, schema: RecordSchema, *keys: str) -> dict[tuple, Moments]:
+def measure_by(rows: DataFrame, schema: RecordSchema, *keys: str, has_gaps: bool = True) -> dict[tuple, Moments]:
     """The moments for each value of a few-valued key, such as a fold or a week.
 
     It takes one pass, and a second only if some column varies little about a mean far from zero.
     """
 
-    def about(origin: Sequence[float] | None) -> dict[tuple, Moments]:
-        groups = collect_bounded(_sum_products(rows, schema, keys, origin), MAX_GROUPS, f"values of {keys}")
+    def about(origin: Sequence[float]) -> dict[tuple, Moments]:
+        groups = collect_bounded(_sum_products(rows, schema, keys, origin, has_gaps), MAX_GROUPS, f"values of {keys}")
         return {group[: len(keys)]: Moments.from_row(schema, group[len(keys) :]) for group in groups}
 
-    measured = about(None)
+    measured = about([0.0] * len(schema.numbers))
     origin = total(measured.values(), schema).better_origin()
     return about(origin) if origin else measured
 
 
-def measure_into_table(rows: DataFrame, schema: RecordSchema, key: str) -> tuple[DataFrame, Moments]:
-    """A written table of moments for each value of an unbounded key, and the moments of all rows."""
+@dataclass(frozen=True)
+class MomentTable:
+    """A written table with one row of ``MOMENT_COLUMNS`` for each value of a key, and the moments of all rows."""
+
+    rows: DataFrame
+    overall: Moments
+
+    @property
+    def count(self) -> Column:
+        """The number of rows that a row of the table stands for."""
+        return F.col("products")[0].cast("long")
+
+    def centred_sums(self, fills: Sequence[float]) -> dict[str, Column]:
+        """For each filled feature and the label: the sum of a key's deviations from the overall mean."""
+        names, products = self.overall.schema.numbers, F.col("products")
+        origin, means = self.overall.origin.tolist(), self.overall.filled(fills)[0].tolist()
+        sums = [products[1 + index] - products[0] * (means[index] - origin[index]) for index in range(len(names))]
+        for index, fill in enumerate(fills):
+            sums[index] += products[1 + len(names) + index] * (fill - origin[index])
+        return dict(zip(names, sums))
+
+
+def measure_into_table(rows: DataFrame, schema: RecordSchema, key: str) -> MomentTable:
+    """The moments for each value of a key that may have any number of values."""
     width = len(schema.numbers)
 
-    def about(origin: Sequence[float] | None) -> tuple[DataFrame, Moments]:
-        table = materialize(_sum_products(rows, schema, [key], origin), "moments")
-        merged = table.agg(
-            *_moment_aggregates(
-                origin or [0.0] * width,
-                [f"products[{index}]" for index in range(width * (2 * width + 1))],
-                [f"low[{index}]" for index in range(width)],
-                [f"high[{index}]" for index in range(width)],
-            )
+    def about(origin: Sequence[float]) -> MomentTable:
+        table = materialize(_sum_products(rows, schema, [key], origin, has_gaps=True), "moments")
+        merged = _moment_aggregates(
+            origin,
+            [f"products[{index}]" for index in range(width * (2 * width + 1))],
+            [f"low[{index}]" for index in range(width)],
+            [f"high[{index}]" for index in range(width)],
         )
-        return table, Moments.from_row(schema, merged.first())
+        return MomentTable(table, Moments.from_row(schema, table.agg(*merged).first()))
 
-    table, overall = about(None)
-    origin = overall.better_origin()
-    return about(origin) if origin else (table, overall)
+    measured = about([0.0] * width)
+    origin = measured.overall.better_origin()
+    return about(origin) if origin else measured
 
 
 def _sum_products(
-    rows: DataFrame, schema: RecordSchema, keys: Sequence[str], origin: Sequence[float] | None
+    rows: DataFrame, schema: RecordSchema, keys: Sequence[str], origin: Sequence[float], has_gaps: bool
 ) -> DataFrame:
     """One row of ``MOMENT_COLUMNS`` per key. Each task sums its own rows, so a hot key costs nothing extra."""
     require_columns(rows, schema.numbers)
-    origin = origin or [0.0] * len(schema.numbers)
+    known = [f"_known{index}" for index in range(len(origin))]
     values = [f"_value{index}" for index in range(len(origin))]
-    known = rows.select(*keys, *[known_or_null(F.col(name)).alias(value) for name, value in zip(schema.numbers, values)])
+    markers = [f"_gap{index}" for index in range(len(origin) - 1)]
+    gap_values = [*["0D"] * len(markers), "double('NaN')"]
+    vectors = rows.select(
+        *keys, *[known_or_null(F.col(name)).alias(alias) for name, alias in zip(schema.numbers, known)]
+    ).selectExpr(
+        "*",
+        *[f"coalesce({x} - {start!r}D, {gap}) AS {name}" for name, x, start, gap in zip(values, known, origin, gap_values)],
+        *[f"double({x} IS NULL) AS {name}" for name, x in zip(markers, known)],
+    )
 
-    offsets = [f"{value} - {start!r}D" for value, start in zip(values, origin)]
-    vector = [
-        "1D",
-        *(f"coalesce({offset}, 0D)" for offset in offsets[:-1]),
-        f"coalesce({offsets[-1]}, double('NaN'))",
-        *(f"double({value} IS NULL)" for value in values[:-1]),
-    ]
-    terms = [f"_term{index}" for index in range(len(vector))]
-    spread = known.selectExpr("*", *[f"{entry} AS {term}" for entry, term in zip(vector, terms)])
-    products = [f"{left} * {right}" for left, right in combinations_with_replacement(terms, 2)]
-    return spread.groupBy(*keys).agg(*_moment_aggregates(origin, products, values, values))
+    def product(left: str, right: str) -> str | None:
+        if right in markers and (not has_gaps or left == values[markers.index(right)]):
+            return None
+        return right if left == "1D" or (left == right and right in markers) else f"{left} * {right}"
+
+    products = [product(*pair) for pair in combinations_with_replacement(["1D", *values, *markers], 2)]
+    return vectors.groupBy(*keys).agg(*_moment_aggregates(origin, products, known, known))
 
 
 def _moment_aggregates(
-    origin: Sequence[float], products: Sequence[str], lows: Sequence[str], highs: Sequence[str]
+    origin: Sequence[float], products: Sequence[str | None], lows: Sequence[str], highs: Sequence[str]
 ) -> list[Column]:
-    """The aggregates behind ``MOMENT_COLUMNS``. SQL text spares some hundred calls into the JVM."""
+    """The aggregates behind ``MOMENT_COLUMNS``; None stands for a product that is always 0.
+
+    SQL text spares some hundred calls into the JVM.
+    """
     arrays = (
         [f"{start!r}D" for start in origin],
-        [f"coalesce(sum({product}), 0D)" for product in products],
+        [f"coalesce(sum({product}), 0D)" if product else "0D" for product in products],
         [f"min({low})" for low in lows],
         [f"max({high})" for high in highs],
     )

@@ -1,0 +1,161 @@
+"""Quantiles without a sort of the data: sketched in one pass, or exact in a few.
+
+The exact search counts the rows in the cells of a histogram, which tells in which cell each wanted
+rank lies. Only those cells are divided further, until each holds a single value. Every pass
+shuffles nothing but counts, however many rows there are and however many of them are equal.
+"""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.support.frames import cached, small_frame
+
+# A sketched quantile is off by at most one in this many rows.
+SKETCH_ACCURACY = 2000
+
+# Each task yields one sketch per group, and a single task merges all sketches of a group.
+MAX_SKETCHING_TASKS = 20_000
+
+# The first histogram is logarithmic, so it needs no known range and has under 730,000 cells for any doubles.
+BANDS_PER_LOG_UNIT = 512
+PARTS_PER_CELL = 4096
+
+
+def sketched_quantile(value: Column, share: float | list[float]) -> Column:
+    """An aggregate: a value that occurs in the column and lies near the quantile, or a list of such."""
+    return F.percentile_approx(value, share, SKETCH_ACCURACY)
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in so few partitions that merging their sketches stays cheap. Nothing is shuffled."""
+    return rows.coalesce(MAX_SKETCHING_TASKS)
+
+
+def equal_parts(parts: int) -> Callable[[int], list[int]]:
+    """For ``values_at_ranks``: the last rank of each of so many equal parts but the final one."""
+    return lambda count: [-(-part * count // parts) for part in range(1, parts)]
+
+
+class Ranked(NamedTuple):
+    """The row at some rank: its value, and the id that orders it among rows of equal value."""
+
+    value: float
+    tie: int
+
+
+class _Cell(NamedTuple):
+    """Rows that follow one another in a series: the ranges that enclose them, and the rank of the last."""
+
+    series: str
+    band: int
+    low: float
+    tie_low: int
+    high: float
+    tie_high: int
+    size: int
+    last_rank: int
+
+    @property
+    def span(self) -> float:
+        """The width of the values or, once these are all equal, of the ids. At 0 the search is over."""
+        return float(self.high - self.low or self.tie_high - self.tie_low)
+
+
+_CELL_SCHEMA = "series string, band long, low double, tie_low long, high double, tie_high long, size long, last_rank long"
+
+
+def values_at_ranks(
+    rows: DataFrame, value: Column, ranks: Callable[[int], Iterable[int]], tie: Column | None = None
+) -> list[Ranked]:
+    """Exactly what stands at certain places when rows are ordered by ``value``, then by the integer ``tie``.
+
+    ``ranks`` gets the number of rows and names the places, counted from 1. Values must be neither null
+    nor NaN. Without rows the result is empty.
+    """
+    return values_at_ranks_by(rows, F.lit(""), value, ranks, tie).get("", [])
+
+
+def values_at_ranks_by(
+    rows: DataFrame, series: Column, value: Column, ranks: Callable[[int], Iterable[int]], tie: Column | None = None
+) -> dict[str, list[Ranked]]:
+    """``values_at_ranks`` for each of a few named series, such as the columns of a table, in the same passes."""
+    value = value.cast("double")
+    keyed = rows.select(
+        series.alias("series"),
+        F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT).alias("band"),
+        value.alias("value"),
+        (F.lit(0) if tie is None else tie).cast("long").alias("tie"),
+    )
+    wanted = []
+    for counts in _histogram(keyed, "series").values():
+        cells = _in_order(counts, 0)
+        wanted += [(rank, _cell_of(rank, cells)) for rank in ranks(cells[-1].last_rank)]
+
+    if wide := _wide_cells(wanted):
+        with cached(_rows_in(keyed, wide).select(*keyed.columns)) as candidates:
+            while wide:
+                parts = _divide(candidates, wide)
+                wanted = [(rank, _cell_of(rank, parts.get(cell, [cell]))) for rank, cell in wanted]
+                wide = _wide_cells(wanted)
+
+    found = defaultdict(list)
+    for _, cell in wanted:
+        found[cell.series].append(Ranked(cell.low, cell.tie_low))
+    return dict(found)
+
+
+def _wide_cells(wanted: Iterable[tuple[int, _Cell]]) -> list[_Cell]:
+    return sorted({cell for _, cell in wanted if cell.span > 0})
+
+
+def _cell_of(rank: int, cells: Sequence[_Cell]) -> _Cell:
+    return cells[bisect_left(cells, rank, key=lambda cell: cell.last_rank)]
+
+
+def _rows_in(keyed: DataFrame, cells: Sequence[_Cell]) -> DataFrame:
+    """The rows of the cells, each beside its cell. There is at most one cell for each wanted rank."""
+    numbered = [(number, cell.span, *cell) for number, cell in enumerate(cells)]
+    bounds = small_frame(keyed.sparkSession, numbered, f"cell int, span double, {_CELL_SCHEMA}")
+    return keyed.join(F.broadcast(bounds), ["series", "band"]).where(
+        "value BETWEEN low AND high AND tie BETWEEN tie_low AND tie_high"
+    )
+
+
+def _divide(keyed: DataFrame, cells: Sequence[_Cell]) -> dict[_Cell, list[_Cell]]:
+    """Cut each cell into parts of equal width, or straight into its rows if it has no more rows than parts."""
+    offset = F.expr("CASE WHEN low < high THEN value - low ELSE try_subtract(tie, tie_low) END")
+    is_small = F.col("size") <= PARTS_PER_CELL
+    counts = _histogram(
+        _rows_in(keyed, cells),
+        "cell",
+        F.floor(offset / F.col("span") * PARTS_PER_CELL),
+        F.when(is_small, F.col("value")),
+        F.when(is_small, F.col("tie")),
+    )
+    return {cell: _in_order(counts[number], cell.last_rank - cell.size) for number, cell in enumerate(cells)}
+
+
+def _histogram(keyed: DataFrame, owner: str, *part: Column) -> dict[object, list[tuple]]:
+    """For each value of the column ``owner``: its cells, still without their ranks."""
+    bounds = [F.min("value"), F.min("tie"), F.max("value"), F.max("tie"), F.count("*")]
+    counted = keyed.groupBy(F.col(owner).alias("owner"), "series", "band", *part).agg(*bounds)
+    cells = defaultdict(list)
+    for row in counted.collect():
+        cells[row[0]].append((*row[1:3], *row[-len(bounds) :]))
+    return cells
+
+
+def _in_order(counts: Iterable[tuple], rank: int) -> list[_Cell]:
+    """Order cells and number their rows on from ``rank``."""
+    cells = []
+    for *bounds, size in sorted(counts):
+        rank += size
+        cells.append(_Cell(*bounds, size, rank))
+    return cells

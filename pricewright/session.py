@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. The library works in any session."""
+"""A Spark session for the command line. The library itself works in any session."""
 
 from __future__ import annotations
 
@@ -6,22 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Remembering every message id takes more room than an executor's heap has.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream here waits for a watermark before it emits, so a batch without input has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression multiplies the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Recommended settings apply only where the cluster has not chosen."""
-    builder = SparkSession.builder.appName("pricewright").config(map={"spark.ui.enabled": "false", **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    """Start or reuse a session. Without a master, the choice of ``spark-submit`` holds."""
+    builder = SparkSession.builder.appName("pricewright").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

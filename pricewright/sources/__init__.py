@@ -1 +1 @@
-"""Where data comes from and goes to: CSV files, line files, tables, stored models and work folders."""
+"""Where data comes from and goes to: text files, Parquet tables, the model table and streams of lines."""

@@ -1,15 +1,21 @@
-"""Parquet tables: reading a plain one, and keeping one that each run replaces."""
+"""Parquet tables: plain ones, and ones that grow by numbered folders which appear all at once.
+
+Nothing here overwrites or deletes what a caller's folder holds.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pricewright.errors import InvalidInput
-from pricewright.sources.folders import NumberedFolders
+from pricewright.support.folders import Folder
+from pricewright.support.frames import small_frame
 
 
 @contextmanager
@@ -27,6 +33,64 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
+class NumberedFolders:
+    """Parquet folders ``<root>/<name>=<number>``, each written once: a stream's batches or a table's versions.
+
+    Rows go to a hidden folder first and are renamed into place, so readers never see half a result
+    and a step that is run again finds its work done. Like Spark's own stream checkpoints, this needs
+    a file system with an atomic rename, and one writer per root.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str = "batch_id") -> None:
+        self.spark = spark
+        self.root = root
+        self.name = name
+
+    def folder(self, number: int) -> Folder:
+        return Folder(self.spark, f"{self.root}/{self.name}={number}")
+
+    def has(self, number: int) -> bool:
+        return self.folder(number).exists()
+
+    def numbers(self) -> list[int]:
+        """The published numbers, rising."""
+        entries = (entry.partition("=") for entry in Folder(self.spark, self.root).names())
+        return sorted(int(number) for name, _, number in entries if name == self.name)
+
+    def last(self) -> int | None:
+        return max(self.numbers(), default=None)
+
+    def last_before(self, number: int) -> int | None:
+        """The nearest lower number that is published. It probes backwards instead of listing a long history."""
+        return next((earlier for earlier in reversed(range(number)) if self.has(earlier)), None)
+
+    def publish(self, rows: DataFrame, number: int) -> bool:
+        """Write the rows under this number and return True, unless the number is published already."""
+        target = self.folder(number)
+        if target.exists():
+            return False
+        pending = Folder(self.spark, f"{self.root}/_pending-{uuid.uuid4().hex}")
+        rows.write.parquet(pending.path)
+        pending.move_to(target)
+        return True
+
+    def read(self, number: int | None, schema: StructType | str) -> DataFrame:
+        """The rows of one number, or no rows for None."""
+        if number is None:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.folder(number).path)
+
+    def read_last(self, schema: StructType | str) -> DataFrame:
+        """The rows of the greatest number, or no rows while nothing is published."""
+        return self.read(self.last(), schema)
+
+    def read_all(self, schema: StructType | str) -> DataFrame:
+        """The rows of all numbers. The schema may name the number as a column."""
+        if not Folder(self.spark, self.root).exists():
+            return self.read(None, schema)
+        return self.spark.read.schema(schema).parquet(self.root)
+
+
 def write_table(rows: DataFrame, path: str) -> None:
     """Make the rows the table's content, as a new version. Running readers keep the version they opened."""
     versions = NumberedFolders(rows.sparkSession, path, "version")
@@ -37,4 +101,4 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the newest version of a table from ``write_table``, or a plain Parquet table as it is."""
     versions = NumberedFolders(spark, path, "version")
     newest = versions.last()
-    return read_parquet(spark, path) if newest is None else versions.read(newest)
+    return read_parquet(spark, path if newest is None else versions.folder(newest).path)

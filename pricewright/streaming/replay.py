@@ -1,0 +1,56 @@
+"""Playing a recorded feed back in order of arrival, for jobs whose result depends on that order."""
+
+from __future__ import annotations
+
+from collections import deque
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from pricewright.sources.streams import RECEIVED_AT
+from pricewright.sources.tables import NumberedFolders
+from pricewright.support.folders import Folder, work_folder
+
+
+class Replay:
+    """A table cut into equal spans of time, which reach ``stream`` one after the other.
+
+    Each task writes its own rows into the spans' folders, so nothing is sorted or shuffled across the cluster.
+    """
+
+    def __init__(self, recorded: DataFrame, spans: int, time: str = RECEIVED_AT) -> None:
+        spark = recorded.sparkSession
+        folder = work_folder(spark, "replay")
+        self._waiting = NumberedFolders(spark, f"{folder}/waiting", "span")
+        self._arrived = NumberedFolders(spark, f"{folder}/arrived", "span")
+
+        instant = F.unix_millis(time)
+        first, last = recorded.agg(F.min(instant), F.max(instant)).fillna(0).first()
+        span = F.width_bucket(instant, F.lit(first), F.lit(last + 1), spans)
+        recorded.withColumn("span", span).write.partitionBy("span").parquet(self._waiting.root)
+        self._spans = deque(self._waiting.numbers())
+
+        Folder(spark, self._arrived.root).create()
+        self.stream = spark.readStream.schema(recorded.schema).parquet(self._arrived.root, recursiveFileLookup=True)
+
+    def release(self, count: int | None = None) -> None:
+        """Let the next so many spans arrive, by default all that are left."""
+        for _ in range(len(self._spans) if count is None else min(count, len(self._spans))):
+            span = self._spans.popleft()
+            self._waiting.folder(span).move_to(self._arrived.folder(span))
+
+    def step(self, query: StreamingQuery) -> None:
+        """Let the next span arrive, and wait until the running query has dealt with it."""
+        self.release(1)
+        # The first wait can be ended by a look at the folder that began before the span arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    def play(self, query: StreamingQuery) -> None:
+        """Give the running query all that is left, one span per batch, and stop it."""
+        try:
+            while self._spans:
+                self.step(query)
+        finally:
+            query.stop()

@@ -1,39 +1,49 @@
-"""Small DataFrame idioms that several operators share."""
+"""DataFrame idioms: moving a bounded number of rows to and from Python, and doing work in one pass."""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from pricewright.errors import InvalidInput
+from pricewright.functions.columns import as_rows, named
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by AND."""
-    return reduce(operator.and_, conditions, F.lit(True))
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few rows. Going through Arrow keeps them in the plan, so no Python worker has to start."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by OR."""
-    return reduce(operator.or_, conditions, F.lit(False))
 
+def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
+    """Collect all rows of a table that has to be small. More than ``bound`` is an error, never a cut."""
+    collected = rows.limit(bound + 1).collect()
+    if len(collected) > bound:
+        raise InvalidInput(f"expected at most {bound} {what}")
+    return collected
 
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of the conditions hold on a row."""
-    return sum((condition.cast("int") for condition in conditions), F.lit(0))
 
-
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """Each column under the name that it has in the mapping."""
-    return [column.alias(name) for name, column in columns.items()]
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the passes inside the block. Their lineage stays, so lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
-def as_rows(rows: Sequence[Mapping[str, Column]]) -> Column:
-    """Sets of columns as an array of structs, which ``inline`` turns into one row each."""
-    return F.array(*[F.struct(*named(columns)) for columns in rows])
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of rows that will be passed over many times. Large inputs are left as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -48,7 +58,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select(*kept, F.inline(as_rows([columns]))).select(*order)
 
 
-def aggregate_as_rows(rows: DataFrame, results: Sequence[Mapping[str, Column]]) -> DataFrame:
+def aggregate_as_rows(rows: DataFrame, results: Iterable[Mapping[str, Column]]) -> DataFrame:
     """Compute several rows of aggregates in one pass. All of them are there even if the input is empty."""
     return rows.agg(as_rows(results).alias("results")).select(F.inline("results"))
 
@@ -58,13 +68,3 @@ def findings(rows: DataFrame, keys: Sequence[str], checks: Sequence[tuple[Column
     found = F.array(*[F.when(condition, F.struct(*named(columns))) for condition, columns in checks])
     exploded = rows.select(*keys, F.explode(found).alias("finding"))
     return exploded.where(F.col("finding").isNotNull()).select(*keys, "finding.*")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the passes inside the block. Their lineage stays, so lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
