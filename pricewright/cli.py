@@ -1,0 +1,186 @@
+"""Train price models on CSV history, and apply them to tables and streams of lines."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from pricewright import jobs
+from pricewright.errors import InvalidInput, PricewrightError
+from pricewright.models.linear import LinearModel
+from pricewright.models.scoring import MODEL_ID, PREDICTION
+from pricewright.models.training import train_and_evaluate
+from pricewright.operators.lines import encode_lines
+from pricewright.operators.splitting import SEED, TRAIN_PERCENT, Split, content_key, keyed_split, random_split
+from pricewright.plans.catalog import all_queries
+from pricewright.schema import LAPTOP, RecordSchema
+from pricewright.session import build_session
+from pricewright.sources.model_table import newest_model, save_model
+from pricewright.sources.streams import open_lines
+from pricewright.sources.tables import read_table, write_table
+from pricewright.sources.text_files import read_csv_files, write_line_files
+from pricewright.streaming.runner import DEFAULT_INTERVAL, Sink, StreamRun, folder_sink
+from pricewright.streaming.scoring import pinned_model, start_scoring
+from pricewright.streaming.taps import FailedBatches, with_preview
+
+Arguments = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if a job refuses its input."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    try:
+        args.command(build_session(args.master, dict(args.conf)), args)
+    except PricewrightError as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def run(spark: SparkSession, args: Arguments) -> None:
+    """Train and evaluate on CSV history, then price a stream of lines with the frozen model."""
+    history, lines = _split_history(spark, args), _lines(spark, args)
+    sink, failures = _sink(spark, args), _failures(spark, args)
+    scoring = jobs.train_then_score(history, lines, _schema(args), sink, _stream_run(args), _print_row, failures)
+    scoring.awaitTermination()
+
+
+def train(spark: SparkSession, args: Arguments) -> None:
+    """Train and evaluate on CSV history, and add the model to a model table."""
+    training = train_and_evaluate(_split_history(spark, args), _schema(args))
+    _print_row(training.report, **{MODEL_ID: save_model(spark, training.model, args.models)})
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Price a stream of lines with the model that was the newest when its checkpoint began."""
+
+    def newest() -> LinearModel:
+        return newest_model(spark, args.models).model
+
+    lines, sink, stream_run = _lines(spark, args), _sink(spark, args), _stream_run(args)
+    model = pinned_model(spark, stream_run, newest)
+    start_scoring(lines, model, _schema(args), sink, stream_run, _failures(spark, args)).awaitTermination()
+
+
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Price every row of a typed table with the newest model."""
+    write_table(jobs.score_table(read_table(spark, args.table), args.models), args.output)
+
+
+def load(spark: SparkSession, args: Arguments) -> None:
+    """Load CSV history into a typed table."""
+    jobs.load_history(_history(spark, args), _schema(args), args.output, args.strict)
+
+
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Add the records of CSV history, as bare lines, to a folder that a stream may be watching."""
+    write_line_files(encode_lines(_history(spark, args), _schema(args)), args.output, append=True)
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query on a folder of tables, and show its first rows or write all of them."""
+    result = all_queries()[args.name](spark, args.tables)
+    if args.output:
+        write_table(result, args.output)
+    else:
+        result.show(truncate=60)
+
+
+def _schema(args: Arguments) -> RecordSchema:
+    if args.fields and not (args.features and args.label):
+        raise InvalidInput("--fields needs --features and --label")
+    fields = StructType.fromDDL(args.fields) if args.fields else LAPTOP.fields
+    return RecordSchema(fields, tuple(args.features or LAPTOP.features), args.label or LAPTOP.label)
+
+
+def _history(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_csv_files(spark, args.history, _schema(args))
+
+
+def _split_history(spark: SparkSession, args: Arguments) -> Split:
+    if args.split == "random":
+        return random_split(_history(spark, args), args.train_percent, args.seed)
+    return keyed_split(_history(spark, args), content_key(_schema(args)), args.train_percent, args.seed)
+
+
+def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    return open_lines(spark, args.source, args.lines, **dict(args.option))
+
+
+def _stream_run(args: Arguments) -> StreamRun:
+    return StreamRun(args.checkpoint, args.interval, args.drain)
+
+
+def _sink(spark: SparkSession, args: Arguments) -> Sink:
+    sink = folder_sink(spark, args.output)
+    return with_preview(sink, [_schema(args).label, PREDICTION]) if args.preview else sink
+
+
+def _failures(spark: SparkSession, args: Arguments) -> FailedBatches | None:
+    return FailedBatches(spark, args.failed_batches) if args.failed_batches else None
+
+
+def _print_row(report: DataFrame, **more: object) -> None:
+    print(json.dumps({**more, **report.first().asDict()}))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    session, record, history, split, models, output, streaming = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    )
+    settings = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    session.add_argument("--master", help="Spark master; by default that of spark-submit")
+    session.add_argument("--conf", **settings, help="a Spark setting")
+    record.add_argument("--fields", help="the record, such as 'town string, rooms int, rent double'; default: a laptop")
+    record.add_argument("--features", nargs="+", help="the fields to predict from")
+    record.add_argument("--label", help="the field to predict")
+    history.add_argument("--history", required=True, help="a CSV file with a header, or a folder of them")
+    split.add_argument("--split", choices=["content", "random"], default="content", help="what decides a record's side")
+    split.add_argument("--train-percent", type=int, default=TRAIN_PERCENT)
+    split.add_argument("--seed", type=int, default=SEED)
+    models.add_argument("--models", required=True, help="the folder of the model table")
+    output.add_argument("--output", required=True, help="the folder to write to")
+    streaming.add_argument("--source", default="text", help="a streaming source: text, parquet, kafka, socket, ...")
+    streaming.add_argument("--lines", help="the folder that a file source watches")
+    streaming.add_argument("--option", **settings, help="an option of the source")
+    streaming.add_argument("--checkpoint", required=True, help="the folder that keeps the stream's progress")
+    streaming.add_argument("--interval", default=DEFAULT_INTERVAL, help="the time between batches")
+    streaming.add_argument("--drain", action="store_true", help="stop once all lines that are there have been priced")
+    streaming.add_argument("--preview", action="store_true", help="print five predictions of each batch")
+    streaming.add_argument("--failed-batches", help="set failed batches aside in this folder instead of stopping")
+
+    parser = argparse.ArgumentParser(prog="pricewright", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def add(command: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        summary = inspect.getdoc(command)
+        added = commands.add_parser(command.__name__, parents=[session, *options], help=summary, description=summary)
+        added.set_defaults(command=command)
+        return added
+
+    add(run, record, history, split, streaming, output)
+    add(train, record, history, split, models)
+    add(stream, record, models, streaming, output)
+    add(score, models, output).add_argument("--table", required=True, help="a Parquet table with the features")
+    add(load, record, history, output).add_argument("--strict", action="store_true", help="fail on an unreadable value")
+    add(export, record, history, output)
+    querying = add(query)
+    querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    querying.add_argument("--tables", required=True, help="the folder of Parquet tables")
+    querying.add_argument("--output", help="write the whole result to this folder")
+    return parser

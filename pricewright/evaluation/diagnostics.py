@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import weighted_sum
 from pricewright.models.least_squares import NormalEquations, can_fit, rmse_on
 from pricewright.models.linear import INTERCEPT, LinearModel
 from pricewright.operators.moments import Moments, measure
@@ -30,29 +31,31 @@ def coefficient_statistics(train: DataFrame, schema: RecordSchema) -> DataFrame:
     )
 
 
-def with_influence(train: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Add each training row's ``leverage`` and ``cooks_distance``; the distance is null where it is undefined.
+def influence(train: DataFrame, schema: RecordSchema, *kept: str) -> DataFrame:
+    """The kept columns of each training row, its ``leverage`` and its ``cooks_distance``, which is null if undefined.
 
     Both follow from the row itself and the fit's small gram matrix, so no row is compared with another.
     """
     moments = measure(train, schema)
     equations = NormalEquations.of(moments)
     model = equations.least_squares()
-    spread = sum(F.pow(mix, 2) for mix in model.preparation.mixes(equations.whitening()))
-
-    leverage, error = F.col("leverage"), F.col(schema.label) - model.prediction()
-    noise = (len(schema.features) + 1) * _error_variance(moments, model)
-    distance = F.try_divide(F.pow(error, 2) * leverage, noise * F.pow(1 - leverage, 2))
-    return with_columns_once(
-        train.withColumn("leverage", F.lit(1 / moments.count) + spread),
-        {"cooks_distance": F.when(leverage < 1 - LEVERAGE_TOLERANCE, distance)},
+    squares = (F.pow(weighted_sum(schema.features, direction), 2) for direction in equations.whitening().T)
+    measured = model.preparation.standardize(train, suffix="").select(
+        *kept,
+        sum(squares, F.lit(1 / moments.count)).alias("leverage"),
+        weighted_sum(schema.numbers, [*model.coefs, -1], model.intercept).alias("error"),
     )
 
+    leverage, noise = F.col("leverage"), (len(schema.features) + 1) * _error_variance(moments, model)
+    distance = F.try_divide(F.pow("error", 2) * leverage, noise * F.pow(1 - leverage, 2))
+    defined = F.when(leverage < 1 - LEVERAGE_TOLERANCE, distance)
+    return with_columns_once(measured, {"cooks_distance": defined}).drop("error")
+
 
 def most_influential(train: DataFrame, schema: RecordSchema, row_id: str, count: int = 100) -> DataFrame:
     """The rows with the greatest Cook's distance; of equals, the lowest ids."""
-    defined = with_influence(train, schema).where(F.col("cooks_distance").isNotNull())
-    return defined.select(row_id, "leverage", "cooks_distance").orderBy(F.desc("cooks_distance"), row_id).limit(count)
+    defined = influence(train, schema, row_id).where(F.col("cooks_distance").isNotNull())
+    return defined.orderBy(F.desc("cooks_distance"), row_id).limit(count)
 
 
 def _error_variance(moments: Moments, model: LinearModel) -> float:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ from pricewright.operators.quantiles import equal_parts, for_sketching, sketched
 from pricewright.schema import RecordSchema, require_columns
 from pricewright.support.frames import small_frame
 
+# Errors that agree to this relative precision are a tie: sums differ that much with the order of their terms.
+TIE_TOLERANCE = 1e-12
+
+
+def first_lowest(errors: Mapping[Hashable, float | None]) -> Hashable | None:
+    """The choice with the lowest error, of equals the first; None if no error is known."""
+    known = {choice: error for choice, error in errors.items() if error is not None}
+    lowest = min(known.values(), default=None)
+    return next((choice for choice in known if math.isclose(known[choice], lowest, rel_tol=TIE_TOLERANCE)), None)
+
 
 def with_row_errors(scored: DataFrame, label: str) -> DataFrame:
     """Add each row's percentage error and squared log error, and whether it counts for the log metric."""
@@ -48,12 +59,12 @@ def score_with_each(rows: DataFrame, models: Sequence[StoredModel], *kept: str)
     if not models:
         raise InvalidInput("there is no model")
     require_columns(rows, {name for stored in models for name in stored.model.features})
-    scores = ({MODEL_ID: F.lit(stored.model_id).cast("long"), PREDICTION: stored.model.prediction()} for stored in models)
+    scores = ({MODEL_ID: F.lit(one.model_id).cast("long"), PREDICTION: one.model.prediction()} for one in models)
     return rows.select(*kept, F.inline(as_rows(scores)))
 
 
 def compare_models(rows: DataFrame, models: Sequence[StoredModel], label: str) -> DataFrame:
-    """One row of metrics per model, also without input rows. ``is_best`` marks the lowest RMSE, of equals the newest."""
+    """The metrics of each model, null without rows. ``is_best`` marks the lowest RMSE, of equals the newest."""
     truth, prediction = F.col(label), F.col(PREDICTION)
     listed = small_frame(rows.sparkSession, [(stored.model_id,) for stored in models], f"{MODEL_ID} long")
     measured = (
@@ -66,10 +77,10 @@ def compare_models(rows: DataFrame, models: Sequence[StoredModel], label: str) -
             *error_metrics(truth, prediction),
         )
     )
-    results = sorted(measured.collect(), reverse=True)
-    best = min((row for row in results if row.n_rows), key=lambda row: row.rmse, default=None)
+    results = sorted(measured.collect())
+    best = first_lowest({row[MODEL_ID]: row.rmse for row in reversed(results)})
     columns = measured.withColumn("is_best", F.lit(False)).schema
-    return small_frame(rows.sparkSession, [(*row, row is best) for row in reversed(results)], columns)
+    return small_frame(rows.sparkSession, [(*row, row[MODEL_ID] == best) for row in results], columns)
 
 
 def largest_errors(scored: DataFrame, label: str, key: str, row_id: str, count: int = 5) -> DataFrame:
@@ -101,7 +112,7 @@ def calibration(scored: DataFrame, label: str, row_id: str, groups: int = 10) ->
     The last row of each group is found by an exact rank search; a window would sort all rows in one task.
     """
     truth, prediction, tie = F.col(label), F.col(PREDICTION), F.col(row_id)
-    borders = values_at_ranks(scored, prediction, equal_parts(groups), tie)
+    borders = values_at_ranks(scored, [PREDICTION], equal_parts(groups), row_id)[PREDICTION].found
     passed = ((prediction > border.value) | ((prediction == border.value) & (tie > border.tie)) for border in borders)
     return scored.groupBy((1 + count_true(passed)).alias("tile")).agg(
         F.count("*").alias("n_rows"),

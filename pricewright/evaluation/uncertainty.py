@@ -29,7 +29,7 @@ def conformal_margin(scored: DataFrame, label: str, coverage_percent: int = 90)
         return [min(count, -(-coverage_percent * (count + 1) // 100))]
 
     with cached(scored.select(F.abs(F.col(label) - F.col(PREDICTION)).alias("error"))) as errors:
-        found = values_at_ranks(errors, F.col("error"), rank)
+        found = values_at_ranks(errors, ["error"], rank)["error"].found
     return found[0].value if found else None
 
 
@@ -56,7 +56,7 @@ def bootstrap_mae(
     resamples together cost one pass over the data. Every model is judged on the same resamples.
     """
     require_columns(rows, {name for stored in models for name in stored.model.features})
-    errors = [F.sum(F.abs(F.col(label) - stored.model.prediction())).alias(f"_{at}") for at, stored in enumerate(models)]
+    errors = [F.sum(F.abs(F.col(label) - one.model.prediction())).alias(f"model {one.model_id}") for one in models]
     block = F.pmod(F.xxhash64(F.lit(seed), row_id), BOOTSTRAP_BLOCKS).alias("block")
     table = rows.groupBy(block).agg(F.count("*"), *errors).drop("block").toArrow()
     blocks = np.column_stack([column.to_numpy() for column in table.columns])

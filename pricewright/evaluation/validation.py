@@ -7,26 +7,22 @@ relative errors take a second pass.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import InvalidInput, NotEnoughData
-from pricewright.evaluation.reports import error_report
+from pricewright.evaluation.reports import error_report, first_lowest
 from pricewright.functions.columns import count_true
 from pricewright.functions.periods import utc_week
 from pricewright.models.least_squares import NormalEquations, can_fit, fit_moments, rmse_on
 from pricewright.models.scoring import predict_by
-from pricewright.operators.moments import Moments, measure_by, total
+from pricewright.operators.moments import MAX_GROUPS, Moments, measure_by, total
 from pricewright.operators.splitting import BUCKETS, TRAIN_PERCENT, hash_bucket
 from pricewright.schema import RecordSchema
-from pricewright.support.frames import cached, small_frame
-
-# Errors that agree to this relative precision are a tie.
-TIE_TOLERANCE = 1e-12
+from pricewright.support.frames import cached, collect_bounded, small_frame
 
 
 def cross_validate(rows: DataFrame, schema: RecordSchema, key: Column, folds: int = 5) -> DataFrame:
@@ -51,7 +47,8 @@ def learning_curve(
     for percent, train in zip(percents, accumulate(steps)):
         model = fit_moments(train) if can_fit(train) else None
         points.append((percent, train.count, model and rmse_on(train, model), model and rmse_on(test, model)))
-    return small_frame(rows.sparkSession, points, "train_percent int, n_train long, train_rmse double, test_rmse double")
+    columns = "train_percent int, n_train long, train_rmse double, test_rmse double"
+    return small_frame(rows.sparkSession, points, columns)
 
 
 def tune_ridge(
@@ -68,7 +65,7 @@ def tune_ridge(
     sides = _measure_between(rows, schema, key, borders)
     equations = NormalEquations.of(sides[0])
     models = {float(penalty): equations.least_squares(penalty) for penalty in sorted(penalties)}
-    best = _first_lowest({penalty: rmse_on(sides[1], model) for penalty, model in models.items()})
+    best = first_lowest({penalty: rmse_on(sides[1], model) for penalty, model in models.items()})
     return small_frame(
         rows.sparkSession,
         [(penalty, *[rmse_on(side, model) for side in sides], penalty == best) for penalty, model in models.items()],
@@ -83,13 +80,15 @@ def select_forward(rows: DataFrame, schema: RecordSchema, key: Column, train_per
     chosen, steps = [], []
     while unused := [name for name in schema.features if name not in chosen]:
         models = {name: equations.least_squares(only=[*chosen, name]) for name in unused}
-        best = _first_lowest({name: rmse_on(train, model) for name, model in models.items()})
+        best = first_lowest({name: rmse_on(train, model) for name, model in models.items()})
         chosen.append(best)
         steps.append((len(chosen), best, rmse_on(train, models[best]), rmse_on(test, models[best])))
     return small_frame(rows.sparkSession, steps, "round_no int, feature string, train_rmse double, test_rmse double")
 
 
-def backtest_weekly(rows: DataFrame, schema: RecordSchema, happened: str, arrived: str, min_rows: int = 50) -> DataFrame:
+def backtest_weekly(
+    rows: DataFrame, schema: RecordSchema, happened: str, arrived: str, min_rows: int = 50
+) -> DataFrame:
     """Per UTC week: the errors on its rows of a model fitted on all that had happened and arrived before it.
 
     Weeks with fewer than ``min_rows`` to train on are left out. The errors are null if a feature had no value yet.
@@ -101,7 +100,7 @@ def backtest_weekly(rows: DataFrame, schema: RecordSchema, happened: str, arrive
     )
     with cached(weekly):
         parts = measure_by(weekly, schema, "week_known")
-        weeks = [row.week_start for row in weekly.select("week_start").distinct().collect()]
+        weeks = [week for (week,) in collect_bounded(weekly.select("week_start").distinct(), MAX_GROUPS, "weeks")]
         trains = {week: total((part for (known,), part in parts.items() if known < week), schema) for week in weeks}
         models = {week: fit_moments(train) for week, train in trains.items() if can_fit(train)}
         scored = predict_by(weekly, "week_start", models)
@@ -122,9 +121,3 @@ def _measure_between(rows: DataFrame, schema: RecordSchema, key: Column, borders
     )
     parts = measure_by(sliced, schema, "slice")
     return [parts.get((number,), Moments.empty(schema)) for number in range(len(borders) + 1)]
-
-
-def _first_lowest(errors: Mapping[Hashable, float | None]) -> Hashable | None:
-    known = {choice: error for choice, error in errors.items() if error is not None}
-    ties = (choice for choice, error in known.items() if math.isclose(error, min(known.values()), rel_tol=TIE_TOLERANCE))
-    return next(ties, None)

@@ -25,6 +25,12 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return sum((condition.cast("int") for condition in conditions), F.lit(0))
 
 
+def weighted_sum(names: Iterable[str], weights: Iterable[float], constant: float = 0.0) -> Column:
+    """A constant plus the named columns times their weights."""
+    terms = (f"`{name}` * {float(weight)!r}D" for name, weight in zip(names, weights, strict=True))
+    return F.expr(" + ".join([f"{float(constant)!r}D", *terms]))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under the name that it has in the mapping."""
     return [column.alias(name) for name, column in columns.items()]

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricewright.models.least_squares import fit_linear
 from pricewright.models.linear import LinearModel
 from pricewright.models.scoring import MODEL_ID, PREDICTION, predict
-from pricewright.models.training import Training, train_and_evaluate
+from pricewright.models.training import train_and_evaluate
 from pricewright.operators.casting import cast_records
 from pricewright.operators.cleaning import usable_rows
 from pricewright.operators.splitting import Split
@@ -45,27 +44,9 @@ def score_table(rows: DataFrame, models_path: str, keep: Sequence[str] | None =
     return predict(rows, newest.model).select(*(rows.columns if keep is None else keep), model_id, PREDICTION)
 
 
-def report_metrics(training: Training) -> dict[str, float] | None:
-    """Compute, log and return a training's counts and test errors.
-
-    A failure gives None and a log entry, since a model is no worse for not having been measured.
-    """
-    try:
-        metrics = training.report.first().asDict()
-    except Exception:
-        log.exception("the model could not be evaluated")
-        return None
-    log.info("held-out evaluation: %s", metrics)
-    return metrics
-
-
-@dataclass(frozen=True)
-class RunningScorer:
-    """A scoring stream, its frozen model, and the test errors of the training that preceded it, if known."""
-
-    query: StreamingQuery
-    model: LinearModel
-    metrics: dict[str, float] | None
+def log_evaluation(evaluation: DataFrame) -> None:
+    """Log a training's record counts and test errors."""
+    log.info("held-out evaluation: %s", evaluation.first().asDict())
 
 
 def train_then_score(
@@ -74,14 +55,21 @@ def train_then_score(
     schema: RecordSchema,
     sink: Sink,
     run: StreamRun,
+    report: Callable[[DataFrame], None] = log_evaluation,
     failures: FailedBatches | None = None,
-) -> RunningScorer:
-    """Train and evaluate on split text records, then start scoring a stream of lines with the frozen model.
+) -> StreamingQuery:
+    """Train on split text records, report the evaluation, and start scoring a stream with the frozen model.
 
-    No stream starts if a side of the split is empty or the fit fails. A run that resumes from its
-    checkpoint goes on with the model that it began with.
+    No stream starts if a side of the split is empty or the fit fails. A failed evaluation is only logged,
+    since the model is no worse for it. A run that resumes from its checkpoint does not train again.
     """
-    training = train_and_evaluate(raw, schema)
-    metrics = report_metrics(training)
-    model = pinned_model(lines.sparkSession, training.model, run)
-    return RunningScorer(start_scoring(lines, model, schema, sink, run, failures), model, metrics)
+
+    def train() -> LinearModel:
+        training = train_and_evaluate(raw, schema)
+        try:
+            report(training.report)
+        except Exception:
+            log.exception("the model could not be evaluated")
+        return training.model
+
+    return start_scoring(lines, pinned_model(lines.sparkSession, run, train), schema, sink, run, failures)

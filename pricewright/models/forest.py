@@ -9,13 +9,17 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.models.least_squares import fit_linear
+from pricewright.models.least_squares import fit_moments, rmse_on
 from pricewright.models.linear import LinearModel
 from pricewright.models.scoring import PREDICTION
+from pricewright.operators.moments import measure
 from pricewright.operators.splitting import SEED
 from pricewright.schema import RecordSchema, require_columns
 from pricewright.support.frames import cached, spread
 
+# The trees learn errors of up to this many times the line's RMSE, so that a mistyped label cannot rule its leaf.
+ERROR_LIMIT = 3.0
+
 _INPUTS = "_inputs"
 _CORRECTION = "_correction"
 
@@ -41,7 +45,7 @@ class Forest:
 def fit_forest(
     train: DataFrame, schema: RecordSchema, trees: int = 8, depth: int = 5, min_leaf_rows: int = 50, seed: int = SEED
 ) -> Forest:
-    """Fit the line, then an MLlib forest on its errors. Large leaves keep mistyped labels from ruling one."""
+    """Fit the line, then an MLlib forest on its errors."""
     learner = RandomForestRegressor(
         featuresCol=_INPUTS,
         labelCol=schema.label,
@@ -53,8 +57,10 @@ def fit_forest(
         seed=seed,
     )
     with cached(spread(train.select(*schema.numbers))) as numbers:
-        line = fit_linear(numbers, schema)
-        error = F.col(schema.label) - line.prediction()
+        moments = measure(numbers, schema)
+        line = fit_moments(moments)
+        limit = F.lit(ERROR_LIMIT * rmse_on(moments, line))
+        error = F.greatest(-limit, F.least(F.col(schema.label) - line.prediction(), limit))
         return Forest(line, learner.fit(numbers.select(_inputs(line).alias(_INPUTS), error.alias(schema.label))))
 
 

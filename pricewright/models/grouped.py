@@ -45,8 +45,8 @@ class GroupModels:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, and ``own_model``: whether it comes from a model of the row's own group."""
-        has_own = F.col(N_TRAIN).isNotNull()
-        prediction = F.when(has_own, prediction_from_columns(self.overall.features)).otherwise(self.overall.prediction())
+        has_own, own = F.col(N_TRAIN).isNotNull(), prediction_from_columns(self.overall.features)
+        prediction = F.when(has_own, own).otherwise(self.overall.prediction())
         joined = join_lookup(rows, self.parameters, self.key, weight=N_TRAIN)
         return joined.select(*rows.columns, has_own.alias("own_model"), prediction.alias(PREDICTION))
 

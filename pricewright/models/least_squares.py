@@ -18,7 +18,7 @@ from pricewright.support.frames import small_frame
 # A mix of standardised features with less variance than this counts as collinear.
 MIN_VARIANCE = 1e-9
 
-# Errors below this share of the label's size are what rounding leaves of a perfect fit.
+# Errors below this share of the terms they are made of are what rounding leaves of a perfect fit.
 ROUNDING_NOISE = 1e-7
 
 LASSO_TOLERANCE = 1e-12
@@ -121,8 +121,8 @@ def rmse_on(moments: Moments, model: LinearModel) -> float | None:
     means, scatter = moments.filled(model.preparation.fills)
     error = np.array([*model.unit_coefs, -1.0])
     mse = error @ scatter @ error / moments.count + (model.unit_intercept + error @ means) ** 2
-    label_square = scatter[-1, -1] / moments.count + (means[-1] - moments.origin[-1]) ** 2
-    return math.sqrt(mse) if mse > ROUNDING_NOISE**2 * label_square else 0.0
+    term_sizes = np.abs(error) * np.sqrt(np.abs(scatter.diagonal()) / moments.count + (means - moments.origin) ** 2)
+    return math.sqrt(mse) if mse > (ROUNDING_NOISE * term_sizes.sum()) ** 2 else 0.0
 
 
 def describe_model(spark: SparkSession, model: LinearModel) -> DataFrame:

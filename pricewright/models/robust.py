@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import weighted_sum
 from pricewright.functions.metrics import mae
+from pricewright.functions.numbers import known_or_null
 from pricewright.models.least_squares import NormalEquations, fit_moments, rmse_on
 from pricewright.models.linear import LinearModel
 from pricewright.operators.moments import measure
 from pricewright.schema import RecordSchema
-from pricewright.support.frames import aggregate_as_rows, cached
+from pricewright.support.frames import aggregate_as_rows, cached, spread, with_columns_once
 
 # Errors of up to this many scale units count squared, larger ones only linearly (Huber, 1981).
 HUBER_THRESHOLD = 1.35
@@ -38,21 +41,25 @@ def fit_huber(train: DataFrame, schema: RecordSchema, threshold: float = HUBER_T
     MLlib learns only the correction to the least squares fit, from uncorrelated features and errors of
     size 1. The minimum is the same, and it takes a fraction of the passes.
     """
-    moments = measure(train, schema)
-    equations = NormalEquations.of(moments)
-    start = equations.least_squares()
-    unit = rmse_on(moments, start)
-    if not unit:
-        return HuberFit(start, 0.0)
-
-    directions = equations.whitening() * math.sqrt(moments.count)
-    if not directions.size:
-        directions = np.zeros((len(schema.features), 1))
-    errors = train.select(
-        array_to_vector(F.array(*start.preparation.mixes(directions))).alias("features"),
-        ((F.col(schema.label) - start.prediction()) / unit).alias("label"),
-    )
-    fit = LinearRegression(loss="huber", epsilon=threshold, tol=HUBER_TOLERANCE, maxIter=MAX_HUBER_STEPS).fit(errors)
+    with cached(spread(train.select(*schema.numbers))) as numbers:
+        moments = measure(numbers, schema)
+        equations = NormalEquations.of(moments)
+        start = equations.least_squares()
+        unit = rmse_on(moments, start)
+        if not unit:
+            return HuberFit(start, 0.0)
+
+        directions = equations.whitening() * math.sqrt(moments.count)
+        if not directions.size:
+            directions = np.zeros((len(schema.features), 1))
+        mixes = [weighted_sum(schema.features, direction) for direction in directions.T]
+        error = F.col(schema.label) - weighted_sum(schema.features, start.coefs, start.intercept)
+        errors = start.preparation.standardize(numbers, suffix="").select(
+            array_to_vector(F.array(*mixes)).alias("features"), (error / unit).alias("label")
+        )
+        learner = LinearRegression(loss="huber", epsilon=threshold, tol=HUBER_TOLERANCE, maxIter=MAX_HUBER_STEPS)
+        fit = learner.fit(errors)
+
     coefs = np.array(start.coefs) + unit * directions @ fit.coefficients.toArray()
     model = LinearModel(start.preparation, tuple(coefs.tolist()), start.intercept + unit * fit.intercept)
     return HuberFit(model, unit * fit.scale)
@@ -75,30 +82,38 @@ def fit_trimming(train: DataFrame, schema: RecordSchema, cutoff: float = 3.0, ma
     training rows. Each fit costs one pass, which also counts what the one before it dropped.
     """
     fits: list[TrimmedFit] = []
-    with cached(train.select(*schema.numbers)) as numbers:
+    with cached(spread(train.select(*schema.numbers))) as numbers:
         moments = measure(numbers, schema)
         preparation = NormalEquations.of(moments).preparation
-        remaining = preparation.impute(numbers, suffix="")
+        # The conditions pile up in one generated method, which the JVM compiles only while it is short.
+        # They stay short over columns that are filled beforehand and cannot be null.
+        gap_values = zip(schema.numbers, [*preparation.fills, math.nan])
+        remaining = with_columns_once(
+            numbers, {name: F.coalesce(known_or_null(F.col(name)), F.lit(fill)) for name, fill in gap_values}
+        )
         while len(fits) < max_fits and (not fits or fits[-1].n_dropped):
             model, n_fitted = fit_moments(moments, preparation.fills), moments.count
             rmse = rmse_on(moments, model)
             if rmse:
-                remaining = remaining.where(F.abs(F.col(schema.label) - model.prediction()) <= cutoff * rmse)
+                error = weighted_sum(schema.numbers, [*model.unit_coefs, -1], model.unit_intercept)
+                remaining = remaining.where(F.abs(error) <= cutoff * rmse)
                 moments = measure(remaining, schema, has_gaps=False)
             fits.append(TrimmedFit(model, n_fitted, n_fitted - moments.count, rmse))
     return fits
 
 
-def trimming_report(fits: list[TrimmedFit], test: DataFrame, label: str) -> DataFrame:
+def trimming_report(fits: Sequence[TrimmedFit], test: DataFrame, label: str) -> DataFrame:
     """One row per fit of ``fit_trimming``, with its mean absolute error on all test rows."""
 
-    def report(number: int, fit: TrimmedFit) -> dict:
+    def report(number: int, fit: TrimmedFit) -> dict[str, Column]:
+        prediction = weighted_sum(fit.model.features, fit.model.unit_coefs, fit.model.unit_intercept)
         return {
             "round_no": F.lit(number),
             "n_fitted": F.lit(fit.n_fitted).cast("long"),
             "n_dropped": F.lit(fit.n_dropped).cast("long"),
             "train_rmse": F.lit(fit.rmse),
-            "test_mae": mae(F.col(label), fit.model.prediction()),
+            "test_mae": mae(F.col(label), prediction),
         }
 
-    return aggregate_as_rows(test, [report(number, fit) for number, fit in enumerate(fits, 1)])
+    filled = fits[0].model.preparation.impute(test, suffix="")
+    return aggregate_as_rows(filled, [report(number, fit) for number, fit in enumerate(fits, 1)])

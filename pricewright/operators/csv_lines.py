@@ -23,16 +23,17 @@ LINE_COLUMNS = ("file_id", "line_no", "line_text")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def csv_records(lines: DataFrame, schema: RecordSchema, sep: str = SEPARATOR) -> DataFrame:
-    """The records of all files, as the schema's text columns.
-
-    An aggregate finds each header's place, and an anti-join on that place takes it out.
-    """
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold a record. An aggregate finds each header's place, and an anti-join takes it out."""
     require_columns(lines, LINE_COLUMNS)
     filled = lines.where(~is_blank(F.col("line_text")))
     headers = materialize(filled.groupBy("file_id").agg(F.min("line_no").alias("line_no")), "csv-headers")
-    records = filled.join(broadcast_if_small(headers), ["file_id", "line_no"], "left_anti")
-    fields = records.select(split_csv_fields(F.col("line_text"), sep).alias("fields"))
+    return filled.join(broadcast_if_small(headers), ["file_id", "line_no"], "left_anti")
+
+
+def csv_records(lines: DataFrame, schema: RecordSchema, sep: str = SEPARATOR) -> DataFrame:
+    """The records of all files, as the schema's text columns. No type is inferred."""
+    fields = record_lines(lines).select(split_csv_fields(F.col("line_text"), sep).alias("fields"))
     return fields.select(
         *[F.nullif(F.get("fields", position), F.lit("")).alias(name) for position, name in enumerate(schema.names)]
     )

@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -56,14 +55,9 @@ class Preparation:
         return rows.withColumns({scale.name + suffix: scale.filled() for scale in self.scales})
 
     def standardize(self, rows: DataFrame, suffix: str = "_z") -> DataFrame:
-        """Add each feature filled, centred and scaled."""
+        """Add each feature filled, centred and scaled. An empty suffix replaces the features."""
         return rows.withColumns({scale.name + suffix: scale.standardized() for scale in self.scales})
 
-    def mixes(self, weights: np.ndarray) -> list[Column]:
-        """The standardised features times a matrix: one weighted sum for each of its columns."""
-        values = [scale.standardized() for scale in self.scales]
-        return [sum(value * weight for value, weight in zip(values, column)) for column in weights.T.tolist()]
-
 
 @dataclass(frozen=True)
 class KnownValues:

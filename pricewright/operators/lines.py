@@ -73,12 +73,13 @@ def roundtrip_mismatches(raw: DataFrame, schema: RecordSchema, *keys: str) -> Da
     sent = at_risk.withColumn(_FIELDS, split_fields(join_fields(schema.names)))
     direct = typed_values({name: F.col(name) for name in schema.numbers}, schema)
     received = typed_values(_field_texts(schema), schema)
-    checks = []
+    readings, checks = {}, []
     for name in schema.numbers:
-        before, after = known_or_null(direct[name]), known_or_null(received[name])
+        readings |= {f"{name}_before": known_or_null(direct[name]), f"{name}_after": known_or_null(received[name])}
+        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
         values = {"column_name": F.lit(name), "batch_value": before, "stream_value": after}
         checks.append((~before.eqNullSafe(after), values))
-    return findings(sent, keys, checks)
+    return findings(sent.withColumns(readings), keys, checks)
 
 
 def _field_texts(schema: RecordSchema) -> dict[str, Column]:

@@ -190,13 +190,13 @@ def _sum_products(
     known = [f"_known{index}" for index in range(len(origin))]
     values = [f"_value{index}" for index in range(len(origin))]
     markers = [f"_gap{index}" for index in range(len(origin) - 1)]
-    gap_values = [*["0D"] * len(markers), "double('NaN')"]
-    vectors = rows.select(
-        *keys, *[known_or_null(F.col(name)).alias(alias) for name, alias in zip(schema.numbers, known)]
-    ).selectExpr(
+    offsets = [f"{name} - {start!r}D" for name, start in zip(known, origin)]
+    numbers = rows.select(*keys, *[known_or_null(F.col(name)).alias(new) for name, new in zip(schema.numbers, known)])
+    vectors = numbers.selectExpr(
         "*",
-        *[f"coalesce({x} - {start!r}D, {gap}) AS {name}" for name, x, start, gap in zip(values, known, origin, gap_values)],
-        *[f"double({x} IS NULL) AS {name}" for name, x in zip(markers, known)],
+        *[f"coalesce({offset}, 0D) AS {value}" for offset, value in zip(offsets[:-1], values)],
+        f"coalesce({offsets[-1]}, double('NaN')) AS {values[-1]}",
+        *[f"double({name} IS NULL) AS {marker}" for name, marker in zip(known, markers)],
     )
 
     def product(left: str, right: str) -> str | None:

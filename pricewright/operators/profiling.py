@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import finite_or_null, is_infinite, parse_as
 from pricewright.operators.moments import measure_by, total
-from pricewright.operators.quantiles import equal_parts, for_sketching, sketched_quantile, values_at_ranks_by
+from pricewright.operators.quantiles import equal_parts, for_sketching, sketched_quantile, values_at_ranks
 from pricewright.schema import RecordSchema, require_columns
 from pricewright.support.frames import aggregate_as_rows, small_frame
 
@@ -95,17 +95,16 @@ def stability_index(history: DataFrame, recent: DataFrame, names: Sequence[str],
     The bins end at exact quantiles of the history's finite values; all other values share one more bin.
     The index is null if either table is empty.
     """
-    history, recent = _finite_numbers(history, names), _finite_numbers(recent, names)
-    values = history.unpivot([], list(names), "name", "value").dropna()
-    cuts = values_at_ranks_by(values, F.col("name"), F.col("value"), equal_parts(bins))
+    rankings = values_at_ranks(_finite_numbers(history, names), names, equal_parts(bins))
+    n_history = history.count()
+    before = {name: [*(cut.n_up_to for cut in cuts), size, n_history] for name, (size, cuts) in rankings.items()}
 
     def running_counts(name: str) -> Column:
         value = F.col(name)
-        up_to_cuts = [F.count_if(value <= cut.value) for cut in cuts.get(name, [])]
+        up_to_cuts = [F.count_if(value <= cut.value) for cut in rankings[name].found]
         return F.array(*up_to_cuts, F.count(value), F.count("*")).alias(name)
 
-    counts = [running_counts(name) for name in names]
-    before, after = history.agg(*counts).first(), recent.agg(*counts).first()
+    after = _finite_numbers(recent, names).agg(*map(running_counts, names)).first()
     indexes = [(name, _psi(before[name], after[name])) for name in names]
     return small_frame(history.sparkSession, indexes, "column_name string, psi double")
 

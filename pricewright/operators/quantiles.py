@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.functions.numbers import is_missing
 from pricewright.support.frames import cached, small_frame
 
 # A sketched quantile is off by at most one in this many rows.
@@ -25,6 +26,7 @@ MAX_SKETCHING_TASKS = 20_000
 
 # The first histogram is logarithmic, so it needs no known range and has under 730,000 cells for any doubles.
 BANDS_PER_LOG_UNIT = 512
+LOG_OF_INFINITY = 710.0
 PARTS_PER_CELL = 4096
 
 
@@ -44,16 +46,24 @@ def equal_parts(parts: int) -> Callable[[int], list[int]]:
 
 
 class Ranked(NamedTuple):
-    """The row at some rank: its value, and the id that orders it among rows of equal value."""
+    """What stands at some rank: the value, the id that orders equal values, and how many rows sort no later."""
 
     value: float
     tie: int
+    n_up_to: int
+
+
+class Ranking(NamedTuple):
+    """The number of values in a column, and what stands at each wanted rank."""
+
+    size: int
+    found: list[Ranked]
 
 
 class _Cell(NamedTuple):
-    """Rows that follow one another in a series: the ranges that enclose them, and the rank of the last."""
+    """Values that follow one another in a column's order: the ranges that enclose them, and the rank of the last."""
 
-    series: str
+    column: int
     band: int
     low: float
     tie_low: int
@@ -65,37 +75,35 @@ class _Cell(NamedTuple):
     @property
     def span(self) -> float:
         """The width of the values or, once these are all equal, of the ids. At 0 the search is over."""
-        return float(self.high - self.low or self.tie_high - self.tie_low)
+        return self.high - self.low if self.low < self.high else float(self.tie_high - self.tie_low)
 
 
-_CELL_SCHEMA = "series string, band long, low double, tie_low long, high double, tie_high long, size long, last_rank long"
+_CELL_SCHEMA = "column int, band int, low double, tie_low long, high double, tie_high long, size long, last_rank long"
 
 
 def values_at_ranks(
-    rows: DataFrame, value: Column, ranks: Callable[[int], Iterable[int]], tie: Column | None = None
-) -> list[Ranked]:
-    """Exactly what stands at certain places when rows are ordered by ``value``, then by the integer ``tie``.
+    rows: DataFrame, names: Sequence[str], ranks: Callable[[int], Iterable[int]], tie: str | None = None
+) -> dict[str, Ranking]:
+    """For each column, exactly what stands at certain places in the order of its values.
 
-    ``ranks`` gets the number of rows and names the places, counted from 1. Values must be neither null
-    nor NaN. Without rows the result is empty.
+    ``ranks`` gets the number of values and names the places, counted from 1. Equal values are ordered by
+    the integer column ``tie``. Null and NaN do not count, and nothing is found in a column without values.
+    All columns share the same passes.
     """
-    return values_at_ranks_by(rows, F.lit(""), value, ranks, tie).get("", [])
-
-
-def values_at_ranks_by(
-    rows: DataFrame, series: Column, value: Column, ranks: Callable[[int], Iterable[int]], tie: Column | None = None
-) -> dict[str, list[Ranked]]:
-    """``values_at_ranks`` for each of a few named series, such as the columns of a table, in the same passes."""
-    value = value.cast("double")
-    keyed = rows.select(
-        series.alias("series"),
-        F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT).alias("band"),
-        value.alias("value"),
-        (F.lit(0) if tie is None else tie).cast("long").alias("tie"),
+    value = F.col("value")
+    magnitude = F.least(F.log1p(F.abs(value)), F.lit(LOG_OF_INFINITY))
+    keyed = (
+        rows.select(
+            F.posexplode(F.array(*[F.col(name).cast("double") for name in names])).alias("column", "value"),
+            (F.col(tie) if tie else F.lit(0)).cast("long").alias("tie"),
+        )
+        .where(~is_missing(value))
+        .withColumn("band", (F.signum(value) * magnitude * BANDS_PER_LOG_UNIT).cast("int"))
     )
-    wanted = []
-    for counts in _histogram(keyed, "series").values():
+    sizes, wanted = dict.fromkeys(names, 0), []
+    for column, counts in _histogram(keyed, "column").items():
         cells = _in_order(counts, 0)
+        sizes[names[column]] = cells[-1].last_rank
         wanted += [(rank, _cell_of(rank, cells)) for rank in ranks(cells[-1].last_rank)]
 
     if wide := _wide_cells(wanted):
@@ -105,10 +113,10 @@ def values_at_ranks_by(
                 wanted = [(rank, _cell_of(rank, parts.get(cell, [cell]))) for rank, cell in wanted]
                 wide = _wide_cells(wanted)
 
-    found = defaultdict(list)
+    rankings = {name: Ranking(size, []) for name, size in sizes.items()}
     for _, cell in wanted:
-        found[cell.series].append(Ranked(cell.low, cell.tie_low))
-    return dict(found)
+        rankings[names[cell.column]].found.append(Ranked(cell.low, cell.tie_low, cell.last_rank))
+    return rankings
 
 
 def _wide_cells(wanted: Iterable[tuple[int, _Cell]]) -> list[_Cell]:
@@ -123,8 +131,10 @@ def _rows_in(keyed: DataFrame, cells: Sequence[_Cell]) -> DataFrame:
     """The rows of the cells, each beside its cell. There is at most one cell for each wanted rank."""
     numbered = [(number, cell.span, *cell) for number, cell in enumerate(cells)]
     bounds = small_frame(keyed.sparkSession, numbered, f"cell int, span double, {_CELL_SCHEMA}")
-    return keyed.join(F.broadcast(bounds), ["series", "band"]).where(
-        "value BETWEEN low AND high AND tie BETWEEN tie_low AND tie_high"
+    return (
+        keyed.where(F.col("column").isin({cell.column for cell in cells}))
+        .join(F.broadcast(bounds), ["column", "band"])
+        .where("value BETWEEN low AND high AND tie BETWEEN tie_low AND tie_high")
     )
 
 
@@ -145,7 +155,7 @@ def _divide(keyed: DataFrame, cells: Sequence[_Cell]) -> dict[_Cell, list[_Cell]
 def _histogram(keyed: DataFrame, owner: str, *part: Column) -> dict[object, list[tuple]]:
     """For each value of the column ``owner``: its cells, still without their ranks."""
     bounds = [F.min("value"), F.min("tie"), F.max("value"), F.max("tie"), F.count("*")]
-    counted = keyed.groupBy(F.col(owner).alias("owner"), "series", "band", *part).agg(*bounds)
+    counted = keyed.groupBy(F.col(owner).alias("owner"), "column", "band", *part).agg(*bounds)
     cells = defaultdict(list)
     for row in counted.collect():
         cells[row[0]].append((*row[1:3], *row[-len(bounds) :]))

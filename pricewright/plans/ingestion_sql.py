@@ -7,7 +7,6 @@ from pricewright.plans.tables_sql import (
     FEED,
     NUMBERS,
     RECORDS,
-    SPACE,
     each,
     joined,
     number,

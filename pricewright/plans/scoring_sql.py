@@ -50,7 +50,9 @@ SELECT model_id, count(price) AS n_rows, count(*) FILTER (price > 0 AND predicti
 FROM price_models LEFT JOIN scored USING (model_id) GROUP BY model_id
 """
 
-BRAND_METRICS = f"WITH {SCORED_OFFERS} SELECT brand, count(*) AS n_rows, {BIAS} AS bias, {METRICS} FROM scored GROUP BY 1"
+BRAND_METRICS = f"""
+WITH {SCORED_OFFERS} SELECT brand, count(*) AS n_rows, {BIAS} AS bias, {METRICS} FROM scored GROUP BY brand
+"""
 
 LARGEST_ERRORS = f"""
 WITH {SCORED_OFFERS}

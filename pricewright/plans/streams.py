@@ -6,10 +6,12 @@ Most read the table in place. Those that need the order of arrival, or more than
 from __future__ import annotations
 
 import dataclasses
+import functools
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pricewright.jobs import train_then_score
@@ -21,7 +23,7 @@ from pricewright.plans.tables import PRICE, Tables
 from pricewright.schema import LAPTOP
 from pricewright.sources.model_table import newest_model
 from pricewright.sources.streams import MESSAGE_ID, RECEIVED_AT, SENT_AT, batch_bytes, open_lines
-from pricewright.sources.tables import NumberedFolders
+from pricewright.sources.tables import NumberedFolders, write_table
 from pricewright.sources.text_files import write_line_files
 from pricewright.streaming import learning, monitoring, scoring
 from pricewright.streaming.archive import RECEIVED_DAY, start_archiving
@@ -68,7 +70,8 @@ def train_then_score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The whole application: train and evaluate on the CSV files, then price every line of the feed."""
     tables, work = Tables(spark, folder), Workspace(spark, "train-then-score")
     history, lines = tables.split_csv_records(), tables.feed_stream()
-    train_then_score(history, lines, LAPTOP, work.sink("predictions"), work.until_drained).query.awaitTermination()
+    report = functools.partial(write_table, path=work.path("evaluation"))
+    train_then_score(history, lines, LAPTOP, work.sink("predictions"), work.until_drained, report).awaitTermination()
     return work.all_batches("predictions", SCORED)
 
 
@@ -94,8 +97,8 @@ def score_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     tables, work = Tables(spark, folder), Workspace(spark, "restart")
     replay = replay_feed(tables)
 
-    def start(run: StreamRun):
-        model = scoring.pinned_model(spark, tables.newest_model(), run)
+    def start(run: StreamRun) -> StreamingQuery:
+        model = scoring.pinned_model(spark, run, tables.newest_model)
         return scoring.start_scoring(replay.stream, model, LAPTOP, work.sink("predictions"), run)
 
     first = start(work.until_stopped)
@@ -133,7 +136,8 @@ def stream_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
     sinks = work.sink("predictions"), work.sink("quarantine")
     scoring.start_scoring_with_quarantine(lines, model, LAPTOP, *sinks, work.until_drained).awaitTermination()
     scored = work.all_batches("predictions", "message_id long, status string, prediction double")
-    return scored.unionByName(work.all_batches("quarantine", "message_id long, status string"), allowMissingColumns=True)
+    quarantined = work.all_batches("quarantine", "message_id long, status string")
+    return scored.unionByName(quarantined, allowMissingColumns=True)
 
 
 def stream_score_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,8 +159,9 @@ def stream_model_rollover(spark: SparkSession, folder: str) -> DataFrame:
 def stream_upsert_latest_price(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into a table of each configuration's latest asking and predicted price, and read it."""
     tables, work = Tables(spark, folder), Workspace(spark, "latest-price")
+    lines, model = tables.feed_stream(), tables.newest_model()
     table = latest_offers(spark, work.path("offers"), LAPTOP)
-    start_merging_offers(tables.feed_stream(), tables.newest_model(), LAPTOP, table, work.until_drained).awaitTermination()
+    start_merging_offers(lines, model, LAPTOP, table, work.until_drained).awaitTermination()
     return table.read()
 
 

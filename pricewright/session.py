@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets longer methods. Wide records then get Spark's split code instead of one slow method.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -17,6 +17,9 @@ from pricewright.errors import InvalidInput
 from pricewright.support.folders import Folder
 from pricewright.support.frames import small_frame
 
+# Set by Spark in the thread that runs a micro-batch. The id lasts as long as the stream's checkpoint.
+_STREAM_ID_PROPERTY = "sql.streaming.queryId"
+
 
 @contextmanager
 def reading(path: str) -> Iterator[None]:
@@ -65,12 +68,20 @@ class NumberedFolders:
         return next((earlier for earlier in reversed(range(number)) if self.has(earlier)), None)
 
     def publish(self, rows: DataFrame, number: int) -> bool:
-        """Write the rows under this number and return True, unless the number is published already."""
-        target = self.folder(number)
+        """Write the rows under this number and return True, unless the number is published already.
+
+        A stream that finds its number taken by another stream fails: skipping would lose the batch.
+        """
+        target, stream = self.folder(number), self.spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
+        marker = stream and f"_stream-{stream}"
         if target.exists():
+            if marker and marker not in target.names():
+                raise InvalidInput(f"{self.root} holds the output of a stream with another checkpoint")
             return False
         pending = Folder(self.spark, f"{self.root}/_pending-{uuid.uuid4().hex}")
         rows.write.parquet(pending.path)
+        if marker:
+            pending.add_marker(marker)
         pending.move_to(target)
         return True
 
@@ -94,7 +105,8 @@ class NumberedFolders:
 def write_table(rows: DataFrame, path: str) -> None:
     """Make the rows the table's content, as a new version. Running readers keep the version they opened."""
     versions = NumberedFolders(rows.sparkSession, path, "version")
-    versions.publish(rows, (versions.last() or 0) + 1)
+    if not versions.publish(rows, (versions.last() or 0) + 1):
+        raise OSError(f"another job is writing {path}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,9 @@ from pricewright.operators.lines import LINE
 from pricewright.schema import RecordSchema, require_columns
 from pricewright.sources.tables import reading
 
+# A line with more fields fails Spark's CSV reader in any mode. Lines that lost their ends soon pass its default.
+MAX_CSV_FIELDS = 1_000_000
+
 
 def read_csv_files(
     spark: SparkSession, path: str, schema: RecordSchema, header: bool = True, sep: str = SEPARATOR
@@ -19,7 +22,7 @@ def read_csv_files(
     and surplus ones are dropped. Spark splits large files over many tasks.
     """
     with reading(path):
-        return spark.read.csv(path, schema=schema.as_text, header=header, sep=sep, mode="PERMISSIVE")
+        return spark.read.csv(path, schema.as_text, sep, header=header, mode="PERMISSIVE", maxColumns=MAX_CSV_FIELDS)
 
 
 def write_line_files(lines: DataFrame, path: str, append: bool = False) -> None:

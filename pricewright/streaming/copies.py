@@ -18,6 +18,7 @@ LARGE_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Nothing waits for the watermark to be emitted, and the next batch with input evicts just as well.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -6,6 +6,8 @@ line gives it and ``prediction``. Models and columns are checked before a stream
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,11 +52,12 @@ def start_scoring(
     return run.feed(lines, unless_empty(failures.guard(score)))
 
 
-def pinned_model(spark: SparkSession, model: LinearModel, run: StreamRun) -> LinearModel:
-    """The model that this run was first started with, so that a restart never mixes two models in one output."""
+def pinned_model(spark: SparkSession, run: StreamRun, choose: Callable[[], LinearModel]) -> LinearModel:
+    """The model that was chosen when this run first started, so that a restart never mixes two in one output."""
     path = f"{run.checkpoint}/model"
     if has_models(spark, path):
         return newest_model(spark, path).model
+    model = choose()
     save_model(spark, model, path)
     return model
 

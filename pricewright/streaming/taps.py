@@ -71,4 +71,5 @@ class FailedBatches:
         sample = [row[LINE] for row in kept.take(FAILURE_SAMPLE_ROWS)]
         reason = f"{type(error).__name__}: {error}"
         log.warning("batch %d failed and was set aside (%s); some of its lines: %r", batch_id, reason, sample)
-        self._reports.publish(small_frame(kept.sparkSession, [(reason, kept.count(), sample)], FAILURE_REPORT), batch_id)
+        report = small_frame(kept.sparkSession, [(reason, kept.count(), sample)], FAILURE_REPORT)
+        self._reports.publish(report, batch_id)

@@ -31,6 +31,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
+    def add_marker(self, name: str) -> None:
+        """Put an empty file into the folder."""
+        self._files.createNewFile(self._hadoop_path.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """The names of the entries, or none if the folder does not exist."""
         if not self.exists():

@@ -20,13 +20,17 @@ START = datetime(2025, 3, 3, tzinfo=UTC)
 HEADER = ",".join(LAPTOP.names)
 INSTANT = pa.timestamp("us", "UTC")
 TYPES = [pa.string(), pa.float64(), pa.int32(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]
+LAPTOP_COLUMNS = {"laptop_id": pa.int64(), **dict(zip(LAPTOP.names, TYPES))}
+RECORD_COLUMNS = {"record_id": pa.int64(), **dict.fromkeys(LAPTOP.names, pa.string())}
+CSV_COLUMNS = {"file_id": pa.int64(), "line_no": pa.int64(), "line_text": pa.string()}
 FEED_COLUMNS = {"message_id": pa.int64(), "sent_at": INSTANT, "received_at": INSTANT, "line_text": pa.string()}
 
 BESTSELLER = ["Norvo", 2.5, 16, 512, 15.6, 1.75, 1099.0]
-BRANDS = ["Norvo", "Quill", "Fixed", None] * 6 + ["norvo", "Norvo ", "", "NA", "nan", "Ré", "Ré", "A, B", "x" * 12_000]
+RARE_BRANDS = ["norvo", "Norvo ", "", "NA", "nan", "Ré", "Re\u0301", "A, B", "x" * 12_000]
+BRANDS = ["Norvo", "Quill", "Fixed", None] * 6 + RARE_BRANDS
 ODD_NUMBER_TEXTS = [
     *["", " ", "NA", "null", "?", "nan", "NaN", " NAN\t", "inf", "+Inf", "-INFINITY", "infinite"],
-    *["8.0", "8.", "8.7", "-8.7", "+08", " 8 ", "8\t", "\x0b8\x0c", "\x018", "8\x1f", "8 ", "-0", "-0.0"],
+    *["8.0", "8.", "8.7", "-8.7", "+08", " 8 ", "8\t", "\x0b8\x0c", "\x018", "8\x1f", "8\u00a0", "-0", "-0.0"],
     *["1e2", "1.2E+1", "1e", "e1", "1_0", "1 0", "8.0.0", "8.x", "2,6", "16GB", "$9", '15.6"', "８", "--8", "+", "."],
 ]
 
@@ -39,9 +43,9 @@ def write_awkward_tables(folder: Path) -> None:
     records = [[record_id, *_text_offer(draw)] for record_id in ids[:1200]]
     records[2][3:5] = ["2147483648", "-99999999999999999999.5"]
 
-    write_table(folder, "laptops", {"laptop_id": pa.int64(), **dict(zip(LAPTOP.names, TYPES))}, laptops)
-    write_table(folder, "history_records", {"record_id": pa.int64(), **dict.fromkeys(LAPTOP.names, pa.string())}, records)
-    write_table(folder, "history_csv", {"file_id": pa.int64(), "line_no": pa.int64(), "line_text": pa.string()}, _csv(draw))
+    write_table(folder, "laptops", LAPTOP_COLUMNS, laptops)
+    write_table(folder, "history_records", RECORD_COLUMNS, records)
+    write_table(folder, "history_csv", CSV_COLUMNS, _csv(draw))
     write_table(folder, "feed_lines", FEED_COLUMNS, _feed(draw))
     write_table(folder, "price_models", *_models(draw))
 
@@ -97,7 +101,7 @@ def _csv(draw: random.Random) -> list[list]:
 
     files = [
         [HEADER.upper(), *body(600)],
-        ["", "  ", "\t", f"﻿{HEADER}", *body(200)],
+        ["", "  ", "\t", f"\ufeff{HEADER}", *body(200)],
         [HEADER.replace(",", " , "), *body(100)],
         [",".join(f'"{name}"' for name in LAPTOP.names), *body(20)],
         [HEADER.replace("weight,price", "price,weight"), *body(20)],
@@ -113,7 +117,7 @@ def _csv(draw: random.Random) -> list[list]:
 
 def _feed(draw: random.Random) -> list[list]:
     hour = timedelta(hours=1)
-    delays = [timedelta(seconds=1)] * 12 + [0 * hour, hour, hour + timedelta(microseconds=1), 80 * hour, -300 * hour, None]
+    delays = [hour / 3600] * 12 + [0 * hour, hour, hour + timedelta(microseconds=1), 80 * hour, -300 * hour, None]
     rows = []
     for message_id in range(1000):
         received = START + timedelta(minutes=30 * draw.randrange(48 * 35))
@@ -127,11 +131,11 @@ def _feed(draw: random.Random) -> list[list]:
 def _models(draw: random.Random) -> tuple[dict[str, pa.DataType], list[list]]:
     columns = {"model_id": pa.int64(), "deployed_at": INSTANT, "intercept": pa.float64()}
     for name, kind in zip(LAPTOP.features, TYPES[1:]):
-        columns |= {f"{name}_fill": kind, **dict.fromkeys([f"{name}_mean", f"{name}_std", f"{name}_coef"], pa.float64())}
+        columns |= {f"{name}_fill": kind} | {f"{name}_{part}": pa.float64() for part in ("mean", "std", "coef")}
 
     def parameters(screen_std: float) -> list:
         fills, stds, coefs = [2.7, 12, 600, 14.5, 1.8], [0.9, 9.0, 500.0, screen_std, 0.5], [400, 200, 150, 30, -40]
-        features = [[fill, fill + 0.25, std, coef * draw.uniform(0.5, 2)] for fill, std, coef in zip(fills, stds, coefs)]
+        features = zip(fills, [fill + 0.25 for fill in fills], stds, [coef * draw.uniform(0.5, 2) for coef in coefs])
         return [draw.uniform(900, 1300), *(value for feature in features for value in feature)]
 
     # The newest model has a constant feature and is not the last deployed; two others were deployed at once.

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from pricewright.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.fixtures import Feed
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +40,13 @@ def any_ansi_mode(request: pytest.FixtureRequest, spark: SparkSession) -> Iterat
     spark.conf.unset("spark.sql.ansi.enabled")
 
 
+@pytest.fixture
+def feed(spark: SparkSession, tmp_path: Path) -> Iterator[Feed]:
+    yield Feed(spark, tmp_path)
+    for query in spark.streams.active:
+        query.stop()
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pricewright.plans.preparation_sql import MEAN_IMPUTED_OFFERS
+
 TABLE_NAMES = ("history_csv", "history_records", "laptops", "feed_lines", "price_models")
 
 
@@ -23,6 +28,40 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+@dataclass(frozen=True)
+class OfferMatrices:
+    """The filled features and the prices of the usable offers on each side of the split."""
+
+    train: np.ndarray
+    train_prices: np.ndarray
+    train_ids: np.ndarray
+    test: np.ndarray
+    test_prices: np.ndarray
+
+    def standardized_train(self) -> tuple[np.ndarray, np.ndarray]:
+        return (self.train - self.train.mean(axis=0)) / self.train.std(axis=0, ddof=1), self.train_prices
+
+
+@functools.cache
+def offer_matrices(folder: str) -> OfferMatrices:
+    rows = run_sql(folder, f"FROM ({MEAN_IMPUTED_OFFERS}) JOIN laptops USING (laptop_id)").to_pandas()
+    features, prices, trains = rows.filter(like="_imputed").to_numpy(float), rows.price.values, rows.is_train.values
+    ids = rows.laptop_id.values
+    return OfferMatrices(features[trains], prices[trains], ids[trains], features[~trains], prices[~trains])
+
+
+def with_ones(features: np.ndarray) -> np.ndarray:
+    """The features, and a last column for the intercept."""
+    return np.c_[features, np.ones(len(features))]
+
+
+def assert_near_quantile(estimate: float, values: Iterable[float], share: float) -> None:
+    """The estimate's rank is off by at most one in a thousand values."""
+    ordered = sorted(values)
+    low, high = math.floor((share - 0.001) * len(ordered)), math.ceil((share + 0.001) * len(ordered)) + 1
+    assert ordered[max(low, 1) - 1] <= estimate <= ordered[min(high, len(ordered)) - 1]
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """The result has the statement's columns, types and rows."""
     actual, expected = result.toArrow(), run_sql(folder, statement)
@@ -60,8 +99,9 @@ def _same(one: object, other: object) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding cannot change the order of rows that have a key."""
-    exact = [str(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.7e}" if isinstance(value, float) else str(value is None) for value in row]
+    row = [value.astimezone(UTC) if isinstance(value, datetime) else value for value in row]
+    exact = [str(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{round(value, 9) + 0.0:.7e}" if isinstance(value, float) else str(value is None) for value in row]
 
 
 def _kind(data_type: pa.DataType) -> str:
