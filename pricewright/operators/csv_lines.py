@@ -40,41 +40,37 @@ def csv_records(lines: DataFrame, schema: RecordSchema, sep: str = SEPARATOR) ->
 
 
 def audit_csv_lines(lines: DataFrame, schema: RecordSchema, sep: str = SEPARATOR) -> DataFrame:
-    """Per file, what a read by position would get wrong without a word: the header and the field counts.
+    """Per file, what a read by position would silently get wrong: the header and the field counts.
 
-    One aggregation counts all lines and finds the header; the header's own share is then taken off.
+    One aggregation counts each kind of line and notes where it first occurs. The header is of a kind if
+    no other filled line comes before the first of that kind.
     """
     require_columns(lines, LINE_COLUMNS)
-    expected = len(schema.names)
-    text, width, header = F.col("line_text"), F.col("width"), F.col("header")
-    files = (
+    text, width = F.col("line_text"), F.col("width")
+    is_filled = width.isNotNull()
+
+    def header_is(kind: Column) -> Column:
+        first_of_kind, first_filled = (F.min(F.when(test, F.col("line_no"))) for test in (kind, is_filled))
+        return F.coalesce(first_of_kind == first_filled, F.lit(False))
+
+    def count_records(kind: Column) -> Column:
+        return F.count_if(kind) - header_is(kind).cast("int")
+
+    return (
         lines.withColumn("width", F.when(~is_blank(text), F.size(split_csv_fields(text, sep))))
         .groupBy("file_id")
         .agg(
-            F.min(F.when(width.isNotNull(), F.struct("line_no", "width", "line_text"))).alias("header"),
-            F.count(width).alias("filled"),
-            F.count_if(width.isNull()).alias("n_blank"),
-            F.count_if(width < expected).alias("short"),
-            F.count_if(width > expected).alias("long"),
+            header_is(text.rlike(_header_pattern(schema, sep))).alias("header_ok"),
+            count_records(is_filled).alias("n_records"),
+            F.count_if(~is_filled).alias("n_blank"),
+            count_records(width < len(schema.names)).alias("n_short"),
+            count_records(width > len(schema.names)).alias("n_long"),
         )
     )
 
-    def without_header(count: str, header_counted: Column) -> Column:
-        return F.col(count) - F.when(header_counted, 1).otherwise(0)
-
-    return files.select(
-        "file_id",
-        _names_the_fields(header["line_text"], schema, sep).alias("header_ok"),
-        without_header("filled", header.isNotNull()).alias("n_records"),
-        "n_blank",
-        without_header("short", header["width"] < expected).alias("n_short"),
-        without_header("long", header["width"] > expected).alias("n_long"),
-    )
-
 
-def _names_the_fields(header: Column, schema: RecordSchema, sep: str) -> Column:
-    """Whether a header lists the fields in order, ignoring ASCII case, outer spaces and a byte order mark."""
-    fields = split_csv_fields(F.regexp_replace(header, rf"\A{BYTE_ORDER_MARK}", ""), sep)
-    patterns = F.lit([rf"(?i)\A *{re.escape(name)} *\z" for name in schema.names])
-    agreements = F.zip_with(fields, patterns, lambda field, pattern: F.rlike(field, pattern))
-    return F.forall(agreements, lambda agrees: agrees).eqNullSafe(True)
+def _header_pattern(schema: RecordSchema, sep: str) -> str:
+    """Matches the field names in order, quoted or not, ignoring ASCII case, outer spaces and a byte order mark."""
+    names = (f" *+{re.escape(name)} *+" for name in schema.names)
+    fields = re.escape(sep).join(f'(?:{name}|"{name}")' for name in names)
+    return rf"(?i)\A{BYTE_ORDER_MARK}?{fields}\z"

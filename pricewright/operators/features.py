@@ -126,7 +126,7 @@ def impute_median(split: Split, features: Sequence[str]) -> Imputation:
     require_features(features)
 
     def summary(name: str) -> dict[str, Column]:
-        value = known_or_null(F.col(name))
+        value = F.col(name)
         trained = F.when(F.col(IS_TRAIN), value)
         return {
             "feature": F.lit(name),
@@ -135,7 +135,8 @@ def impute_median(split: Split, features: Sequence[str]) -> Imputation:
             "fill_value": sketched_quantile(trained, 0.5),
         }
 
-    report = aggregate_as_rows(for_sketching(split.rows), [summary(name) for name in features])
+    known = split.rows.select(IS_TRAIN, *[known_or_null(F.col(name)).alias(name) for name in features])
+    report = aggregate_as_rows(for_sketching(known), map(summary, features))
     medians = report.collect()
     filled = {}
     for median in medians:

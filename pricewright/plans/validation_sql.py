@@ -30,7 +30,7 @@ WITH {OFFERS}, {least_squares(preparation(_PER_PENALTY), penalty="fit")}
 SELECT fit AS penalty, {_RMSE_WHERE.format("bucket < 60")} AS train_rmse,
     {_RMSE_WHERE.format("bucket BETWEEN 60 AND 79")} AS validation_rmse,
     {_RMSE_WHERE.format("bucket >= 80")} AS test_rmse,
-    row_number() OVER (ORDER BY validation_rmse, penalty) = 1 AS is_best
+    validation_rmse IS NOT NULL AND row_number() OVER (ORDER BY validation_rmse, penalty) = 1 AS is_best
 FROM (SELECT *, {PREDICTION} AS prediction FROM offers, model)
 GROUP BY fit
 """

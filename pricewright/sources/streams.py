@@ -47,7 +47,11 @@ def open_lines(spark: SparkSession, source: str = "text", path: str | None = Non
     return lines
 
 
+def with_arrival_time(lines: DataFrame) -> DataFrame:
+    """The lines with ``received_at``. If their source gives none, it is the start of their micro-batch."""
+    return lines if RECEIVED_AT in lines.columns else lines.withColumn(RECEIVED_AT, F.current_timestamp())
+
+
 def _as_pattern(file: str) -> str:
     """File streams take folders and patterns only. This pattern matches just the one file."""
-    folder, slash, name = file.rpartition("/")
-    return f"{folder}{slash}{{{name}}}"
+    return f"{file[:-1]}[{file[-1]}]"

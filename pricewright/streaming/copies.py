@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.schema import require_columns
-from pricewright.streaming.runner import Sink, StreamRun
+from pricewright.streaming.runner import Sink, StreamRun, stream_settings
 
-# One entry per message is more than the executors' heaps can hold.
+# One entry per message is more than the executors' heaps can hold. A session's own choices come first.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Nothing waits for the watermark to be emitted, and the next batch with input evicts just as well.
+    # No output waits for the watermark, and the next batch with input evicts just as well.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -38,18 +37,7 @@ def feed_first_deliveries(rows: DataFrame, keys: Sequence[str], sink: Sink, run:
         .groupBy(*keys)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"), *values)
     )
-    with _unless_chosen(rows.sparkSession, LARGE_STATE_SETTINGS):
+    spark = rows.sparkSession
+    left_open = {name: value for name, value in LARGE_STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with stream_settings(spark, left_open):
         return run.feed(seen.where("_is_new").select(*rows.columns), sink, mode="update")
-
-
-@contextmanager
-def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream keeps those that held when it started."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -24,11 +24,15 @@ from pricewright.schema import RecordSchema, require_columns
 from pricewright.sources.streams import MESSAGE_ID, RECEIVED_AT, SENT_AT
 from pricewright.sources.tables import NumberedFolders
 from pricewright.streaming.copies import feed_first_deliveries
-from pricewright.streaming.runner import StreamRun, folder_sink
+from pricewright.streaming.runner import StreamRun, folder_sink, stream_settings
 
 # How far the partitions of a source may run apart in time of arrival. Message ids are kept this long.
 ARRIVAL_DISORDER = "1 hour"
 
+# A report has a few rows per day, and tasks aggregate their lines before the shuffle. A cluster's thousands
+# of shuffle partitions would only mean thousands of tiny state and output files for every batch.
+REPORT_PARTITIONS = 4
+
 
 def running_metrics(lines: DataFrame, model: LinearModel, schema: RecordSchema) -> DataFrame:
     """One row: the number of lines, the number of usable ones, and the five error metrics over those."""
@@ -70,7 +74,9 @@ def feature_shift(
 
 def start_report(report: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Publish an aggregate of a stream, such as ``running_metrics`` or ``feature_shift``, after every batch."""
-    return run.feed(report, folder_sink(report.sparkSession, path), mode="complete")
+    spark = report.sparkSession
+    with stream_settings(spark, {"spark.sql.shuffle.partitions": str(REPORT_PARTITIONS)}):
+        return run.feed(report, folder_sink(spark, path), mode="complete")
 
 
 def start_hourly_error(
@@ -101,7 +107,7 @@ def start_hourly_error(
     def update(batch: DataFrame, batch_id: int) -> None:
         singles = batch.selectExpr("window_start", "1L n_lines", "error bias", "abs(error) mae", "abs(error) rmse")
         so_far = reports.read(reports.last_before(batch_id), singles.schema)
-        publish(_pool_errors(singles.unionByName(so_far), "window_start"), batch_id)
+        publish(_pool_errors(singles.unionByName(so_far), "window_start").coalesce(REPORT_PARTITIONS), batch_id)
 
     recent = errors.withWatermark(RECEIVED_AT, ARRIVAL_DISORDER)
     return feed_first_deliveries(recent, [MESSAGE_ID, RECEIVED_AT], update, run)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,22 @@ class StreamRun:
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(sink))
 
 
+@contextmanager
+def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give settings to the streams that start inside the block. They keep them; the session gets its own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def folder_sink(spark: SparkSession, path: str) -> Sink:
     """Write each batch exactly once, to ``<path>/batch_id=<id>``."""
     batches = NumberedFolders(spark, path)

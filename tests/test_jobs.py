@@ -106,6 +106,32 @@ def test_the_steps_work_as_separate_commands(spark, cli, tmp_path):
     assert_priced_exactly(spark.read.parquet(str(tmp_path / "live")))
 
 
+@pytest.mark.parametrize(
+    ("command", "result", "n_rows"),
+    [
+        ("stream --once --preview", "out", 2),
+        ("stream --quarantine @bad", "bad", 1),
+        ("stream --follow-models", "out", 3),
+        ("monitor metrics", "out", 1),
+        ("monitor hourly", "out", 1),
+        ("monitor shift", "out", 8),
+        ("merge", "out/snapshots", 1),
+    ],
+)
+def test_each_job_that_applies_a_model_to_the_feed_has_a_command(spark, cli, feed, command, result, n_rows):
+    save_model(spark, rent_model(), feed.path("models"))
+    feed.send(message(1, "A,1,1,1"), message(1, "A,1,1,1"), message(2, "junk"))
+    cli(f"{command} --models @models --source parquet --lines @inbox --output @out --checkpoint @at --drain", *RECORD)
+    assert spark.read.parquet(feed.path(result)).count() == n_rows
+
+
+def test_archived_text_lines_can_be_learned_from_later(spark, cli, tmp_path):
+    cli("export --history @history.csv --output @lines", *RECORD)
+    cli("archive --lines @lines --output @archive --checkpoint @archiving --drain")
+    cli("learn --source parquet --lines @archive --output @learned --checkpoint @learning --drain", *RECORD)
+    assert newest_model(spark, str(tmp_path / "learned" / "models")).model.unit_coefs == pytest.approx([5, 2])
+
+
 def test_refused_input_gives_a_failing_exit_status(cli):
     assert "cannot read" in cli("train --history @absent.csv --models @models", status=1)
     assert "not a valid" in cli("load --history @history.csv --output @typed --strict", *RECORD, status=1)

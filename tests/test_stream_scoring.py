@@ -59,6 +59,13 @@ def test_text_files_are_a_source_of_lines(spark, feed, tmp_path):
     assert_same_rows(written(feed, "rent double, prediction double"), expected)
 
 
+def test_other_sources_get_their_options_and_keep_their_other_columns(spark, feed):
+    lines = open_lines(spark, "rate-micro-batch", rowsPerBatch="3")
+    assert scoring.score_lines(lines, MODEL, FLAT).columns == ["timestamp", "rent", "prediction"]
+    scoring.start_scoring(lines, MODEL, FLAT, feed.sink(), feed.run).awaitTermination()
+    assert rows_of(written(feed, "prediction double")) == [(700.0,)] * 3
+
+
 def test_source_and_columns_are_checked_before_a_stream_starts(spark, feed):
     with pytest.raises(InvalidInput, match="cannot read"):
         open_lines(spark, "text", feed.path("absent"))

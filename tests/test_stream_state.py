@@ -52,6 +52,7 @@ def test_after_every_batch_a_report_equals_that_of_all_lines_so_far(spark, feed,
     for batch_id in range(3):
         expected = report(small_frame(spark, sum(batches[: batch_id + 1], []), feed.lines().schema))
         assert_same_rows(feed.batches().read(batch_id, expected.schema), expected)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_hourly_errors_count_punctual_messages_once_and_forget_old_ids(feed):
