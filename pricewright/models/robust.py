@@ -97,7 +97,7 @@ def fit_trimming(train: DataFrame, schema: RecordSchema, cutoff: float = 3.0, ma
             if rmse:
                 error = weighted_sum(schema.numbers, [*model.unit_coefs, -1], model.unit_intercept)
                 remaining = remaining.where(F.abs(error) <= cutoff * rmse)
-                moments = measure(remaining, schema, has_gaps=False)
+                moments = measure(remaining, schema, like=moments, has_gaps=False)
             fits.append(TrimmedFit(model, n_fitted, n_fitted - moments.count, rmse))
     return fits
 

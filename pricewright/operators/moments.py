@@ -12,9 +12,11 @@ additions. Their size depends only on the number of features.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from statistics import median_low
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -34,6 +36,8 @@ MOMENT_SCHEMA = ", ".join(f"{name} array<double>" for name in MOMENT_COLUMNS)
 MAX_GROUPS = 20_000
 
 # Sums of squares lose digits when a column's mean is many deviations from the origin they are taken about.
+# The first few rows suggest an origin. Should it prove to be far off, all rows are measured again.
+ORIGIN_ROWS = 101
 MAX_DEVIATIONS_FROM_ORIGIN = 100
 
 
@@ -121,22 +125,25 @@ def total(parts: Iterable[Moments], schema: RecordSchema) -> Moments:
     return sum(parts, Moments.empty(schema))
 
 
-def measure(rows: DataFrame, schema: RecordSchema, has_gaps: bool = True) -> Moments:
-    """The moments of all rows. Rows that are known to be filled already need less than half of the sums."""
-    return measure_by(rows, schema, has_gaps=has_gaps)[()]
+def measure(rows: DataFrame, schema: RecordSchema, like: Moments | None = None, has_gaps: bool = True) -> Moments:
+    """The moments of all rows.
 
+    ``like`` lends the origin of similar rows. Rows that are known to be filled need less than half of the sums.
+    """
+    return measure_by(rows, schema, like=like, has_gaps=has_gaps)[()]
 
-def measure_by(rows: DataFrame, schema: RecordSchema, *keys: str, has_gaps: bool = True) -> dict[tuple, Moments]:
-    """The moments for each value of a few-valued key, such as a fold or a week.
 
-    It takes one pass, and a second only if some column varies little about a mean far from zero.
-    """
+def measure_by(
+    rows: DataFrame, schema: RecordSchema, *keys: str, like: Moments | None = None, has_gaps: bool = True
+) -> dict[tuple, Moments]:
+    """The moments for each value of a few-valued key, such as a fold or a week."""
+    require_columns(rows, [*keys, *schema.numbers])
 
     def about(origin: Sequence[float]) -> dict[tuple, Moments]:
         groups = collect_bounded(_sum_products(rows, schema, keys, origin, has_gaps), MAX_GROUPS, f"values of {keys}")
         return {group[: len(keys)]: Moments.from_row(schema, group[len(keys) :]) for group in groups}
 
-    measured = about([0.0] * len(schema.numbers))
+    measured = about(like.origin.tolist() if like and like.count else _guess_origin(rows, schema))
     origin = total(measured.values(), schema).better_origin()
     return about(origin) if origin else measured
 
@@ -165,6 +172,7 @@ class MomentTable:
 
 def measure_into_table(rows: DataFrame, schema: RecordSchema, key: str) -> MomentTable:
     """The moments for each value of a key that may have any number of values."""
+    require_columns(rows, [key, *schema.numbers])
     width = len(schema.numbers)
 
     def about(origin: Sequence[float]) -> MomentTable:
@@ -177,16 +185,22 @@ def measure_into_table(rows: DataFrame, schema: RecordSchema, key: str) -> Momen
         )
         return MomentTable(table, Moments.from_row(schema, table.agg(*merged).first()))
 
-    measured = about([0.0] * width)
+    measured = about(_guess_origin(rows, schema))
     origin = measured.overall.better_origin()
     return about(origin) if origin else measured
 
 
+def _guess_origin(rows: DataFrame, schema: RecordSchema) -> list[float]:
+    """A typical value of each column. The choice changes nothing about a result but its rounding."""
+    first = rows.select(*schema.numbers).take(ORIGIN_ROWS)
+    columns = ([row[name] for row in first if row[name] is not None] for name in schema.numbers)
+    return [float(median_low([*filter(math.isfinite, column)] or [0])) for column in columns]
+
+
 def _sum_products(
     rows: DataFrame, schema: RecordSchema, keys: Sequence[str], origin: Sequence[float], has_gaps: bool
 ) -> DataFrame:
     """One row of ``MOMENT_COLUMNS`` per key. Each task sums its own rows, so a hot key costs nothing extra."""
-    require_columns(rows, schema.numbers)
     known = [f"_known{index}" for index in range(len(origin))]
     values = [f"_value{index}" for index in range(len(origin))]
     markers = [f"_gap{index}" for index in range(len(origin) - 1)]

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works in any session."""
+"""Starting a Spark session for the command line, and asking about one. The library works in any session."""
 
 from __future__ import annotations
 
@@ -19,3 +19,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without a master, the choice of ``spark-submit`` holds."""
     builder = SparkSession.builder.appName("pricewright").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on the machine of this process."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.schema import require_columns
+from pricewright.session import is_single_machine
 from pricewright.streaming.runner import Sink, StreamRun, stream_settings
 
-# One entry per message is more than the executors' heaps can hold. A session's own choices come first.
+# One entry per message is more than the executors' heaps can hold.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,7 +38,13 @@ def feed_first_deliveries(rows: DataFrame, keys: Sequence[str], sink: Sink, run:
         .groupBy(*keys)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"), *values)
     )
-    spark = rows.sparkSession
-    left_open = {name: value for name, value in LARGE_STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    with stream_settings(spark, left_open):
+    with stream_settings(rows.sparkSession, _settings_left_open(rows.sparkSession)):
         return run.feed(seen.where("_is_new").select(*rows.columns), sink, mode="update")
+
+
+def _settings_left_open(spark: SparkSession) -> dict[str, str]:
+    """The settings that suit large state, but for those that the session has chosen itself."""
+    settings = dict(LARGE_STATE_SETTINGS)
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

@@ -47,9 +47,9 @@ class Learner:
 
     def learn(self, usable: DataFrame, batch_id: int) -> None:
         """A sink for usable rows. It publishes a model as soon as every feature has had a value."""
-        new = measure(usable, self.schema)
-        if new.count:
-            seen = self.moments(before=batch_id) + new
+        known = self.moments(before=batch_id)
+        seen = known + measure(usable, self.schema, like=known)
+        if seen.count > known.count:
             self._moments.publish(small_frame(self.spark, [seen.to_row()], MOMENT_SCHEMA), batch_id)
             if can_fit(seen):
                 self._models.publish(model_row(self.spark, fit_moments(seen), batch_id), batch_id)

@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.errors import InvalidInput
+from pricewright.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -59,7 +60,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        if not is_single_machine(spark):
             raise InvalidInput(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = Path(_single_machine_root().name).as_uri()
     return f"{root.rstrip('/')}/pricewright-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from pricewright.models.least_squares import NormalEquations, fit_linear, fit_mo
 from pricewright.models.scoring import predict
 from pricewright.operators.casting import cast_records
 from pricewright.operators.cleaning import usable_rows
-from pricewright.operators.moments import Moments, measure
+from pricewright.operators.moments import Moments, measure, measure_into_table
 from pricewright.operators.splitting import random_split
 from pricewright.plans import fitting
 from pricewright.plans.tables import Tables
@@ -74,6 +74,20 @@ def test_columns_far_from_zero_lose_no_digits_even_when_parts_are_added(spark):
         assert fit_moments(restored).unit_coefs == pytest.approx(solve(*design(near))[:2], rel=1e-6)
 
 
+def test_no_digits_are_lost_if_the_first_rows_say_nothing_about_a_column(spark):
+    near = [(1, None, 500.0)] * 200 + random_flats(300)
+    far = flats(spark, [(rooms, area and area + 1e9, rent) for rooms, area, rent in near])
+    for moments in (measure(far, FLAT), measure_into_table(far, FLAT, "town").overall):
+        assert fit_moments(moments).unit_coefs == pytest.approx(solve(*design(near))[:2], rel=1e-6)
+
+
+def test_millions_of_repeated_values_in_one_task_keep_their_precision(spark):
+    rows = spark.range(0, 3_000_000, numPartitions=1).selectExpr(
+        "int(id % 3) AS rooms", "if(id % 2 = 0, 15.6D, 14.1D) AS area", "999.99D + id % 5 + rooms + area AS rent"
+    )
+    assert fit_linear(rows, FLAT).unit_coefs == pytest.approx([1, 1], rel=1e-10)
+
+
 def test_any_number_of_features_can_be_fitted(spark):
     names = [f"x{number}" for number in range(12)]
     features = spark.range(500).selectExpr(*[f"rand({seed}) AS {name}" for seed, name in enumerate(names)])
