@@ -11,7 +11,7 @@ from pricewright.models.least_squares import NormalEquations, can_fit, rmse_on
 from pricewright.models.linear import INTERCEPT, LinearModel
 from pricewright.operators.moments import Moments, measure
 from pricewright.schema import RecordSchema
-from pricewright.support.frames import small_frame, with_columns_once
+from pricewright.support.frames import in_few_tasks, small_frame, with_columns_once
 
 # A leverage this close to 1 is 1: the row alone decides its fitted value.
 LEVERAGE_TOLERANCE = 1e-9
@@ -55,7 +55,7 @@ def influence(train: DataFrame, schema: RecordSchema, *kept: str) -> DataFrame:
 def most_influential(train: DataFrame, schema: RecordSchema, row_id: str, count: int = 100) -> DataFrame:
     """The rows with the greatest Cook's distance; of equals, the lowest ids."""
     defined = influence(train, schema, row_id).where(F.col("cooks_distance").isNotNull())
-    return defined.orderBy(F.desc("cooks_distance"), row_id).limit(count)
+    return in_few_tasks(defined).orderBy(F.desc("cooks_distance"), row_id).limit(count)
 
 
 def _error_variance(moments: Moments, model: LinearModel) -> float:

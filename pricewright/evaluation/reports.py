@@ -12,12 +12,13 @@ from pricewright.errors import InvalidInput
 from pricewright.functions import metrics
 from pricewright.functions.columns import as_rows, count_true
 from pricewright.functions.metrics import STANDARD_METRICS, error_metrics
+from pricewright.functions.sketches import sketched_quantile
 from pricewright.models.linear import LinearModel
 from pricewright.models.scoring import MODEL_ID, PREDICTION, StoredModel, predict
 from pricewright.operators.lines import LINE, usable_lines
-from pricewright.operators.quantiles import equal_parts, for_sketching, sketched_quantile, values_at_ranks
+from pricewright.operators.ranks import equal_parts, values_at_ranks
 from pricewright.schema import RecordSchema, require_columns
-from pricewright.support.frames import small_frame
+from pricewright.support.frames import in_few_tasks, small_frame
 
 # Errors that agree to this relative precision are a tie: sums differ that much with the order of their terms.
 TIE_TOLERANCE = 1e-12
@@ -100,7 +101,7 @@ def error_quantiles(scored: DataFrame, label: str, key: str, percents: Sequence[
     """Per key: the exact row count and sketched quantiles ``p<percent>`` of the absolute error."""
     quantiles = sketched_quantile(F.col("error"), [percent / 100 for percent in percents])
     return (
-        for_sketching(scored.select(key, F.abs(F.col(label) - F.col(PREDICTION)).alias("error")))
+        in_few_tasks(scored.select(key, F.abs(F.col(label) - F.col(PREDICTION)).alias("error")))
         .groupBy(key)
         .agg(F.count("*").alias("n_rows"), *[quantiles[at].alias(f"p{percent}") for at, percent in enumerate(percents)])
     )

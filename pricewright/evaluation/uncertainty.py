@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewright.models.least_squares import fit_linear
 from pricewright.models.scoring import MODEL_ID, PREDICTION, StoredModel, predict
-from pricewright.operators.quantiles import values_at_ranks
+from pricewright.operators.ranks import rank_of_share, values_at_ranks
 from pricewright.operators.splitting import SEED, hash_bucket
 from pricewright.schema import RecordSchema, require_columns
 from pricewright.support.frames import cached, small_frame
@@ -26,7 +26,7 @@ def conformal_margin(scored: DataFrame, label: str, coverage_percent: int = 90)
     """
 
     def rank(count: int) -> list[int]:
-        return [min(count, -(-coverage_percent * (count + 1) // 100))]
+        return [min(count, rank_of_share(count + 1, coverage_percent, 100))]
 
     with cached(scored.select(F.abs(F.col(label) - F.col(PREDICTION)).alias("error"))) as errors:
         found = values_at_ranks(errors, ["error"], rank)["error"].found
@@ -58,9 +58,8 @@ def bootstrap_mae(
     require_columns(rows, {name for stored in models for name in stored.model.features})
     errors = [F.sum(F.abs(F.col(label) - one.model.prediction())).alias(f"model {one.model_id}") for one in models]
     block = F.pmod(F.xxhash64(F.lit(seed), row_id), BOOTSTRAP_BLOCKS).alias("block")
-    table = rows.groupBy(block).agg(F.count("*"), *errors).drop("block").toArrow()
+    table = rows.groupBy(block).agg(F.count("*"), *errors).toArrow().sort_by("block").drop_columns("block")
     blocks = np.column_stack([column.to_numpy() for column in table.columns])
-    blocks = blocks[np.lexsort(blocks.T)]
 
     n_rows, unknown = int(blocks[:, 0].sum()), [None] * len(models)
     maes = blocks[:, 1:].sum(axis=0) / n_rows if n_rows else unknown

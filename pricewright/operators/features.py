@@ -13,10 +13,10 @@ from pyspark.sql.types import IntegralType
 from pricewright.errors import InvalidInput, NotEnoughData
 from pricewright.functions.columns import any_of
 from pricewright.functions.numbers import fill_gap, is_missing, known_or_null
-from pricewright.operators.quantiles import for_sketching, sketched_quantile
+from pricewright.functions.sketches import sketched_quantile
 from pricewright.operators.splitting import IS_TRAIN, Split
 from pricewright.schema import require_columns, require_features
-from pricewright.support.frames import aggregate_as_rows, small_frame
+from pricewright.support.frames import aggregate_as_rows, in_few_tasks, small_frame
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ def impute_median(split: Split, features: Sequence[str]) -> Imputation:
         }
 
     known = split.rows.select(IS_TRAIN, *[known_or_null(F.col(name)).alias(name) for name in features])
-    report = aggregate_as_rows(for_sketching(known), map(summary, features))
+    report = aggregate_as_rows(in_few_tasks(known), map(summary, features))
     medians = report.collect()
     filled = {}
     for median in medians:

@@ -214,9 +214,13 @@ def _sum_products(
     )
 
     def product(left: str, right: str) -> str | None:
-        if right in markers and (not has_gaps or left == values[markers.index(right)]):
-            return None
-        return right if left == "1D" or (left == right and right in markers) else f"{left} * {right}"
+        """A marker is 0 wherever its feature's value is not, and is its own square. Spark sums equal terms once."""
+        if right in markers:
+            if not has_gaps or (left, right) in zip(values, markers):
+                return None
+            if left in ("1D", right):
+                return right
+        return f"{left} * {right}"
 
     products = [product(*pair) for pair in combinations_with_replacement(["1D", *values, *markers], 2)]
     return vectors.groupBy(*keys).agg(*_moment_aggregates(origin, products, known, known))

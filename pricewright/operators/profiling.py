@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.numbers import finite_or_null, is_infinite, parse_as
+from pricewright.functions.sketches import sketched_distinct_count, sketched_quantile
 from pricewright.operators.moments import measure_by, total
-from pricewright.operators.quantiles import equal_parts, for_sketching, sketched_quantile, values_at_ranks
+from pricewright.operators.ranks import equal_parts, values_at_ranks
 from pricewright.schema import RecordSchema, require_columns
-from pricewright.support.frames import aggregate_as_rows, small_frame
-
-# A HyperLogLog sketch with 2^14 registers has a standard error of 0.8 percent.
-DISTINCT_SKETCH_BITS = 14
+from pricewright.support.frames import aggregate_as_rows, in_few_tasks, small_frame
 
 # An empty bin would make the stability index infinite, so every share counts as at least this much.
 MIN_BIN_SHARE = 0.0001
@@ -51,18 +49,17 @@ def sketch_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     def sketch(name: str) -> dict[str, Column]:
         value = F.col(name)
-        distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
         quartiles = sketched_quantile(value, [0.25, 0.5, 0.75])
         return {
             "column_name": F.lit(name),
             "n_finite": F.count(value),
-            "n_distinct": F.least(F.hll_sketch_estimate(distinct), F.count(value)),
+            "n_distinct": sketched_distinct_count(value),
             "p25": quartiles[0],
             "p50": quartiles[1],
             "p75": quartiles[2],
         }
 
-    return aggregate_as_rows(for_sketching(_finite_numbers(rows, names)), map(sketch, names))
+    return aggregate_as_rows(in_few_tasks(_finite_numbers(rows, names)), map(sketch, names))
 
 
 def correlations(rows: DataFrame, schema: RecordSchema) -> DataFrame:
@@ -72,12 +69,11 @@ def correlations(rows: DataFrame, schema: RecordSchema) -> DataFrame:
     that have both of its columns. The correlation is null if either column is constant there.
     """
     names = schema.numbers
-    present = sum((F.col(name).isNotNull().cast("long") * 2**place for place, name in enumerate(names)), F.lit(0))
-    marked = _finite_numbers(rows, names).withColumn("present", present).fillna(0.0, schema.label)
-    groups = measure_by(marked, schema, "present")
+    flags = {f"has_{name}": F.col(name).isNotNull() for name in names}
+    groups = measure_by(_finite_numbers(rows, names).withColumns(flags).fillna(0.0, schema.label), schema, *flags)
 
     def correlate(a: int, b: int) -> tuple:
-        pair = total((moments for (mask,), moments in groups.items() if mask >> a & mask >> b & 1), schema)
+        pair = total((moments for has, moments in groups.items() if has[a] and has[b]), schema)
         correlation = None
         if pair.low[a] < pair.high[a] and pair.low[b] < pair.high[b]:
             scatter = pair.filled([0.0] * len(schema.features))[1]

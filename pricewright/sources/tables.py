@@ -67,22 +67,23 @@ class NumberedFolders:
         """The nearest lower number that is published. It probes backwards instead of listing a long history."""
         return next((earlier for earlier in reversed(range(number)) if self.has(earlier)), None)
 
+    def is_done(self, number: int) -> bool:
+        """Whether the number is published. A stream fails if another one did that: skipping would lose a batch."""
+        if not self.has(number):
+            return False
+        if (marker := self._stream_marker()) and marker not in self.folder(number).names():
+            raise InvalidInput(f"{self.root} holds the output of a stream with another checkpoint")
+        return True
+
     def publish(self, rows: DataFrame, number: int) -> bool:
-        """Write the rows under this number and return True, unless the number is published already.
-
-        A stream that finds its number taken by another stream fails: skipping would lose the batch.
-        """
-        target, stream = self.folder(number), self.spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
-        marker = stream and f"_stream-{stream}"
-        if target.exists():
-            if marker and marker not in target.names():
-                raise InvalidInput(f"{self.root} holds the output of a stream with another checkpoint")
+        """Write the rows under this number and return True, unless that is done already."""
+        if self.is_done(number):
             return False
         pending = Folder(self.spark, f"{self.root}/_pending-{uuid.uuid4().hex}")
         rows.write.parquet(pending.path)
-        if marker:
+        if marker := self._stream_marker():
             pending.add_marker(marker)
-        pending.move_to(target)
+        pending.move_to(self.folder(number))
         return True
 
     def read(self, number: int | None, schema: StructType | str) -> DataFrame:
@@ -101,6 +102,11 @@ class NumberedFolders:
             return self.read(None, schema)
         return self.spark.read.schema(schema).parquet(self.root)
 
+    def _stream_marker(self) -> str | None:
+        """The name of the hidden file with which the running stream signs its folders; None outside a stream."""
+        stream_id = self.spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
+        return stream_id and f"_stream-{stream_id}"
+
 
 def write_table(rows: DataFrame, path: str) -> None:
     """Make the rows the table's content, as a new version. Running readers keep the version they opened."""

@@ -45,9 +45,11 @@ class LatestTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """A sink that inserts new keys and updates known ones, unless the table already has a later row."""
         snapshot = self._snapshots.last()
+        if snapshot is not None and self._snapshots.is_done(snapshot) and batch_id <= snapshot:
+            return
         if snapshot is None or batch_id - snapshot >= self._rewrite_every:
             self._snapshots.publish(self._latest(batch.unionByName(self._stored())), batch_id)
-        elif batch_id > snapshot:
+        else:
             self._changes_after(snapshot).publish(self._latest(batch), batch_id)
 
     def read(self) -> DataFrame:

@@ -48,7 +48,7 @@ class FailedBatches:
         """Let a stream outlive errors of the sink. If a batch cannot be set aside either, the stream still fails."""
 
         def attempt(batch: DataFrame, batch_id: int) -> None:
-            if self._reports.has(batch_id):
+            if self._reports.is_done(batch_id):
                 return
             try:
                 sink(batch, batch_id)

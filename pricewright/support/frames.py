@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from pricewright.errors import InvalidInput
 from pricewright.functions.columns import as_rows, named
 
+MAX_MERGED_TASKS = 20_000
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow keeps them in the plan, so no Python worker has to start."""
@@ -46,6 +48,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks whose sketches or top rows a single task then has to merge. No row is shuffled."""
+    return rows.coalesce(MAX_MERGED_TASKS)
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions that are too costly to be computed twice.
 

@@ -8,9 +8,8 @@ import numpy as np
 import pytest
 
 from pricewright import LAPTOP
-from pricewright.operators import quantiles
 from pricewright.operators.profiling import correlations, sketch_numbers, stability_index
-from pricewright.operators.quantiles import equal_parts, values_at_ranks
+from pricewright.operators.ranks import equal_parts, values_at_ranks
 from pricewright.plans.profiling import approx_column_profile
 from pricewright.plans.scoring import approx_error_quantiles
 from pricewright.plans.tables import Tables
@@ -51,7 +50,7 @@ def test_ranks_are_exact(spark, name):
 
 
 def test_ranks_are_exact_when_cells_have_to_be_divided_many_times(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "PARTS_PER_CELL", 8)
+    monkeypatch.setattr("pricewright.operators.ranks.PARTS_PER_CELL", 8)
     assert_finds_what_a_sort_does(spark, DISTRIBUTIONS["one hot value"])
 
 
@@ -72,6 +71,14 @@ def test_the_column_sketches_keep_their_bounds(spark, tables):
             assert_near_quantile(estimate, values, share)
 
 
+def test_sketches_of_many_tasks_merge_within_their_bounds(spark):
+    count = 1_000_000
+    rows = spark.range(0, count, numPartitions=100).selectExpr(f"double(id * 7919 % {count}) AS x")
+    [(_, n_finite, n_distinct, *quartiles)] = sketch_numbers(rows, ["x"]).collect()
+    assert (n_finite, n_distinct) == (count, pytest.approx(count, rel=0.05))
+    assert quartiles == pytest.approx([0.25 * count, 0.5 * count, 0.75 * count], abs=0.001 * count)
+
+
 def test_sketches_pass_over_gaps_and_count_both_zeros_as_one(spark):
     rows = flats(spark, [(None, 0.0, math.inf), (None, -0.0, math.nan)])
     assert rows_of(sketch_numbers(rows, FLAT.numbers)) == [

@@ -12,6 +12,7 @@ from pricewright.plans.streams_sql import FEED_METRICS, FEED_PREDICTIONS
 from pricewright.sources.model_table import load_models
 from pricewright.streaming import learning, monitoring
 from pricewright.streaming.latest import LatestTable, latest_offers, start_merging_offers
+from pricewright.streaming.runner import StreamRun
 from pricewright.support.frames import small_frame
 from tests.fixtures import FLAT, NOON, design, message, random_flats, rent_model, solve
 from tests.helpers import assert_same_rows, rows_of, run_sql
@@ -123,6 +124,14 @@ def test_a_late_older_offer_never_replaces_a_newer_one(spark, feed):
     assert_same_rows(table.read().select("town", "rent"), [("A", 11.0), ("B", 20.0), ("C", 31.0), ("a", 40.0)])
 
 
+def test_a_new_checkpoint_cannot_merge_into_an_old_table(spark, feed):
+    table = latest_offers(spark, feed.path("offers"), FLAT)
+    start_merging_offers(feed.lines(), MODEL, FLAT, table, feed.run).awaitTermination()
+    other_run = StreamRun(feed.path("other"), drain=True)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        start_merging_offers(feed.lines(), MODEL, FLAT, table, other_run).awaitTermination()
+
+
 @pytest.mark.parametrize("rewrite_every", [1, 3])
 def test_the_table_is_the_same_however_often_it_is_rewritten(spark, tmp_path, rewrite_every):
     random, latest = np.random.default_rng(5), {}
