@@ -15,6 +15,7 @@ from pricewright.operators.splitting import SEED, hash_bucket
 from pricewright.schema import RecordSchema, require_columns
 from pricewright.support.frames import cached, small_frame
 
+# With so many blocks and resamples, chance moves the ends of an interval by about a tenth of a standard error.
 BOOTSTRAP_BLOCKS = 8192
 BOOTSTRAP_RESAMPLES = 2000
 

@@ -8,7 +8,7 @@ stays in a table.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 import pricewright
+from pricewright.functions.columns import weighted_sum
 from pricewright.models.least_squares import NormalEquations, fit_moments, standardized_scatter
 from pricewright.models.linear import LinearModel, parameter_names, prediction_from_columns
 from pricewright.models.scoring import PREDICTION
-from pricewright.operators.moments import MOMENT_COLUMNS, Moments, measure_into_table
+from pricewright.operators.moments import MOMENT_COLUMNS, Moments, MomentTable, measure_into_table
 from pricewright.schema import RecordSchema
 from pricewright.support.folders import materialize
 from pricewright.support.joins import join_lookup
@@ -94,21 +95,25 @@ def fit_group_intercepts(
     Frisch-Waugh-Lovell theorem). Unlike with one-hot columns, the equations do not grow with the groups.
     """
     table = measure_into_table(train, schema, key)
-    equations = NormalEquations.of(table.overall)
-    sums = table.centred_sums(equations.preparation.fills)
-    groups = table.rows.groupBy(F.when(table.count >= min_rows, F.col(key)).alias(key)).agg(
-        F.sum(table.count).alias(N_TRAIN), *[(F.sum(sums[name]) / F.sum(table.count)).alias(name) for name in sums]
-    )
-
-    products = [F.array(*[F.sum(F.col(N_TRAIN) * F.col(a) * F.col(b)) for b in sums]) for a in sums]
-    other_means = [F.max(F.when(F.col(key).isNull(), F.col(name))) for name in sums]
-    between, other = groups.agg(F.array(*products), F.array(*other_means)).first()
-    gram, cross = standardized_scatter(np.array(between), equations.preparation)
-    shared = dataclasses.replace(equations, gram=equations.gram - gram, cross=equations.cross - cross).least_squares()
-
-    def mean_error(means: list):
-        return means[-1] - sum(coef * mean for coef, mean in zip(shared.unit_coefs, means))
-
-    offset = mean_error([F.col(name) for name in sums]).alias(OFFSET)
+    total = NormalEquations.of(table.overall)
+    groups = _group_means(table, total.preparation.fills, key, min_rows)
+
+    means = [F.col(name) for name in schema.numbers]
+    between_groups = F.array(*[F.array(*[F.sum(F.col(N_TRAIN) * a * b) for b in means]) for a in means])
+    means_of_others = F.max(F.when(F.col(key).isNull(), F.array(*means)))
+    between, others = groups.agg(between_groups, means_of_others).first()
+    gram, cross = standardized_scatter(np.array(between), total.preparation)
+    shared = dataclasses.replace(total, gram=total.gram - gram, cross=total.cross - cross).least_squares()
+
+    # A group's offset is what the shared weights leave unexplained of its mean label.
+    unexplained = [*(-coef for coef in shared.unit_coefs), 1.0]
+    offset = weighted_sum(schema.numbers, unexplained).alias(OFFSET)
     offsets = groups.where(F.col(key).isNotNull()).select(key, N_TRAIN, offset)
-    return GroupIntercepts(key, shared, offsets, None if other[-1] is None else mean_error(other))
+    return GroupIntercepts(key, shared, offsets, None if others is None else float(np.dot(others, unexplained)))
+
+
+def _group_means(table: MomentTable, fills: Sequence[float], key: str, min_rows: int) -> DataFrame:
+    """Each group's size, and how far its means lie from the overall ones. Rare keys join the null key."""
+    group = F.when(table.count >= min_rows, F.col(key)).alias(key)
+    means = [(F.sum(part) / F.sum(table.count)).alias(name) for name, part in table.centred_sums(fills).items()]
+    return table.rows.groupBy(group).agg(F.sum(table.count).alias(N_TRAIN), *means)

@@ -5,9 +5,7 @@ Most read the table in place. Those that need the order of arrival, or more than
 
 from __future__ import annotations
 
-import dataclasses
 import functools
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,52 +18,22 @@ from pricewright.models.linear import INTERCEPT
 from pricewright.models.scoring import PREDICTION
 from pricewright.operators.lines import LINE, encode_lines
 from pricewright.plans.tables import PRICE, Tables
+from pricewright.plans.workspace import Workspace
 from pricewright.schema import LAPTOP
 from pricewright.sources.model_table import newest_model
-from pricewright.sources.streams import MESSAGE_ID, RECEIVED_AT, SENT_AT, batch_bytes, open_lines
-from pricewright.sources.tables import NumberedFolders, write_table
+from pricewright.sources.streams import MESSAGE_ID, RECEIVED_AT, SENT_AT, open_lines
+from pricewright.sources.tables import write_table
 from pricewright.sources.text_files import write_line_files
 from pricewright.streaming import learning, monitoring, scoring
 from pricewright.streaming.archive import RECEIVED_DAY, start_archiving
 from pricewright.streaming.latest import latest_offers, start_merging_offers
-from pricewright.streaming.replay import Replay
-from pricewright.streaming.runner import Sink, StreamRun, folder_sink
+from pricewright.streaming.runner import StreamRun
 from pricewright.streaming.taps import with_preview
-from pricewright.support.folders import Folder, work_folder
 from pricewright.support.frames import small_frame
 
-MIN_REPLAY_SPANS = 3
 SCORED = "message_id long, price double, prediction double"
 
 
-class Workspace:
-    """A new work folder for one streaming job: its checkpoint and its named outputs."""
-
-    def __init__(self, spark: SparkSession, job: str) -> None:
-        self._spark = spark
-        self._root = work_folder(spark, job)
-        self.until_stopped = StreamRun(self.path("checkpoint"), interval="0 seconds")
-        self.until_drained = dataclasses.replace(self.until_stopped, drain=True)
-
-    def path(self, output: str) -> str:
-        return f"{self._root}/{output}"
-
-    def sink(self, output: str) -> Sink:
-        return folder_sink(self._spark, self.path(output))
-
-    def all_batches(self, output: str, schema: StructType | str) -> DataFrame:
-        return NumberedFolders(self._spark, self.path(output)).read_all(schema).select(*_names(schema))
-
-    def last_batch(self, output: str, schema: StructType | str) -> DataFrame:
-        return NumberedFolders(self._spark, self.path(output)).read_last(schema)
-
-
-def replay_feed(tables: Tables) -> Replay:
-    """The recorded feed in a few spans of time, and in more if it is too large for so few batches."""
-    size = Folder(tables.spark, tables.path("feed_lines")).size()
-    return Replay(tables.feed_lines(), max(MIN_REPLAY_SPANS, math.ceil(size / batch_bytes(tables.spark))))
-
-
 def train_then_score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The whole application: train and evaluate on the CSV files, then price every line of the feed."""
     tables, work = Tables(spark, folder), Workspace(spark, "train-then-score")
@@ -95,7 +63,7 @@ def score_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
 def score_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the scoring stream with input waiting, restart it, and count how often each message was written."""
     tables, work = Tables(spark, folder), Workspace(spark, "restart")
-    replay = replay_feed(tables)
+    replay = tables.feed_replay()
 
     def start(run: StreamRun) -> StreamingQuery:
         model = scoring.pinned_model(spark, run, tables.newest_model)
@@ -115,7 +83,7 @@ def score_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
 def stream_batch_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five prices with their predictions from every non-empty batch, while the stream writes all of them."""
     tables, work = Tables(spark, folder), Workspace(spark, "preview")
-    replay = replay_feed(tables)
+    replay = tables.feed_replay()
     sink = with_preview(work.sink("predictions"), [MESSAGE_ID, PRICE, PREDICTION], viewer=work.sink("previews"))
     replay.play(scoring.start_scoring(replay.stream, tables.newest_model(), LAPTOP, sink, work.until_stopped))
     return work.all_batches("previews", f"batch_id long, {SCORED}")
@@ -184,7 +152,7 @@ def stream_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_error(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the error per hour of sending, over the messages that are at most an hour late, each counted once."""
     tables, work = Tables(spark, folder), Workspace(spark, "hourly-error")
-    replay, model = replay_feed(tables), tables.newest_model()
+    replay, model = tables.feed_replay(), tables.newest_model()
     replay.play(monitoring.start_hourly_error(replay.stream, model, LAPTOP, work.path("reports"), work.until_stopped))
     return work.last_batch("reports", "window_start timestamp, n_lines long, bias double, mae double, rmse double")
 
@@ -206,12 +174,8 @@ def stream_refit_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_then_learn(spark: SparkSession, folder: str) -> DataFrame:
     """Price each batch with what the earlier ones taught, then learn from it; returns the error batch by batch."""
-    work, replay = Workspace(spark, "score-then-learn"), replay_feed(Tables(spark, folder))
+    work, replay = Workspace(spark, "score-then-learn"), Tables(spark, folder).feed_replay(min_spans=4)
     learner = learning.Learner(spark, work.path("learned"), LAPTOP)
     sinks = work.sink("predictions"), work.sink("errors")
     replay.play(learning.start_scoring_then_learning(replay.stream, learner, *sinks, work.until_stopped))
     return work.all_batches("errors", f"batch_id long, {learning.BATCH_ERRORS}")
-
-
-def _names(schema: StructType | str) -> list[str]:
-    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names

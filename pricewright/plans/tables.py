@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,10 @@ from pricewright.operators.csv_lines import csv_records
 from pricewright.operators.splitting import Split, content_key, keyed_split
 from pricewright.schema import LAPTOP
 from pricewright.sources.model_table import load_models, newest_model
-from pricewright.sources.streams import open_lines
+from pricewright.sources.streams import batch_bytes, open_lines
 from pricewright.sources.tables import read_parquet
+from pricewright.streaming.replay import Replay
+from pricewright.support.folders import Folder
 
 LAPTOP_ID = "laptop_id"
 RECORD_ID = "record_id"
@@ -53,6 +56,11 @@ class Tables:
         """The recorded feed as a stream, read in place and in no particular order."""
         return open_lines(self.spark, "parquet", self.path("feed_lines"))
 
+    def feed_replay(self, min_spans: int = 3) -> Replay:
+        """The recorded feed in order of arrival: in a few spans of time, or in more if it is too large for so few."""
+        size = Folder(self.spark, self.path("feed_lines")).size()
+        return Replay(self.feed_lines(), max(min_spans, math.ceil(size / batch_bytes(self.spark))))
+
     def price_models(self) -> list[StoredModel]:
         """All stored models."""
         return load_models(self.spark, self.path("price_models"))

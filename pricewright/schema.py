@@ -65,6 +65,7 @@ class RecordSchema:
         return isinstance(self.fields[name].dataType, IntegralType)
 
 
+# A laptop offer: its seven fields in file order, the five that predict, and the price.
 LAPTOP = RecordSchema(
     fields=StructType(
         [

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricewright.sources.tables import NumberedFolders
 
+# The time between the starts of two micro-batches.
 DEFAULT_INTERVAL = "15 seconds"
 
 # A sink gets each micro-batch with its id. After a crash it may get the last batch a second time.

@@ -13,8 +13,10 @@ from pricewright.sources.tables import NumberedFolders
 from pricewright.streaming.runner import Sink
 from pricewright.support.frames import small_frame
 
+# How many rows are shown of every batch, and of one that failed.
 PREVIEW_ROWS = 5
 FAILURE_SAMPLE_ROWS = 3
+
 FAILURE_REPORT = "error string, n_lines long, sample_lines array<string>"
 
 log = logging.getLogger(__name__)

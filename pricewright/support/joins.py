@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most that one join broadcasts, and what a hash table spends beside the text of its rows.
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state returns what its statement does."""
 
+from pathlib import Path
+
 import pytest
 
 from pricewright.plans import (
@@ -81,3 +83,22 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, tables, query):
     assert_matches_sql(query(spark, tables), tables, STATEMENTS[query])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_score_once,
+        streams.stream_upsert_latest_price,
+        streams.stream_running_metrics,
+        streams.stream_feature_shift,
+        streams.stream_refit_model,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_stream_gives_the_same_result_when_each_shuffled_file_is_a_batch(spark, awkward_tables, monkeypatch, query):
+    monkeypatch.setattr("pricewright.sources.streams.BATCH_BYTES_PER_CORE", 1)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    commits_before = len(list(shared.glob("**/commits/2")))
+    assert_matches_sql(query(spark, awkward_tables), awkward_tables, STATEMENTS[query])
+    assert len(list(shared.glob("**/commits/2"))) == commits_before + 1
