@@ -27,7 +27,7 @@ def build_parser() -> ArgumentParser:
         return options
 
     running = add(commands.run, _history, _split, _feed, _output, _record)
-    add(commands.train, _history, _split, _models, _record)
+    training = add(commands.train, _history, _split, _models, _record)
     streaming = add(commands.stream, _models, _feed, _output, _record)
     scoring = add(commands.score, _models, _output)
     loading = add(commands.load, _history, _output, _record)
@@ -46,6 +46,7 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--failed-batches", help="set failed batches aside in this folder instead of stopping")
     for options in (running, streaming):
         options.add_argument("--preview", action="store_true", help="print five predictions of each batch")
+    training.add_argument("--unless-worse", action="store_true", help="add no model that tests worse than the newest")
     scoring.add_argument("--table", required=True, help="a Parquet table with the features")
     loading.add_argument("--strict", action="store_true", help="fail on a value that is not exactly of its type")
     monitoring.add_argument("report", choices=["metrics", "hourly", "shift"], help="what to publish after each batch")

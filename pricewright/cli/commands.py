@@ -39,7 +39,11 @@ def run(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and evaluate on CSV history, and add the model to a model table."""
     training = train_and_evaluate(_split_history(spark, args), _schema(args))
-    _print_row(training.report, model_id=save_model(spark, training.model, args.models))
+    if args.unless_worse:
+        model_id = jobs.save_unless_worse(training, _schema(args), args.models)
+    else:
+        model_id = save_model(spark, training.model, args.models)
+    _print_row(training.report, model_id=model_id)
 
 
 def stream(spark: SparkSession, args: Namespace) -> StreamingQuery:

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricewright.evaluation.reports import compare_models
 from pricewright.models.least_squares import fit_linear
 from pricewright.models.linear import LinearModel
-from pricewright.models.scoring import MODEL_ID, PREDICTION, predict
-from pricewright.models.training import train_and_evaluate
+from pricewright.models.scoring import MODEL_ID, PREDICTION, StoredModel, predict
+from pricewright.models.training import Training, train_and_evaluate
 from pricewright.operators.casting import cast_records
 from pricewright.operators.cleaning import usable_rows
 from pricewright.operators.splitting import Split
 from pricewright.schema import RecordSchema
-from pricewright.sources.model_table import newest_model, save_model
+from pricewright.sources.model_table import has_models, newest_model, save_model
 from pricewright.sources.tables import write_table
 from pricewright.streaming.runner import Sink, StreamRun
 from pricewright.streaming.scoring import pinned_model, start_scoring
@@ -37,6 +39,27 @@ def train_and_save(raw: Split, schema: RecordSchema, models_path: str) -> int:
     return save_model(raw.rows.sparkSession, model, models_path)
 
 
+def challenge(training: Training, schema: RecordSchema, models_path: str) -> DataFrame:
+    """The metrics of the newest stored model and of a newly trained one, which ``is_new``, on the same test rows."""
+    stored = newest_model(training.test.sparkSession, models_path)
+    new = StoredModel(stored.model_id + 1, datetime.now(UTC), training.model)
+    compared = compare_models(training.test, [stored, new], schema.label)
+    return compared.withColumn("is_new", F.col(MODEL_ID) == new.model_id)
+
+
+def save_unless_worse(training: Training, schema: RecordSchema, models_path: str) -> int | None:
+    """Save a trained model and return its id, or None if the newest stored one has the lower test RMSE.
+
+    This keeps an unattended retraining on too little history from replacing a good model.
+    """
+    spark = training.test.sparkSession
+    if has_models(spark, models_path):
+        best = challenge(training, schema, models_path).where("is_best").first()
+        if not best.is_new:
+            return None
+    return save_model(spark, training.model, models_path)
+
+
 def score_table(rows: DataFrame, models_path: str, keep: Sequence[str] | None = None) -> DataFrame:
     """The kept columns, by default all, with ``model_id`` and ``prediction`` of the model table's newest model."""
     newest = newest_model(rows.sparkSession, models_path)

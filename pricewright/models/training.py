@@ -21,9 +21,10 @@ from pricewright.support.folders import materialize
 
 @dataclass(frozen=True)
 class Training:
-    """A fitted model, and a one-row report of record counts and test errors that is computed when asked for."""
+    """A fitted model, the usable test rows, and a lazy one-row report of record counts and test errors."""
 
     model: LinearModel
+    test: DataFrame
     report: DataFrame
 
 
@@ -45,7 +46,8 @@ def train_and_evaluate(raw: Split, schema: RecordSchema) -> Training:
     tested_label = F.when(is_usable(schema) & ~F.col(IS_TRAIN), F.col(schema.label))
     judged = records.withColumns({"_label": tested_label, "_prediction": model.prediction()})
     metrics = error_metrics(F.col("_label"), F.col("_prediction"))
-    return Training(model, judged.agg(F.count("*").alias("n_read"), *named(_split_counts(schema)), *metrics))
+    report = judged.agg(F.count("*").alias("n_read"), *named(_split_counts(schema)), *metrics)
+    return Training(model, kept.test, report)
 
 
 def readiness(raw: Split, schema: RecordSchema) -> DataFrame:

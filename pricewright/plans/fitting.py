@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewright.evaluation.reports import error_report
 from pricewright.functions.numbers import is_missing
-from pricewright.jobs import score_table, train_and_save
+from pricewright.jobs import challenge, score_table, train_and_save
 from pricewright.models import least_squares, robust
 from pricewright.models.forest import fit_forest
 from pricewright.models.grouped import fit_group_intercepts, fit_per_group
@@ -43,6 +43,12 @@ def train_save_and_batch_score(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, predictions).drop(MODEL_ID)
 
 
+def challenge_newest_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether retraining pays: the newest stored model against a fresh fit, both on the held-out training records."""
+    tables = Tables(spark, folder)
+    return challenge(train_and_evaluate(tables.split_history_records(), LAPTOP), LAPTOP, tables.path("price_models"))
+
+
 def fit_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """All that the linear model learns from the training offers: fills, means, deviations, weights and intercept."""
     return describe_model(spark, fit_linear(Tables(spark, folder).split_laptops().train, LAPTOP))

@@ -30,6 +30,19 @@ WITH {RECORDS}, {fitted_on(f"records WHERE is_train AND {USABLE}")}
 SELECT laptop_id, price, {PREDICTION} AS prediction FROM laptops, model
 """
 
+STORED_AGAINST_FRESH_MODEL = f"""
+WITH {RECORDS}, {fitted_on(f"records WHERE is_train AND {USABLE}")},
+newest AS (FROM price_models ORDER BY model_id DESC LIMIT 1),
+rivals AS (
+    SELECT *, false AS is_new FROM newest
+    UNION ALL BY NAME SELECT model.*, model_id + 1 AS model_id, true AS is_new FROM model, newest
+)
+SELECT model_id, count(*) AS n_rows, count(*) FILTER (price > 0 AND prediction > 0) AS n_positive, {METRICS},
+    row_number() OVER (ORDER BY rmse, model_id DESC) = 1 AS is_best, is_new
+FROM (SELECT *, {PREDICTION} AS prediction FROM records, rivals WHERE NOT is_train AND {USABLE})
+GROUP BY model_id, is_new
+"""
+
 _TERM = "SELECT '{0}' AS term, {0}_fill AS fill_value, {0}_mean AS mean_value, {0}_std AS std_value, {0}_coef AS coef"
 MODEL_TERMS = f"""
 WITH {OFFERS}, {fitted_on("offers WHERE is_train")}

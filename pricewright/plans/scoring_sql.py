@@ -16,6 +16,7 @@ from pricewright.plans.tables_sql import (
     RMSE,
     SCORED_FEED,
     SCORED_OFFERS,
+    SERVED_FEED,
     USABLE,
     each,
     fitted_on,
@@ -82,6 +83,12 @@ FROM days today JOIN days recent ON today.brand = recent.brand AND today.sent_da
 GROUP BY ALL
 """
 
+METRICS_IN_SERVICE = f"""
+WITH {SERVED_FEED}
+SELECT model_id, count(*) AS n_rows, {BIAS} AS bias, {METRICS}
+FROM scored WHERE is_whole AND {USABLE} AND model_id IS NOT NULL GROUP BY model_id
+"""
+
 ERROR_BY_NOVELTY = f"""
 WITH {RECORDS}, {FEED}, {fitted_on(f"records WHERE {USABLE}")},
 trained_lines AS (SELECT {joined("nan")} FROM history_records SEMI JOIN train USING (record_id))

@@ -91,7 +91,7 @@ def stream_batch_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Land every raw row of the feed in daily folders, and read the archive back."""
-    lines, work = Tables(spark, folder).feed_stream(), Workspace(spark, "archive")
+    lines, work = Tables(spark, folder).feed_stream(SENT_AT, RECEIVED_AT), Workspace(spark, "archive")
     start_archiving(lines, work.path("archive"), work.until_drained).awaitTermination()
     archive = spark.read.schema(StructType(list(lines.schema)).add(RECEIVED_DAY, "date")).parquet(work.path("archive"))
     return archive.select(MESSAGE_ID, SENT_AT, RECEIVED_AT, RECEIVED_DAY, LINE)
@@ -111,7 +111,7 @@ def stream_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_score_once(spark: SparkSession, folder: str) -> DataFrame:
     """One prediction per message, although the feed delivers some of them again."""
     tables, work = Tables(spark, folder), Workspace(spark, "score-once")
-    lines, model = tables.feed_stream().select(MESSAGE_ID, LINE), tables.newest_model()
+    lines, model = tables.feed_stream(), tables.newest_model()
     scoring.start_scoring_once(lines, model, LAPTOP, work.sink("predictions"), work.until_drained).awaitTermination()
     return work.all_batches("predictions", SCORED)
 
@@ -119,7 +119,7 @@ def stream_score_once(spark: SparkSession, folder: str) -> DataFrame:
 def stream_model_rollover(spark: SparkSession, folder: str) -> DataFrame:
     """Price each line with the model in service when it arrived; lines from before the first model get nulls."""
     tables, work = Tables(spark, folder), Workspace(spark, "rollover")
-    lines, models, sink = tables.feed_stream(), tables.path("price_models"), work.sink("predictions")
+    lines, models, sink = tables.feed_stream(RECEIVED_AT), tables.path("price_models"), work.sink("predictions")
     scoring.start_scoring_with_rollover(lines, models, LAPTOP, sink, work.until_drained).awaitTermination()
     return work.all_batches("predictions", "message_id long, model_id long, price double, prediction double")
 
@@ -127,7 +127,7 @@ def stream_model_rollover(spark: SparkSession, folder: str) -> DataFrame:
 def stream_upsert_latest_price(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into a table of each configuration's latest asking and predicted price, and read it."""
     tables, work = Tables(spark, folder), Workspace(spark, "latest-price")
-    lines, model = tables.feed_stream(), tables.newest_model()
+    lines, model = tables.feed_stream(SENT_AT), tables.newest_model()
     table = latest_offers(spark, work.path("offers"), LAPTOP)
     start_merging_offers(lines, model, LAPTOP, table, work.until_drained).awaitTermination()
     return table.read()
@@ -144,7 +144,7 @@ def stream_running_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Watch, over sliding 24-hour windows, how far the features lie from the newest model's training means."""
     tables, work = Tables(spark, folder), Workspace(spark, "feature-shift")
-    report = monitoring.feature_shift(tables.feed_stream(), tables.newest_model().preparation, LAPTOP)
+    report = monitoring.feature_shift(tables.feed_stream(SENT_AT), tables.newest_model().preparation, LAPTOP)
     monitoring.start_report(report, work.path("reports"), work.until_drained).awaitTermination()
     return work.last_batch("reports", report.schema)
 
@@ -152,7 +152,7 @@ def stream_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_error(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the error per hour of sending, over the messages that are at most an hour late, each counted once."""
     tables, work = Tables(spark, folder), Workspace(spark, "hourly-error")
-    replay, model = tables.feed_replay(), tables.newest_model()
+    replay, model = tables.feed_replay(SENT_AT, RECEIVED_AT), tables.newest_model()
     replay.play(monitoring.start_hourly_error(replay.stream, model, LAPTOP, work.path("reports"), work.until_stopped))
     return work.last_batch("reports", "window_start timestamp, n_lines long, bias double, mae double, rmse double")
 

@@ -11,6 +11,7 @@ from pricewright.plans.tables_sql import (
     PREDICTION,
     RMSE,
     SCORED_FEED,
+    SERVED_FEED,
     SPACE,
     USABLE,
     each,
@@ -56,12 +57,7 @@ SELECT message_id,
 FROM scored
 """
 
-PREDICTIONS_OF_MODEL_IN_SERVICE = f"""
-WITH {FEED},
-serving AS (FROM price_models QUALIFY row_number() OVER (PARTITION BY deployed_at ORDER BY model_id DESC) = 1)
-SELECT message_id, model_id, price, {PREDICTION} AS prediction
-FROM feed ASOF LEFT JOIN serving ON received_at >= deployed_at
-"""
+PREDICTIONS_OF_MODEL_IN_SERVICE = f"WITH {SERVED_FEED} SELECT message_id, model_id, price, prediction FROM scored"
 
 LATEST_OFFERS = f"""
 WITH {SCORED_FEED}

@@ -85,6 +85,9 @@ feed AS (
 NEWEST_MODEL = "model AS (FROM price_models ORDER BY model_id DESC LIMIT 1)"
 SCORED_OFFERS = f"{OFFERS}, {NEWEST_MODEL}, scored AS (SELECT *, {PREDICTION} AS prediction FROM offers, model)"
 SCORED_FEED = f"{FEED}, {NEWEST_MODEL}, scored AS (SELECT *, {PREDICTION} AS prediction FROM feed, model)"
+SERVED_FEED = f"""{FEED},
+serving AS (FROM price_models QUALIFY row_number() OVER (PARTITION BY deployed_at ORDER BY model_id DESC) = 1),
+scored AS (SELECT *, {PREDICTION} AS prediction FROM feed ASOF LEFT JOIN serving ON received_at >= deployed_at)"""
 
 MEAN_FILLS = ", ".join(
     f"{'trunc' if LAPTOP.is_integer(name) else ''}(avg({name}) FILTER (NOT {IS_GAP.format(name)})) AS {name}_fill"

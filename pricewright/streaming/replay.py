@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +15,26 @@ from pricewright.support.folders import Folder, work_folder
 
 
 class Replay:
-    """A table cut into equal spans of time, which reach ``stream`` one after the other.
+    """Some columns of a table, cut into equal spans of arrival time, which reach ``stream`` one after the other.
 
     Each task writes its own rows into the spans' folders, so nothing is sorted or shuffled across the cluster.
     """
 
-    def __init__(self, recorded: DataFrame, spans: int, time: str = RECEIVED_AT) -> None:
+    def __init__(self, recorded: DataFrame, spans: int, columns: Sequence[str] = ("*",)) -> None:
         spark = recorded.sparkSession
         folder = work_folder(spark, "replay")
         self._waiting = NumberedFolders(spark, f"{folder}/waiting", "span")
         self._arrived = NumberedFolders(spark, f"{folder}/arrived", "span")
 
-        instant = F.unix_millis(time)
+        instant = F.unix_millis(RECEIVED_AT)
         first, last = recorded.agg(F.min(instant), F.max(instant)).fillna(0).first()
         span = F.width_bucket(instant, F.lit(first), F.lit(last + 1), spans)
-        recorded.withColumn("span", span).write.partitionBy("span").parquet(self._waiting.root)
+        recorded.select(*columns, span.alias("span")).write.partitionBy("span").parquet(self._waiting.root)
         self._spans = deque(self._waiting.numbers())
 
         Folder(spark, self._arrived.root).create()
-        self.stream = spark.readStream.schema(recorded.schema).parquet(self._arrived.root, recursiveFileLookup=True)
+        reader = spark.readStream.schema(recorded.select(*columns).schema)
+        self.stream = reader.parquet(self._arrived.root, recursiveFileLookup=True)
 
     def release(self, count: int | None = None) -> None:
         """Let the next so many spans arrive, by default all that are left."""

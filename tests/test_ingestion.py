@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from pricewright import LAPTOP, InvalidInput, RecordSchema
+from pricewright import InvalidInput, RecordSchema
 from pricewright.jobs import load_history
 from pricewright.operators.casting import cast_records, refused_values
 from pricewright.operators.csv_lines import audit_csv_lines, csv_records
 from pricewright.operators.lines import classify_lines, encode_lines, parse_lines
-from pricewright.plans.tables import Tables
+from pricewright.plans.ingestion import scan_csv_strings
 from pricewright.sources.tables import read_table
 from pricewright.sources.text_files import read_csv_files, write_line_files
 from pricewright.support.frames import small_frame
@@ -51,9 +51,10 @@ def test_csv_lines_take_another_separator(spark):
 
 def test_files_on_disk_and_in_a_table_give_the_same_records(spark, tables, tmp_path):
     statement = "SELECT file_id, string_agg(line_text, chr(10) ORDER BY line_no) FROM history_csv GROUP BY file_id"
+    (tmp_path / "history").mkdir()
     for file_id, content in rows_of(run_sql(tables, statement)):
-        (tmp_path / f"{file_id}.csv").write_text(content + "\n", encoding="utf-8")
-    assert_same_rows(read_csv_files(spark, str(tmp_path), LAPTOP), Tables(spark, tables).csv_records())
+        (tmp_path / "history" / f"{file_id}.csv").write_text(content + "\n", encoding="utf-8")
+    assert_same_rows(scan_csv_strings(spark, str(tmp_path)), scan_csv_strings(spark, tables))
 
 
 def test_the_audit_does_not_count_a_header_as_a_record(spark):

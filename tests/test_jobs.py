@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricewright import InvalidInput, NotEnoughData, jobs
 from pricewright.cli import main
 from pricewright.models.least_squares import fit_linear
+from pricewright.models.training import train_and_evaluate
 from pricewright.operators.splitting import Split
 from pricewright.sources.model_table import load_models, model_row, newest_model, save_model
 from pricewright.sources.tables import read_table
@@ -96,7 +97,7 @@ def test_one_command_trains_evaluates_and_scores(spark, cli, tmp_path, split):
 
 
 def test_the_steps_work_as_separate_commands(spark, cli, tmp_path):
-    assert json.loads(cli("train --history @history.csv --models @models", *RECORD))["model_id"] == 1
+    assert json.loads(cli("train --history @history.csv --models @models --unless-worse", *RECORD))["model_id"] == 1
     cli("load --history @history.csv --output @typed", *RECORD)
     cli("score --models @models --table @typed --output @scored")
     assert_priced_exactly(read_table(spark, str(tmp_path / "scored")))
@@ -132,6 +133,14 @@ def test_archived_text_lines_can_be_learned_from_later(spark, cli, tmp_path):
     assert newest_model(spark, str(tmp_path / "learned" / "models")).model.unit_coefs == pytest.approx([5, 2])
 
 
+def test_a_model_that_tests_worse_is_not_saved(spark, tmp_path):
+    rows = random_flats(200, gaps=0)
+    thorough, hasty = (train_and_evaluate(history(spark, rows, f"id < {count}"), FLAT) for count in (150, 2))
+    saved = [jobs.save_unless_worse(training, FLAT, str(tmp_path)) for training in (hasty, thorough, hasty)]
+    assert saved == [1, 2, None]
+    assert newest_model(spark, str(tmp_path)).model == thorough.model
+
+
 def test_refused_input_gives_a_failing_exit_status(cli):
     assert "cannot read" in cli("train --history @absent.csv --models @models", status=1)
     assert "not a valid" in cli("load --history @history.csv --output @typed --strict", *RECORD, status=1)

@@ -40,6 +40,7 @@ STATEMENTS = {
     preparation.prepare_training_features: preparation_sql.PREPARED_RECORDS,
     fitting.train_and_evaluate_csv: fitting_sql.CSV_TRAINING_REPORT,
     fitting.train_save_and_batch_score: fitting_sql.OFFERS_PRICED_FROM_RECORDS,
+    fitting.challenge_newest_model: fitting_sql.STORED_AGAINST_FRESH_MODEL,
     fitting.fit_price_model: fitting_sql.MODEL_TERMS,
     fitting.predict_test_rows: fitting_sql.TEST_PREDICTIONS,
     fitting.estimate_missing_prices: fitting_sql.MISSING_PRICE_ESTIMATES,
@@ -60,6 +61,7 @@ STATEMENTS = {
     scoring.largest_errors_by_brand: scoring_sql.LARGEST_ERRORS,
     scoring.calibration_by_decile: scoring_sql.DECILE_CALIBRATION,
     scoring.brand_error_trend: scoring_sql.BRAND_ERROR_TREND,
+    scoring.served_model_error: scoring_sql.METRICS_IN_SERVICE,
     scoring.replayed_vs_fresh_error: scoring_sql.ERROR_BY_NOVELTY,
     profiling.profile_columns: profiling_sql.COLUMN_PROFILE,
     profiling.feature_correlations: profiling_sql.PAIRWISE_CORRELATIONS,
