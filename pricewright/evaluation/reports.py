@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.errors import InvalidInput
 from pricewright.functions import metrics
-from pricewright.functions.columns import as_rows, count_true
+from pricewright.functions.columns import count_true
 from pricewright.functions.metrics import STANDARD_METRICS, error_metrics
 from pricewright.functions.sketches import sketched_quantile
 from pricewright.models.linear import LinearModel
@@ -18,7 +18,7 @@ from pricewright.models.scoring import MODEL_ID, PREDICTION, StoredModel, predic
 from pricewright.operators.lines import LINE, usable_lines
 from pricewright.operators.ranks import equal_parts, values_at_ranks
 from pricewright.schema import RecordSchema, require_columns
-from pricewright.support.frames import in_few_tasks, small_frame
+from pricewright.support.frames import aggregate_as_rows, in_few_tasks, small_frame
 
 # Errors that agree to this relative precision are a tie: sums differ that much with the order of their terms.
 TIE_TOLERANCE = 1e-12
@@ -55,29 +55,26 @@ def error_report(scored: DataFrame, label: str, *keys: str, names: Sequence[str]
     )
 
 
-def score_with_each(rows: DataFrame, models: Sequence[StoredModel], *kept: str) -> DataFrame:
-    """The kept columns of each row once per model, with ``model_id`` and ``prediction``, from a single scan."""
+def compare_models(rows: DataFrame, models: Sequence[StoredModel], label: str) -> DataFrame:
+    """The metrics of each model, null without rows. ``is_best`` marks the lowest RMSE, of equals the newest.
+
+    All models share one scan and one aggregation, in which each has a column of predictions.
+    """
     if not models:
         raise InvalidInput("there is no model")
     require_columns(rows, {name for stored in models for name in stored.model.features})
-    scores = ({MODEL_ID: F.lit(one.model_id).cast("long"), PREDICTION: one.model.prediction()} for one in models)
-    return rows.select(*kept, F.inline(as_rows(scores)))
-
+    scored = rows.withColumns({f"{PREDICTION} {stored.model_id}": stored.model.prediction() for stored in models})
+
+    def measure(stored: StoredModel) -> dict[str, Column]:
+        pair = F.col(label), F.col(f"{PREDICTION} {stored.model_id}")
+        return {
+            MODEL_ID: F.lit(stored.model_id).cast("long"),
+            "n_rows": F.count("*"),
+            "n_positive": F.count_if(metrics.both_positive(*pair)),
+            **{name: metrics.METRICS[name](*pair) for name in STANDARD_METRICS},
+        }
 
-def compare_models(rows: DataFrame, models: Sequence[StoredModel], label: str) -> DataFrame:
-    """The metrics of each model, null without rows. ``is_best`` marks the lowest RMSE, of equals the newest."""
-    truth, prediction = F.col(label), F.col(PREDICTION)
-    listed = small_frame(rows.sparkSession, [(stored.model_id,) for stored in models], f"{MODEL_ID} long")
-    measured = (
-        score_with_each(rows, models, label)
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy(MODEL_ID)
-        .agg(
-            F.count(truth).alias("n_rows"),
-            F.count_if(metrics.both_positive(truth, prediction)).alias("n_positive"),
-            *error_metrics(truth, prediction),
-        )
-    )
+    measured = aggregate_as_rows(scored, map(measure, models))
     results = sorted(measured.collect())
     best = first_lowest({row[MODEL_ID]: row.rmse for row in reversed(results)})
     columns = measured.withColumn("is_best", F.lit(False)).schema

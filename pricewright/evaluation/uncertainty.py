@@ -40,6 +40,7 @@ def predict_with_intervals(
     """Fit on the hash buckets below the first border, calibrate up to the second, and predict the rest with bounds."""
     bucket, (calibration_start, test_start) = hash_bucket(key), borders
     model = fit_linear(rows.where(bucket < calibration_start), schema)
+    # A test against both borders would compute the hash twice.
     calibration = rows.where(bucket.isin(*range(calibration_start, test_start)))
     margin = F.lit(conformal_margin(predict(calibration, model), schema.label, coverage_percent))
     return predict(rows.where(bucket >= test_start), model).withColumns(

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.errors import InvalidInput
@@ -13,11 +11,6 @@ from pricewright.schema import RecordSchema, require_columns
 from pricewright.support.frames import findings, with_columns_once
 
 
-def typed_values(texts: Mapping[str, Column], schema: RecordSchema) -> dict[str, Column]:
-    """The typed reading of each named text."""
-    return {name: parse_as(text, schema.fields[name].dataType) for name, text in texts.items()}
-
-
 def cast_records(raw: DataFrame, schema: RecordSchema, strict: bool = False) -> DataFrame:
     """Give the record's text columns their types; other columns pass through.
 
@@ -27,7 +20,8 @@ def cast_records(raw: DataFrame, schema: RecordSchema, strict: bool = False) ->
     require_columns(raw, schema.names)
     if strict and (refused := refused_values(raw, schema).first()):
         raise InvalidInput(f"{refused.raw_text!r} is not a valid {refused.column_name}")
-    return with_columns_once(raw, typed_values({name: F.col(name) for name in schema.typed_names}, schema))
+    typed = {name: parse_as(F.col(name), schema.fields[name].dataType) for name in schema.typed_names}
+    return with_columns_once(raw, typed)
 
 
 def refused_values(raw: DataFrame, schema: RecordSchema, *keys: str) -> DataFrame:

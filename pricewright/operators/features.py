@@ -29,6 +29,7 @@ class FeatureScale:
     std: float
 
     def filled(self) -> Column:
+        """The feature's value, or its fill in a gap."""
         return fill_gap(F.col(self.name), self.fill)
 
     def standardized(self) -> Column:

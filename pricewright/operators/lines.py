@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import any_of
+from pricewright.functions.columns import any_of, named
 from pricewright.functions.numbers import known_or_null
 from pricewright.functions.text import SEPARATOR, is_blank, is_gap_text, join_fields, split_fields
-from pricewright.operators.casting import typed_values
+from pricewright.operators.casting import cast_records
 from pricewright.operators.cleaning import usable_rows
 from pricewright.schema import RecordSchema, require_columns
 from pricewright.support.frames import findings, with_columns_once
@@ -70,16 +70,14 @@ def roundtrip_mismatches(raw: DataFrame, schema: RecordSchema, *keys: str) -> Da
     Records without one are not parsed at all.
     """
     at_risk = raw.where(any_of(F.col(name).contains(SEPARATOR) for name in schema.names))
-    sent = at_risk.withColumn(_FIELDS, split_fields(join_fields(schema.names)))
-    direct = typed_values({name: F.col(name) for name in schema.numbers}, schema)
-    received = typed_values(_field_texts(schema), schema)
-    readings, checks = {}, []
-    for name in schema.numbers:
-        readings |= {f"{name}_before": known_or_null(direct[name]), f"{name}_after": known_or_null(received[name])}
-        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
-        values = {"column_name": F.lit(name), "batch_value": before, "stream_value": after}
-        checks.append((~before.eqNullSafe(after), values))
-    return findings(sent.withColumns(readings), keys, checks)
+    direct = {f"{name}_direct": known_or_null(F.col(name)) for name in schema.numbers}
+    sent = cast_records(encode_lines(at_risk, schema), schema).select(*keys, LINE, *named(direct))
+
+    def check(name: str) -> tuple[Column, dict[str, Column]]:
+        before, after = F.col(f"{name}_direct"), known_or_null(F.col(name))
+        return ~before.eqNullSafe(after), {"column_name": F.lit(name), "batch_value": before, "stream_value": after}
+
+    return findings(parse_lines(sent, schema), keys, [check(name) for name in schema.numbers])
 
 
 def _field_texts(schema: RecordSchema) -> dict[str, Column]:
@@ -87,6 +85,7 @@ def _field_texts(schema: RecordSchema) -> dict[str, Column]:
 
 
 def _parse_keeping_texts(lines: DataFrame, schema: RecordSchema, sep: str) -> DataFrame:
+    """Taking the texts out in a step of their own keeps the code generated for the casts short."""
     require_columns(lines, [LINE])
     cut = lines.withColumn(_FIELDS, split_fields(F.col(LINE), sep))
-    return with_columns_once(cut, {**typed_values(_field_texts(schema), schema), FIELD_COUNT: F.size(_FIELDS)})
+    return cast_records(with_columns_once(cut, {**_field_texts(schema), FIELD_COUNT: F.size(_FIELDS)}), schema)

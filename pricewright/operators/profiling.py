@@ -105,10 +105,11 @@ def stability_index(history: DataFrame, recent: DataFrame, names: Sequence[str],
     return small_frame(history.sparkSession, indexes, "column_name string, psi double")
 
 
-def _psi(*running_counts: Sequence[int]) -> float | None:
-    if not all(counts[-1] for counts in running_counts):
+def _psi(before: Sequence[int], after: Sequence[int]) -> float | None:
+    """The index from each side's row counts up to the end of each bin."""
+    if not (before[-1] and after[-1]):
         return None
-    p, q = (np.maximum(np.diff(counts, prepend=0) / counts[-1], MIN_BIN_SHARE) for counts in running_counts)
+    p, q = (np.maximum(np.diff(counts, prepend=0) / counts[-1], MIN_BIN_SHARE) for counts in (before, after))
     return float((q - p) @ np.log(q / p))
 
 

@@ -27,10 +27,12 @@ class Split:
 
     @property
     def train(self) -> DataFrame:
+        """The training rows, with all the columns they came with."""
         return self.rows.where(F.col(IS_TRAIN)).drop(BUCKET, IS_TRAIN)
 
     @property
     def test(self) -> DataFrame:
+        """All other rows, likewise."""
         return self.rows.where(~F.col(IS_TRAIN)).drop(BUCKET, IS_TRAIN)
 
 

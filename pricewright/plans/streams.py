@@ -178,4 +178,4 @@ def stream_score_then_learn(spark: SparkSession, folder: str) -> DataFrame:
     learner = learning.Learner(spark, work.path("learned"), LAPTOP)
     sinks = work.sink("predictions"), work.sink("errors")
     replay.play(learning.start_scoring_then_learning(replay.stream, learner, *sinks, work.until_stopped))
-    return work.all_batches("errors", f"batch_id long, {learning.BATCH_ERRORS}")
+    return work.all_batches("errors", f"batch_id long, {learning.BATCH_ERRORS}").orderBy("batch_id")

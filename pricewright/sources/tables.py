@@ -61,6 +61,7 @@ class NumberedFolders:
         return sorted(int(number) for name, _, number in entries if name == self.name)
 
     def last(self) -> int | None:
+        """The greatest published number, if any."""
         return max(self.numbers(), default=None)
 
     def last_before(self, number: int) -> int | None:

@@ -45,6 +45,7 @@ class LatestTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """A sink that inserts new keys and updates known ones, unless the table already has a later row."""
         snapshot = self._snapshots.last()
+        # Asking first whether the snapshot is done stops a stream whose batch ids are not those of this table.
         if snapshot is not None and self._snapshots.is_done(snapshot) and batch_id <= snapshot:
             return
         if snapshot is None or batch_id - snapshot >= self._rewrite_every:

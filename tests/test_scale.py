@@ -1,6 +1,8 @@
 """What keeps the jobs fast and safe on a cluster: plan shapes, checked broadcasts and shared work folders."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +15,10 @@ from pricewright.support.joins import broadcast_if_small, join_lookup
 from tests.helpers import assert_same_rows
 
 
-def plan(rows):
-    mode = rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return rows._jdf.queryExecution().explainString(mode)
+def plan(rows, mode="formatted"):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
 
 
 @pytest.mark.parametrize(
@@ -49,6 +52,15 @@ def test_a_line_is_parsed_once_however_many_conditions_follow(spark, sample_tabl
     assert plan(scoring.brand_error_trend(spark, sample_tables)).count("split(line_text") == 1
 
 
+@pytest.mark.parametrize(
+    "query", [ingestion.line_roundtrip_mismatches, scoring.served_model_error], ids=lambda query: query.__name__
+)
+def test_the_code_generated_for_parsing_is_short_enough_for_the_jvm_to_compile(spark, sample_tables, query):
+    result = query(spark, sample_tables)
+    result.collect()
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(result, "codegen")))) < 8000
+
+
 def test_the_top_rows_of_a_brand_are_thinned_out_before_the_shuffle(spark, sample_tables):
     assert "row_number(), 5, Partial" in plan(scoring.largest_errors_by_brand(spark, sample_tables))
 
