@@ -22,7 +22,7 @@ from pricewright.models.scoring import predict_by
 from pricewright.operators.moments import MAX_GROUPS, Moments, measure_by, total
 from pricewright.operators.splitting import BUCKETS, TRAIN_PERCENT, hash_bucket
 from pricewright.schema import RecordSchema
-from pricewright.support.frames import cached, collect_bounded, small_frame
+from pricewright.support.frames import collect_bounded, for_many_passes, small_frame
 
 
 def cross_validate(rows: DataFrame, schema: RecordSchema, key: Column, folds: int = 5) -> DataFrame:
@@ -93,12 +93,12 @@ def backtest_weekly(
 
     Weeks with fewer than ``min_rows`` to train on are left out. The errors are null if a feature had no value yet.
     """
-    weekly = rows.where(F.col(happened).isNotNull()).select(
+    dated = rows.where(F.col(happened).isNotNull()).select(
         utc_week(F.col(happened)).alias("week_start"),
         utc_week(F.greatest(happened, arrived)).alias("week_known"),
         *schema.numbers,
     )
-    with cached(weekly):
+    with for_many_passes(dated) as weekly:
         parts = measure_by(weekly, schema, "week_known")
         weeks = [week for (week,) in collect_bounded(weekly.select("week_start").distinct(), MAX_GROUPS, "weeks")]
         trains = {week: total((part for (known,), part in parts.items() if known < week), schema) for week in weeks}

@@ -15,7 +15,7 @@ from pricewright.models.scoring import PREDICTION
 from pricewright.operators.moments import measure
 from pricewright.operators.splitting import SEED
 from pricewright.schema import RecordSchema, require_columns
-from pricewright.support.frames import cached, spread
+from pricewright.support.frames import for_many_passes
 
 # The trees learn errors of up to this many times the line's RMSE, so that a mistyped label cannot rule its leaf.
 ERROR_LIMIT = 3.0
@@ -56,7 +56,7 @@ def fit_forest(
         featureSubsetStrategy="0.5",
         seed=seed,
     )
-    with cached(spread(train.select(*schema.numbers))) as numbers:
+    with for_many_passes(train.select(*schema.numbers)) as numbers:
         moments = measure(numbers, schema)
         line = fit_moments(moments)
         limit = F.lit(ERROR_LIMIT * rmse_on(moments, line))

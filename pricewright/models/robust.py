@@ -19,7 +19,7 @@ from pricewright.models.least_squares import NormalEquations, fit_moments, rmse_
 from pricewright.models.linear import LinearModel
 from pricewright.operators.moments import measure
 from pricewright.schema import RecordSchema
-from pricewright.support.frames import aggregate_as_rows, cached, spread, with_columns_once
+from pricewright.support.frames import aggregate_as_rows, for_many_passes, with_columns_once
 
 # Errors of up to this many scale units count squared, larger ones only linearly (Huber, 1981).
 HUBER_THRESHOLD = 1.35
@@ -41,7 +41,7 @@ def fit_huber(train: DataFrame, schema: RecordSchema, threshold: float = HUBER_T
     MLlib learns only the correction to the least squares fit, from uncorrelated features and errors of
     size 1. The minimum is the same, and it takes a fraction of the passes.
     """
-    with cached(spread(train.select(*schema.numbers))) as numbers:
+    with for_many_passes(train.select(*schema.numbers)) as numbers:
         moments = measure(numbers, schema)
         equations = NormalEquations.of(moments)
         start = equations.least_squares()
@@ -82,7 +82,7 @@ def fit_trimming(train: DataFrame, schema: RecordSchema, cutoff: float = 3.0, ma
     training rows. Each fit costs one pass, which also counts what the one before it dropped.
     """
     fits: list[TrimmedFit] = []
-    with cached(spread(train.select(*schema.numbers))) as numbers:
+    with for_many_passes(train.select(*schema.numbers)) as numbers:
         moments = measure(numbers, schema)
         preparation = NormalEquations.of(moments).preparation
         # The conditions pile up in one generated method, which the JVM compiles only while it is short.

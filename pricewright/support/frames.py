@@ -42,10 +42,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that will be passed over many times. Large inputs are left as they are."""
+@contextmanager
+def for_many_passes(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but filled at once by all cores. Only an input with few partitions is shuffled for that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    with cached(rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows) as kept:
+        kept.count()
+        yield kept
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:

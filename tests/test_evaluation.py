@@ -79,25 +79,28 @@ def test_the_intervals_cover_nine_in_ten_held_out_prices(spark, sample_tables):
     assert coverage == pytest.approx(0.9, abs=0.02)
 
 
+def assert_is_the_interval_of_resampled_rows(result, errors):
+    random = np.random.default_rng(0)
+    ends = np.quantile([random.choice(errors, len(errors)).mean() for _ in range(3000)], [0.025, 0.975])
+    standard_error = errors.std(ddof=1) / math.sqrt(len(errors))
+    assert (result.n_rows, result.mae) == (len(errors), pytest.approx(errors.mean()))
+    assert [result.mae_low, result.mae_high] == pytest.approx(ends, abs=0.4 * standard_error)
+
+
 @pytest.mark.parametrize("count", [2, 7, 400])
 def test_resampling_blocks_gives_the_interval_of_resampling_rows(spark, count):
-    random = np.random.default_rng(count)
-    errors = random.lognormal(3, 1, count)
+    errors = np.random.default_rng(count).lognormal(3, 1, count)
     rows = flats(spark, [(0, 0.0, error) for error in errors])
     result = bootstrap_mae(rows, [StoredModel(1, NOON, rent_model())], "rent", "id").first()
-    ends = np.quantile(random.choice(errors, (20_000, count)).mean(axis=1), [0.025, 0.975])
-    assert (result.n_rows, result.mae) == (count, pytest.approx(errors.mean()))
-    assert [result.mae_low, result.mae_high] == pytest.approx(ends, abs=0.4 * errors.std(ddof=1) / math.sqrt(count))
-
-
-def test_the_bootstrap_interval_of_many_rows_is_two_standard_errors_wide_each_way(spark, sample_tables):
-    tables = Tables(spark, sample_tables)
-    for stored, result in zip(tables.price_models(), scoring.bootstrap_mae_interval(spark, sample_tables).collect()):
-        scored = predict(tables.usable_laptops(), stored.model)
-        errors = scored.selectExpr("abs(price - prediction)").toArrow()[0].to_numpy()
-        mean, noise = errors.mean(), errors.std(ddof=1) / math.sqrt(len(errors))
-        assert result[:3] == (stored.model_id, len(errors), pytest.approx(mean))
-        assert result[3:] == pytest.approx((mean - 1.96 * noise, mean + 1.96 * noise), abs=0.4 * noise)
+    assert_is_the_interval_of_resampled_rows(result, errors)
+
+
+def test_every_stored_model_gets_the_interval_of_its_own_errors(spark, tables):
+    offers, models = Tables(spark, tables).usable_laptops(), Tables(spark, tables).price_models()
+    for stored, result in zip(models, scoring.bootstrap_mae_interval(spark, tables).collect(), strict=True):
+        errors = predict(offers, stored.model).selectExpr("abs(price - prediction)").toArrow()[0].to_numpy()
+        assert result.model_id == stored.model_id
+        assert_is_the_interval_of_resampled_rows(result, errors)
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], (0, None)), ([(0, 0.0, 3.0)], (1, 3.0))])
