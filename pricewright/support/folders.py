@@ -6,6 +6,7 @@ import functools
 import tempfile
 import uuid
 from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from pricewright.errors import InvalidInput
 from pricewright.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_ID = uuid.uuid4().hex[:12]
 
 
 class Folder:
@@ -36,6 +38,19 @@ class Folder:
         """Put an empty file into the folder."""
         self._files.createNewFile(self._hadoop_path.suffix(f"/{name}"))
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Put a small new file into the folder and return its path."""
+        stream = self._files.create(self._hadoop_path.suffix(f"/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.path}/{name}"
+
+    def uri(self) -> str:
+        """The path with its scheme and authority, for readers that do not know Spark's default file system."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the entries, or none if the folder does not exist."""
         if not self.exists():
@@ -55,23 +70,46 @@ class Folder:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach, below the folder named in ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may leave that setting out.
+    Only a session that runs on one machine may leave that setting out. What is written to the path
+    is removed when the application ends.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_single_machine(spark):
             raise InvalidInput(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = Path(_single_machine_root().name).as_uri()
-    return f"{root.rstrip('/')}/pricewright-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    own = Folder(spark, f"{root.rstrip('/')}/pricewright-{spark.sparkContext.applicationId}-{_RUN_ID}")
+    if not own.exists():
+        own.create()
+        own._files.deleteOnExit(own._hadoop_path)
+    return f"{own.path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and keep them in a work folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute rows once and keep them until the application ends. For rows that a returned DataFrame still reads."""
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """A new work folder for intermediate tables, which outlive any executor but not the ``with`` block."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = Folder(spark, work_folder(spark, purpose))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder._files.delete(self._folder._hadoop_path, True)
+
+    def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute rows once and read them back."""
+        return _written(rows, f"{self._folder.path}/{uuid.uuid4().hex}", *partition_by)
+
+
+def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @functools.cache
