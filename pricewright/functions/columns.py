@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -39,3 +40,19 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     """Sets of columns as an array of structs, which ``inline`` turns into one row each."""
     return F.array(*[F.struct(*named(columns)) for columns in rows])
+
+
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """Many numbers or records as one constant. Unlike a literal for each, it does not make the plan grow."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def count_at_most(ordered: Sequence[float], element_type: str, value: Column) -> Column:
+    """How many of some sorted constants do not exceed a row's value, by binary search. It is 0 for null."""
+    constants = constant_array(ordered, element_type)
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(constants, found + step - 1) <= value, found + step).otherwise(found)
+
+    steps = [1 << bit for bit in reversed(range(len(ordered).bit_length()))]
+    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)

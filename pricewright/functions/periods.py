@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
+MICROSECOND = timedelta(microseconds=1)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+
+def to_micros(time: datetime) -> int:
+    """An instant as Spark's ``unix_micros``, in which form it passes between Spark and Python unchanged."""
+    return (time.astimezone(UTC) - _EPOCH) // MICROSECOND
+
+
+def from_micros(micros: int) -> datetime:
+    """The reverse of ``to_micros``."""
+    return _EPOCH + micros * MICROSECOND
+
+
+def period_start(time: Column, length: timedelta) -> Column:
+    """The start of the time's period, as a timestamp. Periods are counted from 1970-01-01 00:00 UTC."""
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(length // MICROSECOND)))
 
 
 def utc_hour(time: Column) -> Column:
     """The start of the clock hour, as a timestamp."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+    return period_start(time, timedelta(hours=1))
 
 
 def utc_day(time: Column) -> Column:

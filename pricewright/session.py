@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on the machine of this process."""
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream that starts inside it keeps them afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

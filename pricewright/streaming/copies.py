@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.schema import require_columns
-from pricewright.session import is_single_machine
-from pricewright.streaming.runner import Sink, StreamRun, stream_settings
+from pricewright.session import is_single_machine, session_settings
+from pricewright.streaming.runner import Sink, StreamRun
 
 # One entry per message is more than the executors' heaps can hold.
 LARGE_STATE_SETTINGS = {
@@ -19,17 +19,15 @@ LARGE_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No output waits for the watermark, and the next batch with input evicts just as well.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
 def feed_first_deliveries(rows: DataFrame, keys: Sequence[str], sink: Sink, run: StreamRun) -> StreamingQuery:
     """Start handing the sink one row per key, in the batch in which that key first arrives.
 
-    Keys are remembered across restarts, and for ever unless one of them has a watermark. This is an
-    aggregation because ``dropDuplicates`` on a stream sends every copy of a message to the same task,
-    whereas an aggregation merges copies before the shuffle.
+    Keys are remembered for ever, across restarts. This is an aggregation because ``dropDuplicates``
+    on a stream sends every copy of a message to the same task, whereas an aggregation merges copies
+    before the shuffle.
     """
     require_columns(rows, keys)
     values = [F.first(name).alias(name) for name in rows.columns if name not in keys]
@@ -38,7 +36,7 @@ def feed_first_deliveries(rows: DataFrame, keys: Sequence[str], sink: Sink, run:
         .groupBy(*keys)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"), *values)
     )
-    with stream_settings(rows.sparkSession, _settings_left_open(rows.sparkSession)):
+    with session_settings(rows.sparkSession, _settings_left_open(rows.sparkSession)):
         return run.feed(seen.where("_is_new").select(*rows.columns), sink, mode="update")
 
 

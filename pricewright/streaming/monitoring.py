@@ -21,13 +21,11 @@ from pricewright.operators.cleaning import is_usable
 from pricewright.operators.features import FeatureScale, Preparation
 from pricewright.operators.lines import has_all_fields, parse_lines, usable_lines, whole_lines
 from pricewright.schema import RecordSchema, require_columns
+from pricewright.session import session_settings
 from pricewright.sources.streams import MESSAGE_ID, RECEIVED_AT, SENT_AT
 from pricewright.sources.tables import NumberedFolders
 from pricewright.streaming.copies import feed_first_deliveries
-from pricewright.streaming.runner import StreamRun, folder_sink, stream_settings
-
-# How far the partitions of a source may run apart in time of arrival. Message ids are kept this long.
-ARRIVAL_DISORDER = "1 hour"
+from pricewright.streaming.runner import StreamRun, folder_sink
 
 # A report has a few rows per day, and tasks aggregate their lines before the shuffle. A cluster's thousands
 # of shuffle partitions would only mean thousands of tiny state and output files for every batch.
@@ -75,7 +73,7 @@ def feature_shift(
 def start_report(report: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Publish an aggregate of a stream, such as ``running_metrics`` or ``feature_shift``, after every batch."""
     spark = report.sparkSession
-    with stream_settings(spark, {"spark.sql.shuffle.partitions": str(REPORT_PARTITIONS)}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(REPORT_PARTITIONS)}):
         return run.feed(report, folder_sink(spark, path), mode="complete")
 
 
@@ -89,16 +87,14 @@ def start_hourly_error(
 ) -> StreamingQuery:
     """Publish bias, MAE and RMSE per UTC hour of sending, over the usable messages that came in time.
 
-    The lines must come in order of first arrival. Whether one is late is judged by its own two times, so
-    the result does not depend on batch borders, and a sender's wrong clock cannot make other lines late.
-    Each message counts once: a copy carries the first arrival time, and so is either still remembered or
-    behind the watermark.
+    Whether a line is late is judged by its own two times, and the ids of counted messages are kept on
+    disk without a watermark. So neither the order of files nor batch borders change the result, and a
+    sender's wrong clock cannot make other lines late.
     """
     require_columns(lines, [MESSAGE_ID, SENT_AT, RECEIVED_AT])
     punctual = lines.where(F.col(SENT_AT) >= F.col(RECEIVED_AT) - lateness)
     errors = predict(usable_lines(punctual, schema), model).select(
         MESSAGE_ID,
-        RECEIVED_AT,
         utc_hour(F.col(SENT_AT)).alias("window_start"),
         (F.col(PREDICTION) - F.col(schema.label)).alias("error"),
     )
@@ -109,8 +105,7 @@ def start_hourly_error(
         so_far = reports.read(reports.last_before(batch_id), singles.schema)
         publish(_pool_errors(singles.unionByName(so_far), "window_start").coalesce(REPORT_PARTITIONS), batch_id)
 
-    recent = errors.withWatermark(RECEIVED_AT, ARRIVAL_DISORDER)
-    return feed_first_deliveries(recent, [MESSAGE_ID, RECEIVED_AT], update, run)
+    return feed_first_deliveries(errors, [MESSAGE_ID], update, run)
 
 
 def _pool_errors(parts: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 from pathlib import Path
 from typing import Self
@@ -15,10 +16,11 @@ from pricewright.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_ID = uuid.uuid4().hex[:12]
+_CLAIM_LOCK = threading.Lock()
 
 
 class Folder:
-    """A path on any file system that Spark can reach. There is no way to delete or overwrite through it."""
+    """A path on any file system that Spark can reach. Nothing can be overwritten through it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -57,16 +59,29 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path)]
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._files.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
-
     def move_to(self, target: Folder) -> None:
         """Rename the folder to a path that must still be free."""
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
 
+class OwnFolder(Folder):
+    """A path that was still free when this object claimed it. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise OSError(f"{path} exists already")
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, for as long as the application runs."""
+        self.create()
+        self._files.deleteOnExit(self._hadoop_path)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach, below the folder named in ``spark.checkpoint.dir``.
 
@@ -78,11 +93,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
         if not is_single_machine(spark):
             raise InvalidInput(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = Path(_single_machine_root().name).as_uri()
-    own = Folder(spark, f"{root.rstrip('/')}/pricewright-{spark.sparkContext.applicationId}-{_RUN_ID}")
-    if not own.exists():
-        own.create()
-        own._files.deleteOnExit(own._hadoop_path)
-    return f"{own.path}/{purpose}-{uuid.uuid4().hex}"
+    own = f"{root.rstrip('/')}/pricewright-{spark.sparkContext.applicationId}-{_RUN_ID}"
+    with _CLAIM_LOCK:
+        if not Folder(spark, own).exists():
+            OwnFolder(spark, own).remove_at_exit()
+    return f"{own}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -94,13 +109,13 @@ class Scratch:
     """A new work folder for intermediate tables, which outlive any executor but not the ``with`` block."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._folder = Folder(spark, work_folder(spark, purpose))
+        self._folder = OwnFolder(spark, work_folder(spark, purpose))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._folder._files.delete(self._folder._hadoop_path, True)
+        self._folder.remove()
 
     def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute rows once and read them back."""

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pricewright.session import build_session
+from pricewright.session import build_session, session_settings
 from tests.awkward_tables import write_awkward_tables
 from tests.fixtures import Feed
 
@@ -41,6 +41,20 @@ def any_ansi_mode(request: pytest.FixtureRequest, spark: SparkSession) -> Iterat
     spark.conf.unset("spark.sql.ansi.enabled")
 
 
+@pytest.fixture
+def shared_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Path]:
+    """A shared folder that holds the work of one test alone."""
+    folder = tmp_path_factory.mktemp("own-shared")
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(folder)}):
+            yield folder
+
+
+@pytest.fixture
+def one_file_per_batch(monkeypatch: pytest.MonkeyPatch) -> None:
+    monkeypatch.setattr("pricewright.sources.streams.BATCH_BYTES_PER_CORE", 1)
+
+
 @pytest.fixture
 def feed(spark: SparkSession, tmp_path: Path) -> Iterator[Feed]:
     yield Feed(spark, tmp_path)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import functools
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
@@ -81,6 +83,12 @@ def assert_same_rows(
     assert not differences, f"{len(differences)} rows differ, such as {differences[0]}"
 
 
+def plan(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
