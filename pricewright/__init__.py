@@ -1,6 +1,6 @@
 """Train price models on dirty delimited text and apply them to tables and streams, on Spark."""
 
-from pricewright.errors import InvalidInput, NotEnoughData, PricewrightError
+from pricewright.errors import InvalidInput, NotConverged, NotEnoughData, PricewrightError
 from pricewright.schema import LAPTOP, RecordSchema
 
-__all__ = ["LAPTOP", "InvalidInput", "NotEnoughData", "PricewrightError", "RecordSchema"]
+__all__ = ["LAPTOP", "InvalidInput", "NotConverged", "NotEnoughData", "PricewrightError", "RecordSchema"]

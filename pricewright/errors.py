@@ -11,3 +11,7 @@ class InvalidInput(PricewrightError):
 
 class NotEnoughData(PricewrightError):
     """The input is valid, but too little of it is left to learn from or to test on."""
+
+
+class NotConverged(PricewrightError):
+    """An iterative fit used up its steps before it reached its minimum."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -17,9 +18,6 @@ from pricewright.operators.splitting import SEED
 from pricewright.schema import RecordSchema, require_columns
 from pricewright.support.frames import for_many_passes
 
-# The trees learn errors of up to this many times the line's RMSE, so that a mistyped label cannot rule its leaf.
-ERROR_LIMIT = 3.0
-
 _INPUTS = "_inputs"
 _CORRECTION = "_correction"
 
@@ -43,9 +41,19 @@ class Forest:
 
 
 def fit_forest(
-    train: DataFrame, schema: RecordSchema, trees: int = 8, depth: int = 5, min_leaf_rows: int = 50, seed: int = SEED
+    train: DataFrame,
+    schema: RecordSchema,
+    trees: int = 8,
+    depth: int = 5,
+    min_leaf_rows: int = 50,
+    seed: int = SEED,
+    error_limit: float | None = 3.0,
 ) -> Forest:
-    """Fit the line, then an MLlib forest on its errors."""
+    """Fit the line, then an MLlib forest on its errors.
+
+    Errors are clipped at ``error_limit`` times the line's RMSE, so that a mistyped label cannot rule
+    its leaf. None leaves them as they are.
+    """
     learner = RandomForestRegressor(
         featuresCol=_INPUTS,
         labelCol=schema.label,
@@ -59,7 +67,7 @@ def fit_forest(
     with for_many_passes(train.select(*schema.numbers)) as numbers:
         moments = measure(numbers, schema)
         line = fit_moments(moments)
-        limit = F.lit(ERROR_LIMIT * rmse_on(moments, line))
+        limit = F.lit(math.inf if error_limit is None else error_limit * rmse_on(moments, line))
         error = F.greatest(-limit, F.least(F.col(schema.label) - line.prediction(), limit))
         return Forest(line, learner.fit(numbers.select(_inputs(line).alias(_INPUTS), error.alias(schema.label))))
 

@@ -9,14 +9,16 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.errors import NotConverged
 from pricewright.models.linear import INTERCEPT, LinearModel
 from pricewright.operators.features import Preparation
 from pricewright.operators.moments import Moments, measure
 from pricewright.schema import RecordSchema
 from pricewright.support.frames import small_frame
 
-# A mix of standardised features with less variance than this counts as collinear.
-MIN_VARIANCE = 1e-9
+# A sum can be off by one rounding per term. No task adds more than a few million rows in a row, and
+# the solver's own roundings count for a few dozen.
+FEWEST_ROUNDINGS, MOST_ROUNDINGS = 64, 1 << 21
 
 # Errors below this share of the terms they are made of are what rounding leaves of a perfect fit.
 ROUNDING_NOISE = 1e-7
@@ -27,7 +29,10 @@ MAX_LASSO_SWEEPS = 100_000
 
 @dataclass(frozen=True, eq=False)
 class NormalEquations:
-    """The centred sums of products of standardised features: among themselves (``gram``) and with the label."""
+    """The centred sums of products of standardised features: among themselves (``gram``) and with the label.
+
+    ``raw_scatter`` is the largest of these sums before it was centred, which sets the size of their rounding errors.
+    """
 
     preparation: Preparation
     count: int
@@ -35,6 +40,7 @@ class NormalEquations:
     label_std: float
     gram: np.ndarray
     cross: np.ndarray
+    raw_scatter: float
 
     @classmethod
     def of(cls, moments: Moments, fills: Sequence[float] | None = None) -> NormalEquations:
@@ -44,12 +50,20 @@ class NormalEquations:
         preparation = Preparation(tuple(feature.scale(fill) for feature, fill in zip(features, fills)))
         label_scale = label.scale(label.mean)
         gram, cross = standardized_scatter(moments.filled(fills)[1], preparation)
-        return cls(preparation, moments.count, label_scale.mean, label_scale.std, gram, cross * (label_scale.std > 0))
+        cross *= label_scale.std > 0
+        starts = zip(preparation.scales, moments.origin)
+        farthest = max((((scale.mean - start) / scale.std) ** 2 for scale, start in starts if scale.std), default=0)
+        raw_scatter = moments.count * (1 + farthest)
+        return cls(preparation, moments.count, label_scale.mean, label_scale.std, gram, cross, raw_scatter)
 
     def whitening(self, gram: np.ndarray | None = None) -> np.ndarray:
-        """A matrix W for which W @ W.T inverts the gram matrix. It has one column per independent direction."""
+        """A matrix W for which W @ W.T inverts the gram matrix. It has one column per independent direction.
+
+        A mix of features is collinear only if rounding could account for all of its variance.
+        """
         scatters, directions = np.linalg.eigh(self.gram if gram is None else gram)
-        independent = scatters > MIN_VARIANCE * self.count
+        precision = np.finfo(float).eps * np.clip(self.count, FEWEST_ROUNDINGS, MOST_ROUNDINGS)
+        independent = scatters > precision * scatters.max(initial=self.raw_scatter)
         return directions[:, independent] / np.sqrt(scatters[independent])
 
     def least_squares(self, penalty: float = 0.0, only: Collection[str] | None = None) -> LinearModel:
@@ -64,21 +78,22 @@ class NormalEquations:
         coefs[used] = whitening @ whitening.T @ self.cross[used]
         return self._model(coefs)
 
-    def lasso(self, alpha: float) -> LinearModel:
+    def lasso(self, alpha: float, max_sweeps: int = MAX_LASSO_SWEEPS) -> LinearModel:
         """Minimise half the mean squared error plus ``alpha`` times the sum of the absolute weights.
 
         Coordinate descent (Friedman, Hastie and Tibshirani, 2010) leaves weak features at exactly 0.
+        Raises ``NotConverged`` if the weights still move after ``max_sweeps``.
         """
         coefs = np.zeros(len(self.cross))
         threshold = alpha * self.count
-        for _ in range(MAX_LASSO_SWEEPS):
+        for _ in range(max_sweeps):
             before = coefs.copy()
             for index in np.flatnonzero(self.gram.diagonal()):
                 pull = self.cross[index] - self.gram[index] @ coefs + self.gram[index, index] * coefs[index]
                 coefs[index] = (pull - np.clip(pull, -threshold, threshold)) / self.gram[index, index]
             if np.abs(coefs - before).max() <= LASSO_TOLERANCE * self.label_std:
-                break
-        return self._model(coefs)
+                return self._model(coefs)
+        raise NotConverged(f"the lasso has not settled after {max_sweeps} sweeps")
 
     def _model(self, coefs: np.ndarray) -> LinearModel:
         return LinearModel(self.preparation, tuple(coefs.tolist()), self.label_mean)

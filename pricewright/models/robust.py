@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.errors import NotConverged
 from pricewright.functions.columns import weighted_sum
 from pricewright.functions.metrics import mae
 from pricewright.functions.numbers import known_or_null
@@ -35,11 +36,14 @@ class HuberFit:
     scale: float
 
 
-def fit_huber(train: DataFrame, schema: RecordSchema, threshold: float = HUBER_THRESHOLD) -> HuberFit:
+def fit_huber(
+    train: DataFrame, schema: RecordSchema, threshold: float = HUBER_THRESHOLD, max_steps: int = MAX_HUBER_STEPS
+) -> HuberFit:
     """Minimise Huber's loss over weights, intercept and scale, with MLlib.
 
     MLlib learns only the correction to the least squares fit, from uncorrelated features and errors of
-    size 1. The minimum is the same, and it takes a fraction of the passes.
+    size 1. The minimum is the same, and it takes a fraction of the passes. Raises ``NotConverged`` if it
+    takes ``max_steps`` all the same.
     """
     with for_many_passes(train.select(*schema.numbers)) as numbers:
         moments = measure(numbers, schema)
@@ -57,8 +61,10 @@ def fit_huber(train: DataFrame, schema: RecordSchema, threshold: float = HUBER_T
         errors = start.preparation.standardize(numbers, suffix="").select(
             array_to_vector(F.array(*mixes)).alias("features"), (error / unit).alias("label")
         )
-        learner = LinearRegression(loss="huber", epsilon=threshold, tol=HUBER_TOLERANCE, maxIter=MAX_HUBER_STEPS)
+        learner = LinearRegression(loss="huber", epsilon=threshold, tol=HUBER_TOLERANCE, maxIter=max_steps)
         fit = learner.fit(errors)
+    if fit.summary.totalIterations >= max_steps:
+        raise NotConverged(f"Huber's loss has not settled after {max_steps} steps")
 
     coefs = np.array(start.coefs) + unit * directions @ fit.coefficients.toArray()
     model = LinearModel(start.preparation, tuple(coefs.tolist()), start.intercept + unit * fit.intercept)

@@ -9,8 +9,10 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from pricewright import LAPTOP, InvalidInput, NotEnoughData, RecordSchema
+from pricewright import LAPTOP, InvalidInput, NotConverged, NotEnoughData, RecordSchema
+from pricewright.evaluation.diagnostics import coefficient_statistics
 from pricewright.models.least_squares import NormalEquations, fit_linear, fit_moments, rmse_on
+from pricewright.models.robust import fit_huber
 from pricewright.models.scoring import predict
 from pricewright.operators.casting import cast_records
 from pricewright.operators.cleaning import usable_rows
@@ -18,6 +20,7 @@ from pricewright.operators.moments import Moments, measure, measure_into_table
 from pricewright.operators.splitting import random_split
 from pricewright.plans import fitting
 from pricewright.plans.tables import Tables
+from pricewright.support.frames import small_frame
 from tests.fixtures import FLAT, design, flats, random_flats, solve
 from tests.helpers import offer_matrices, rows_of
 
@@ -144,3 +147,27 @@ def test_the_lasso_runs_from_least_squares_to_no_weights(spark):
     equations = NormalEquations.of(measure(flats(spark, random_flats(100)), FLAT))
     assert equations.lasso(0).coefs == pytest.approx(equations.least_squares().coefs)
     assert equations.lasso(equations.label_std).coefs == (0, 0)
+
+
+def test_one_sentinel_row_does_not_make_two_features_collinear(spark, sample_tables):
+    known = Tables(spark, sample_tables).split_laptops().train.dropna(subset=["ram_size", "storage_capacity"])
+    numbers = known.select(*LAPTOP.numbers)
+    train = numbers.union(small_frame(spark, [(2.5, 2**31 - 1, 2**31 - 1, 15.6, 1.8, 999.0)], numbers.schema))
+    rmse = RegressionEvaluator(labelCol="price").evaluate
+    expected = rmse(mllib_fit(train).transform(train))
+    assert rmse(predict(train, fit_linear(train, LAPTOP))) == pytest.approx(expected, rel=1e-7)
+    assert coefficient_statistics(train, LAPTOP).dropna(subset=["coef", "std_error", "t_value"]).count() == 6
+
+
+@pytest.mark.parametrize("count", [10, 5_000, 4_000_000])
+def test_exactly_collinear_features_are_recognised_in_any_number_of_rows(spark, count):
+    rows = spark.range(count, numPartitions=1).selectExpr("int(id % 7) rooms", "0.1D * rooms + 3.7D area", "id % 5D rent")
+    assert NormalEquations.of(measure(rows, FLAT)).whitening().shape == (2, 1)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    train = flats(spark, random_flats(200))
+    with pytest.raises(NotConverged, match="lasso"):
+        NormalEquations.of(measure(train, FLAT)).lasso(1.0, max_sweeps=2)
+    with pytest.raises(NotConverged, match="Huber"):
+        fit_huber(train, FLAT, max_steps=2)
