@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pricewright.errors import InvalidInput
@@ -14,7 +14,7 @@ from pricewright.functions.columns import count_true
 from pricewright.functions.metrics import STANDARD_METRICS, error_metrics
 from pricewright.functions.sketches import sketched_quantile
 from pricewright.models.linear import LinearModel
-from pricewright.models.scoring import MODEL_ID, PREDICTION, StoredModel, predict
+from pricewright.models.scoring import MODEL_ID, PREDICTION, StoredModel, predict, predict_with_each
 from pricewright.operators.lines import LINE, usable_lines
 from pricewright.operators.ranks import equal_parts, values_at_ranks
 from pricewright.schema import RecordSchema, require_columns
@@ -58,24 +58,14 @@ def error_report(scored: DataFrame, label: str, *keys: str, names: Sequence[str]
 def compare_models(rows: DataFrame, models: Sequence[StoredModel], label: str) -> DataFrame:
     """The metrics of each model, null without rows. ``is_best`` marks the lowest RMSE, of equals the newest.
 
-    All models share one scan and one aggregation, in which each has a column of predictions.
+    All models share one scan and one aggregation, which groups by model.
     """
-    if not models:
-        raise InvalidInput("there is no model")
-    require_columns(rows, {name for stored in models for name in stored.model.features})
-    scored = rows.withColumns({f"{PREDICTION} {stored.model_id}": stored.model.prediction() for stored in models})
-
-    def measure(stored: StoredModel) -> dict[str, Column]:
-        pair = F.col(label), F.col(f"{PREDICTION} {stored.model_id}")
-        return {
-            MODEL_ID: F.lit(stored.model_id).cast("long"),
-            "n_rows": F.count("*"),
-            "n_positive": F.count_if(metrics.both_positive(*pair)),
-            **{name: metrics.METRICS[name](*pair) for name in STANDARD_METRICS},
-        }
-
-    measured = aggregate_as_rows(scored, map(measure, models))
-    results = sorted(measured.collect())
+    pair = F.col(label), F.col(PREDICTION)
+    counts = F.count("*").alias("n_rows"), F.count_if(metrics.both_positive(*pair)).alias("n_positive")
+    scored = predict_with_each(rows.drop(MODEL_ID, PREDICTION), models)
+    measured = scored.groupBy(MODEL_ID).agg(*counts, *error_metrics(*pair))
+    without_rows = [Row(*measured.columns)(each.model_id, 0, 0, *[None] * len(STANDARD_METRICS)) for each in models]
+    results = sorted(measured.collect() or without_rows)
     best = first_lowest({row[MODEL_ID]: row.rmse for row in reversed(results)})
     columns = measured.withColumn("is_best", F.lit(False)).schema
     return small_frame(rows.sparkSession, [(*row, row[MODEL_ID] == best) for row in results], columns)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pricewright.errors import InvalidInput
-from pricewright.functions.columns import count_true
+from pricewright.functions.columns import constant_array, count_at_most, count_true
 from pricewright.functions.numbers import is_missing
+from pricewright.functions.periods import to_micros
 from pricewright.models.linear import LinearModel, parameter_names, prediction_from_columns
 from pricewright.schema import require_columns
 from pricewright.support.frames import small_frame
@@ -55,15 +56,30 @@ def predict_by(rows: DataFrame, key: str, models: Mapping[Hashable, LinearModel]
     return joined.select(*rows.columns, prediction_from_columns(features).alias(PREDICTION))
 
 
+def predict_with_each(rows: DataFrame, models: Sequence[StoredModel]) -> DataFrame:
+    """Each row once per model, with ``model_id`` and ``prediction``. The plan is the same for any number of models."""
+    features = list(dict.fromkeys(name for stored in models for name in stored.model.features))
+    if not 0 < len(models) <= MAX_MODELS:
+        raise InvalidInput(f"there is no model, or more than {MAX_MODELS}")
+    require_columns(rows, features)
+
+    # A feature that a model lacks has null parameters, and adds nothing.
+    fields = ", ".join([f"{MODEL_ID} long", *(f"`{name}` double" for name in parameter_names(features))])
+    parameters = [{MODEL_ID: stored.model_id, **stored.model.parameters()} for stored in models]
+    paired = rows.select("*", F.inline(constant_array(parameters, f"struct<{fields}>")))
+    return paired.select(*rows.columns, MODEL_ID, prediction_from_columns(features).alias(PREDICTION))
+
+
 def predict_as_of(rows: DataFrame, models: Sequence[StoredModel], time: str) -> DataFrame:
     """Add ``model_id`` and ``prediction`` of the model in service at each row's time.
 
     That is the one deployed last, and of several deployed at once the one with the greatest id. Rows
     from before the first deployment get nulls.
     """
-    latest_first = sorted(models, key=lambda stored: (stored.deployed_at, stored.model_id), reverse=True)
-    in_service = [F.when(F.col(time) >= stored.deployed_at, stored.model_id) for stored in latest_first]
-    chosen = rows.withColumn(MODEL_ID, F.coalesce(*in_service, F.lit(None).cast("long")))
+    ordered = sorted((to_micros(stored.deployed_at), stored.model_id) for stored in models)
+    deployed_before = count_at_most([micros for micros, _ in ordered], "long", F.unix_micros(time))
+    ids = constant_array([model_id for _, model_id in ordered], "long")
+    chosen = rows.withColumn(MODEL_ID, F.get(ids, deployed_before - 1))
     return predict_by(chosen, MODEL_ID, {stored.model_id: stored.model for stored in models})
 
 

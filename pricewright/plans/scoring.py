@@ -11,12 +11,13 @@ from pricewright.functions.metrics import STANDARD_METRICS
 from pricewright.functions.periods import utc_day
 from pricewright.jobs import score_table
 from pricewright.models.least_squares import fit_linear
-from pricewright.models.scoring import MODEL_ID, PREDICTION, explain, predict, predict_as_of
+from pricewright.models.scoring import MODEL_ID, PREDICTION, explain, predict
 from pricewright.operators.casting import cast_records
 from pricewright.operators.cleaning import has_no_infinite_feature, usable_rows
 from pricewright.operators.lines import encode_lines, usable_lines
 from pricewright.plans.tables import BRAND, LAPTOP_ID, PRICE, Tables
 from pricewright.schema import LAPTOP
+from pricewright.sources.model_table import predict_in_service
 from pricewright.sources.streams import RECEIVED_AT, SENT_AT
 from pricewright.streaming.taps import PREVIEW_ROWS
 
@@ -90,7 +91,7 @@ def brand_error_trend(spark: SparkSession, folder: str) -> DataFrame:
 def served_model_error(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored model's bias and five metrics on the usable lines that arrived while it was in service."""
     tables = Tables(spark, folder)
-    scored = predict_as_of(usable_lines(tables.feed_lines(), LAPTOP), tables.price_models(), RECEIVED_AT)
+    scored = predict_in_service(usable_lines(tables.feed_lines(), LAPTOP), tables.path("price_models"), RECEIVED_AT)
     return reports.error_report(scored.dropna(subset=MODEL_ID), PRICE, MODEL_ID, names=("bias", *STANDARD_METRICS))
 
 

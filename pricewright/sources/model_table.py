@@ -6,21 +6,24 @@ A row holds ``model_id``, ``deployed_at``, ``intercept`` and, for each feature i
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+import functools
+from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.errors import InvalidInput
+from pricewright.functions.columns import count_at_most
+from pricewright.functions.periods import from_micros, to_micros
 from pricewright.models.linear import LinearModel
-from pricewright.models.scoring import MAX_MODELS, MODEL_ID, StoredModel
+from pricewright.models.scoring import MAX_MODELS, MODEL_ID, StoredModel, predict_as_of
 from pricewright.schema import require_columns
 from pricewright.sources.tables import read_parquet
 from pricewright.support.folders import Folder
 from pricewright.support.frames import collect_bounded, small_frame
 
 DEPLOYED_AT = "deployed_at"
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def newest_model(spark: SparkSession, path: str) -> StoredModel:
@@ -37,6 +40,20 @@ def load_models(spark: SparkSession, path: str) -> list[StoredModel]:
     return [_stored_model(row) for row in rows]
 
 
+def predict_in_service(rows: DataFrame, path: str, time: str, models_at_once: int = MAX_MODELS) -> DataFrame:
+    """``predict_as_of`` with a model table of any size.
+
+    Only the models that served during the rows' times are loaded. If these are more than one
+    broadcast should hold, the rows are priced in several spans of time.
+    """
+    first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+    pages = [] if first is None else _in_service(_model_rows(rows.sparkSession, path), first, last, models_at_once)
+    spans = [[_stored_model(row) for row in page] for page in pages] or [[]]
+    span_of_row = count_at_most([to_micros(models[0].deployed_at) for models in spans[1:]], "long", F.unix_micros(time))
+    parts = (predict_as_of(rows.where(span_of_row == span), models, time) for span, models in enumerate(spans))
+    return functools.reduce(DataFrame.union, parts)
+
+
 def has_models(spark: SparkSession, path: str) -> bool:
     """Whether ``save_model`` has put a model into this folder."""
     return any(name.endswith(".parquet") for name in Folder(spark, path).names())
@@ -65,5 +82,17 @@ def _model_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stored_model(row: Row) -> StoredModel:
-    deployed_at = _EPOCH + timedelta(microseconds=row[DEPLOYED_AT])
-    return StoredModel(row[MODEL_ID], deployed_at, LinearModel.from_parameters(row.asDict()))
+    return StoredModel(row[MODEL_ID], from_micros(row[DEPLOYED_AT]), LinearModel.from_parameters(row.asDict()))
+
+
+def _in_service(table: DataFrame, first: int, last: int, at_once: int) -> Iterator[list[Row]]:
+    """The models that served at some time from ``first`` to ``last``, in lists of bounded size by rising time."""
+    deployed = F.col(DEPLOYED_AT)
+    since = table.where(deployed <= first).agg(F.coalesce(F.max(deployed), F.lit(first))).first()[0]
+    while True:
+        page = table.where(deployed.between(since, last)).orderBy(deployed, F.desc(MODEL_ID)).take(at_once)
+        if page:
+            yield page
+        if len(page) < at_once:
+            return
+        since = page[-1][DEPLOYED_AT] + 1

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.models.linear import LinearModel
-from pricewright.models.scoring import MODEL_ID, PREDICTION, predict, predict_as_of
+from pricewright.models.scoring import MODEL_ID, PREDICTION, predict
 from pricewright.operators.lines import LINE, STATUS, WELL_FORMED, classify_lines, parse_lines
 from pricewright.schema import RecordSchema, require_columns
-from pricewright.sources.model_table import has_models, load_models, newest_model, save_model
+from pricewright.sources.model_table import has_models, newest_model, predict_in_service, save_model
 from pricewright.sources.streams import MESSAGE_ID, RECEIVED_AT
 from pricewright.streaming.copies import feed_first_deliveries
 from pricewright.streaming.runner import Sink, StreamRun, unless_empty
@@ -91,15 +91,15 @@ def start_scoring_with_rollover(
 ) -> StreamingQuery:
     """Score each line with the model in service when it was received, and say which one that was.
 
-    The model table is read again for every batch, so a new model takes over without a restart.
+    Every batch looks up the models of its own span of time, so a new one takes over without a restart.
     """
     spark = lines.sparkSession
     require_columns(lines, [RECEIVED_AT])
     parsed = parse_lines(lines, schema).select(*_carried(lines), *schema.typed_names)
-    require_columns(parsed, {name for stored in load_models(spark, models_path) for name in stored.model.features})
+    require_columns(parsed, newest_model(spark, models_path).model.features)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        scored = predict_as_of(batch, load_models(spark, models_path), RECEIVED_AT)
+        scored = predict_in_service(batch, models_path, RECEIVED_AT)
         sink(scored.select(*_carried(lines), MODEL_ID, schema.label, PREDICTION), batch_id)
 
     return run.feed(parsed, unless_empty(score))
