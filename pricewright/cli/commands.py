@@ -13,7 +13,7 @@ from pricewright import jobs
 from pricewright.errors import InvalidInput
 from pricewright.models.linear import LinearModel
 from pricewright.models.scoring import PREDICTION
-from pricewright.models.training import train_and_evaluate
+from pricewright.models.training import staged_training
 from pricewright.operators.lines import encode_lines
 from pricewright.operators.splitting import Split, content_key, keyed_split, random_split
 from pricewright.plans.catalog import all_queries
@@ -38,12 +38,12 @@ def run(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and evaluate on CSV history, and add the model to a model table."""
-    training = train_and_evaluate(_split_history(spark, args), _schema(args))
-    if args.unless_worse:
-        model_id = jobs.save_unless_worse(training, _schema(args), args.models)
-    else:
-        model_id = save_model(spark, training.model, args.models)
-    _print_row(training.report, model_id=model_id)
+    with staged_training(_split_history(spark, args), _schema(args)) as training:
+        if args.unless_worse:
+            model_id = jobs.save_unless_worse(training, _schema(args), args.models)
+        else:
+            model_id = save_model(spark, training.model, args.models)
+        _print_row(training.report, model_id=model_id)
 
 
 def stream(spark: SparkSession, args: Namespace) -> StreamingQuery:

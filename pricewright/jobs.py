@@ -14,7 +14,7 @@ from pricewright.evaluation.reports import compare_models
 from pricewright.models.least_squares import fit_linear
 from pricewright.models.linear import LinearModel
 from pricewright.models.scoring import MODEL_ID, PREDICTION, StoredModel, predict
-from pricewright.models.training import Training, train_and_evaluate
+from pricewright.models.training import Training, staged_training
 from pricewright.operators.casting import cast_records
 from pricewright.operators.cleaning import usable_rows
 from pricewright.operators.splitting import Split
@@ -88,11 +88,11 @@ def train_then_score(
     """
 
     def train() -> LinearModel:
-        training = train_and_evaluate(raw, schema)
-        try:
-            report(training.report)
-        except Exception:
-            log.exception("the model could not be evaluated")
+        with staged_training(raw, schema) as training:
+            try:
+                report(training.report)
+            except Exception:
+                log.exception("the model could not be evaluated")
         return training.model
 
     return start_scoring(lines, pinned_model(lines.sparkSession, run, train), schema, sink, run, failures)

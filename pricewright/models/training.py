@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import all_of, named
@@ -16,12 +18,13 @@ from pricewright.operators.casting import cast_records
 from pricewright.operators.cleaning import is_usable, require_rows, usable_rows
 from pricewright.operators.splitting import IS_TRAIN, Split
 from pricewright.schema import RecordSchema
-from pricewright.support.folders import materialize
+from pricewright.support.folders import Scratch, materialize
+from pricewright.support.frames import small_frame
 
 
 @dataclass(frozen=True)
 class Training:
-    """A fitted model, the usable test rows, and a lazy one-row report of record counts and test errors."""
+    """A fitted model, the usable test rows, and a one-row report of record counts and test errors."""
 
     model: LinearModel
     test: DataFrame
@@ -33,21 +36,30 @@ def stage_typed(raw: Split, schema: RecordSchema, *keys: str) -> DataFrame:
     return materialize(cast_records(raw.rows, schema).select(*keys, IS_TRAIN, *schema.numbers), "typed-records")
 
 
-def train_and_evaluate(raw: Split, schema: RecordSchema) -> Training:
-    """Cast split text records, fit on the usable training rows and judge the fit on the usable test rows.
+@contextmanager
+def staged_training(raw: Split, schema: RecordSchema) -> Iterator[Training]:
+    """Cast split text records into a scratch table, and fit on its usable training rows.
 
-    Raises ``NotEnoughData`` if either side has no usable row or a feature has no training value.
+    The test rows and the lazy report read only their side of that table, which goes when the block
+    ends. Raises ``NotEnoughData`` if either side has no usable row or a feature has no training value.
     """
-    records = stage_typed(raw, schema)
-    kept = Split(usable_rows(records, schema))
-    model = fit_linear(kept.train, schema)
-    require_rows(kept.test, "no row is left to test on")
-
-    tested_label = F.when(is_usable(schema) & ~F.col(IS_TRAIN), F.col(schema.label))
-    judged = records.withColumns({"_label": tested_label, "_prediction": model.prediction()})
-    metrics = error_metrics(F.col("_label"), F.col("_prediction"))
-    report = judged.agg(F.count("*").alias("n_read"), *named(_split_counts(schema)), *metrics)
-    return Training(model, kept.test, report)
+    counts = Observation()
+    typed = cast_records(raw.rows, schema).select(IS_TRAIN, *schema.numbers)
+    counted = typed.observe(counts, F.count("*").alias("n_read"), *named(_split_counts(schema)))
+    with Scratch(raw.rows.sparkSession, "typed-records") as scratch:
+        kept = Split(usable_rows(scratch.table(counted, IS_TRAIN), schema))
+        model = fit_linear(kept.train, schema)
+        require_rows(kept.test, "no row is left to test on")
+        totals = {name: F.lit(count).cast("long") for name, count in counts.get.items()}
+        report = kept.test.agg(*named(totals), *error_metrics(F.col(schema.label), model.prediction()))
+        yield Training(model, kept.test, report)
+
+
+def train_and_evaluate(raw: Split, schema: RecordSchema) -> Training:
+    """A ``staged_training`` that is finished: the report is computed, and the test rows come from the input."""
+    with staged_training(raw, schema) as training:
+        report = small_frame(raw.rows.sparkSession, training.report.collect(), training.report.schema)
+    return Training(training.model, usable_rows(cast_records(raw.test, schema), schema), report)
 
 
 def readiness(raw: Split, schema: RecordSchema) -> DataFrame:

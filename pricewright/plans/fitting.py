@@ -14,7 +14,7 @@ from pricewright.models.grouped import fit_group_intercepts, fit_per_group
 from pricewright.models.least_squares import describe_model, fit_linear
 from pricewright.models.logarithmic import fit_logarithmic
 from pricewright.models.scoring import MODEL_ID, PREDICTION, count_gaps, predict
-from pricewright.models.training import train_and_evaluate
+from pricewright.models.training import staged_training, train_and_evaluate
 from pricewright.operators.cleaning import has_no_infinite_feature, usable_rows
 from pricewright.operators.splitting import random_split
 from pricewright.plans.tables import BRAND, LAPTOP_ID, PRICE, Tables
@@ -46,7 +46,8 @@ def train_save_and_batch_score(spark: SparkSession, folder: str) -> DataFrame:
 def challenge_newest_model(spark: SparkSession, folder: str) -> DataFrame:
     """Whether retraining pays: the newest stored model against a fresh fit, both on the held-out training records."""
     tables = Tables(spark, folder)
-    return challenge(train_and_evaluate(tables.split_history_records(), LAPTOP), LAPTOP, tables.path("price_models"))
+    with staged_training(tables.split_history_records(), LAPTOP) as training:
+        return challenge(training, LAPTOP, tables.path("price_models"))
 
 
 def fit_price_model(spark: SparkSession, folder: str) -> DataFrame:

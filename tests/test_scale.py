@@ -1,24 +1,17 @@
 """What keeps the jobs fast and safe on a cluster: plan shapes, checked broadcasts and shared work folders."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricewright import InvalidInput
 from pricewright.plans import fitting, ingestion, preparation, scoring
-from pricewright.support.folders import SHARED_FOLDER_SETTING, materialize, work_folder
+from pricewright.support.folders import SHARED_FOLDER_SETTING, OwnFolder, Scratch, materialize, work_folder
 from pricewright.support.frames import collect_bounded, small_frame
 from pricewright.support.joins import broadcast_if_small, join_lookup
-from tests.helpers import assert_same_rows
-
-
-def plan(rows, mode="formatted"):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+from tests.helpers import assert_same_rows, plan
 
 
 @pytest.mark.parametrize(
@@ -106,3 +99,22 @@ def test_a_job_with_many_passes_leaves_nothing_cached(spark, awkward_tables, que
     spark.catalog.clearCache()
     query(spark, awkward_tables).collect()
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark, shared_folder, fails):
+    (shared_folder / "theirs.parquet").touch()
+    with pytest.raises(ZeroDivisionError) if fails else nullcontext(), Scratch(spark, "test") as scratch:
+        assert scratch.table(spark.range(3)).count() / (not fails) == 3
+    assert [path.name for path in shared_folder.rglob("*.parquet")] == ["theirs.parquet"]
+
+
+def test_a_folder_that_was_there_before_cannot_be_removed(spark, tmp_path):
+    with pytest.raises(OSError, match="exists already"):
+        OwnFolder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("query", [fitting.train_and_evaluate_csv, fitting.challenge_newest_model])
+def test_training_leaves_no_copy_of_the_history(spark, awkward_tables, shared_folder, query):
+    result = query(spark, awkward_tables)
+    assert not list(shared_folder.rglob("typed-records-*")) and result.collect()
