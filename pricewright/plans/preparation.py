@@ -11,6 +11,8 @@ from pricewright.operators.features import assemble, fit_preparation, impute_med
 from pricewright.operators.splitting import BUCKET, IS_TRAIN, Split, keyed_split, random_split
 from pricewright.plans.tables import LAPTOP_ID, PRICE, RECORD_ID, Tables
 from pricewright.schema import LAPTOP
+from pricewright.sources.tables import write_table
+from pricewright.support.folders import work_folder
 
 _IMPUTED = [f"{name}_imputed" for name in LAPTOP.features]
 _STANDARDIZED = [f"{name}_z" for name in LAPTOP.features]
@@ -45,8 +47,10 @@ def impute_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_median_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feature: the approximate training median that fills its gaps, and how many gaps it fills."""
-    return impute_median(Tables(spark, folder).split_laptops(), LAPTOP.features).report
+    """Write the offers with gaps filled by approximate training medians; returns each feature's median and counts."""
+    imputation = impute_median(Tables(spark, folder).split_laptops(), LAPTOP.features)
+    write_table(imputation.rows.select(LAPTOP_ID, IS_TRAIN, *LAPTOP.names), work_folder(spark, "median-filled"))
+    return imputation.report
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
