@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -14,65 +11,11 @@ from pricewright.models.scoring import PREDICTION, predict
 from pricewright.operators.cleaning import finite_rows
 from pricewright.operators.lines import whole_lines
 from pricewright.schema import RecordSchema, require_columns
+from pricewright.sources.latest_table import LatestTable
 from pricewright.sources.streams import MESSAGE_ID, SENT_AT
-from pricewright.sources.tables import NumberedFolders
 from pricewright.streaming.runner import StreamRun
 
 
-class LatestTable:
-    """A Parquet table with one row per key: the greatest by ``order``, in which null comes first.
-
-    Rewriting the table for every batch would cost more and more as it grows. It is rewritten once per
-    ``rewrite_every`` batches; those in between are stored beside it as changes, which ``read`` applies.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: StructType,
-        keys: Sequence[str],
-        order: Sequence[str],
-        rewrite_every: int = 240,
-    ) -> None:
-        self.columns = columns
-        self._spark = spark
-        self._path = path
-        self._latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
-        self._rewrite_every = rewrite_every
-        self._snapshots = NumberedFolders(spark, f"{path}/snapshots")
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """A sink that inserts new keys and updates known ones, unless the table already has a later row."""
-        snapshot = self._snapshots.last()
-        # Asking first whether the snapshot is done stops a stream whose batch ids are not those of this table.
-        if snapshot is not None and self._snapshots.is_done(snapshot) and batch_id <= snapshot:
-            return
-        if snapshot is None or batch_id - snapshot >= self._rewrite_every:
-            self._snapshots.publish(self._latest(batch.unionByName(self._stored())), batch_id)
-        else:
-            self._changes_after(snapshot).publish(self._latest(batch), batch_id)
-
-    def read(self) -> DataFrame:
-        """The table as of the last merged batch."""
-        snapshot = self._snapshots.last()
-        if self._changes_after(snapshot).numbers():
-            return self._latest(self._stored())
-        return self._snapshots.read(snapshot, self.columns)
-
-    def _stored(self) -> DataFrame:
-        snapshot = self._snapshots.last()
-        changes = self._changes_after(snapshot).read_all(self.columns).select(*self.columns.names)
-        return self._snapshots.read(snapshot, self.columns).unionByName(changes)
-
-    def _changes_after(self, snapshot: int | None) -> NumberedFolders:
-        return NumberedFolders(self._spark, f"{self._path}/changes/after-{snapshot}")
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        """Spark keeps one row per key and task before it shuffles, so a popular key costs nothing extra."""
-        return rows.withColumn("_place", F.row_number().over(self._latest_first)).where("_place = 1").drop("_place")
-
-
 def latest_offers(spark: SparkSession, path: str, schema: RecordSchema) -> LatestTable:
     """The table of offers by configuration: all fields but the label. Sending time, then message id, decides."""
     keys = [name for name in schema.names if name != schema.label]
