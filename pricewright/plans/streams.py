@@ -1,15 +1,16 @@
 """The streaming jobs, run over the recorded feed until it is used up. Each returns what its job has written.
 
-Most read the table in place. Those that need the order of arrival, or more than one batch, get a replay.
+All read the table in place, through Spark's file source. Where that draws the borders between batches
+matters only to the two jobs that report on batches.
 """
 
 from __future__ import annotations
 
 import functools
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pricewright.jobs import train_then_score
@@ -27,11 +28,12 @@ from pricewright.sources.text_files import write_line_files
 from pricewright.streaming import learning, monitoring, scoring
 from pricewright.streaming.archive import RECEIVED_DAY, start_archiving
 from pricewright.streaming.latest import latest_offers, start_merging_offers
-from pricewright.streaming.runner import StreamRun
-from pricewright.streaming.taps import with_preview
+from pricewright.streaming.progressive import PERIOD_START, ProgressiveScoring
+from pricewright.streaming.taps import FailedBatches, with_preview
 from pricewright.support.frames import small_frame
 
 SCORED = "message_id long, price double, prediction double"
+LEARNING_PERIOD = timedelta(days=1)
 
 
 def train_then_score_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,21 +63,17 @@ def score_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the scoring stream with input waiting, restart it, and count how often each message was written."""
+    """Score the lower half of the message ids, stop, resume with the rest, and count how often each was written."""
     tables, work = Tables(spark, folder), Workspace(spark, "restart")
-    replay = tables.feed_replay()
-
-    def start(run: StreamRun) -> StreamingQuery:
-        model = scoring.pinned_model(spark, run, tables.newest_model)
-        return scoring.start_scoring(replay.stream, model, LAPTOP, work.sink("predictions"), run)
-
-    first = start(work.until_stopped)
-    try:
-        replay.step(first)
-        replay.release()
-    finally:
-        first.stop()
-    start(work.until_drained).awaitTermination()
+    lowest, highest = tables.feed_lines().agg(F.min(MESSAGE_ID), F.max(MESSAGE_ID)).fillna(0).first()
+    comes_first = F.col(MESSAGE_ID) <= (lowest + highest) // 2
+
+    # The rest has a source of its own, which sees no file until the second run: no data file starts with "_".
+    for visible_files in ("_*", "*"):
+        rest = tables.feed_stream(pathGlobFilter=visible_files).where(~comes_first.eqNullSafe(True))
+        lines = tables.feed_stream().where(comes_first).union(rest)
+        model = scoring.pinned_model(spark, work.until_drained, tables.newest_model)
+        scoring.start_scoring(lines, model, LAPTOP, work.sink("predictions"), work.until_drained).awaitTermination()
     written = work.all_batches("predictions", SCORED)
     return written.groupBy(MESSAGE_ID, PRICE, PREDICTION).agg(F.count("*").alias("n_written"))
 
@@ -83,12 +81,26 @@ def score_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
 def stream_batch_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five prices with their predictions from every non-empty batch, while the stream writes all of them."""
     tables, work = Tables(spark, folder), Workspace(spark, "preview")
-    replay = tables.feed_replay()
+    lines, model = tables.feed_stream(), tables.newest_model()
     sink = with_preview(work.sink("predictions"), [MESSAGE_ID, PRICE, PREDICTION], viewer=work.sink("previews"))
-    replay.play(scoring.start_scoring(replay.stream, tables.newest_model(), LAPTOP, sink, work.until_stopped))
+    scoring.start_scoring(lines, model, LAPTOP, sink, work.until_drained).awaitTermination()
     return work.all_batches("previews", f"batch_id long, {SCORED}")
 
 
+def stream_skip_failed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the feed and outlive failures. One row per batch: scored, or failed with its error and three lines."""
+    tables, work = Tables(spark, folder), Workspace(spark, "skip-failed")
+    lines, model, failures = tables.feed_stream(), tables.newest_model(), FailedBatches(spark, work.path("failed"))
+    sink = work.sink("predictions")
+    scoring.start_scoring(lines, model, LAPTOP, sink, work.until_drained, failures).awaitTermination()
+
+    written = work.all_batches("predictions", "message_id long, batch_id long")
+    scored = written.groupBy("batch_id").agg(F.lit("scored").alias("status"), F.count("*").alias("n_lines"))
+    sample = F.array_join("sample_lines", "\n")
+    failed = failures.reports().withColumns({"status": F.lit("failed"), "sample_lines": sample})
+    return scored.unionByName(failed, allowMissingColumns=True)
+
+
 def stream_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Land every raw row of the feed in daily folders, and read the archive back."""
     lines, work = Tables(spark, folder).feed_stream(SENT_AT, RECEIVED_AT), Workspace(spark, "archive")
@@ -152,8 +164,8 @@ def stream_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_error(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the error per hour of sending, over the messages that are at most an hour late, each counted once."""
     tables, work = Tables(spark, folder), Workspace(spark, "hourly-error")
-    replay, model = tables.feed_replay(SENT_AT, RECEIVED_AT), tables.newest_model()
-    replay.play(monitoring.start_hourly_error(replay.stream, model, LAPTOP, work.path("reports"), work.until_stopped))
+    lines, model = tables.feed_stream(SENT_AT, RECEIVED_AT), tables.newest_model()
+    monitoring.start_hourly_error(lines, model, LAPTOP, work.path("reports"), work.until_drained).awaitTermination()
     return work.last_batch("reports", "window_start timestamp, n_lines long, bias double, mae double, rmse double")
 
 
@@ -173,9 +185,8 @@ def stream_refit_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score_then_learn(spark: SparkSession, folder: str) -> DataFrame:
-    """Price each batch with what the earlier ones taught, then learn from it; returns the error batch by batch."""
-    work, replay = Workspace(spark, "score-then-learn"), Tables(spark, folder).feed_replay(min_spans=4)
-    learner = learning.Learner(spark, work.path("learned"), LAPTOP)
-    sinks = work.sink("predictions"), work.sink("errors")
-    replay.play(learning.start_scoring_then_learning(replay.stream, learner, *sinks, work.until_stopped))
-    return work.all_batches("errors", f"batch_id long, {learning.BATCH_ERRORS}").orderBy("batch_id")
+    """Price each UTC day's arrivals with what the earlier days taught, then learn from them; returns daily errors."""
+    lines, work = Tables(spark, folder).feed_stream(RECEIVED_AT), Workspace(spark, "score-then-learn")
+    job = ProgressiveScoring(lines, LAPTOP, work.path("learned"), LEARNING_PERIOD)
+    job.start(work.until_drained).awaitTermination()
+    return job.errors().orderBy(PERIOD_START)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +15,8 @@ from pricewright.operators.lines import LINE
 from pricewright.operators.splitting import Split, content_key, keyed_split
 from pricewright.schema import LAPTOP
 from pricewright.sources.model_table import load_models, newest_model
-from pricewright.sources.streams import MESSAGE_ID, batch_bytes, open_lines
+from pricewright.sources.streams import MESSAGE_ID, open_lines
 from pricewright.sources.tables import read_parquet
-from pricewright.sources.text_files import read_csv_files
-from pricewright.streaming.replay import Replay
-from pricewright.support.folders import Folder
 
 LAPTOP_ID = "laptop_id"
 RECORD_ID = "record_id"
@@ -54,15 +50,9 @@ class Tables:
         """The recorded feed, as rows of (message_id, sent_at, received_at, line_text)."""
         return read_parquet(self.spark, self.path("feed_lines"))
 
-    def feed_stream(self, *times: str) -> DataFrame:
+    def feed_stream(self, *times: str, **options: str) -> DataFrame:
         """The feed's ids, lines and the named times as a stream, read in place and in no particular order."""
-        return open_lines(self.spark, "parquet", self.path("feed_lines")).select(MESSAGE_ID, *times, LINE)
-
-    def feed_replay(self, *times: str, min_spans: int = 3) -> Replay:
-        """The same columns in order of arrival: in a few spans of time, or more if the feed is too large for so few."""
-        size = Folder(self.spark, self.path("feed_lines")).size()
-        spans = max(min_spans, math.ceil(size / batch_bytes(self.spark)))
-        return Replay(self.feed_lines(), spans, columns=[MESSAGE_ID, *times, LINE])
+        return open_lines(self.spark, "parquet", self.path("feed_lines"), **options).select(MESSAGE_ID, *times, LINE)
 
     def price_models(self) -> list[StoredModel]:
         """All stored models."""
@@ -73,10 +63,7 @@ class Tables:
         return newest_model(self.spark, self.path("price_models")).model
 
     def csv_records(self) -> DataFrame:
-        """The records of the training files, as text. A folder ``history`` of real CSV files replaces the table."""
-        files = Folder(self.spark, f"{self.folder}/history")
-        if files.exists():
-            return read_csv_files(self.spark, files.path, LAPTOP)
+        """The records of the training files, as text."""
         return csv_records(self.history_csv(), LAPTOP)
 
     def split_csv_records(self) -> Split:

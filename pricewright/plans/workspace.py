@@ -11,12 +11,11 @@ from pricewright.support.folders import work_folder
 
 
 class Workspace:
-    """A new work folder for one streaming job. Both ways of running it share one checkpoint."""
+    """A new work folder for one streaming job. All its runs share one checkpoint."""
 
     def __init__(self, spark: SparkSession, job: str) -> None:
         self._spark = spark
         self._root = work_folder(spark, job)
-        self.until_stopped = StreamRun(self.path("checkpoint"), interval="0 seconds")
         self.until_drained = StreamRun(self.path("checkpoint"), drain=True)
 
     def path(self, output: str) -> str:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from pricewright import InvalidInput, RecordSchema
+from pricewright import LAPTOP, InvalidInput, RecordSchema
 from pricewright.jobs import load_history
 from pricewright.operators.casting import cast_records, refused_values
 from pricewright.operators.csv_lines import audit_csv_lines, csv_records
@@ -54,7 +54,13 @@ def test_files_on_disk_and_in_a_table_give_the_same_records(spark, tables, tmp_p
     (tmp_path / "history").mkdir()
     for file_id, content in rows_of(run_sql(tables, statement)):
         (tmp_path / "history" / f"{file_id}.csv").write_text(content + "\n", encoding="utf-8")
-    assert_same_rows(scan_csv_strings(spark, str(tmp_path)), scan_csv_strings(spark, tables))
+    assert_same_rows(read_csv_files(spark, str(tmp_path / "history"), LAPTOP), scan_csv_strings(spark, tables))
+
+
+def test_a_folder_beside_the_table_changes_nothing(spark, awkward_tables, tmp_path):
+    (tmp_path / "history").mkdir()
+    (tmp_path / "history_csv.parquet").symlink_to(f"{awkward_tables}/history_csv.parquet")
+    assert_same_rows(scan_csv_strings(spark, str(tmp_path)), scan_csv_strings(spark, awkward_tables))
 
 
 def test_the_audit_does_not_count_a_header_as_a_record(spark):

@@ -94,6 +94,8 @@ def test_query_matches_its_statement(spark, tables, query):
         streams.stream_upsert_latest_price,
         streams.stream_running_metrics,
         streams.stream_feature_shift,
+        streams.stream_hourly_error,
+        streams.score_stream_restart,
         streams.stream_refit_model,
     ],
     ids=lambda query: query.__name__,

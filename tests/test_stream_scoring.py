@@ -12,7 +12,6 @@ from pricewright.sources.model_table import save_model
 from pricewright.sources.streams import open_lines
 from pricewright.streaming import scoring
 from pricewright.streaming.archive import start_archiving
-from pricewright.streaming.replay import Replay
 from pricewright.streaming.runner import StreamRun
 from pricewright.streaming.taps import FailedBatches, with_preview
 from pricewright.support.frames import small_frame
@@ -168,13 +167,17 @@ def test_every_line_lands_in_one_output_even_if_the_run_dies_between_the_two(fee
 
 def test_a_new_model_takes_over_while_the_stream_runs(spark, feed):
     arrivals = [message(minute, "A,0,0,1", received=minute) for minute in (-1, 0, 1, 59, 60)]
-    replay, models = Replay(small_frame(spark, arrivals, feed.lines().schema), spans=2), feed.path("models")
+    models = feed.path("models")
+    feed.send(*arrivals[:3])
     save_model(spark, rent_model(base=10.0), models, deployed_at=NOON)
     run = dataclasses.replace(feed.run, drain=False, interval="0 seconds")
-    query = scoring.start_scoring_with_rollover(replay.stream, models, FLAT, feed.sink(), run)
-    replay.step(query)
+    query = scoring.start_scoring_with_rollover(feed.lines(), models, FLAT, feed.sink(), run)
+    query.processAllAvailable()
     save_model(spark, rent_model(base=20.0), models, deployed_at=NOON + timedelta(hours=1))
-    replay.play(query)
+    feed.send(*arrivals[3:])
+    # The first wait can be ended by a look at the folder that began before the file arrived.
+    query.processAllAvailable()
+    query.processAllAvailable()
     assert_same_rows(
         written(feed, "batch_id long, message_id long, model_id long, prediction double"),
         [(0, -1, None, None), (0, 0, 1, 10.0), (0, 1, 1, 10.0), (1, 59, 1, 10.0), (1, 60, 2, 20.0)],

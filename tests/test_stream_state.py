@@ -7,15 +7,14 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pricewright.plans import streams
-from pricewright.plans.streams_sql import FEED_METRICS, FEED_PREDICTIONS
 from pricewright.sources.model_table import load_models
 from pricewright.streaming import learning, monitoring
-from pricewright.streaming.latest import LatestTable, latest_offers, start_merging_offers
+from pricewright.streaming.latest import latest_offers, start_merging_offers
+from pricewright.streaming.progressive import ProgressiveScoring
 from pricewright.streaming.runner import StreamRun
 from pricewright.support.frames import small_frame
 from tests.fixtures import FLAT, NOON, design, message, random_flats, rent_model, solve
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows
 
 MODEL = rent_model()
 
@@ -56,7 +55,7 @@ def test_after_every_batch_a_report_equals_that_of_all_lines_so_far(spark, feed,
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_hourly_errors_count_punctual_messages_once_and_forget_old_ids(feed):
+def test_hourly_errors_count_punctual_messages_once_in_any_order(feed):
     def off_by(error, message_id, sent, received):
         return message(message_id, f"A,1,0,{100 - error}", sent, received)
 
@@ -66,20 +65,19 @@ def test_hourly_errors_count_punctual_messages_once_and_forget_old_ids(feed):
     early, from_the_future = off_by(3, 1, 0, 1), off_by(7, 2, 6000, 2)
     just_in_time, too_late, undated = off_by(-4, 3, 59, 119), off_by(99, 4, 59, 120), off_by(99, 5, None, 120)
     batches = [early, early, from_the_future], [early, just_in_time, too_late, undated], [off_by(1, 6, 600, 600)]
-    deliver_with_a_crash(feed, start, *batches, [early, just_in_time])
+    deliver_with_a_crash(feed, start, *batches, [early, just_in_time, off_by(5, 7, -600, -599)])
 
     columns = "window_start timestamp, n_lines long, bias double, mae double, rmse double"
     assert feed.batches().read(0, columns).count() == 2
     assert_same_rows(
         feed.batches().read_last(columns),
         [
+            (NOON - timedelta(hours=10), 1, 5.0, 5.0, 5.0),
             (NOON, 2, -0.5, 3.5, math.sqrt(12.5)),
             (NOON + timedelta(hours=10), 1, 1.0, 1.0, 1.0),
             (NOON + timedelta(hours=100), 1, 7.0, 7.0, 7.0),
         ],
     )
-    remembered = feed.spark.read.format("statestore").load(f"{feed.run.checkpoint}/progress")
-    assert rows_of(remembered.select("key.message_id")) == [(6,)]
 
 
 def test_each_published_model_equals_a_fit_on_all_usable_lines_so_far(spark, feed):
@@ -96,20 +94,27 @@ def test_each_published_model_equals_a_fit_on_all_usable_lines_so_far(spark, fee
         assert [*stored.model.unit_coefs, stored.model.unit_intercept] == pytest.approx(solve(*design(seen)))
 
 
-def test_a_batch_is_scored_before_it_is_learned_from(spark, feed):
-    rows, learner = random_flats(60), learning.Learner(spark, feed.path("learned"), FLAT)
-
-    def start(run):
-        return learning.start_scoring_then_learning(feed.lines(), learner, feed.sink(), feed.sink("errors"), run)
-
-    deliver_with_a_crash(feed, start, *(as_messages(rows[first : first + 20]) for first in (0, 20, 40)))
-    expected = [(0, 20, None, None, None, 0)]
-    for batch_id, known in enumerate((20, 40), 1):
+@pytest.mark.parametrize(
+    ("cuts", "priced_at_once"),
+    [([(0, 10), (10, 45), (45, 60)], 40), ([(45, 60), (10, 45), (0, 10)], 25)],
+    ids=["in order", "backwards"],
+)
+def test_a_period_is_scored_before_it_is_learned_from_wherever_batches_end(feed, cuts, priced_at_once):
+    rows = random_flats(60)
+    job = ProgressiveScoring(feed.lines(), FLAT, feed.path("learned"), period=timedelta(hours=1))
+    first, second, third = (as_messages(rows, minutes_apart=3)[start:end] for start, end in cuts)
+    deliver_with_a_crash(feed, job.start, first, [*second, message(99, "", sent=-700_000)], third)
+
+    expected = [(NOON, 0, 20, None, None, None)]
+    for hour, known in enumerate((20, 40), 1):
         matrix, rents = design(rows[known : known + 20], like=rows[:known])
         errors = matrix @ solve(*design(rows[:known])) - rents
-        expected.append((known, 20, errors.mean(), np.abs(errors).mean(), math.sqrt(np.mean(errors**2)), batch_id))
-    assert_same_rows(feed.batches("errors").read_all(f"{learning.BATCH_ERRORS}, batch_id long"), expected)
-    assert feed.batches().read_all("prediction double").selectExpr("count(*)", "count(prediction)").first() == (60, 40)
+        metrics = errors.mean(), np.abs(errors).mean(), math.sqrt(np.mean(errors**2))
+        expected.append((NOON + timedelta(hours=hour), known, 20, *metrics))
+    assert_same_rows(job.errors(), expected)
+    counts = "count(*)", "count(prediction)"
+    assert job.settled().selectExpr(*counts).first() == (61, 40)
+    assert job.predictions.read_all("prediction double").selectExpr(*counts).first() == (61, priced_at_once)
 
 
 def test_a_late_older_offer_never_replaces_a_newer_one(spark, feed):
@@ -130,33 +135,3 @@ def test_a_new_checkpoint_cannot_merge_into_an_old_table(spark, feed):
     other_run = StreamRun(feed.path("other"), drain=True)
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         start_merging_offers(feed.lines(), MODEL, FLAT, table, other_run).awaitTermination()
-
-
-@pytest.mark.parametrize("rewrite_every", [1, 3])
-def test_the_table_is_the_same_however_often_it_is_rewritten(spark, tmp_path, rewrite_every):
-    random, latest = np.random.default_rng(5), {}
-    columns = small_frame(spark, [], "key int, version int").schema
-    table = LatestTable(spark, str(tmp_path), columns, ["key"], ["version"], rewrite_every)
-    assert table.read().isEmpty()
-    for batch_id in range(5):
-        rows = random.integers([0, 0], [12, 100], (10, 2)).tolist()
-        for _ in range(2):
-            table.merge(small_frame(spark, rows, columns), batch_id)
-        for key, version in rows:
-            latest[key] = max(version, latest.get(key, version))
-        assert_same_rows(table.read(), latest.items())
-
-
-def test_the_preview_has_five_true_predictions_from_every_batch(spark, tables):
-    preview = rows_of(streams.stream_batch_preview(spark, tables))
-    assert sorted(row[0] for row in preview) == [0] * 5 + [1] * 5 + [2] * 5
-    truth = {row[0]: row for row in rows_of(run_sql(tables, FEED_PREDICTIONS))}
-    assert_same_rows([row[1:] for row in preview], [truth[row[1]] for row in preview])
-
-
-def test_scoring_then_learning_goes_through_the_whole_feed(spark, tables):
-    batches = sorted(streams.stream_score_then_learn(spark, tables).collect())
-    seen = np.cumsum([batch.n_tested for batch in batches]).tolist()
-    assert [batch.n_learned for batch in batches] == [0, *seen[:-1]]
-    assert seen[-1] == run_sql(tables, FEED_METRICS)["n_used"][0].as_py()
-    assert batches[0].mae is None and all(0 < batch.mae <= batch.rmse for batch in batches[1:])
