@@ -77,9 +77,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def text_chunks(texts: pa.Array, *others: pa.Array) -> Iterator[list[pa.Array]]:
-    """Texts and the columns beside them, in runs of rows with a bounded amount of text."""
+    """Texts and the columns beside them, in runs of rows with a bounded amount of text.
+
+    They are copies, because some Arrow kernels, such as ``if_else`` with a scalar, misread a slice of strings.
+    """
     for rows in chunks(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
-        yield [column[rows] for column in (texts, *others)]
+        yield [pa.concat_arrays([column[rows]]) for column in (texts, *others)]
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
