@@ -23,7 +23,7 @@ _TARGET = re.compile(
     | \bset_?(?P<setter>[A-Za-z]\w*+)\([ \t]*+(?=["'])(?!.{_NAME}["'],)  # setA("b")
     | \([ \t]*+["'](?P<argument>{_NAME})["'][ \t]*+,[ \t]*+              # put("a", b)
     | (?<![\w.-])\.?(?P<variable>{_NAME})["']?\]?[ \t]*+                 # a = b, "a": b, c["a"] = b, a: str = b
-      (?::[ ][\w.&\[\]]++[ ]=[ ]|:=|=>|=(?!=)|:(?!//|:))[ \t]*+
+      (?::[ ](?P<type>[\w.&\[\]]++)[ ]=[ ]|:=|=>|=(?!=)|:(?!//|:))[ \t]*+
     """,
     re.VERBOSE,
 )
@@ -74,7 +74,7 @@ def find_assignments(text: str) -> Iterator[Assignment]:
     constants: dict[str, Assignment] = {}
     position = 0
     while target := _TARGET.search(text, position):
-        assignment = Assignment(target[target.lastgroup])
+        assignment = Assignment(target["variable"] or target[target.lastgroup])
         if target["element"]:
             assignment.add_literal(text, *_ELEMENT_TEXT.match(text, target.end()).span(1), is_quoted=True)
             position = target.end()
@@ -82,6 +82,11 @@ def find_assignments(text: str) -> Iterator[Assignment]:
             position = _read_value(text, target.end(), assignment, constants)
         constants[assignment.name] = assignment
         yield assignment
+        if target["type"]:
+            # What looks like a type may be the real target, as in ``note: password = "..."``.
+            alias = Assignment(target["type"])
+            alias.add_source(assignment)
+            yield alias
 
 
 def _read_value(text: str, start: int, assignment: Assignment, constants: dict[str, Assignment]) -> int:
@@ -109,7 +114,7 @@ def _read_value(text: str, start: int, assignment: Assignment, constants: dict[s
 
 
 def _is_next_target(text: str, term: re.Match[str]) -> bool:
-    """Whether a bare word is itself assigned to, as the second one in ``note: password = "..."``."""
+    """Whether a bare word is itself assigned to, as the second one in ``old=password="..."``."""
     target = _TARGET.match(text, term.start())
     is_padding = term[0].endswith("=") and not text.startswith(("'", '"'), term.end())
     return bool(target) and target.end() >= term.end() and not is_padding
