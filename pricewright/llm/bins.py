@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import heapq
 import itertools
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections import Counter, OrderedDict, defaultdict
+from collections.abc import Iterable, Iterator
 
 type Bin = list[int]
 
@@ -19,18 +19,17 @@ def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[Bin]:
     by_room = _BinsBySize()
     for size in sorted(sizes, reverse=True):
         if room := by_room.at_least(size):
-            number = by_room.pop(room)
+            number = by_room.last_filed(room)
         else:
             number, room = len(bins), capacity
             bins.append([])
         bins[number].append(size)
-        if room > size:
-            by_room.add(room - size, number)
+        by_room.file(number, [room - size] if room > size else [])
     return bins
 
 
 def improve(bins: list[Bin], capacity: int) -> list[Bin]:
-    """Let underfull bins take an item from emptier ones, for nothing or for one or two smaller items, while any can.
+    """Let underfull bins take one or two items from an emptier one, for up to two of their own, while any can gain.
 
     Every such exchange raises the sum of the squared fills, so the search ends. Free room gathers in
     the emptiest bins, and those that lose their last item are left out of the result.
@@ -46,8 +45,7 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
     waiting = sorted((-sum(items), number) for number, items in enumerate(bins))
     on_offer = _BinsBySize()
     for _, number in waiting:
-        for size in bins[number]:
-            on_offer.add(size, number)
+        on_offer.file(number, map(sum, _bundles(bins[number])))
     has_changed = False
     while waiting:
         rank, number = heapq.heappop(waiting)
@@ -55,43 +53,48 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
         if rank != -sum(receiver):
             heapq.heappush(waiting, (-sum(receiver), number))
             continue
-        for size in receiver:
-            on_offer.remove(size, number)
+        on_offer.file(number, [])
         while exchange := _best_exchange(receiver, capacity - sum(receiver), on_offer):
-            taken, given = exchange
-            donor = on_offer.pop(taken)
-            _move(taken, bins[donor], receiver)
-            for size in given:
-                _move(size, receiver, bins[donor])
-                on_offer.add(size, donor)
+            wanted, given = exchange
+            donor = on_offer.last_filed(wanted)
+            _move(next(bundle for bundle in _bundles(bins[donor]) if sum(bundle) == wanted), bins[donor], receiver)
+            _move(given, receiver, bins[donor])
+            on_offer.file(donor, map(sum, _bundles(bins[donor])))
             has_changed = True
     return has_changed
 
 
-def _best_exchange(items: Bin, room: int, on_offer: _BinsBySize) -> tuple[int, tuple[int, ...]] | None:
-    """The size to take and the sizes to give that gain most. Giving more wins a tie: small items fit anywhere."""
+def _bundles(items: Bin) -> Iterator[tuple[int, ...]]:
+    """The different single items of a bin, then its different pairs."""
     counts = Counter(items)
-    pairs = ((a, b) for a, b in itertools.combinations_with_replacement(counts, 2) if a != b or counts[a] > 1)
+    yield from zip(counts)
+    yield from ((a, b) for a, b in itertools.combinations_with_replacement(counts, 2) if a != b or counts[a] > 1)
+
+
+def _best_exchange(items: Bin, room: int, on_offer: _BinsBySize) -> tuple[int, tuple[int, ...]] | None:
+    """The total size to take and the items to give that gain most. Giving more wins a tie: small items fit anywhere."""
     best, best_gain = None, 0
-    for given in itertools.chain(pairs, zip(counts), [()]):
+    for given in reversed([(), *_bundles(items)]):
         if best_gain == room:
             break
-        taken = on_offer.at_most(sum(given) + room)
-        if taken - sum(given) > best_gain:
-            best, best_gain = (taken, given), taken - sum(given)
+        wanted = on_offer.at_most(sum(given) + room)
+        if wanted - sum(given) > best_gain:
+            best, best_gain = (wanted, given), wanted - sum(given)
     return best
 
 
-def _move(size: int, source: Bin, target: Bin) -> None:
-    source.remove(size)
-    target.append(size)
+def _move(sizes: Iterable[int], source: Bin, target: Bin) -> None:
+    for size in sizes:
+        source.remove(size)
+        target.append(size)
 
 
 class _BinsBySize:
     """Bin numbers filed under positive sizes. A bit set of the sizes in use finds the nearest one; 0 means none."""
 
     def __init__(self) -> None:
-        self._numbers: defaultdict[int, Counter[int]] = defaultdict(Counter)
+        self._numbers: defaultdict[int, OrderedDict[int, None]] = defaultdict(OrderedDict)
+        self._sizes: dict[int, set[int]] = {}
         self._in_use = 0
 
     def at_most(self, size: int) -> int:
@@ -102,21 +105,17 @@ class _BinsBySize:
         larger = self._in_use >> size
         return size + (larger & -larger).bit_length() - 1 if larger else 0
 
-    def add(self, size: int, number: int) -> None:
-        self._numbers[size][number] += 1
-        self._in_use |= 1 << size
-
-    def remove(self, size: int, number: int) -> None:
-        self._put_back(size, number, self._numbers[size].pop(number) - 1)
-
-    def pop(self, size: int) -> int:
-        """Remove and return the bin that was filed last under this size."""
-        number, count = self._numbers[size].popitem()
-        self._put_back(size, number, count - 1)
-        return number
-
-    def _put_back(self, size: int, number: int, count: int) -> None:
-        if count:
-            self._numbers[size][number] = count
-        elif not self._numbers[size]:
-            self._in_use ^= 1 << size
+    def last_filed(self, size: int) -> int:
+        return next(reversed(self._numbers[size]))
+
+    def file(self, number: int, sizes: Iterable[int]) -> None:
+        """File a bin under these sizes, and under no others."""
+        before, now = self._sizes.get(number, set()), set(sizes)
+        for size in before - now:
+            del self._numbers[size][number]
+            if not self._numbers[size]:
+                self._in_use ^= 1 << size
+        for size in now - before:
+            self._numbers[size][number] = None
+            self._in_use |= 1 << size
+        self._sizes[number] = now
