@@ -71,13 +71,15 @@ class Training:
     """How a model is fitted. ``max_per_class`` bounds the sample of labelled documents that it learns from.
 
     One task learns from about ``shard_bytes`` of text of each class. ``toxic_importance`` is how much
-    more a missed toxic example weighs than a false alarm.
+    more a missed toxic example weighs than a false alarm. Each step hides the share ``dropout`` of a
+    toxic example's features, or a rare insult would never be learned while a common one stands beside it.
     """
 
     max_per_class: int = 25_000
     shard_bytes: int = 12 * 1024 * 1024
     epochs: int = 6
     toxic_importance: float = 2.0
+    dropout: float = 0.4
     features: HashedFeatures = HashedFeatures()
     ftrl: FtrlSettings = FtrlSettings()
 
@@ -179,9 +181,11 @@ def _learn(training: Training, shard: pa.Table) -> Columns:
         examples += np.split(slots.astype(np.int32), np.searchsorted(owners, np.arange(1, len(texts))))
     labels = shard[TOXIC].to_pylist()
 
-    learner, order = FtrlLearner(features.size, training.ftrl), np.random.default_rng(shard["shard"][0].as_py())
+    learner, random = FtrlLearner(features.size, training.ftrl), np.random.default_rng(shard["shard"][0].as_py())
     for _ in range(training.epochs):
-        for number in order.permutation(len(examples)):
+        for number in random.permutation(len(examples)):
             slots, is_toxic = examples[number], labels[number]
+            if is_toxic:
+                slots = slots[random.random(len(slots)) >= training.dropout]
             learner.learn(slots, features.values(slots), is_toxic, training.toxic_importance if is_toxic else 1.0)
     return learner.solution()
