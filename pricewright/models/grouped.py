@@ -13,12 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-import pricewright
 from pricewright.functions.columns import weighted_sum
 from pricewright.models.least_squares import NormalEquations, fit_moments, standardized_scatter
 from pricewright.models.linear import LinearModel, parameter_names, prediction_from_columns
@@ -27,14 +25,12 @@ from pricewright.operators.moments import MOMENT_COLUMNS, Moments, MomentTable,
 from pricewright.schema import RecordSchema
 from pricewright.support.folders import materialize
 from pricewright.support.joins import join_lookup
+from pricewright.support.shipping import ship_package
 
 MIN_GROUP_ROWS = 50
 N_TRAIN = "n_train"
 OFFSET = "offset"
 
-# Tasks get the few classes they need along with their function, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(pricewright)
-
 
 @dataclass(frozen=True)
 class GroupModels:
@@ -65,6 +61,7 @@ def fit_per_group(train: DataFrame, schema: RecordSchema, key: str, min_rows: in
             parameters = {name: pa.array([float(fit[name]) for fit in fits], pa.float64()) for name in names}
             yield pa.record_batch({key: batch[key], N_TRAIN: batch[N_TRAIN], **parameters})
 
+    ship_package(train.sparkSession)
     groups = table.rows.withColumn(N_TRAIN, table.count).where(F.col(key).isNotNull() & (table.count >= min_rows))
     columns = StructType([*groups.select(key, N_TRAIN).schema, *[StructField(name, DoubleType()) for name in names]])
     return GroupModels(key, materialize(groups.mapInArrow(solve, columns), "group-models"), overall)
