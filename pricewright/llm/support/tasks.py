@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import io
 import itertools
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import pricewright
 from pricewright.llm.support.arrays import chunks
 from pricewright.llm.support.columns import with_fields
-from pricewright.support.folders import Folder, work_folder
+from pricewright.support.shipping import ship_package
 
 # Array code needs some thirty times the memory of its text. A longer document is handled alone, and whole.
 CHUNK_BYTES = 2 * 1024 * 1024
@@ -30,8 +24,6 @@ _ROWS_AT_ONCE = 256
 # Equally long Arrow arrays, NumPy arrays or lists: one for each column of a result.
 type Columns = Sequence[Sequence]
 
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
 
 def annotate(rows: DataFrame, compute: Callable[..., Columns], schema: str, text: Column, *others: Column) -> DataFrame:
     """Add the columns that ``compute`` derives from chunks of the inputs. Only those inputs travel to Python."""
@@ -107,21 +99,6 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _prepared(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
     """Make sure that executors can run this package, and give a result's schema in Spark's and Arrow's terms."""
-    if spark.sparkContext not in _supplied:
-        _supply_package(spark)
-        _supplied.add(spark.sparkContext)
+    ship_package(spark)
     struct = StructType.fromDDL(schema)
     return struct, to_arrow_schema(struct)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send the package's sources to the executors, unless it already came as an archive that they have too."""
-    package = Path(pricewright.__file__).parent
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, work_folder(spark, "code"))
-    spark.sparkContext.addPyFile(folder.add_file(f"{Path(folder.path).name}.zip", content.getvalue()))
