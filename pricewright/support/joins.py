@@ -38,6 +38,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str, budge
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """The memory that a row of numbers and strings takes in a join's hash table."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    """The memory that a row takes in a join's hash table. An array or struct counts as much as its text."""
+    sized = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "struct", "map"))]
+    texts = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in sized]
     return sum(texts, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)).cast("long"))
