@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricewright.functions.periods import utc_week
+from pricewright.models.price_index import price_index
+from pricewright.operators.arrivals import silences
+from pricewright.operators.cleaning import finite_rows
 from pricewright.operators.lines import whole_lines
 from pricewright.operators.profiling import correlations, profile_raw_numbers, sketch_numbers, stability_index
-from pricewright.plans.tables import Tables
+from pricewright.plans.tables import PRICE, Tables
 from pricewright.schema import LAPTOP
+from pricewright.sources.streams import MESSAGE_ID, RECEIVED_AT, SENT_AT
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +37,16 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per feature and for the price: the population stability index of the feed against the offers."""
     tables = Tables(spark, folder)
     return stability_index(tables.laptops(), whole_lines(tables.feed_lines(), LAPTOP), LAPTOP.numbers)
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each silence of over 15 minutes, and the messages it held back: a broken connection has some, a lull none."""
+    return silences(Tables(spark, folder).feed_lines(), MESSAGE_ID, SENT_AT, RECEIVED_AT, timedelta(minutes=15))
+
+
+def weekly_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's price level per week of sending, as it stands and for equal specifications. Messages count once."""
+    offers = finite_rows(whole_lines(Tables(spark, folder).feed_lines(), LAPTOP), LAPTOP.numbers)
+    dated = offers.where((F.col(PRICE) > 0) & F.col(SENT_AT).isNotNull())
+    messages = dated.select(MESSAGE_ID, utc_week(F.col(SENT_AT)).alias("week_start"), *LAPTOP.numbers).distinct()
+    return price_index(messages, LAPTOP, "week_start").withColumnRenamed("n_rows", "n_lines")

@@ -53,3 +53,14 @@ shares AS (
 )
 SELECT column_name, nullif(sum((q - p) * ln(q / p)), 'nan') AS psi FROM shares GROUP BY column_name
 """
+
+FEED_SILENCES = """
+WITH gaps AS (
+    SELECT lag(received_at) OVER (ORDER BY received_at) AS silent_from, received_at AS silent_until FROM feed_lines
+    QUALIFY epoch_us(silent_until) - epoch_us(silent_from) > 900000000
+)
+SELECT silent_from, silent_until, count(DISTINCT message_id) AS n_held,
+    max(epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS max_delay_seconds
+FROM gaps LEFT JOIN feed_lines ON silent_from < sent_at AND sent_at < silent_until AND received_at >= silent_until
+GROUP BY ALL
+"""

@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from pricewright.evaluation import reports
 from pricewright.evaluation.uncertainty import bootstrap_mae
 from pricewright.functions.metrics import STANDARD_METRICS
+from pricewright.functions.numbers import is_missing
 from pricewright.functions.periods import utc_day
 from pricewright.jobs import score_table
+from pricewright.models.calibration import CALIBRATED, fit_curve
 from pricewright.models.least_squares import fit_linear
 from pricewright.models.scoring import MODEL_ID, PREDICTION, explain, predict
 from pricewright.operators.casting import cast_records
-from pricewright.operators.cleaning import has_no_infinite_feature, usable_rows
+from pricewright.operators.cleaning import finite_rows, has_no_infinite_feature, usable_rows
 from pricewright.operators.lines import encode_lines, usable_lines
+from pricewright.operators.neighbours import nearest_rows
 from pricewright.plans.tables import BRAND, LAPTOP_ID, PRICE, Tables
 from pricewright.schema import LAPTOP
-from pricewright.sources.model_table import predict_in_service
+from pricewright.sources.model_table import newest_model, predict_in_service
 from pricewright.sources.streams import RECEIVED_AT, SENT_AT
 from pricewright.streaming.taps import PREVIEW_ROWS
+from pricewright.support.folders import work_folder
 
 
 def batch_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +108,20 @@ def replayed_vs_fresh_error(spark: SparkSession, folder: str) -> DataFrame:
     history = tables.history_records()
     model = fit_linear(usable_rows(cast_records(history, LAPTOP), LAPTOP), LAPTOP)
     return reports.error_by_novelty(tables.feed_lines(), encode_lines(history, LAPTOP), model, LAPTOP)
+
+
+def recalibrate_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions, corrected by a rising curve that is learned on the training offers and then stored."""
+    tables = Tables(spark, folder)
+    split, newest = tables.split_laptops(), newest_model(spark, tables.path("price_models"))
+    curve = fit_curve(predict(split.train, newest.model), PRICE)
+    curve.save(spark, work_folder(spark, "curve"), newest.model_id)
+    return curve.apply(predict(split.test, newest.model)).select(LAPTOP_ID, PRICE, PREDICTION, CALIBRATED)
+
+
+def comparable_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each offer without a price, the five priced offers with the most similar features, as evidence."""
+    laptops = Tables(spark, folder).laptops()
+    unpriced = laptops.where(is_missing(F.col(PRICE)) & has_no_infinite_feature(LAPTOP))
+    nearest = nearest_rows(unpriced, finite_rows(laptops, LAPTOP.numbers), LAPTOP, LAPTOP_ID, count=5)
+    return nearest.withColumnRenamed("comparable_label", "comparable_price")

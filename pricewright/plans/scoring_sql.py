@@ -4,11 +4,13 @@ from pricewright.plans.tables_sql import (
     BIAS,
     EFFECT,
     FEED,
+    FILLED,
     LOG_ERROR,
     MAE,
     METRICS,
     NEWEST_MODEL,
     NO_INFINITE_FEATURE,
+    NUMBERS,
     OFFERS,
     PERCENT_ERROR,
     PREDICTION,
@@ -21,6 +23,7 @@ from pricewright.plans.tables_sql import (
     each,
     fitted_on,
     joined,
+    preparation,
 )
 
 OFFER_PREDICTIONS = f"WITH {NEWEST_MODEL} SELECT laptop_id, model_id, {PREDICTION} AS prediction FROM laptops, model"
@@ -99,3 +102,19 @@ FROM (
 )
 GROUP BY replayed
 """
+
+NEAREST_PRICED_OFFERS = f"""
+WITH {preparation(f"SELECT 0 AS fit, * FROM laptops WHERE {each('isfinite({0})', NUMBERS, ' AND ')}")},
+targets AS (
+    SELECT laptop_id, {each(f"{FILLED} AS {{0}}, {{0}}_std")} FROM laptops, preparation
+    WHERE coalesce(isnan(price), true) AND {NO_INFINITE_FEATURE}
+),
+pairs AS (
+    SELECT t.laptop_id, c.laptop_id AS comparable_id, c.price AS comparable_price,
+        sqrt({each("if({0}_std = 0, 0, ((t.{0} - c.{0}) / {0}_std) ^ 2)", sep=" + ")}) AS distance
+    FROM targets t, train c
+),
+nearest AS (SELECT min_by(pairs, (round(distance, 6), comparable_id), 5) AS five FROM pairs GROUP BY laptop_id)
+SELECT pair.laptop_id, place::INTEGER AS place, pair.comparable_id, pair.comparable_price, pair.distance
+FROM (SELECT unnest(five) AS pair, generate_subscripts(five, 1) AS place FROM nearest)
+"""

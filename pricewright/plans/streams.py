@@ -28,6 +28,7 @@ from pricewright.sources.text_files import write_line_files
 from pricewright.streaming import learning, monitoring, scoring
 from pricewright.streaming.archive import RECEIVED_DAY, start_archiving
 from pricewright.streaming.latest import latest_offers, start_merging_offers
+from pricewright.streaming.matching import PriceMatching
 from pricewright.streaming.progressive import PERIOD_START, ProgressiveScoring
 from pricewright.streaming.taps import FailedBatches, with_preview
 from pricewright.support.frames import small_frame
@@ -190,3 +191,11 @@ def stream_score_then_learn(spark: SparkSession, folder: str) -> DataFrame:
     job = ProgressiveScoring(lines, LAPTOP, work.path("learned"), LEARNING_PERIOD)
     job.start(work.until_drained).awaitTermination()
     return job.errors().orderBy(PERIOD_START)
+
+
+def stream_match_later_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price the lines that lack a price, and set beside each the next price of its configuration within a week."""
+    tables, work = Tables(spark, folder), Workspace(spark, "match-prices")
+    job = PriceMatching(tables.feed_stream(RECEIVED_AT), tables.newest_model(), LAPTOP, work.path("matching"))
+    job.start(work.sink("predictions"), work.until_drained).awaitTermination()
+    return job.read()

@@ -103,3 +103,13 @@ WITH {FEED}, {fitted_on(f"feed WHERE is_whole AND {USABLE}")}
 {each(f"SELECT '{{0}}' AS term, {_UNIT_COEF} AS coef, n_train FROM model", sep=" UNION ALL ")}
 UNION ALL SELECT 'intercept', intercept - {each(f"{_UNIT_COEF} * {{0}}_mean", sep=" - ")}, n_train FROM model
 """
+
+PREDICTIONS_WITH_LATER_PRICES = f"""
+WITH {SCORED_FEED},
+complete AS (SELECT DISTINCT ON (message_id) * FROM scored WHERE is_whole AND {each("isfinite({0})", sep=" AND ")})
+SELECT a.message_id, a.prediction, b.message_id AS match_id, b.price AS later_price, b.price - a.prediction AS residual
+FROM complete a LEFT JOIN complete b ON a.brand = b.brand AND {each("a.{0} = b.{0}", sep=" AND ")}
+    AND isfinite(b.price) AND epoch_us(b.received_at) - epoch_us(a.received_at) BETWEEN 1 AND 604800000000
+WHERE coalesce(isnan(a.price), true)
+QUALIFY row_number() OVER (PARTITION BY a.message_id ORDER BY b.received_at, b.message_id) = 1
+"""

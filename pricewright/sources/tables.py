@@ -6,7 +6,7 @@ Nothing here overwrites or deletes what a caller's folder holds.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -97,6 +97,11 @@ class NumberedFolders:
         """The rows of the greatest number, or no rows while nothing is published."""
         return self.read(self.last(), schema)
 
+    def read_some(self, numbers: Iterable[int], schema: StructType | str) -> DataFrame:
+        """The rows of one or more published numbers, without a look at the others. The schema may name the number."""
+        paths = [f"{self.root}/{self.name}={number}" for number in numbers]
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+
     def read_all(self, schema: StructType | str) -> DataFrame:
         """The rows of all numbers. The schema may name the number as a column."""
         if not Folder(self.spark, self.root).exists():

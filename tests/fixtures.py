@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -112,3 +115,15 @@ class CrashingRun(StreamRun):
             raise RuntimeError("made-up crash")
 
         return super().feed(rows, crash, mode)
+
+
+def deliver_with_a_crash(feed: Feed, start: Callable, first: list, second: list, *later: list) -> None:
+    """Each list of messages is a batch and a run of its own. The second batch is run twice."""
+    feed.send(*first)
+    start(feed.run).awaitTermination()
+    feed.send(*second)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        start(feed.crashing_run).awaitTermination()
+    for messages in later:
+        feed.send(*messages)
+        start(feed.run).awaitTermination()

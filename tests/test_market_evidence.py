@@ -1,0 +1,99 @@
+"""Neighbours, calibration, the price index, silences and later prices. All offers are made up for the tests."""
+
+from datetime import timedelta
+
+import numpy as np
+import pytest
+from pyspark.ml.regression import IsotonicRegression
+
+from pricewright import InvalidInput, NotEnoughData
+from pricewright.models.calibration import Curve, fit_curve
+from pricewright.models.price_index import price_index
+from pricewright.models.scoring import predict
+from pricewright.operators.arrivals import silences
+from pricewright.operators.neighbours import nearest_rows
+from pricewright.plans import profiling, scoring
+from pricewright.plans.tables import Tables
+from pricewright.plans.tables_sql import FEED, NUMBERS, each
+from pricewright.streaming.matching import PriceMatching
+from pricewright.support.frames import small_frame
+from tests.fixtures import FLAT, NOON, deliver_with_a_crash, flats, message, rent_model, solve
+from tests.helpers import assert_same_rows, rows_of, run_sql
+
+
+def test_neighbours_across_many_cells_are_those_of_all_pairs(spark):
+    random = np.random.default_rng(3)
+    known = np.c_[random.integers(1, 7, 3000), random.integers(0, 300, 3000)].astype(float)
+    known[:1000] = 3, 150
+    sought = [*zip(random.integers(0, 9, 200).tolist(), random.integers(-40, 700, 200) / 2), (None, 1e6), (3, 150.0)]
+    candidates = flats(spark, [(int(rooms), area, 1.0) for rooms, area in known])
+    targets = flats(spark, [(*point, None) for point in sought])
+
+    expected = []
+    for target, (rooms, area) in enumerate(sought):
+        point = int(known[:, 0].mean()) if rooms is None else rooms, area
+        distances = np.linalg.norm((known - point) / known.std(axis=0, ddof=1), axis=1)
+        nearest = np.argsort(distances.round(6), kind="stable")[:3].tolist()
+        expected += [(target, place, other, 1.0, float(distances[other])) for place, other in enumerate(nearest, 1)]
+    assert_same_rows(nearest_rows(targets, candidates, FLAT, "id", 3, cell_rows=40), expected)
+
+
+@pytest.mark.parametrize(("targets", "candidates"), [(0, 2), (1, 0), (1, 1), (2, 2)])
+def test_fewer_candidates_than_places_are_all_listed(spark, targets, candidates):
+    sought, known = (flats(spark, [(2, 50.0, 1.0)] * count) for count in (targets, candidates))
+    assert rows_of(nearest_rows(sought, known, FLAT, "id", 5).select("distance")) == [(0.0,)] * (targets * candidates)
+
+
+def test_calibration_matches_mllib_and_its_curve_is_handed_on(spark, tables, shared_folder):
+    result = scoring.recalibrate_predictions(spark, tables)
+    split, newest = Tables(spark, tables).split_laptops(), Tables(spark, tables).price_models()[-1]
+    train, test = (predict(side, newest.model) for side in (split.train, split.test))
+    isotonic = IsotonicRegression(featuresCol="prediction", labelCol="price", predictionCol="calibrated")
+    assert_same_rows(result, isotonic.fit(train).transform(test).select(result.columns))
+    assert (np.diff([value for _, value in sorted(rows_of(result.select("prediction", "calibrated")))]) >= 0).all()
+
+    [path] = map(str, shared_folder.rglob("curve-*"))
+    assert_same_rows(Curve.load(spark, path, newest.model_id).apply(test).select(result.columns), result)
+    with pytest.raises(InvalidInput, match="belongs to model"):
+        Curve.load(spark, path, -1)
+
+
+def test_a_curve_pools_ties_and_violators_and_needs_rows(spark):
+    columns = "prediction double, rent double"
+    curve = fit_curve(small_frame(spark, [(1, 1), (2, 9), (2, 3), (3, 3), (5, 7)], columns), "rent")
+    scored = small_frame(spark, [(value, 0) for value in (0, 1.5, 2.5, 4, 9, None)], columns)
+    assert [row.calibrated for row in curve.apply(scored).collect()] == [1, 3, 5, 6, 7, None]
+    with pytest.raises(NotEnoughData):
+        fit_curve(scored.limit(0), "rent")
+
+
+def test_the_price_index_is_that_of_a_fit_with_a_column_per_week(spark, tables):
+    statement = f"""WITH {FEED} SELECT DISTINCT message_id, date_trunc('week', timezone('UTC', sent_at))::DATE AS week,
+        {each("{0}", NUMBERS)} FROM feed
+        WHERE is_whole AND {each("isfinite({0})", NUMBERS, " AND ")} AND price > 0 AND sent_at IS NOT NULL"""
+    _, dates, *features, prices = map(np.array, zip(*rows_of(run_sql(tables, statement))))
+    weeks, logs = sorted(set(dates)), np.log(prices)
+    in_week = [dates == week for week in weeks]
+    intercepts = solve(np.column_stack([*in_week, *features]), logs)
+    changes = [(logs[rows].mean() - logs[in_week[0]].mean(), level - intercepts[0]) for rows, level in zip(in_week, intercepts)]
+    expected = [(week, rows.sum(), *100 * np.exp(pair)) for week, rows, pair in zip(weeks, in_week, changes)]
+    assert_same_rows(profiling.weekly_price_index(spark, tables), expected)
+    assert price_index(flats(spark, []), FLAT, "town").isEmpty()
+
+
+def test_a_silence_is_strictly_longer_than_the_limit_and_holds_what_was_sent_strictly_within_it(spark, feed):
+    times = [(0, 0), (1, 15), (15, 30.5), (16, 30.5), (17, 3000), (30.5, 3000), (None, 3000), (20, 0)]
+    rows = small_frame(spark, [message(number, "", *pair) for number, pair in enumerate(times)] * 2, feed.lines().schema)
+    starts = [NOON + timedelta(minutes=minutes) for minutes in (15, 30.5, 3000)]
+    found = silences(rows, "message_id", "sent_at", "received_at", timedelta(minutes=15))
+    assert_same_rows(found, [(*starts[:2], 2, 2983 * 60.0), (*starts[1:], 0, None)])
+
+
+def test_a_prediction_comes_at_once_and_its_match_when_a_batch_brings_it(feed):
+    week, job = 7 * 24 * 60, PriceMatching(feed.lines(), rent_model(), FLAT, feed.path("matching"))
+    unpriced = [message(number, f"{town},1,0,nan") for number, town in enumerate("ABC")]
+    prices = [message(3, "A,1,0,1"), message(5, "A,1.0,-0,130", 90), message(6, "B,1,0,90", week)]
+    better = [message(4, "A,1,0,120", 90), message(7, "C,1,0,1", week + 0.01), message(8, "C,1,0,inf", 1)]
+    deliver_with_a_crash(feed, lambda run: job.start(feed.sink(), run), unpriced, [*prices, *unpriced], [], better)
+    assert_same_rows(job.read(), [(0, 100.0, 4, 120.0, 20.0), (1, 100.0, 6, 90.0, -10.0), (2, 100.0, None, None, None)])
+    assert_same_rows(feed.batches().read_all("message_id long, batch_id long"), [(0, 0), (1, 0), (2, 0)])

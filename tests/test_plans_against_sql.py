@@ -63,9 +63,11 @@ STATEMENTS = {
     scoring.brand_error_trend: scoring_sql.BRAND_ERROR_TREND,
     scoring.served_model_error: scoring_sql.METRICS_IN_SERVICE,
     scoring.replayed_vs_fresh_error: scoring_sql.ERROR_BY_NOVELTY,
+    scoring.comparable_offers: scoring_sql.NEAREST_PRICED_OFFERS,
     profiling.profile_columns: profiling_sql.COLUMN_PROFILE,
     profiling.feature_correlations: profiling_sql.PAIRWISE_CORRELATIONS,
     profiling.feature_drift: profiling_sql.STABILITY_INDEX,
+    profiling.feed_outages: profiling_sql.FEED_SILENCES,
     streams.train_then_score_stream: streams_sql.FEED_PRICED_FROM_CSV,
     streams.score_stream: streams_sql.FEED_PREDICTIONS,
     streams.score_exported_lines: streams_sql.EXPORTED_LINE_PREDICTIONS,
@@ -79,6 +81,7 @@ STATEMENTS = {
     streams.stream_feature_shift: streams_sql.FEATURE_SHIFT_BY_WINDOW,
     streams.stream_hourly_error: streams_sql.HOURLY_ERROR,
     streams.stream_refit_model: streams_sql.FEED_MODEL_TERMS,
+    streams.stream_match_later_prices: streams_sql.PREDICTIONS_WITH_LATER_PRICES,
 }
 
 
@@ -96,6 +99,7 @@ def test_query_matches_its_statement(spark, tables, query):
         streams.stream_feature_shift,
         streams.stream_hourly_error,
         streams.score_stream_restart,
+        streams.stream_match_later_prices,
         streams.stream_refit_model,
     ],
     ids=lambda query: query.__name__,

@@ -13,7 +13,7 @@ from pricewright.streaming.latest import latest_offers, start_merging_offers
 from pricewright.streaming.progressive import ProgressiveScoring
 from pricewright.streaming.runner import StreamRun
 from pricewright.support.frames import small_frame
-from tests.fixtures import FLAT, NOON, design, message, random_flats, rent_model, solve
+from tests.fixtures import FLAT, NOON, deliver_with_a_crash, design, message, random_flats, rent_model, solve
 from tests.helpers import assert_same_rows
 
 MODEL = rent_model()
@@ -24,18 +24,6 @@ def as_messages(rows, minutes_apart=0):
     return [message(number, line, sent=number * minutes_apart) for number, line in enumerate(lines)]
 
 
-def deliver_with_a_crash(feed, start, first, second, *later):
-    """Each list of messages is a batch and a run of its own. The second batch is run twice."""
-    feed.send(*first)
-    start(feed.run).awaitTermination()
-    feed.send(*second)
-    with pytest.raises(StreamingQueryException, match="made-up crash"):
-        start(feed.crashing_run).awaitTermination()
-    for messages in later:
-        feed.send(*messages)
-        start(feed.run).awaitTermination()
-
-
 @pytest.mark.parametrize(
     "report",
     [
