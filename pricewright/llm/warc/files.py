@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 
 _OPEN_FILES = 64
+_BUFFER_BYTES, _PIECE_BYTES = 8 * 1024 * 1024, 16 * 1024
 
 
 class ArchiveFiles:
@@ -30,6 +31,12 @@ class ArchiveFiles:
             yield stream
         self._system.move(f"{path}.open", path)
 
+    def stream(self, name: str) -> Iterator[bytes]:
+        """A whole file, in small pieces."""
+        path = f"{self._folder}/{name}"
+        with self._system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as file:
+            yield from iter(functools.partial(file.read, _PIECE_BYTES), b"")
+
     def read(self, name: str, offset: int = 0, length: int | None = None) -> bytes:
         file = self._opened(f"{self._folder}/{name}")
         return file.read_at(file.size() if length is None else length, offset)

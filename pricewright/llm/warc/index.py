@@ -32,8 +32,12 @@ class CaptureIndex:
 
     def __init__(self, folder: Folder) -> None:
         self._uri = folder.uri()
+        self._folder = folder
         self._shard_list = f"{folder.path}/shards"
 
+    def exists(self) -> bool:
+        return "shards" in self._folder.names()
+
     def write(self, captures: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> None:
         """Sort and store the captures. The list of shards is written last, and makes the index readable.
 

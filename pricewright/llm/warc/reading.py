@@ -14,7 +14,7 @@ from pricewright.llm.support.columns import whole_text
 from pricewright.llm.support.tasks import Columns, as_columns, map_batches, rows_of
 from pricewright.llm.warc.files import ArchiveFiles
 from pricewright.llm.warc.index import CaptureIndex
-from pricewright.llm.warc.records import PAGE_ID_FIELD, REFERS_TO_PAGE_ID_FIELD, Record, payload_digest
+from pricewright.llm.warc.records import PAGE_ID_FIELD, REFERS_TO_PAGE_ID_FIELD, Record, decompress, payload_digest
 from pricewright.llm.warc.urls import url_key
 from pricewright.support.folders import Folder
 
@@ -49,8 +49,8 @@ class Archive:
         """Fetch captures by range reads, in file order within each task.
 
         The result has ``page_id``, ``url``, ``record_type``, ``refers_to`` (a revisit's response),
-        ``payload_digest`` and ``payload``. A revisit gets the payload of its response. A payload that does
-        not match its record's digest fails the job.
+        ``payload_digest`` and ``payload``. A revisit gets the payload of its response, or nulls if that
+        is not in the archive. A payload that does not match its record's SHA-1 fails the job.
         """
         places = captures.select("url", *_PLACES).sortWithinPartitions("file", "offset")
         return map_batches(places, functools.partial(_read_pages, self._uri), _PAGE)
@@ -65,15 +65,18 @@ def _read_pages(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns
 
     @functools.lru_cache(maxsize=32)
     def record_at(file: str, offset: int, length: int) -> Record:
-        return Record.from_member(files.read(file, offset, length))
+        return Record.parse(decompress(files.read(file, offset, length)))
 
     def page(url: str, file: str, offset: int, length: int, *payload_place: object) -> tuple:
         record = record_at(file, offset, length)
         kind = record.fields["WARC-Type"]
+        described = record.number(PAGE_ID_FIELD), url, kind, record.number(REFERS_TO_PAGE_ID_FIELD)
+        if kind == "revisit" and None in payload_place:
+            return *described, None, None
         payload = (record_at(*payload_place) if kind == "revisit" else record).payload
-        digest = payload_digest(payload)
-        if record.fields["WARC-Payload-Digest"] != f"sha1:{digest}":
+        digest, stated = payload_digest(payload), record.fields.get("WARC-Payload-Digest", "")
+        if stated.startswith("sha1:") and stated != f"sha1:{digest}":
             raise InvalidInput(f"the payload of the record at {offset} in {file} does not match its digest")
-        return record.number(PAGE_ID_FIELD), url, kind, record.number(REFERS_TO_PAGE_ID_FIELD), digest, payload
+        return *described, digest, payload
 
     return as_columns(page(*capture) for capture in rows_of(batches))

@@ -6,7 +6,7 @@ import base64
 import gzip
 import hashlib
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pricewright.errors import InvalidInput
@@ -20,6 +20,7 @@ REFERS_TO_PAGE_ID_FIELD = "WARC-Refers-To-Page-ID"
 
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 4
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
 @dataclass(frozen=True)
@@ -43,15 +44,31 @@ class Record:
         return compress("\r\n".join(lines).encode() + _BLANK_LINE + self.block + _BLANK_LINE)
 
     @classmethod
-    def from_member(cls, member: bytes) -> Record:
-        head, _, rest = decompress(member).partition(_BLANK_LINE)
+    def parse(cls, content: bytes) -> Record:
+        head, _, rest = content.partition(_BLANK_LINE)
         version, *lines = head.decode().split("\r\n")
         fields = {name: value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
         if not version.startswith("WARC/") or fields.get("Content-Length") != str(len(rest) - len(_BLANK_LINE)):
-            raise InvalidInput("the range does not hold one whole WARC record")
+            raise InvalidInput("a gzip member does not hold one whole WARC record")
         return cls(fields, rest[: -len(_BLANK_LINE)])
 
 
+def scan_records(pieces: Iterable[bytes]) -> Iterator[tuple[int, int, Record]]:
+    """The offset, the length and the record of each gzip member in the pieces of a file."""
+    start = position = 0
+    member, content = zlib.decompressobj(_GZIP_FORMAT), []
+    for piece in pieces:
+        while piece:
+            content.append(member.decompress(piece))
+            position += len(piece) - len(member.unused_data)
+            piece = member.unused_data
+            if member.eof:
+                yield start, position - start, Record.parse(b"".join(content))
+                start, member, content = position, zlib.decompressobj(_GZIP_FORMAT), []
+    if position > start:
+        raise InvalidInput("the archive is damaged: a file ends within a record")
+
+
 def http_headers(payload_bytes: int) -> bytes:
     """The start of the HTTP response that delivers an HTML page."""
     return b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % payload_bytes

@@ -19,28 +19,27 @@ from pricewright.errors import InvalidInput
 from pricewright.llm.support.columns import whole_text
 from pricewright.llm.support.tasks import Columns, as_columns, map_batches, rows_of
 from pricewright.llm.warc import records
+from pricewright.llm.warc.captures import LOCATED, RECORDS_FOLDER, index_entries
 from pricewright.llm.warc.files import ArchiveFiles, unique_name
 from pricewright.llm.warc.index import LINES_PER_BLOCK, CaptureIndex
 from pricewright.llm.warc.reading import Archive
-from pricewright.llm.warc.urls import url_key
 from pricewright.support.folders import Folder, Scratch
 from pricewright.support.joins import join_lookup
 
 # The size at which the standard advises to start another file.
 FILE_BYTES = 1_000_000_000
 
-_WRITTEN = "page_id long, url string, record_hash string, original_hash string, file string, offset long, length long"
-
 
 class _Page(NamedTuple):
-    """A page on its way into a file. The last two fields are those of its response, if it is a revisit."""
+    """A page on its way into a file. The last three fields are those of its response, if it is a revisit."""
 
     page_id: int | None
     url: str
     payload: bytes
-    record_hash: str
-    original_hash: str | None
+    record_id: str
+    original_id: str | None
     original_page_id: int | None
+    original_url: str | None
 
 
 def write_archive(
@@ -66,8 +65,8 @@ def write_archive(
     moment = (captured_at or datetime.datetime.now(datetime.UTC)).astimezone(datetime.UTC)
     write_files = functools.partial(_write_files, folder.uri(), f"{moment:%Y-%m-%dT%H:%M:%SZ}", file_bytes)
     with Scratch(spark, "warc") as scratch:
-        written = scratch.table(map_batches(_with_originals(pages, min_revisit_bytes, scratch), write_files, _WRITTEN))
-        CaptureIndex(folder).write(_captures(written, scratch), lines_per_block)
+        written = map_batches(_with_originals(pages, min_revisit_bytes, scratch), write_files, LOCATED)
+        CaptureIndex(folder).write(index_entries(written, scratch), lines_per_block)
     return Archive(spark, path)
 
 
@@ -77,41 +76,29 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch)
         pages.select(F.col("page_id").cast("long"), whole_text("url"), whole_text("html").cast("binary"))
         .toDF("page_id", "url", "payload")
         .withColumn("content", F.sha2("payload", 256))
-        .withColumn("record_hash", F.sha2(F.concat_ws(" ", "page_id", "content", "url"), 256).substr(1, 32))
+        .withColumn("record_id", F.sha2(F.concat_ws(" ", "page_id", "content", "url"), 256).substr(1, 32))
     )
     candidates = pages.where(F.octet_length("payload") >= min_revisit_bytes)
     groups = candidates.groupBy("content").agg(
-        F.max(F.struct("page_id", "record_hash")).alias("original"), F.count("*").alias("copies")
+        F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("copies")
     )
     originals = groups.where(F.col("copies") > 1).select("content", "copies", "original.*")
-    originals = scratch.table(originals.toDF("content", "copies", "original_page_id", "original_hash"))
+    originals = scratch.table(originals.toDF("content", "copies", "original_page_id", "original_id", "original_url"))
     joined = join_lookup(pages, originals, "content", "copies")
-    return joined.withColumn("original_hash", F.nullif("original_hash", "record_hash")).select(*_Page._fields)
-
-
-def _captures(written: DataFrame, scratch: Scratch) -> DataFrame:
-    """Index entries. That of a revisit also says where its payload is, which saves readers a second lookup."""
-    revisited = written.groupBy(F.col("original_hash").alias("record_hash")).agg(F.count("*").alias("revisits"))
-    places = written.groupBy("record_hash").agg(F.min(F.struct("file", "offset", "length")).alias("place"))
-    originals = places.join(revisited, "record_hash").select("record_hash", "revisits", "place.*")
-    payload_place = ("payload_file", "payload_offset", "payload_length")
-    originals = scratch.table(originals.toDF("original_hash", "revisits", *payload_place))
-    capture = F.to_json(F.struct("url", "page_id", "file", "offset", "length", *payload_place))
-    resolved = join_lookup(written, originals, "original_hash", "revisits")
-    return resolved.select(url_key(F.col("url")).alias("key"), capture.alias("capture"))
+    return joined.withColumn("original_id", F.nullif("original_id", "record_id")).select(*_Page._fields)
 
 
 def _write_files(uri: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def written() -> Iterator[tuple]:
         files, pages = ArchiveFiles(uri), map(_Page._make, rows_of(batches))
         for first in pages:
-            name = f"{unique_name('records')}.warc.gz"
+            name = f"{unique_name(RECORDS_FOLDER)}.warc.gz"
             with files.create(name) as stream:
                 stream.write(_file_record(name, date).to_member())
                 for page in itertools.chain([first], pages):
                     offset = stream.tell()
                     length = stream.write(_page_record(page, date).to_member())
-                    yield page.page_id, page.url, page.record_hash, page.original_hash, name, offset, length
+                    yield page.page_id, page.url, page.record_id, page.original_id, name, offset, length
                     if offset + length >= file_bytes:
                         break
 
@@ -121,7 +108,7 @@ def _write_files(uri: str, date: str, file_bytes: int, batches: Iterator[pa.Reco
 def _file_record(name: str, date: str) -> records.Record:
     fields = {
         "WARC-Type": "warcinfo",
-        "WARC-Record-ID": _record_id(uuid.uuid4().hex),
+        "WARC-Record-ID": _urn(uuid.uuid4().hex),
         "WARC-Date": date,
         "WARC-Filename": name.rpartition("/")[2],
         "Content-Type": "application/warc-fields",
@@ -131,24 +118,31 @@ def _file_record(name: str, date: str) -> records.Record:
 
 def _page_record(page: _Page, date: str) -> records.Record:
     fields = {
-        "WARC-Type": "revisit" if page.original_hash else "response",
-        "WARC-Record-ID": _record_id(page.record_hash),
+        "WARC-Type": "revisit" if page.original_id else "response",
+        "WARC-Record-ID": _urn(page.record_id),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(page.url, safe=string.punctuation) or "about:blank",
+        "WARC-Target-URI": _target_uri(page.url),
         "WARC-Payload-Digest": f"sha1:{records.payload_digest(page.payload)}",
         records.PAGE_ID_FIELD: page.page_id,
         "Content-Type": "application/http; msgtype=response",
     }
     headers = records.http_headers(len(page.payload))
-    if not page.original_hash:
+    if not page.original_id:
         return records.Record(fields, headers + page.payload)
     reference = {
         "WARC-Profile": records.REVISIT_PROFILE,
-        "WARC-Refers-To": _record_id(page.original_hash),
+        "WARC-Refers-To": _urn(page.original_id),
+        "WARC-Refers-To-Target-URI": _target_uri(page.original_url),
+        "WARC-Refers-To-Date": date,
         records.REFERS_TO_PAGE_ID_FIELD: page.original_page_id,
     }
     return records.Record(fields | reference, headers)
 
 
-def _record_id(digits: str) -> str:
-    return f"<{uuid.UUID(digits, version=4).urn}>"
+def _urn(hex_digits: str) -> str:
+    return f"<{uuid.UUID(hex_digits, version=4).urn}>"
+
+
+def _target_uri(url: str) -> str:
+    """The URL in printable ASCII, so that it cannot break out of its header line."""
+    return quote(url, safe=string.punctuation) or "about:blank"

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import re
+import shutil
 
 import pytest
 from pyspark.errors import PythonException
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricewright import InvalidInput
 from pricewright.llm.queries import archived_pages
+from pricewright.llm.warc.captures import index_archive
 from pricewright.llm.warc.reading import Archive
 from pricewright.llm.warc.urls import url_key
 from pricewright.llm.warc.writing import write_archive
@@ -102,6 +104,20 @@ def test_a_lookup_reads_only_its_own_ranges_and_notices_damage_there(spark, tmp_
         last.collect()
 
 
+def test_existing_files_can_be_indexed(spark, folder, tmp_path):
+    shutil.copytree(folder / "records", tmp_path / "records")
+    header = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Record-ID: <a>\r\nWARC-Target-URI: <b.org>\r\nContent-Length: 0\r\n\r\n"
+    foreign = b"".join(gzip.compress(f"{header.format(kind)}\r\n\r\n".encode()) for kind in ("request", "revisit"))
+    (tmp_path / "records" / "foreign.warc.gz").write_bytes(foreign)
+
+    urls = column(spark, "url", "b.org", *(url for _, url, _ in PAGES))
+    archives = Archive(spark, str(folder)), index_archive(spark, str(tmp_path))
+    written, scanned = (archive.read(archive.captures_of_urls(urls)) for archive in archives)
+    assert_exactly(scanned, [*rows_of(written), (None, "b.org", "revisit", None, None, None)])
+    with pytest.raises(InvalidInput, match="has an index"):
+        index_archive(spark, str(tmp_path))
+
+
 def test_no_pages_give_an_empty_archive_and_a_used_folder_is_refused(spark, tmp_path):
     pages = small_frame(spark, [], PAGE_COLUMNS)
     archive = write_archive(pages, str(tmp_path))
