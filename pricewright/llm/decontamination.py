@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from pricewright.errors import InvalidInput
 from pricewright.llm.support.arrays import chunks, covered, lists_of, offsets_of, ranges
-from pricewright.llm.support.columns import TEXT, beside_document, document_key, free_name, whole_text
+from pricewright.llm.support.columns import (
+    TEXT,
+    beside_document,
+    document_key,
+    documents_with_text,
+    free_name,
+    whole_text,
+)
 from pricewright.llm.support.tasks import CHUNK_BYTES, Columns, annotate
 from pricewright.llm.support.words import LOWER_ALPHANUMERIC, Words, window_hashes
 from pricewright.support.folders import materialize
@@ -74,7 +81,7 @@ def cut_contaminated_spans(
     to_cut = F.when(F.col("contaminated"), whole_text()).otherwise("")
     text = F.when(F.col("contaminated"), F.col("rest")).otherwise(F.col(TEXT))
     rests = annotate(found, cut, "rest string", to_cut, F.col("hit_words"))
-    return rests.select(F.col("document").withField(TEXT, text).alias("document")).select("document.*")
+    return documents_with_text(rests, text)
 
 
 class WindowIndex:

@@ -14,7 +14,7 @@ from pricewright.llm import queries
 from pricewright.llm.decontamination import drop_contaminated
 from pricewright.llm.pseudonyms import pseudonymize
 from pricewright.llm.simhash import drop_near_duplicates
-from pricewright.llm.support.columns import TEXT, beside_document
+from pricewright.llm.support.columns import TEXT, beside_document, documents_with_text
 from pricewright.llm.toxicity import drop_toxic
 from pricewright.support.folders import Scratch, materialize
 
@@ -39,11 +39,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def replace_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put pseudonyms into the texts of all rows; null ones stay. Any ``n_chars`` of a changed text is counted anew."""
     rewritten = pseudonymize(beside_document(docs), queries.pseudonym_key(spark))
-    document = F.col("document").withField(TEXT, F.col(TEXT))
     if "n_chars" in docs.columns:
         recounted = F.when(F.size("pseudonyms") > 0, F.length(TEXT)).cast(docs.schema["n_chars"].dataType)
-        document = document.withField("n_chars", F.coalesce(recounted, "document.n_chars"))
-    return rewritten.select(document.alias("document")).select("document.*")
+        document = F.col("document").withField("n_chars", F.coalesce(recounted, "document.n_chars"))
+        rewritten = rewritten.withColumn("document", document)
+    return documents_with_text(rewritten, F.col(TEXT))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,6 +37,11 @@ def beside_document(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), DOC_ID, TEXT)
 
 
+def documents_with_text(rows: DataFrame, text: Column) -> DataFrame:
+    """The documents of ``beside_document`` again, with another text."""
+    return rows.select(F.col("document").withField(TEXT, text).alias("document")).select("document.*")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, in place of any of the same names.
 

@@ -66,7 +66,7 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
 
 
 def _moved_down(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A node's link to its lowest neighbour skips one step. Any other link goes to the lowest neighbours of its ends."""
+    """A node's link to its lowest neighbour skips one step. Any other goes to the lowest neighbours of its ends."""
     for end in ("high", "low"):
         lookup = nodes.select(F.col("node").alias(end), F.col("lowest").alias(f"below_{end}"), "degree")
         links = join_lookup(links, lookup, end, "degree").drop("degree")

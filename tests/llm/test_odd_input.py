@@ -32,6 +32,10 @@ def alone(operator):
     return lambda spark, docs, folder: operator(docs)
 
 
+def train_and_score(docs, labels):
+    return score_toxicity(docs, train_toxicity_model(docs, labels))
+
+
 KEEPING_COLUMNS = {
     "remove_toxic": stages.remove_toxic,
     "remove_near_duplicates": stages.remove_near_duplicates,
@@ -43,7 +47,7 @@ KEEPING_COLUMNS = {
 WITH_RESULTS = {
     "clean_lines": alone(clean_lines),
     "find_contamination": with_table(find_contamination, "benchmark"),
-    "score_toxicity": with_table(lambda docs, labels: score_toxicity(docs, train_toxicity_model(docs, labels)), "labels"),
+    "score_toxicity": with_table(train_and_score, "labels"),
     "near_duplicate_groups": alone(near_duplicate_groups),
     "remove_repeated_passages": alone(remove_repeated_passages),
     "pseudonymize": alone(lambda docs: pseudonymize(docs, b"made-up key")),

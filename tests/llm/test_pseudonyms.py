@@ -121,7 +121,8 @@ def test_a_corpus_loses_its_addresses_and_comes_back_with_the_key(spark, corpus)
     with session_settings(spark, {PSEUDONYM_KEY_SETTING: KEY.decode()}):
         rewritten = pseudonymized_texts(spark, corpus)
     private = re.compile(r"\b[\w.]+@[\w.]+|\(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+")
-    before, after = ({*private.findall(" ".join(row[1] or "" for row in rows))} for rows in (originals, rows_of(rewritten)))
+    texts = (" ".join(row[1] or "" for row in rows) for rows in (originals, rows_of(rewritten)))
+    before, after = (set(private.findall(text)) for text in texts)
     assert before and len(before) == len(after) and not before & after
     assert_exactly(restore(rewritten, KEY).select("doc_id", "text"), originals)
 

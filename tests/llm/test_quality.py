@@ -66,5 +66,6 @@ def test_windows_and_lines_do_not_repeat_across_documents(spark):
 
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_tables):
     judged = line_quality(spark, sample_tables).join(corpus_table(spark, sample_tables, "labels"), "doc_id")
-    kept = dict(rows_of(judged.where("NOT base_failed").selectExpr("quality", "int(kept) k").groupBy("quality").avg("k")))
+    by_rules = judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(rows_of(by_rules.groupBy("quality").avg("kept")))
     assert kept[1] > 0.99 and kept[0] < 0.1
