@@ -5,10 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from pricewright.errors import InvalidInput
 from pricewright.functions import metrics
 from pricewright.functions.columns import count_true
 from pricewright.functions.metrics import STANDARD_METRICS, error_metrics
@@ -17,8 +16,8 @@ from pricewright.models.linear import LinearModel
 from pricewright.models.scoring import MODEL_ID, PREDICTION, StoredModel, predict, predict_with_each
 from pricewright.operators.lines import LINE, usable_lines
 from pricewright.operators.ranks import equal_parts, values_at_ranks
-from pricewright.schema import RecordSchema, require_columns
-from pricewright.support.frames import aggregate_as_rows, in_few_tasks, small_frame
+from pricewright.schema import RecordSchema
+from pricewright.support.frames import in_few_tasks, small_frame
 
 # Errors that agree to this relative precision are a tie: sums differ that much with the order of their terms.
 TIE_TOLERANCE = 1e-12

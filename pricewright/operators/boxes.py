@@ -6,7 +6,7 @@ import numpy as np
 
 
 class Boxes:
-    """Boxes that tile all space, each with about ``size`` of the points and, if there are so many, at least ``least``."""
+    """Boxes that tile all space, each with about ``size`` of the points and, if possible, at least ``least``."""
 
     def __init__(self, points: np.ndarray, size: int, least: int) -> None:
         everywhere = np.full(points.shape[1], np.inf)

@@ -93,7 +93,8 @@ def _search_cells(targets: DataFrame, candidates: DataFrame, count: int, cell_ro
             side.mapInArrow(place, side.withColumn("cell", F.lit(None).cast("long")).schema).groupBy("cell")
             for side, place in ((rows, route), (candidates, at_home))
         )
-        return left.cogroup(right).applyInArrow(functools.partial(_search_cell, count, width), from_arrow_schema(_FOUND))
+        search_cell = functools.partial(_search_cell, count, width)
+        return left.cogroup(right).applyInArrow(search_cell, from_arrow_schema(_FOUND))
 
     first = scratch.table(search(targets, at_home))
     reaches = first.groupBy("point", "count").agg((F.max("distance") + _TIE_MARGIN).alias("reach"))

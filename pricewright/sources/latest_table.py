@@ -98,7 +98,8 @@ class LatestTable:
         changes = self._read([folder for bucket in buckets for folder in bucket.changes])
         changed_keys = broadcast_if_small(changes.select(self._key_hash.alias(_KEY_HASH)).distinct())
         bases = self._read([bucket.base for bucket in buckets if bucket.changes])
-        kept, contested = (bases.join(changed_keys, self._key_hash == F.col(_KEY_HASH), how) for how in ("anti", "semi"))
+        has_changed = self._key_hash == F.col(_KEY_HASH)
+        kept, contested = (bases.join(changed_keys, has_changed, how) for how in ("anti", "semi"))
         return untouched.union(kept).union(self._latest(contested.union(changes)))
 
     def _buckets(self, batch_id: int | None) -> list[_Bucket]:

@@ -78,8 +78,8 @@ class PriceMatching:
         match = F.when(F.col("next.arrival") - arrival <= self._patience, F.col("next"))
         is_news = (F.col("batch_id") == batch_id) | (match["batch_id"] == batch_id)
         columns = PREDICTION, match[MESSAGE_ID], match["price"], match["price"] - F.col(PREDICTION)
-        news = paired.where(is_missing(self._label) & is_news).select(MESSAGE_ID, *columns, F.lit(batch_id).cast("long"))
-        return news.toDF(*self._matches.columns.names)
+        news = paired.where(is_missing(self._label) & is_news)
+        return news.select(MESSAGE_ID, *columns, F.lit(batch_id).cast("long")).toDF(*self._matches.columns.names)
 
     def _first_batch_since(self, micros: int, new: DataFrame, batch_id: int) -> int:
         """Note the days that this batch is the first to reach, and find the first batch with lines from a time on."""

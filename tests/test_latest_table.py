@@ -14,8 +14,8 @@ from tests.helpers import assert_same_rows, plan
 COLUMNS = StructType().add("key", "integer").add("version", "integer")
 
 
-def table_in(spark, folder, **settings):
-    return LatestTable(spark, str(folder), COLUMNS, ["key"], ["version"], **{"buckets": 4, "rows_per_folder": 1} | settings)
+def table_in(spark, folder, buckets=4, **settings):
+    return LatestTable(spark, str(folder), COLUMNS, ["key"], ["version"], buckets, rows_per_folder=1, **settings)
 
 
 def versions(spark, keys, version):

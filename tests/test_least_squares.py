@@ -161,7 +161,8 @@ def test_one_sentinel_row_does_not_make_two_features_collinear(spark, sample_tab
 
 @pytest.mark.parametrize("count", [10, 5_000, 4_000_000])
 def test_exactly_collinear_features_are_recognised_in_any_number_of_rows(spark, count):
-    rows = spark.range(count, numPartitions=1).selectExpr("int(id % 7) rooms", "0.1D * rooms + 3.7D area", "id % 5D rent")
+    columns = "int(id % 7) rooms", "0.1D * rooms + 3.7D area", "id % 5D rent"
+    rows = spark.range(count, numPartitions=1).selectExpr(*columns)
     assert NormalEquations.of(measure(rows, FLAT)).whitening().shape == (2, 1)
 
 

@@ -3,7 +3,6 @@
 import re
 from datetime import timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from pricewright.evaluation.reports import compare_models
@@ -17,7 +16,8 @@ from tests.helpers import assert_same_rows, plan
 
 def write_models(spark, path, count, per_minute=1):
     """Models that predict their own id. They are deployed minute by minute from noon on."""
-    copies = model_row(spark, rent_model(0.0, 0.0), 0, NOON).withColumn("model_id", F.expr(f"explode(sequence(0L, {count - 1}))"))
+    ids = F.expr(f"explode(sequence(0L, {count - 1}))")
+    copies = model_row(spark, rent_model(0.0, 0.0), 0, NOON).withColumn("model_id", ids)
     deployed_at = F.expr(f"timestampadd(MINUTE, model_id div {per_minute}, deployed_at)")
     copies.withColumns({"intercept": F.col("model_id") * 1.0, "deployed_at": deployed_at}).write.parquet(path)
 

@@ -75,15 +75,17 @@ def test_the_price_index_is_that_of_a_fit_with_a_column_per_week(spark, tables):
     weeks, logs = sorted(set(dates)), np.log(prices)
     in_week = [dates == week for week in weeks]
     intercepts = solve(np.column_stack([*in_week, *features]), logs)
-    changes = [(logs[rows].mean() - logs[in_week[0]].mean(), level - intercepts[0]) for rows, level in zip(in_week, intercepts)]
-    expected = [(week, rows.sum(), *100 * np.exp(pair)) for week, rows, pair in zip(weeks, in_week, changes)]
+    levels = np.array([(logs[rows].mean(), intercept) for rows, intercept in zip(in_week, intercepts)])
+    indices = 100 * np.exp(levels - levels[0])
+    expected = [(week, rows.sum(), *pair) for week, rows, pair in zip(weeks, in_week, indices)]
     assert_same_rows(profiling.weekly_price_index(spark, tables), expected)
     assert price_index(flats(spark, []), FLAT, "town").isEmpty()
 
 
 def test_a_silence_is_strictly_longer_than_the_limit_and_holds_what_was_sent_strictly_within_it(spark, feed):
     times = [(0, 0), (1, 15), (15, 30.5), (16, 30.5), (17, 3000), (30.5, 3000), (None, 3000), (20, 0)]
-    rows = small_frame(spark, [message(number, "", *pair) for number, pair in enumerate(times)] * 2, feed.lines().schema)
+    messages = [message(number, "", *pair) for number, pair in enumerate(times)]
+    rows = small_frame(spark, messages * 2, feed.lines().schema)
     starts = [NOON + timedelta(minutes=minutes) for minutes in (15, 30.5, 3000)]
     found = silences(rows, "message_id", "sent_at", "received_at", timedelta(minutes=15))
     assert_same_rows(found, [(*starts[:2], 2, 2983 * 60.0), (*starts[1:], 0, None)])

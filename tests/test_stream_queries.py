@@ -32,7 +32,8 @@ def feed_texts(tables):
 
 
 @pytest.mark.parametrize("files", [1, 4])
-def test_the_preview_has_five_true_predictions_from_every_batch(spark, awkward_tables, tmp_path, one_file_per_batch, files):
+@pytest.mark.usefixtures("one_file_per_batch")
+def test_the_preview_has_five_true_predictions_from_every_batch(spark, awkward_tables, tmp_path, files):
     preview = rows_of(streams.stream_batch_preview(spark, with_feed(awkward_tables, tmp_path, files=files)))
     assert Counter(row[0] for row in preview) == dict.fromkeys(range(files), 5)
     truth = {row[0]: row for row in rows_of(run_sql(awkward_tables, FEED_PREDICTIONS))}
@@ -92,7 +93,8 @@ def test_a_failing_sink_costs_only_its_own_batch(spark, awkward_tables, one_file
 
 def test_the_first_run_leaves_input_and_a_further_restart_adds_nothing(spark, sample_tables, tmp_path, monkeypatch):
     def all_at_once(feed):
-        return feed.drop_columns("received_at").append_column("received_at", pa.repeat(feed["received_at"][0], len(feed)))
+        arrivals = pa.repeat(feed["received_at"][0], len(feed))
+        return feed.drop_columns("received_at").append_column("received_at", arrivals)
 
     tables, runs = with_feed(sample_tables, tmp_path, all_at_once, files=1), []
     start_scoring, work = streams.scoring.start_scoring, Workspace(spark, "test")

@@ -14,7 +14,6 @@ from pricewright.streaming import scoring
 from pricewright.streaming.archive import start_archiving
 from pricewright.streaming.runner import StreamRun
 from pricewright.streaming.taps import FailedBatches, with_preview
-from pricewright.support.frames import small_frame
 from tests.fixtures import FLAT, NOON, message, rent_model
 from tests.helpers import assert_same_rows, rows_of
 
