@@ -58,7 +58,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     and an empty table gives an empty one.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
-    return grouped.select(F.col("key.id").alias(DOC_ID), FINGERPRINT, "component_id")
+    return grouped.select(F.col("key.id").alias(DOC_ID), FINGERPRINT, F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the one with the smallest id. Rows that tie on it are told apart by their content, so the
     choice does not depend on their order.
     """
-    is_first = F.col("key") == F.struct(F.col("component_id").alias("id"), "text_hash")
+    is_first = F.col("key") == F.col("first")
     chosen = _grouped(docs, shingle_words, max_distance).where(is_first).select("key").distinct()
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
     among_equals = Window.partitionBy("key").orderBy(F.col("document").dropFields(TEXT).cast("string"))
@@ -111,7 +111,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's key and fingerprint, with the id (``component_id``) and ``text_hash`` of its group's first row."""
+    """Each row's key and fingerprint, and the key of its group's ``first`` row. Lone rows need no lookup."""
     keyed = docs.select(document_key().alias("key"), TEXT)
     rows = materialize(with_fingerprints(keyed, shingle_words).drop(TEXT), "fingerprints")
     rank = F.struct(F.col("key.id").isNull().alias("lacks_id"), "key.id", "key.text_hash")
@@ -119,12 +119,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         copies = scratch.table(rows.groupBy(FINGERPRINT).agg(F.min(rank).alias("first"), F.count("*").alias("copies")))
         roots = connected_components(link_fingerprints(copies.select(FINGERPRINT), max_distance, scratch), scratch)
         members = copies.join(roots.withColumnRenamed("node", FINGERPRINT), FINGERPRINT, "left")
+        members = members.where(F.col("root").isNotNull() | (F.col("copies") > 1))
         members = scratch.table(members.withColumn("root", F.coalesce("root", FINGERPRINT)))
         groups = members.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("size"))
-        groups = groups.select("root", "size", F.col("first.id").alias("component_id"), "first.text_hash")
         labelled = join_lookup(members.drop("first"), scratch.table(groups), "root", "size")
         labels = materialize(labelled.drop("root", "size"), "near-duplicate-groups")
-    return join_lookup(rows, labels, FINGERPRINT, "copies")
+    first = F.coalesce(F.col("first").dropFields("lacks_id"), "key").alias("first")
+    return join_lookup(rows, labels, FINGERPRINT, "copies").select("key", FINGERPRINT, first)
 
 
 def _in_buckets(fingerprints: DataFrame, keys_of: Callable[[np.ndarray], _Pairs]) -> DataFrame:
