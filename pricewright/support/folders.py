@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.errors import InvalidInput
-from pricewright.session import is_single_machine
+from pricewright.session import is_single_machine, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_ID = uuid.uuid4().hex[:12]
@@ -123,7 +123,9 @@ class Scratch:
 
 
 def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    """Once the table is there, the shuffle files behind it go at once instead of at some later garbage collection."""
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
