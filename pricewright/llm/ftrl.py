@@ -44,7 +44,8 @@ class FtrlLearner:
 
     def solution(self) -> tuple[np.ndarray, np.ndarray]:
         """The slots whose weight is not zero, and their weights. The intercept comes last, as slot ``size``."""
-        slots = np.append(np.flatnonzero(np.abs(self._z[:-1]) > self._settings.l1), self._intercept_slot)
+        z, l1 = self._z[:-1], self._settings.l1
+        slots = np.append(np.flatnonzero((z < -l1) | (z > l1)), self._intercept_slot)
         weights = self._weights(self._z[slots], self._n[slots])
         is_used = (weights != 0) | (slots == self._intercept_slot)
         return slots[is_used], weights[is_used].astype(np.float64)

@@ -44,7 +44,9 @@ def map_batches(
     struct, arrow_schema = _prepared(rows.sparkSession, schema)
 
     def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(columns, arrow_schema) for columns in compute(batches) if len(columns[0]))
+        yield from (_as_batch(columns, arrow_schema) for columns in compute(batches) if len(columns[0]))
+        # The worker lives on for other tasks, and what Arrow has freed but keeps would be lost to NumPy.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute_partition, struct)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from functools import cached_property
 
 import numpy as np
@@ -59,15 +60,16 @@ class Words:
         return self.positions + width <= np.repeat(self.counts, self.counts)
 
     @cached_property
-    def vocabulary(self) -> tuple[list[bytes], np.ndarray]:
+    def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, each with its closing space, and every word's number among them."""
         encoded = binaries_of(self.data, self.offsets).dictionary_encode()
-        return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
+        return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""
         distinct, numbers = self.vocabulary
-        return np.array([xxhash.xxh3_64_intdigest(word, seed) for word in distinct], np.uint64)[numbers]
+        hashes = map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False), itertools.repeat(seed))
+        return np.fromiter(hashes, np.uint64)[numbers]
 
     def as_positions(self, mask: np.ndarray) -> pa.Array:
         """For each text, the list of the places of its marked words."""

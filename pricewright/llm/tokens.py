@@ -8,17 +8,17 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pricewright.llm.support.arrays import bytes_of, offsets_of
+from pricewright.llm.support.arrays import binaries_of, bytes_of, offsets_of
 from pricewright.llm.support.words import Words
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# About 130 MB in each Python worker.
-MAX_CACHED_WORDS = 900_000
+# Room for about a million words in each Python worker.
+CACHE_BYTES = 48 * 1024 * 1024
 
-_LONGEST_CACHED_WORD = 48
 _WORDS_AT_ONCE = 5_000
 
 # Pre-tokenizers that drop white space and never join text across it, and the pattern of a split that does so.
@@ -37,13 +37,13 @@ class Encoder:
     looked up, which is several times as fast.
     """
 
-    def __init__(self, definition: str, max_cached_words: int = MAX_CACHED_WORDS) -> None:
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.goes_by_word = _goes_by_word(json.loads(definition))
-        self._max_cached_words = max_cached_words
-        self._known: dict[bytes, bytes] = {}
+        self._cache_bytes = cache_bytes
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the texts' offsets in them."""
@@ -53,27 +53,32 @@ class Encoder:
 
         words = Words(texts)
         distinct, numbers = words.vocabulary
-        data, offsets = bytes_of(pa.array(self._encode_words(distinct), pa.large_binary()).take(numbers))
+        data, offsets = bytes_of(self._encode_words(distinct).take(numbers))
         return data.view(TOKEN_TYPE), offsets[words.firsts] // TOKEN_TYPE.itemsize
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._max_cached_words:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct words. As a dict, the cache would be four times as large."""
+        wanted = pc.index_in(self._known["word"], value_set=words)
+        known = wanted.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new = pa.table({"word": words.take(unknown), "ids": self._tokenize(words.take(unknown))})
+        ids = pa.chunked_array([*self._known["ids"].filter(wanted.is_valid()).chunks, *new["ids"].chunks], words.type)
+
+        if self._known.nbytes + new.nbytes > self._cache_bytes:
             # The words that were met first are mostly the frequent ones.
-            self._known = dict(itertools.islice(self._known.items(), self._max_cached_words * 2 // 3))
-        encoded = list(map(self._known.get, words))
-        for places in itertools.batched([place for place, ids in enumerate(encoded) if ids is None], _WORDS_AT_ONCE):
-            for place, ids in zip(places, self._tokenize([words[place] for place in places]), strict=True):
-                encoded[place] = ids
-                if len(words[place]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[place]] = ids
-        return encoded
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        plain = [word[:-1].decode() for word in words]
-        encoding = self._tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        bounds = TOKEN_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [ids[start:end] for start, end in itertools.pairwise(bounds.tolist())]
+            self._known = self._known.slice(0, len(self._known) * 2 // 3)
+        elif len(new):
+            self._known = pa.concat_tables([self._known, new.combine_chunks()])
+        return ids.combine_chunks().take(np.argsort(np.concatenate((known, unknown))))
+
+    def _tokenize(self, words: pa.Array) -> pa.ChunkedArray:
+        parts = []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            plain = bytes_of(words.slice(start, _WORDS_AT_ONCE))[0].tobytes().decode().split(" ")[:-1]
+            encoding = self._tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
+            bounds = TOKEN_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(plain) + 1))
+            parts.append(binaries_of(np.array(encoding.ids, TOKEN_TYPE), bounds))
+        return pa.chunked_array(parts, words.type)
 
 
 @functools.lru_cache(maxsize=1)

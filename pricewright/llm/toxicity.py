@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from dataclasses import asdict, dataclass
 
@@ -51,15 +52,17 @@ class HashedFeatures:
         """The distinct (text, slot) pairs in rising order: all, or those of the slots that a mask wants."""
         words = Words(pc.utf8_lower(texts), LOWER_ALPHANUMERIC)
         hashes = words.hashes()
-        owners, slots = [words.text_of], [self._slots(hashes)]
+
+        def keys_of(firsts: np.ndarray, slots: np.ndarray) -> np.ndarray:
+            chosen = slice(None) if wanted is None else wanted[slots]
+            return words.text_of[firsts[chosen]] * self.size + slots[chosen]
+
+        found = [keys_of(np.arange(len(words)), self._slots(hashes))]
         for skip in range(self.max_skip + 1):
             firsts = np.flatnonzero(words.has_room(skip + 2))
             pairs = combine(hashes[firsts] + np.uint64(skip > 0), hashes[firsts + skip + 1])
-            owners.append(words.text_of[firsts])
-            slots.append(self._slots(pairs) | (1 << self.bits))
-        owners, slots = np.concatenate(owners), np.concatenate(slots)
-        chosen = slice(None) if wanted is None else wanted[slots]
-        keys = np.sort(owners[chosen] * self.size + slots[chosen])
+            found.append(keys_of(firsts, self._slots(pairs) | (1 << self.bits)))
+        keys = np.sort(np.concatenate(found))
         return np.divmod(keys[np.diff(keys, prepend=-1) > 0], self.size)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
@@ -175,15 +178,15 @@ def _dealt(sample: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def _learn(training: Training, shard: pa.Table) -> Columns:
-    shard, features, examples = shard.sort_by(DOC_ID), training.features, []
-    for (texts,) in text_chunks(shard[TEXT].combine_chunks()):
+    features, examples = training.features, []
+    for (texts,) in itertools.chain.from_iterable(map(text_chunks, shard[TEXT].chunks)):
         owners, slots = features.present(texts)
         examples += np.split(slots.astype(np.int32), np.searchsorted(owners, np.arange(1, len(texts))))
     labels = shard[TOXIC].to_pylist()
 
     learner, random = FtrlLearner(features.size, training.ftrl), np.random.default_rng(shard["shard"][0].as_py())
     for _ in range(training.epochs):
-        for number in random.permutation(len(examples)):
+        for number in random.permutation(pc.sort_indices(shard[DOC_ID]).to_numpy()):
             slots, is_toxic = examples[number], labels[number]
             if is_toxic:
                 slots = slots[random.random(len(slots)) >= training.dropout]

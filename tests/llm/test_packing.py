@@ -56,7 +56,7 @@ def test_pieces_match_the_tokenizer_and_leave_no_sequence_to_spare(spark, corpus
 def test_the_word_cache_is_used_only_where_it_changes_nothing(file, goes_by_word):
     draw, parts = random.Random(4), [*"aJΣİ's1.<\u030c\u00a0\u2028\x1c\x85\t\n\v\f\r   ", "<|endoftext|>", "'ll"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(15))) for _ in range(2000)]
-    encoder = Encoder(file.read_text(), max_cached_words=50)
+    encoder = Encoder(file.read_text(), cache_bytes=2000)
     encoded = [encoder.encode(pa.array(some)) for some in itertools.batched(texts, 7)]
     assert encoder.goes_by_word == goes_by_word
     assert [ids[a:b].tolist() for ids, ends in encoded for a, b in itertools.pairwise(ends)] == plain_ids(texts, file)

@@ -21,7 +21,7 @@ TEXTS = st.lists(st.text("aB1é語 \t\n.-\x00", max_size=12), max_size=6)
 
 def listed(words):
     distinct, numbers = words.vocabulary
-    flat = [distinct[number][:-1] for number in numbers]
+    flat = [distinct[number].as_py()[:-1] for number in numbers]
     return [flat[start:end] for start, end in itertools.pairwise(words.firsts)]
 
 
