@@ -129,7 +129,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     """
     features = training.features
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        shards = _dealt(scratch.table(_sample(docs, labels, training.max_per_class)), training.shard_bytes)
+        shards = _dealt(_sample(docs, labels, training.max_per_class, scratch), training.shard_bytes)
         learned = map_groups(shards, "shard", functools.partial(_learn, training), "slot long, weight double")
         ordered_sum = F.aggregate(F.sort_array(F.collect_list("weight")), F.lit(0.0), lambda total, term: total + term)
         totals = learned.groupBy("slot").agg(ordered_sum, F.count("*")).toArrow().sort_by("slot")
@@ -156,16 +156,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
+def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int, scratch: Scratch) -> DataFrame:
     """The (doc_id, toxic, text) of the labelled documents whose ids hash lowest in their class."""
     known = labels.groupBy(DOC_ID).agg(F.max(F.col(TOXIC).cast("boolean")).alias(TOXIC))
-    known = known.join(docs.select(DOC_ID).distinct(), DOC_ID)
-    toxic, harmless = (
-        known.where(F.col(TOXIC) == label).orderBy(F.xxhash64(DOC_ID), DOC_ID).limit(max_per_class)
-        for label in (True, False)
-    )
-    chosen = docs.select(DOC_ID, TEXT).join(F.broadcast(toxic.union(harmless)), DOC_ID)
-    return chosen.groupBy(DOC_ID, TOXIC).agg(F.max(whole_text()).alias(TEXT))
+    known = scratch.table(known.join(docs.select(DOC_ID).distinct(), DOC_ID))
+    counts = dict(known.groupBy(TOXIC).count().collect())
+
+    def lowest(label: bool) -> DataFrame:
+        """The top rows of all tasks meet in one, so only ids in an ample share of the hash range may compete."""
+        share = (2 * max_per_class + 100) / counts.get(label, 1)
+        competing = known.where((F.col(TOXIC) == label) & (F.xxhash64(DOC_ID) / 2.0**64 + 0.5 <= share))
+        return competing.orderBy(F.xxhash64(DOC_ID), DOC_ID).limit(max_per_class)
+
+    chosen = docs.select(DOC_ID, TEXT).join(F.broadcast(lowest(True).union(lowest(False))), DOC_ID)
+    return scratch.table(chosen.groupBy(DOC_ID, TOXIC).agg(F.max(whole_text()).alias(TEXT)))
 
 
 def _dealt(sample: DataFrame, shard_bytes: int) -> DataFrame:
