@@ -129,14 +129,14 @@ def _page_record(page: _Page, date: str) -> records.Record:
     headers = records.http_headers(len(page.payload))
     if not page.original_id:
         return records.Record(fields, headers + page.payload)
-    reference = {
+    revisit_fields = {
         "WARC-Profile": records.REVISIT_PROFILE,
         "WARC-Refers-To": _urn(page.original_id),
         "WARC-Refers-To-Target-URI": _target_uri(page.original_url),
         "WARC-Refers-To-Date": date,
         records.REFERS_TO_PAGE_ID_FIELD: page.original_page_id,
     }
-    return records.Record(fields | reference, headers)
+    return records.Record(fields | revisit_fields, headers)
 
 
 def _urn(hex_digits: str) -> str:
