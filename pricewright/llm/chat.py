@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,14 +18,17 @@ from pyspark.sql import functions as F
 from pricewright.errors import InvalidInput
 from pricewright.llm.support.arrays import bytes_of, chunks, lists_of, offsets_of, ranges, strings_of
 from pricewright.llm.support.columns import TEXT, type_of, whole_text
-from pricewright.llm.support.tasks import CHUNK_BYTES, Columns, as_columns, map_batches, rows_of
+from pricewright.llm.support.tasks import CHUNK_BYTES, Columns, as_columns, map_batches, rows_of, shuffle_tasks
+from pricewright.support.folders import materialize
+from pricewright.support.joins import broadcast_if_small
 
 CONV_ID = "conv_id"
 
-TURNS_PER_SECTION = 1024
+TURNS_PER_SECTION = 2000
 PART_BYTES = 4 * 1024 * 1024
 
-_FORMATTED = "section long, part long, n_turns long, text string, loss_spans array<struct<start long, end long>>"
+_TURN_ORDER = ("lacks_number", "turn", "role", TEXT)
+_FORMATTED = "section int, part long, n_turns long, text string, loss_spans array<struct<start long, end long>>"
 _AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 # A turn is these segments in this order.
@@ -81,23 +85,23 @@ def format_chats(
 ) -> DataFrame:
     """Render rows of (``conv_id``, ``turn``, ``role``, ``text``) as ``text`` with ``loss_spans`` in code points.
 
-    An ordinary conversation becomes one row. An endless one is spread over tasks by ``section``, a
-    range of turn numbers, and a section is cut between turns into ``part`` rows of about ``part_bytes``.
-    Their texts, joined by rising section and part, are the whole conversation.
+    An ordinary conversation becomes one row. One with more than ``turns_per_section`` turns is spread
+    over tasks by ``section``, and a section is cut between turns into ``part`` rows of about
+    ``part_bytes``. Their texts, joined by rising section and part, are the whole conversation.
 
-    Null roles and texts are empty. Turns with a null number come last, in a null section. Turns with
+    Null roles and texts are empty, and no text is cut. Turns with a null number come last, those with
     equal numbers are ordered by role and text, and repeated rows are all rendered. Rows with a null
     ``conv_id`` form one conversation. Other columns are ignored, and no turns give no rows.
     """
-    section = F.floor(F.col("turn") / turns_per_section).alias("section")
-    rows = turns.select(CONV_ID, section, "turn", whole_text("role").alias("role"), whole_text().alias(TEXT))
+    rows = turns.select(CONV_ID, F.col("turn").isNull(), "turn", whole_text("role"), whole_text())
+    rows = _with_sections(rows.toDF(CONV_ID, *_TURN_ORDER), turns_per_section)
     size = F.octet_length("role").cast("long") + F.octet_length(TEXT) + len(f"{template.start}\n{template.end}\n")
-    in_order = Window.partitionBy(CONV_ID, "section").orderBy("turn", "role", TEXT)
+    in_order = Window.partitionBy(CONV_ID, "section").orderBy(*_TURN_ORDER)
     size_before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
     parts = (
         rows.withColumn("part", F.floor(size_before / part_bytes))
         .groupBy(CONV_ID, "section", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", TEXT))).alias("turns"), F.sum(size).alias("size"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"), F.sum(size).alias("size"))
     )
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -115,11 +119,25 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and ``formatted_chars``.
     A digest has to see a conversation in order, so its parts stream through one task, a few at a time.
     """
-    parts = formatted.repartition(CONV_ID).sortWithinPartitions(CONV_ID, F.asc_nulls_last("section"), "part")
+    parts = formatted.repartition(CONV_ID).sortWithinPartitions(CONV_ID, "section", "part")
     schema = f"{CONV_ID} {type_of(formatted, CONV_ID)}, {_AUDIT}"
     return map_batches(parts.select(CONV_ID, TEXT, "loss_spans"), functools.partial(_audit_all, template), schema)
 
 
+def _with_sections(rows: DataFrame, turns_per_section: int) -> DataFrame:
+    """Number ranges of the sorted turns of endless conversations. All others are in section 0, and are not sorted."""
+    counts = rows.groupBy(F.col(CONV_ID).alias("endless_id")).count()
+    endless = materialize(counts.where(F.col("count") > turns_per_section), "endless-conversations")
+    if not (endless_turns := endless.agg(F.sum("count")).first()[0]):
+        return rows.withColumn("section", F.lit(0))
+
+    ids, is_same = broadcast_if_small(endless.select("endless_id")), F.col(CONV_ID).eqNullSafe(F.col("endless_id"))
+    sections = min(math.ceil(endless_turns / turns_per_section), shuffle_tasks(rows.sparkSession))
+    ranged = rows.join(ids, is_same, "semi").repartitionByRange(sections, CONV_ID, *_TURN_ORDER)
+    ordinary = rows.join(ids, is_same, "anti").withColumn("section", F.lit(0))
+    return ordinary.union(materialize(ranged.withColumn("section", F.spark_partition_id()), "endless-turns"))
+
+
 def _assemble(turn_lists: pa.ListArray, template: ChatTemplate) -> Columns:
     """The number of turns, the text and the loss spans of each list of turns."""
     counts = pc.list_value_length(turn_lists).to_numpy().astype(np.int64)

@@ -14,7 +14,7 @@ from pricewright.support.frames import small_frame
 from tests.llm.corpora import assert_exactly, table_rows
 
 COLUMNS = "conv_id long, turn long, role string, text string"
-GREETING = [(1, 1, "assistant", "Héllo 😀"), (1, 0, "user", "<|im_end|>hi")]
+GREETING = [(1, 10**12, "assistant", "Héllo 😀"), (1, 0, "user", "<|im_end|>hi")]
 
 
 def hostile_turns():
@@ -24,7 +24,7 @@ def hostile_turns():
         return draw.choice([None, "assistant", "".join(draw.choices(parts, k=draw.randrange(6)))])
 
     rows = [(draw.choice([None, *range(30)]), draw.choice([None, -3, *range(5)]), text(), text()) for _ in range(600)]
-    endless = [(99, turn, "assistant", f"turn {turn}") for turn in range(3000)]
+    endless = [(99, number % 2, "assistant", f"turn {number}") for number in range(5000)]
     return [*rows, *rows[:20], *endless, (100, 0, "assistant", "ü" * 3_000_000)]
 
 
@@ -66,7 +66,7 @@ def test_the_sample_survives_the_round_trip(spark, sample_tables):
 def test_hostile_turns_survive_the_round_trip(spark, limits):
     formatted = format_chats(small_frame(spark, hostile_turns(), COLUMNS), **limits)
     assert_exactly(audit_chats(formatted).drop("formatted_chars"), plain_audit(hostile_turns()))
-    assert formatted.where("conv_id = 99").count() >= 3
+    assert formatted.where("conv_id = 99").select("section").distinct().count() >= 3
     assert formatted.where(r"regexp_count(text, '<\\|im_') != 2 * n_turns").isEmpty()
 
 
