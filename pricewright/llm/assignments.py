@@ -32,7 +32,7 @@ _TERM = re.compile(
       (?P<prefix>[bBfFrRuU$@]{0,2})
       (?: (?P<quotes>"{3}|'{3})(?P<block>(?s:.*?))(?P=quotes)
         | (?P<quote>["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote) )
-    | \$\{?(?P<reference>[A-Za-z_]\w*+)\}?(?![\w$])
+    | \$\{?(?P<shell_name>[A-Za-z_]\w*+)\}?(?![\w$])
     | (?P<bare>(?:(?![?&]\w++=)[^\s,;"'`<>(){}\[\]])++)(?P<call>[(\[])?
     """,
     re.VERBOSE,
@@ -100,10 +100,10 @@ def _read_value(text: str, start: int, assignment: Assignment, constants: dict[s
         elif _is_next_target(text, term):
             break
         else:
-            resume = term.end("bare" if term["bare"] else "reference") if is_first else resume
+            resume = term.end("bare" if term["bare"] else "shell_name") if is_first else resume
             if term["call"]:
                 break
-            if source := constants.get(term["reference"] or term["bare"]):
+            if source := constants.get(term["shell_name"] or term["bare"]):
                 assignment.add_source(source)
             elif term["bare"] and is_first:
                 assignment.add_literal(text, *term.span("bare"), is_quoted=False)
