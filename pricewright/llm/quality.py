@@ -71,12 +71,10 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     one, so repeated rows and null ids do not matter, and an empty table gives an empty one. An input
     column with the name of an added one is replaced.
     """
-    repeats, lines = free_name(docs, "repeats"), free_name(docs, "lines")
-    counted = F.zip_with(F.split(whole_text(), "\n"), repeats, _counted)
-    judged = _measured(docs, repeats).withColumn(
-        lines, F.transform(counted, lambda line: line.withField("rule", _failed_rule(line, rules)))
-    )
-    return with_fields(judged, _verdict(F.col(lines), rules)).drop(repeats, lines)
+    lines = free_name(docs, "lines")
+    with_text = F.zip_with(lines, F.split(whole_text(), "\n"), lambda line, text: line.withField("text", text))
+    judged = F.transform(with_text, lambda line: line.withField("rule", _failed_rule(line, rules)))
+    return with_fields(_measured(docs, lines).withColumn(lines, judged), _verdict(F.col(lines), rules)).drop(lines)
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -86,17 +84,13 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
     a run of three that occurs more than once in the text).
     """
-    repeats = free_name(docs, "repeats")
-    return _measured(docs, repeats).drop(repeats)
+    lines = free_name(docs, "lines")
+    return _measured(docs, lines).drop(lines)
 
 
-def _measured(docs: DataFrame, repeats: str) -> DataFrame:
+def _measured(docs: DataFrame, lines: str) -> DataFrame:
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    return annotate(docs, _measure, f"{counts}, {repeats} array<boolean>", whole_text())
-
-
-def _counted(line: Column, is_repeat: Column) -> Column:
-    return F.struct(line.alias("text"), is_repeat.alias("is_repeat"), _count(line, _WORD).alias("words"))
+    return annotate(docs, _measure, f"{counts}, {lines} array<struct<words int, is_repeat boolean>>", whole_text())
 
 
 def _failed_rule(line: Column, rules: QualityRules) -> Column:
@@ -150,13 +144,14 @@ def _measure(texts: pa.Array) -> Columns:
     lines = pc.split_pattern(texts, "\n")
     line_offsets = lines.offsets.to_numpy()
     is_repeat = _repeated_lines(lines)
+    line_facts = pa.StructArray.from_arrays([Words(lines.flatten()).counts, is_repeat], ["words", "is_repeat"])
     return (
         words.counts,
         word_chars,
         _marks_per_text(_SYMBOLS[data], offsets),
         _marks_per_text(is_repeat, line_offsets),
         _marks_per_text(_repeated_words(words), words.firsts),
-        lists_of(is_repeat, line_offsets),
+        lists_of(line_facts, line_offsets),
     )
 
 
