@@ -194,3 +194,14 @@ FORMATS = (
 )
 
 KINDS = tuple(dict.fromkeys(each.kind for each in FORMATS))
+
+# Every format holds a match of this pattern, which Arrow can look for far faster. None spans lines.
+TELLTALE = "|".join(
+    [
+        "@",
+        r"[A-Z]{2}\d\d",
+        r"(?:\d[ .()/-]{0,2}){6}",
+        r"\d(?:\.\d+){3}",
+        *(rf"{name[:3]}[a-z]* (?:\d+,? )?\d{{4}}" for name in MONTHS),
+    ]
+)

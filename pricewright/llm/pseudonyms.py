@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from pricewright.errors import InvalidInput
 from pricewright.llm.feistel import KeyedPermutation
-from pricewright.llm.identifiers import FORMATS, KINDS
+from pricewright.llm.identifiers import FORMATS, KINDS, TELLTALE
 from pricewright.llm.support.columns import TEXT, free_name, whole_text
 from pricewright.llm.support.tasks import Columns, annotate
 
-# No identifier spans lines, and each has one of these characters.
-_TELLTALE = "[0-9@]"
-
 
 def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) -> DataFrame:
     """Replace the valid identifiers in each whole ``text``, and add or replace ``pseudonyms``: the kind of each.
@@ -92,7 +89,7 @@ def _rewritten(docs: DataFrame, rewriter: Rewriter) -> DataFrame:
     def rewrite_texts(texts: pa.Array) -> Columns:
         lines = pc.split_pattern(texts, "\n")
         flat = lines.flatten()
-        is_suspect = pc.match_substring_regex(flat, _TELLTALE)
+        is_suspect = pc.match_substring_regex(flat, TELLTALE)
         owners = pc.list_parent_indices(lines).filter(is_suspect).to_pylist()
         rewritten, kinds = [], [[] for _ in range(len(texts))]
         for owner, line in zip(owners, flat.filter(is_suspect).to_pylist(), strict=True):

@@ -109,6 +109,12 @@ def test_identifiers_in_a_row_are_told_apart():
     assert pseudonym(" ".join(IDENTIFIERS)) == " ".join(map(pseudonym, IDENTIFIERS))
 
 
+def test_the_quick_look_at_lines_lets_every_format_through(spark):
+    values = [*IDENTIFIERS, "1.2.3.4", "1/2/1990", "1990-1-2", "5 May 1990", "August 15, 1990", "+33 (1) 2.3-4 5 6 7"]
+    rewritten = [text for (text,) in rows_of(pseudonymize(documents(spark, values), KEY).select("text"))]
+    assert rewritten == list(map(pseudonym, values)) and not set(rewritten) & set(values)
+
+
 def test_values_are_linked_across_tasks_and_only_chosen_kinds_change(spark):
     docs = documents(spark, ["a\n192.0.2.17\n", "192.0.2.17 on 2000-02-29", None]).repartition(3)
     new = pseudonym("192.0.2.17")
