@@ -41,7 +41,7 @@ class FuzzyKeys:
     """Keys of which any two fingerprints within ``max_distance`` bits share at least one.
 
     For up to two bits, a fingerprint has some 85 keys of 45 bits or more, and two unrelated ones meet
-    about once in twenty billion pairs.
+    about once in five billion pairs.
     """
 
     def __init__(self, max_distance: int) -> None:
