@@ -69,7 +69,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     is_first = F.col("key") == F.col("first")
     chosen = _grouped(docs, shingle_words, max_distance).where(is_first).select("key").distinct()
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
+    # With keys of the very same type, nullability included, the join reuses the window's shuffle of the texts.
+    key = document_key().cast(chosen.schema["key"].dataType)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
     among_equals = Window.partitionBy("key").orderBy(F.col("document").dropFields(TEXT).cast("string"))
     once = keyed.withColumn("rank", F.row_number().over(among_equals)).where(F.col("rank") == 1)
     return once.join(chosen, "key").select("document.*")
