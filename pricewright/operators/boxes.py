@@ -1,9 +1,19 @@
-"""A k-d tree over points in memory, which cuts space into boxes for tasks and again within each task."""
+"""A k-d tree, which cuts space into cells for tasks, and the search for nearest points within one task."""
 
 from __future__ import annotations
 
 import numpy as np
 
+# Distances that agree to so many decimals are a tie, which the lower id wins.
+DECIMALS = 6
+TIE_MARGIN = 2 * 10**-DECIMALS
+
+_BOX_POINTS = 64
+_TARGETS_AT_ONCE = 256
+
+# Pairs of a target and a point, as their rows and their distance.
+type Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Boxes:
     """Boxes that tile all space, each with about ``size`` of the points and, if possible, at least ``least``."""
@@ -41,6 +51,44 @@ class Boxes:
         return np.concatenate(found, axis=1)
 
 
+class NearestPoints:
+    """Finds the ``count`` nearest of some points. A target's own box says how far to look in the others."""
+
+    def __init__(self, points: np.ndarray, ids: np.ndarray, count: int) -> None:
+        self._points, self._ids, self._count = points, ids, count
+        self._boxes = Boxes(points, _BOX_POINTS, count)
+        self._homes = self._boxes.home(points)
+        self._by_box = np.argsort(self._homes)
+
+    def search(self, targets: np.ndarray, reaches: np.ndarray) -> Pairs:
+        """Each target's nearest points within its reach."""
+        reaches, found = reaches.copy(), []
+        for some in np.array_split(np.arange(len(targets)), len(targets) // _TARGETS_AT_ONCE + 1):
+            rows, _, distances = self._nearest_in(targets, reaches, some, self._boxes.home(targets[some]))
+            is_last = _places(rows) == self._count - 1
+            reaches[rows[is_last]] = distances[is_last] + TIE_MARGIN
+            rows, boxes = self._boxes.within(targets[some], reaches[some])
+            found.append(self._nearest_in(targets, reaches, some[rows], boxes))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _nearest_in(self, targets: np.ndarray, reaches: np.ndarray, rows: np.ndarray, boxes: np.ndarray) -> Pairs:
+        starts, ends = (np.searchsorted(self._homes, boxes, side, self._by_box) for side in ("left", "right"))
+        sizes = ends - starts
+        rows = np.repeat(rows, sizes)
+        others = self._by_box[np.repeat(ends - sizes.cumsum(), sizes) + np.arange(len(rows))]
+        distances = np.linalg.norm(targets[rows] - self._points[others], axis=1)
+
+        near = np.flatnonzero(distances <= reaches[rows])
+        order = near[np.lexsort((self._ids[others[near]], distances[near].round(DECIMALS), rows[near]))]
+        best = order[_places(rows[order]) < self._count]
+        return rows[best], others[best], distances[best]
+
+
+def _places(ordered: np.ndarray) -> np.ndarray:
+    """How many equal values come before each of some sorted ones."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+
+
 def _split(points: np.ndarray, least: int) -> tuple[int, float]:
     """An axis, the widest that will do, and a cut near its median that leaves ``least`` on both sides; else -1."""
     for axis in np.argsort(-points.var(axis=0)):

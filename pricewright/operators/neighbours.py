@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricewright.operators.boxes import Boxes
+from pricewright.operators.boxes import DECIMALS, TIE_MARGIN, Boxes, NearestPoints
 from pricewright.operators.features import fit_preparation
 from pricewright.schema import RecordSchema
 from pricewright.support.folders import Scratch, materialize
@@ -25,20 +25,16 @@ from pricewright.support.frames import small_frame
 from pricewright.support.joins import join_lookup
 from pricewright.support.shipping import ship_package
 
-# Distances that agree to so many decimals are a tie, which the lower id wins.
-DECIMALS = 6
-_TIE_MARGIN = 2 * 10**-DECIMALS
-
+# About how many candidates one task holds.
 CELL_ROWS = 30_000
 
 # The sample that the cells are drawn from affects only how evenly work is spread.
 _SAMPLE_PER_CELL, _MAX_CELLS = 64, 20_000
-_BOX_ROWS, _TARGETS_AT_ONCE = 64, 256
+
 _LONG, _DOUBLE = pa.int64(), pa.float64()
 _FOUND = pa.schema(
     {"point": pa.list_(_DOUBLE), "count": _LONG, "rounded": _DOUBLE, "id": _LONG, "label": _DOUBLE, "distance": _DOUBLE}
 )
-_RESULT = "place int, comparable_id long, comparable_label double, distance double"
 
 
 def nearest_rows(
@@ -47,11 +43,12 @@ def nearest_rows(
     """Each target's id with the ``place``, id, label and ``distance`` of its ``count`` nearest candidates, however far.
 
     Candidates need finite features. Distance is Euclidean in the candidates' standard deviations,
-    and a target's gaps take their means.
+    and a target's gaps take their means. Of distances that agree to six decimals, the lower id comes first.
     """
     spark = targets.sparkSession
     if candidates.isEmpty():
-        return small_frame(spark, [], f"`{row_id}` long, {_RESULT}")
+        columns = f"`{row_id}` long, place int, comparable_id long, comparable_label double, distance double"
+        return small_frame(spark, [], columns)
     ship_package(spark)
     preparation, point = fit_preparation(candidates, schema.features), F.array(*schema.features).alias("point")
     targets = preparation.standardize(targets, suffix="").select(row_id, point)
@@ -67,8 +64,8 @@ def nearest_rows(
         in_order = F.sort_array(F.collect_list(F.struct("rounded", "id", "label", "distance")))
         nearest = materialize(found.groupBy("point", "count").agg(F.slice(in_order, 1, count).alias("all")), "nearest")
     listed = join_lookup(targets, nearest, "point", "count").select(row_id, F.posexplode("all"))
-    names = [column.split()[0] for column in _RESULT.split(",")]
-    return listed.select(row_id, F.col("pos") + 1, "col.id", "col.label", "col.distance").toDF(row_id, *names)
+    comparable = (F.col("col")[name].alias(f"comparable_{name}") for name in ("id", "label"))
+    return listed.select(row_id, (F.col("pos") + 1).alias("place"), *comparable, "col.distance")
 
 
 def _search_cells(targets: DataFrame, candidates: DataFrame, count: int, cell_rows: int, scratch: Scratch) -> DataFrame:
@@ -97,36 +94,14 @@ def _search_cells(targets: DataFrame, candidates: DataFrame, count: int, cell_ro
         return left.cogroup(right).applyInArrow(search_cell, from_arrow_schema(_FOUND))
 
     first = scratch.table(search(targets, at_home))
-    reaches = first.groupBy("point", "count").agg((F.max("distance") + _TIE_MARGIN).alias("reach"))
+    reaches = first.groupBy("point", "count").agg((F.max("distance") + TIE_MARGIN).alias("reach"))
     return first.union(search(reaches, abroad))
 
 
 def _search_cell(count: int, width: int, targets: pa.Table, candidates: pa.Table) -> pa.Table:
-    """The same two steps within a task, over small boxes."""
-    sought, points, ids = _points(targets, width), _points(candidates, width), candidates["id"].to_numpy()
-    boxes = Boxes(points if len(sought) else points[:0], _BOX_ROWS, count)
-    homes = boxes.home(points)
-    by_box = np.argsort(homes)
-
-    def nearest_in(rows: np.ndarray, searched: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        starts, ends = (np.searchsorted(homes, searched, side, by_box) for side in ("left", "right"))
-        sizes = ends - starts
-        rows, others = np.repeat(rows, sizes), by_box[np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())]
-        distances = np.linalg.norm(sought[rows] - points[others], axis=1)
-        near = np.flatnonzero(distances <= reaches[rows])
-        order = near[np.lexsort((ids[others[near]], distances[near].round(DECIMALS), rows[near]))]
-        best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
-        return rows[best], others[best], distances[best]
-
-    reaches = targets["reach"].to_numpy().copy() if "reach" in targets.schema.names else np.full(len(sought), np.inf)
-    found = []
-    for some in np.array_split(np.arange(len(sought)), len(sought) // _TARGETS_AT_ONCE + 1):
-        rows, _, distances = nearest_in(some, boxes.home(sought[some]))
-        is_last_place = np.arange(len(rows)) - np.searchsorted(rows, rows) == count - 1
-        reaches[rows[is_last_place]] = distances[is_last_place] + _TIE_MARGIN
-        rows, reached = boxes.within(sought[some], reaches[some])
-        found.append(nearest_in(some[rows], reached))
-    rows, others, distances = map(np.concatenate, zip(*found))
+    sought, points = _points(targets, width), _points(candidates if len(targets) else candidates[:0], width)
+    reaches = targets["reach"].to_numpy() if "reach" in targets.schema.names else np.full(len(sought), np.inf)
+    rows, others, distances = NearestPoints(points, candidates["id"].to_numpy(), count).search(sought, reaches)
     asked, chosen = targets.take(rows), candidates.take(others)
     columns = [asked["point"], asked["count"], distances.round(DECIMALS), chosen["id"], chosen["label"], distances]
     return pa.table(columns, _FOUND.names).cast(_FOUND)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over a feed of lines.
 
 Each ``start_`` function takes a stream from ``sources.streams`` and a ``StreamRun``, and returns the running
-query. All of them resume from their checkpoint, and a batch that is run again changes no output.
+query; jobs whose results are read back are classes with a ``start`` method. All of them resume from their
+checkpoint, and a batch that is run again changes no output.
 """

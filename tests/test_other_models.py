@@ -128,3 +128,10 @@ def test_the_forest_beats_the_line_on_held_out_offers(spark, tables):
 def test_the_forest_keeps_up_with_the_line_where_the_line_is_right(spark):
     forest = fit_forest(flats(spark, STRAIGHT * 5), FLAT)
     assert predictions(forest.predict(flats(spark, [(100, 700.0, 0.0)] * 2))) == pytest.approx([400, 400])
+
+
+def test_the_error_limit_keeps_a_mistyped_label_from_ruling_its_leaf(spark):
+    train = flats(spark, [(3, 60.0, 1e6), *random_flats(400, gaps=0)])
+    forests = (fit_forest(train, FLAT, min_leaf_rows=5, error_limit=limit) for limit in (3.0, None))
+    clipped, unclipped = (predictions(forest.predict(train))[0] for forest in forests)
+    assert clipped < unclipped / 2
