@@ -35,7 +35,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     The result has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``token_ids`` (little-endian unsigned 32-bit numbers). A null or empty text is one piece with
     ``end_id`` alone. Every row is tokenized, whatever its id, and other columns are ignored. The
-    tokenizer file is read here and sent to the executors.
+    tokenizer file is read here and sent to the executors. Where a text spells one of its special
+    tokens, it gets that token's id, as it does from the tokenizer itself.
     """
     if capacity < 1:
         raise InvalidInput("a sequence needs room for at least one token")
