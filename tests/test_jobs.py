@@ -13,6 +13,7 @@ from pricewright.models.training import train_and_evaluate
 from pricewright.operators.splitting import Split
 from pricewright.sources.model_table import load_models, model_row, newest_model, save_model
 from pricewright.sources.tables import read_table
+from pricewright.streaming.latest import latest_offers
 from tests.fixtures import FLAT, NOON, design, flats, message, random_flats, rent_model, solve
 from tests.helpers import assert_same_rows
 
@@ -116,14 +117,16 @@ def test_the_steps_work_as_separate_commands(spark, cli, tmp_path):
         ("monitor metrics", "out", 1),
         ("monitor hourly", "out", 1),
         ("monitor shift", "out", 8),
-        ("merge", "out/snapshots", 1),
+        ("merge", "out", 1),
     ],
 )
 def test_each_job_that_applies_a_model_to_the_feed_has_a_command(spark, cli, feed, command, result, n_rows):
     save_model(spark, rent_model(), feed.path("models"))
     feed.send(message(1, "A,1,1,1"), message(1, "A,1,1,1"), message(2, "junk"))
     cli(f"{command} --models @models --source parquet --lines @inbox --output @out --checkpoint @at --drain", *RECORD)
-    assert spark.read.parquet(feed.path(result)).count() == n_rows
+    path = feed.path(result)
+    written = latest_offers(spark, path, FLAT).read() if command == "merge" else spark.read.parquet(path)
+    assert written.count() == n_rows
 
 
 def test_archived_text_lines_can_be_learned_from_later(spark, cli, tmp_path):
