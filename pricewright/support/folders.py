@@ -83,17 +83,13 @@ class OwnFolder(Folder):
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path that every executor can reach, below the folder named in ``spark.checkpoint.dir``.
+    """A new path that every executor can reach, for the output of a job that was given no folder. It is kept."""
+    return f"{_application_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
-    Only a session that runs on one machine may leave that setting out. What is written to the path
-    is removed when the application ends.
-    """
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_single_machine(spark):
-            raise InvalidInput(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = Path(_single_machine_root().name).as_uri()
-    own = f"{root.rstrip('/')}/pricewright-{spark.sparkContext.applicationId}-{_RUN_ID}"
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path that every executor can reach, for intermediate data. It is removed when the application ends."""
+    own = f"{_application_root(spark)}/scratch-{_RUN_ID}"
     with _CLAIM_LOCK:
         if not Folder(spark, own).exists():
             OwnFolder(spark, own).remove_at_exit()
@@ -102,14 +98,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and keep them until the application ends. For rows that a returned DataFrame still reads."""
-    return _written(rows, work_folder(rows.sparkSession, purpose))
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 class Scratch:
-    """A new work folder for intermediate tables, which outlive any executor but not the ``with`` block."""
+    """A new folder for intermediate tables, which outlive any executor but not the ``with`` block."""
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._folder = OwnFolder(spark, work_folder(spark, purpose))
+        self._folder = OwnFolder(spark, scratch_folder(spark, purpose))
 
     def __enter__(self) -> Self:
         return self
@@ -129,6 +125,17 @@ def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _application_root(spark: SparkSession) -> str:
+    """A path below the folder named in ``spark.checkpoint.dir``, which only a single machine may do without."""
+    context = spark.sparkContext
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not is_single_machine(spark):
+            raise InvalidInput(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        root = Path(_single_machine_root().name).as_uri()
+    return f"{root.rstrip('/')}/pricewright-{context.applicationId}"
+
+
 @functools.cache
 def _single_machine_root() -> tempfile.TemporaryDirectory:
     """A folder of this process's own, removed when the process ends."""

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from pricewright.support.folders import Folder, work_folder
+from pricewright.support.folders import Folder, scratch_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -24,6 +24,6 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, work_folder(spark, "code"))
+    folder = Folder(spark, scratch_folder(spark, "code"))
     spark.sparkContext.addPyFile(folder.add_file(f"{Path(folder.path).name}.zip", content.getvalue()))
     _supplied.add(spark.sparkContext)
