@@ -87,8 +87,16 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def as_columns(rows: Iterable[Sequence]) -> Iterator[Columns]:
-    """The reverse of ``rows_of``."""
-    return (list(zip(*some, strict=True)) for some in itertools.batched(rows, _ROWS_AT_ONCE))
+    """The reverse of ``rows_of``, in runs of rows with a bounded amount of text."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += sum(len(value) for value in row if isinstance(value, str | bytes))
+        if len(some) == _ROWS_AT_ONCE or size >= CHUNK_BYTES:
+            yield list(zip(*some, strict=True))
+            some, size = [], 0
+    if some:
+        yield list(zip(*some, strict=True))
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -63,17 +63,18 @@ class Archive:
 def _read_pages(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     files = ArchiveFiles(uri)
 
-    @functools.lru_cache(maxsize=32)
     def record_at(file: str, offset: int, length: int) -> Record:
         return Record.parse(decompress(files.read(file, offset, length)))
 
+    original_at = functools.lru_cache(maxsize=8)(record_at)
+
     def page(url: str, file: str, offset: int, length: int, *payload_place: object) -> tuple:
         record = record_at(file, offset, length)
         kind = record.fields["WARC-Type"]
         described = record.number(PAGE_ID_FIELD), url, kind, record.number(REFERS_TO_PAGE_ID_FIELD)
         if kind == "revisit" and None in payload_place:
             return *described, None, None
-        payload = (record_at(*payload_place) if kind == "revisit" else record).payload
+        payload = (original_at(*payload_place) if kind == "revisit" else record).payload
         digest, stated = payload_digest(payload), record.fields.get("WARC-Payload-Digest", "")
         if stated.startswith("sha1:") and stated != f"sha1:{digest}":
             raise InvalidInput(f"the payload of the record at {offset} in {file} does not match its digest")

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from pricewright.llm.support.arrays import chunks
 from pricewright.llm.support.components import LINKS, connected_components
+from pricewright.llm.support.tasks import CHUNK_BYTES, as_columns
 from pricewright.llm.support.words import LOWER_ALPHANUMERIC, Words, window_hashes
 from pricewright.support.folders import Scratch
 from pricewright.support.frames import small_frame
@@ -55,6 +56,11 @@ def test_chunks_fit_the_budget_unless_one_item_does_not():
     assert list(chunks(np.array([4, 6, 0, 25, 1]), 10)) == [slice(0, 3), slice(3, 4), slice(4, 5)]
 
 
+def test_long_values_leave_a_task_a_few_at_a_time():
+    rows = [(number, bytes(CHUNK_BYTES // 2)) for number in range(5)]
+    assert [numbers for numbers, _ in as_columns(rows)] == [(0, 1), (2, 3), (4,)]
+
+
 def test_components_of_long_chains_and_hubs_in_many_partitions(spark):
     nodes = random.Random(1).sample(range(-(2**62), 2**62 - 1), 900)
     chain, hub, pair = nodes[:600], nodes[600:898], nodes[898:]
