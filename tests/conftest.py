@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pricewright.session import build_session, session_settings
+from pricewright.support.joins import broadcast_if_small, join_lookup
 from tests.awkward_tables import write_awkward_tables
 from tests.fixtures import Feed
 
@@ -55,6 +56,15 @@ def one_file_per_batch(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("pricewright.sources.streams.BATCH_BYTES_PER_CORE", 1)
 
 
+@pytest.fixture
+def tiny_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make joins take the paths that they take on large data."""
+    for join in (broadcast_if_small, join_lookup):
+        monkeypatch.setattr(join, "__defaults__", (400,))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def feed(spark: SparkSession, tmp_path: Path) -> Iterator[Feed]:
     yield Feed(spark, tmp_path)

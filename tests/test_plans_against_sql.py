@@ -104,9 +104,14 @@ def test_query_matches_its_statement(spark, tables, query):
     ],
     ids=lambda query: query.__name__,
 )
-def test_a_stream_gives_the_same_result_when_each_shuffled_file_is_a_batch(spark, awkward_tables, monkeypatch, query):
-    monkeypatch.setattr("pricewright.sources.streams.BATCH_BYTES_PER_CORE", 1)
+@pytest.mark.usefixtures("one_file_per_batch")
+def test_a_stream_gives_the_same_result_when_each_shuffled_file_is_a_batch(spark, awkward_tables, query):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     commits_before = len(list(shared.glob("**/commits/2")))
     assert_matches_sql(query(spark, awkward_tables), awkward_tables, STATEMENTS[query])
     assert len(list(shared.glob("**/commits/2"))) == commits_before + 1
+
+
+@pytest.mark.parametrize("query", [scoring.comparable_offers, profiling.feed_outages], ids=lambda query: query.__name__)
+def test_a_query_gives_the_same_result_when_its_lookups_are_shuffled(spark, awkward_tables, tiny_broadcasts, query):
+    assert_matches_sql(query(spark, awkward_tables), awkward_tables, STATEMENTS[query])
