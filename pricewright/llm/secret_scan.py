@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter
@@ -26,7 +27,7 @@ SHAPES = {
 LITERAL = "literal"
 KINDS = (*SHAPES, LITERAL)
 
-# How surely a word, or two words in a row, make a name that of a secret.
+# How surely a word, or two words in a row, make a name that of a secret. Those below 1 have other meanings too.
 SENSITIVE_WORDS = {
     "password": 1.0,
     "passwd": 1.0,
@@ -34,6 +35,7 @@ SENSITIVE_WORDS = {
     "secret": 1.0,
     "accesskey": 1.0,
     "apikey": 1.0,
+    "authkey": 1.0,
     "encryptionkey": 1.0,
     "privatekey": 1.0,
     "signingkey": 1.0,
@@ -62,6 +64,7 @@ _STAND_IN = re.compile(
     re.IGNORECASE,
 )
 _PLAIN_WORDS = re.compile(r"[^\W\d]++(?:[.-][^\W\d]++)*+\W*")
+_CERTAIN_WORDS = tuple(word for word, weight in SENSITIVE_WORDS.items() if weight == 1)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PATTERNS = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in SHAPES.items()}
 _TELLTALE = "|".join([*(pattern for pattern, _ in SHAPES.values()), f"(?i:key|{'|'.join(SENSITIVE_WORDS)})"])
@@ -117,13 +120,16 @@ def scan(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
 
 
 def name_sensitivity(name: str) -> float:
-    """From 0 to 1: how surely a name in any letter case style is meant to hold a secret."""
+    """From 0 to 1: how surely a name in any letter case style is meant to hold a secret.
+
+    A word with other meanings counts only at the end: ``github_token`` is a token, ``token_colour`` a colour.
+    """
     words = [word.lower() for word in _NAME_WORD.findall(name)]
     if not words or words[-1] in DESCRIBING_WORDS:
         return 0.0
-    joined = map(str.__add__, words, words[1:])
-    endings = (known for known, weight in SENSITIVE_WORDS.items() if weight == 1 and words[-1].endswith(known))
-    return max(SENSITIVE_WORDS.get(word, 0.0) for word in (*words, *joined, *endings))
+    if any(word.endswith(_CERTAIN_WORDS) for word in (*words, *map("".join, itertools.pairwise(words)))):
+        return 1.0
+    return SENSITIVE_WORDS.get(words[-1], 0.0)
 
 
 def _plausibility(assignment: Assignment) -> float:

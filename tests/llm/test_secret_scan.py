@@ -48,6 +48,7 @@ def test_shapes_match_plain_python_and_stay_among_the_spans(spark, corpus):
         "é😀 db_pass = '{}'",
         'self.clientSecret: str = "{}"  # old',
         'const PRIVATE_KEY: &str = r"{}";',
+        "DB_PASSWORD_PROD = '{}'",
         "dbPwd := `{}`",
         '{{"user": "jo", "auth.credentials": "{}"}}',
         "$config['dbpassword'] = '{}';",
@@ -92,6 +93,7 @@ def test_constants_are_followed_to_a_sensitive_name(source, expected):
     "source",
     [
         'colour = "k9!Zq#4wLm"',
+        'TokenLexer = "k9!Zq#4wLm"',
         'bypass = "k9!Zq#4wLm"',
         'pwd_file = "/etc/app/k9Zq4wLm"',
         'if pwd == "k9!Zq#4wLm": pass',
