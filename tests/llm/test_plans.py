@@ -1,4 +1,4 @@
-"""How often the operators read, shuffle and send texts to Python."""
+"""How often the operators read, shuffle and send texts to Python, and the plans that only large data gets."""
 
 import re
 
@@ -6,7 +6,8 @@ import pytest
 
 from pricewright.llm import queries, stages
 from pricewright.session import session_settings
-from tests.helpers import plan
+from tests.helpers import plan, rows_of
+from tests.llm.corpora import assert_exactly
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*public key")
 
@@ -49,3 +50,10 @@ def test_dropping_near_duplicates_shuffles_texts_once_and_keys_once(spark, sampl
 
 def test_extending_and_cutting_passages_share_one_shuffle_of_the_texts(spark, sample_tables):
     assert count(queries.repeated_passages(spark, sample_tables), r"FileScan parquet \[doc_id") == 1
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.archived_pages], ids=lambda query: query.__name__)
+def test_a_report_is_the_same_when_its_lookups_are_shuffled(spark, odd_corpus, request, query):
+    expected = rows_of(query(spark, odd_corpus))
+    request.getfixturevalue("tiny_broadcasts")
+    assert_exactly(query(spark, odd_corpus), expected)

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -61,7 +62,10 @@ def test_long_values_leave_a_task_a_few_at_a_time():
     assert [numbers for numbers, _ in as_columns(rows)] == [(0, 1), (2, 3), (4,)]
 
 
-def test_components_of_long_chains_and_hubs_in_many_partitions(spark):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_components_of_long_chains_and_hubs_in_many_partitions(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("tiny_broadcasts")
     nodes = random.Random(1).sample(range(-(2**62), 2**62 - 1), 900)
     chain, hub, pair = nodes[:600], nodes[600:898], nodes[898:]
     links = [*itertools.pairwise(chain), *((max(hub), node) for node in hub), tuple(pair), tuple(pair)]
