@@ -14,16 +14,19 @@ from dataclasses import dataclass, field
 _FOLDED_CHARS = 512
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_IS = r"""["']?[ \t]*+[:=][ \t]*+"""
 _TARGET = re.compile(
     rf"""
-      \b(?:name|key)=["'](?P<attribute>{_NAME})["']\s++value=            # <add key="a" value="b"/>
+      \b(?:[Nn]ame|[Kk]ey){_IS}["']?(?P<attribute>{_NAME})["']?          # <add key="a" value="b"/>,
+      [,\s]++["']?[Vv]alue{_IS}                                          # and such pairs in JSON or YAML
     | <(?P<element>{_NAME})>(?=[^<>]*+</)                                # <a>b</a>
     | (?:\#define|\bENV|\bARG)[ \t]++(?P<directive>{_NAME})[ \t]++(?!=)  # ENV a b
     | (?<![\w-])--(?P<flag>{_NAME})(?:=|[ ]++(?!-))                      # --a b
     | \bset_?(?P<setter>[A-Za-z]\w*+)\([ \t]*+(?=["'])(?!.{_NAME}["'],)  # setA("b")
     | \([ \t]*+["'](?P<argument>{_NAME})["'][ \t]*+,[ \t]*+              # put("a", b)
-    | (?<![\w.-])\.?(?P<variable>{_NAME})["']?\]?[ \t]*+                 # a = b, "a": b, c["a"] = b, a: str = b
-      (?::[ ](?P<type>[\w.&\[\]]++)[ ]=[ ]|:=|=>|=(?!=)|:(?!//|:))[ \t]*+
+    | \b(?:var|const)[ ](?P<declared>{_NAME})[ ]string[ ]=[ ]            # var a string = b
+    | (?<![\w.-])\.?(?P<variable>{_NAME})(?:\[\d*+\]|["']?\]?)[ \t]*+    # a = b, "a": b, c["a"] = b, a: str = b
+      (?::[ ](?P<type>[\w.&\[\]]++)[ ]=[ ]|(?P<appends>[+.]=)|(?::|\?|\|\|)=|=>|=(?!=)|:(?!//|:))[ \t]*+
     """,
     re.VERBOSE,
 )
@@ -37,7 +40,31 @@ _TERM = re.compile(
     """,
     re.VERBOSE,
 )
-_OPENING = re.compile(r"(?:\(\s*+)?")
+
+# What may stand between a target and its first term.
+_OPENING = re.compile(
+    rf"""
+    (?: (?P<bracket>\()\s*+
+      | (?:\\?\r?\n\s*+)(?=["'])(?!["']{_NAME}["'][ \t]*+[:=])           # a string on the next line, unless it is a key
+      | [\w.]++(?:[(\[]["']{_NAME}["'][)\]])?[ \t]*+                     # env("a") or "b"
+        (?:or|\|\||\?[?:])[ \t]*+(?=["'])
+      | [\w.]*(?i:env|get|fetch|property)\(["']{_NAME}["'],[ \t]*+       # getenv("a", b)
+        (?:default=)?
+    )?
+    """,
+    re.VERBOSE,
+)
+
+# Values that end by a rule of their own: the default in ${a:-b}, and a YAML block up to any block within it.
+_BLOCK_LINE = r"[^\r\n]++(?<![|>])(?<![|>][+-])"
+_DELIMITED = re.compile(
+    rf"""
+      ["']?\$\{{{_NAME}:(?![?+])[-=]?(?P<default>[^{{}}\n]*+)\}}
+    | [|>][+-]?\r?\n(?P<indent>[ ]++)(?P<lines>{_BLOCK_LINE}(?:\r?\n(?P=indent){_BLOCK_LINE})*+)
+    """,
+    re.VERBOSE,
+)
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]++(?:\\\n\s*+)?(?=["'])""")
 _JOINER_IN_BRACKETS = re.compile(r"""\s*+(?:\+\s*+|(?=["']))""")
 _ELEMENT_TEXT = re.compile(r"\s*+((?:\s*+[^<\s]++)*+)")
@@ -70,16 +97,25 @@ class Assignment:
 
 
 def find_assignments(text: str) -> Iterator[Assignment]:
-    """All assignments in order. A name stands for what was last assigned to it."""
+    """All assignments in order, then the passwords within URLs. A name stands for what was last assigned to it.
+
+    One that stands within the value of another gets a single term, so that no chain of terms is read twice.
+    """
     constants: dict[str, Assignment] = {}
-    position = 0
+    position = read_to = 0
     while target := _TARGET.search(text, position):
         assignment = Assignment(target["variable"] or target[target.lastgroup])
+        if target["appends"] and assignment.name in constants:
+            assignment.add_source(constants[assignment.name])
         if target["element"]:
             assignment.add_literal(text, *_ELEMENT_TEXT.match(text, target.end()).span(1), is_quoted=True)
             position = target.end()
+        elif delimited := _DELIMITED.match(text, target.end()):
+            assignment.add_literal(text, *delimited.span(delimited.lastgroup), is_quoted=True)
+            position = target.end()
         else:
-            position = _read_value(text, target.end(), assignment, constants)
+            position, end = _read_value(text, target.end(), assignment, constants, target.end() < read_to)
+            read_to = max(read_to, end)
         constants[assignment.name] = assignment
         yield assignment
         if target["type"]:
@@ -87,18 +123,26 @@ def find_assignments(text: str) -> Iterator[Assignment]:
             alias = Assignment(target["type"])
             alias.add_source(assignment)
             yield alias
+    for found in _URL_PASSWORD.finditer(text):
+        assignment = Assignment("password")
+        assignment.add_literal(text, *found.span(1), is_quoted=True)
+        yield assignment
 
 
-def _read_value(text: str, start: int, assignment: Assignment, constants: dict[str, Assignment]) -> int:
-    """Read concatenated terms into the assignment, and return where the search for targets goes on."""
-    position = _OPENING.match(text, start).end()
-    joiner = _JOINER_IN_BRACKETS if position > start else _JOINER
-    resume, is_first = start, True
+def _read_value(
+    text: str, start: int, assignment: Assignment, constants: dict[str, Assignment], is_nested: bool
+) -> tuple[int, int]:
+    """Read concatenated terms into the assignment. Return where the search goes on, and where a chain of them ends."""
+    opening = _OPENING.match(text, start)
+    joiner = _JOINER_IN_BRACKETS if opening["bracket"] else _JOINER
+    position, resume, end, is_first = opening.end(), start, start, True
     while term := _TERM.match(text, position):
-        if term["prefix"] is not None:
-            _read_string(text, term, assignment, constants)
-        elif _is_next_target(text, term):
+        is_string = term["prefix"] is not None
+        if not is_string and _is_next_target(text, term):
             break
+        end = start if is_first else term.end()
+        if is_string:
+            _read_string(text, term, assignment, constants)
         else:
             resume = term.end("bare" if term["bare"] else "shell_name") if is_first else resume
             if term["call"]:
@@ -107,10 +151,10 @@ def _read_value(text: str, start: int, assignment: Assignment, constants: dict[s
                 assignment.add_source(source)
             elif term["bare"] and is_first:
                 assignment.add_literal(text, *term.span("bare"), is_quoted=False)
-        if not (joined := joiner.match(text, term.end())):
+        if is_nested or not (joined := joiner.match(text, term.end())):
             break
         position, is_first = joined.end(), False
-    return resume
+    return resume, end
 
 
 def _is_next_target(text: str, term: re.Match[str]) -> bool:

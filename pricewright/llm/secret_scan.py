@@ -67,7 +67,9 @@ _PLAIN_WORDS = re.compile(r"[^\W\d]++(?:[.-][^\W\d]++)*+\W*")
 _CERTAIN_WORDS = tuple(word for word, weight in SENSITIVE_WORDS.items() if weight == 1)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PATTERNS = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in SHAPES.items()}
-_TELLTALE = "|".join([*(pattern for pattern, _ in SHAPES.values()), f"(?i:key|{'|'.join(SENSITIVE_WORDS)})"])
+_TELLTALE = "|".join(
+    [*(pattern for pattern, _ in SHAPES.values()), r"://\S*@", f"(?i:key|{'|'.join(SENSITIVE_WORDS)})"]
+)
 _MIN_LITERAL_CHARS = 6
 
 
@@ -105,8 +107,8 @@ def scan(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
     """The secrets of a text, by start and then in the order of ``KINDS``.
 
     Each of the ``SHAPES`` gives its leftmost matches that do not overlap, with a score of 1. To these
-    come the literals that reach a sensitive name, directly or through other names, concatenation or
-    interpolation, unless a shape has the very same span.
+    come the literals that reach a sensitive name, directly or through other names, concatenation,
+    interpolation or the default of a lookup, unless a shape has the very same span.
     """
     shaped = [
         Secret(kind, *match.span(1), 1.0)
@@ -115,7 +117,8 @@ def scan(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
         if len(match[1]) >= least
     ]
     known = {(secret.start, secret.end) for secret in shaped}
-    literals = {each for each in _scored_literals(text, min_score) if (each.start, each.end) not in known}
+    scores = _literal_scores(text).items()
+    literals = [Secret(LITERAL, *span, score) for span, score in scores if score >= min_score and span not in known]
     return sorted([*shaped, *literals], key=lambda secret: (secret.start, KINDS.index(secret.kind), secret))
 
 
@@ -143,16 +146,17 @@ def _plausibility(assignment: Assignment) -> float:
     return min(1.0, 0.4 + bits / 50) * (0.5 if is_prose else 1.0)
 
 
-def _scored_literals(text: str, min_score: float) -> Iterator[Secret]:
-    """Each literal with the best score among the assignments that it flows into. Sources come before their readers."""
+def _literal_scores(text: str) -> dict[tuple[int, int], float]:
+    """Each literal's best score among the assignments that it flows into, if any. Sources come before their readers."""
+    scores: dict[tuple[int, int], float] = {}
     inherited: dict[Assignment, float] = {}
     for assignment in reversed(list(find_assignments(text))):
         sensitivity = name_sensitivity(assignment.name)
         score = max(inherited.get(assignment, 0.0), sensitivity and sensitivity * _plausibility(assignment))
         for source in assignment.sources:
             inherited[source] = max(inherited.get(source, 0.0), score)
-        if score and score >= min_score:
-            yield from (Secret(LITERAL, start, end, score) for start, end in assignment.literals)
+        scores |= {span: score for span in assignment.literals if score > scores.get(span, 0.0)}
+    return scores
 
 
 def _scan_all(texts: pa.Array, min_score: float) -> Iterator[tuple[str | None, list[Secret]]]:

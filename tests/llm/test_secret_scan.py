@@ -66,6 +66,21 @@ def test_shapes_match_plain_python_and_stay_among_the_spans(spark, corpus):
         'connect(host="db", pwd="{}")',
         'url = "Server=db;Pwd={};Pooling=true"',
         "link = https://example.com/a?x=1&auth={}&y=2",
+        "link=postgres://jo:{}@db.example.com/shop",
+        '- name: DB_PASS\n  value: "{}"',
+        '{{"Name":"DB_PASS","Value":"{}"}}',
+        "config: |\n  private_key: |-\n    {}\n  other: 1",
+        'char pwd[32] = "{}";',
+        'var pwd string = "{}"',
+        "DB_PASS ?= {}",
+        'String pwd =\n    "{}";',
+        'pwd = os.environ.get("DB", "{}")',
+        'auth = os.getenv("DB_PASS", default="{}")',
+        'auth = os.getenv("DB_PASS", "{}")',
+        'pwd = os.getenv("DB") or "{}"',
+        'const pwd = process.env.DB ?? "{}";',
+        'DB_PASS="${{DB:-{}}}"',
+        "pwd: ${{shop.db:{}}}",
     ],
 )
 def test_a_literal_is_found_by_the_name_it_is_given(notation):
@@ -82,8 +97,10 @@ def test_a_literal_is_found_by_the_name_it_is_given(notation):
         ('PART=k9!Zq#4\nDB_PASS="${PART}wLm"\nAUTH=$PART', ["k9!Zq#4", "wLm"]),
         ('a = "x7$Pq!2mNv"\na = "k9!Zq#4wLm"\ndb_pass = a\na = "later!3Xy"', ["k9!Zq#4wLm"]),
         ("passphrase: aGVsbG8gd29ybGQ=\n", ["aGVsbG8gd29ybGQ="]),
+        ('db_pass = "k9!Z"\ndb_pass += "q#4wLm"', ["k9!Z", "q#4wLm"]),
+        ("a: >\n  k9!Zq\n  #4wLm\ndb_pass: $a", ["k9!Zq\n  #4wLm"]),
     ],
-    ids=["aliases", "concatenation", "adjacent", "format", "shell", "reassignment", "padding"],
+    ids=["aliases", "concatenation", "adjacent", "format", "shell", "reassignment", "padding", "appending", "block"],
 )
 def test_constants_are_followed_to_a_sensitive_name(source, expected):
     assert literals(source) == expected
@@ -105,6 +122,11 @@ def test_constants_are_followed_to_a_sensitive_name(source, expected):
         'pwd = ""',
         'pwd = "Please enter your word"',
         "They told a pass: mountains everywhere.",
+        'auth:\n  "provider-2b7X": 1',
+        'pwd = os.getenv("DB", None)',
+        'pwd = decrypt("vault", "aes-256-gcm/v2")',
+        "DB_PASS=${DB:?must-be-set-1st!}",
+        "postgres://jo:${DB}@db.example.com and https://example.com:8080/@jo",
     ],
 )
 def test_other_literals_are_left_alone(source):
@@ -112,7 +134,12 @@ def test_other_literals_are_left_alone(source):
 
 
 @pytest.mark.parametrize(
-    "piece", ["a=", 'a="', "a", "a.", "<a>", "pwd = pwd + pwd + 'k9!Z'\n", '("a",', "--a", '"a=" + ', "a: ", " "]
+    "piece",
+    [
+        *("a=", 'a="', "a", "a.", "<a>", "pwd = pwd + pwd + 'k9!Z'\n", '("a",', "--a", '"a=" + ', "a: ", " "),
+        *("a=b +", "a=$b+", "--a +", '"+b=c +" + '),
+        *(" a: |\n", "a=${a:", "://a:", "name=a,", 'a=get("a",', "a=\n", "pwd += 'k9!Z'\n", "a[1"),
+    ],
 )
 def test_hostile_repetition_takes_linear_time(piece):
     start = time.process_time()
@@ -125,6 +152,11 @@ def test_a_secret_is_found_after_a_long_text_in_the_same_batch(spark):
     assert rows_of(find_secrets(docs).select("secrets.start")) == [([],), ([7],)]
 
 
+def test_a_password_in_a_url_needs_no_sensitive_word_beside_it(spark):
+    docs = documents(spark, [f"See ftp://jo:{SECRET}@example.com."])
+    assert rows_of(redact_secrets(docs)) == [(0, "See ftp://jo:[REDACTED]@example.com.")]
+
+
 def test_overlapping_secrets_are_redacted_as_one(spark):
     docs = documents(spark, [f"token = 'abcdef!{'0f' * 12}' and pwd = '{SECRET}'.", "nothing", None])
     expected = ["token = '[REDACTED]' and pwd = '[REDACTED]'.", "nothing", None]
