@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import functools
+import ipaddress
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Sequence
@@ -32,6 +33,7 @@ IBAN_COUNTRIES = {
 }
 
 MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [name[:3] for name in MONTHS]
 
 # The dates that are taken for personal ones, as day numbers.
 DAYS = range(datetime.date(1900, 1, 1).toordinal(), datetime.date(2100, 1, 1).toordinal())
@@ -42,6 +44,13 @@ _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), ra
 # The values of an IPv4 octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
+# The first groups of public IPv6 addresses, and the values of a later group by its number of significant digits.
+_PUBLIC_GROUPS = range(0x2000, 0x4000)
+_GROUPS = {digits: range(16**digits // 16, 16**digits) for digits in range(5)}
+
+# The English endings of those days of a month that do not take "th".
+_ORDINALS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+
 
 @dataclass(frozen=True)
 class Format:
@@ -105,6 +114,19 @@ def _ipv4(match: re.Match[str], permute: Permute) -> str | None:
     return ".".join(map(str, permute(f"ipv4 {[len(octet) for octet in written]}", alphabets, octets)))
 
 
+def _ipv6(match: re.Match[str], permute: Permute) -> str | None:
+    """Groups that are zero stay so and do not enter the pseudonym, so an address is linked however it is shortened."""
+    try:
+        groups = [group.lstrip("0") for group in ipaddress.IPv6Address(match[0]).exploded.split(":")]
+    except ValueError:
+        return None
+    alphabets = [_PUBLIC_GROUPS, *(_GROUPS[len(group)] for group in groups[1:])]
+    values = permute(f"ipv6 {[len(group) for group in groups]}", alphabets, [int(group or "0", 16) for group in groups])
+    supply = (f"{value:x}" for value in values if value)
+    written = ":".join(next(supply).zfill(len(group)) if group.strip("0") else group for group in match[0].split(":"))
+    return written.upper() if match[0].isupper() else written
+
+
 def _phone(match: re.Match[str], permute: Permute) -> str:
     """The country prefix stays and does not enter the pseudonym, so a number is linked with or without it."""
     return match["country"] + _written_like(match["number"], _permuted(_symbols(match["number"]), "phone", permute))
@@ -112,18 +134,33 @@ def _phone(match: re.Match[str], permute: Permute) -> str:
 
 def _date(match: re.Match[str], permute: Permute, lowest_day: int = 1) -> str | None:
     """A date has one pseudonym in all its spellings, unless the spelling is only clear from ``lowest_day`` on."""
-    month, day = match["month"], match["day"]
-    names = MONTHS if month in MONTHS else [name[:3] for name in MONTHS]
+    month, day = match["month"].title(), match["day"]
+    number = int(month) if month.isdigit() else _SHORT_MONTHS.index(month[:3]) + 1
     try:
-        date = datetime.date(int(match["year"]), int(month) if month.isdigit() else names.index(month) + 1, int(day))
+        date = datetime.date(int(match["year"]), number, int(day))
     except ValueError:
         return None
     if date.toordinal() not in DAYS or date.day < lowest_day:
         return None
     while (date := datetime.date.fromordinal(*permute("date", [DAYS], [date.toordinal()]))).day < lowest_day:
         pass
-    new_month = str(date.month).zfill(len(month)) if month.isdigit() else names[date.month - 1]
-    return _with_groups(match, year=str(date.year), month=new_month, day=str(date.day).zfill(len(day)))
+    return _spelled_like(match, date)
+
+
+def _spelled_like(match: re.Match[str], date: datetime.date) -> str:
+    """A date with the order, padding, kind of month name, ordinal ending and letter case of a matched one."""
+    month = match["month"].title()
+    is_short = month not in MONTHS or (month == "May" and match.string[match.end("month")] in "./-")
+    name = (_SHORT_MONTHS if is_short else MONTHS)[date.month - 1]
+    parts = {
+        "year": str(date.year),
+        "month": str(date.month).zfill(len(month)) if month.isdigit() else name,
+        "day": str(date.day).zfill(len(match["day"])),
+    }
+    if match.groupdict().get("ordinal"):
+        parts |= {"day": str(date.day), "ordinal": _ORDINALS.get(date.day, "th")}
+    written = _with_groups(match, **parts)
+    return written.upper() if match["month"].isupper() else written
 
 
 def _with_groups(match: re.Match[str], **contents: str) -> str:
@@ -174,12 +211,16 @@ _AMERICAN_PHONE = r"(?P<country>(?:\+?1[ .-]?)?)(?P<number>(?:\(\d{3}\) ?|\d{3}[
 _INTERNATIONAL_PHONE = r"(?P<country>\+(?:[17]|\d\d))(?P<number>(?:[ .()-]{0,2}\d){7,13})"
 _CARD = r"(?<!\+)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5})"
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_MONTH_NAME = f"(?=[A-S])(?P<month>{'|'.join(f'{name}|{name[:3]}' for name in MONTHS)})"
+_MONTH_SPELLINGS = "|".join([*MONTHS, "Sept", *_SHORT_MONTHS])
+_MONTH_NAME = f"(?=[A-S])(?P<month>{_MONTH_SPELLINGS}|{_MONTH_SPELLINGS.upper()})"
+_NTH_DAY = f"{_DAY}(?P<ordinal>(?i:st|nd|rd|th))?"
+_IPV6 = r"[23][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}"
 
 # Where two valid matches overlap, the earlier format wins.
 FORMATS = (
     Format("email", re.compile(_EMAIL), _email),
     Format("iban", _alone(f"(?=[A-Z][A-Z][0-9])(?:{_IBAN})"), _iban),
+    Format("ipv6", _alone(_IPV6), _ipv6),
     Format("phone", _alone(_AMERICAN_PHONE), _phone),
     Format("card", _alone(_CARD), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
@@ -188,8 +229,9 @@ FORMATS = (
     Format("date", _alone(rf"{_DAY}([-.]){_MONTH}\2{_YEAR}"), _date),
     Format("date", _alone(f"{_MONTH}/{_DAY}/{_YEAR}"), _date),
     Format("date", _alone(f"{_DAY}/{_MONTH}/{_YEAR}"), functools.partial(_date, lowest_day=13)),
-    Format("date", _alone(f"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
-    Format("date", _alone(f"{_MONTH_NAME} {_DAY},? {_YEAR}"), _date),
+    Format("date", _alone(rf"{_DAY}([-/]){_MONTH_NAME}\2{_YEAR}"), _date),
+    Format("date", _alone(rf"{_NTH_DAY} (?:of |OF )?{_MONTH_NAME}\.?,? {_YEAR}"), _date),
+    Format("date", _alone(rf"{_MONTH_NAME}\.? {_NTH_DAY},? {_YEAR}"), _date),
     Format("phone", _alone(_INTERNATIONAL_PHONE), _phone),
 )
 
@@ -202,6 +244,7 @@ TELLTALE = "|".join(
         r"[A-Z]{2}\d\d",
         r"(?:\d[ .()/-]{0,2}){6}",
         r"\d(?:\.\d+){3}",
-        *(rf"{name[:3]}[a-z]* (?:\d+,? )?\d{{4}}" for name in MONTHS),
+        r"[23][0-9A-Fa-f]{3}:",
+        rf"(?:{_MONTH_SPELLINGS}|{_MONTH_SPELLINGS.upper()})[ .,/-]+(?:\d\w*,? )?\d{{4}}",
     ]
 )

@@ -21,9 +21,9 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
     """Replace the valid identifiers in each whole ``text``, and add or replace ``pseudonyms``: the kind of each.
 
     The kinds are e-mail addresses, IBANs, phone numbers, card numbers, US social security numbers,
-    IPv4 addresses and dates from 1900 to 2099. A pseudonym keeps the separators and passes the same
-    checks as its value, from which it always differs. It depends on the key and the value alone, so
-    no table of values is gathered. Numbers that fail their checksum or range are left alone.
+    IPv4 and public IPv6 addresses, and dates from 1900 to 2099. A pseudonym keeps the separators and
+    passes the same checks as its value, from which it always differs. It depends on the key and the
+    value alone, so no table of values is gathered. Numbers that fail their checksum or range are left alone.
 
     Texts without identifiers stay as they are, null and empty ones too. Rows are handled one by one,
     so repeated rows and null ids do not matter, and an empty table gives an empty one.
@@ -32,7 +32,7 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) -> DataFrame:
-    """Undo ``pseudonymize`` with its key. A date comes back with its value, but perhaps not its exact spelling."""
+    """Undo ``pseudonymize`` with its key. A date or IPv6 address gets its value back, but perhaps not its spelling."""
     return _rewritten(docs, Rewriter(key, kinds, -1))
 
 

@@ -1,6 +1,7 @@
 """Keyed permutations and pseudonyms. All keys, people, numbers and addresses are made up for the tests."""
 
 import datetime
+import ipaddress
 import re
 
 import pytest
@@ -82,6 +83,8 @@ def test_a_pseudonym_has_the_format_of_its_value_and_can_be_undone(value):
         "2001-02-29, 1815-06-18, 13/13/2000",
         "3.4111111111111111 and ab4111111111111111cd",
         "@handle, a@b and +12 345",
+        "2024:10:15, 2001::db8::1 and fe80::1:2",
+        "31st of April 1990, 30-FEB-2001 and they may 1 1990",
     ],
 )
 def test_what_does_not_validate_is_left_alone(text):
@@ -101,16 +104,37 @@ def test_spellings_of_one_value_stay_linked():
     assert len({digits(pseudonym(phone))[-10:] for phone in ("+14155550142", "(415) 555-0142", "1-415-555-0142")}) == 1
     assert pseudonym("JO@EXAMPLE.COM").lower() == pseudonym("jo@example.com")
     day, layouts = datetime.datetime(1984, 11, 23), ["%Y-%m-%dT00:00", "%d.%m.%Y", "%m/%d/%Y", "%d %B %Y", "%b %d, %Y"]
+    layouts += ["%d-%b-%Y", "[%d/%b/%Y:00:00:00]", "%b. %d, %Y"]
     [other] = {datetime.datetime.strptime(pseudonym(day.strftime(layout)), layout) for layout in layouts}
     assert other != day
 
 
+def test_a_date_keeps_its_capitals_and_gets_the_ending_of_its_new_day():
+    def spellings(day):
+        ending = "th" if day.day // 10 == 1 else {1: "st", 2: "nd", 3: "rd"}.get(day.day % 10, "th")
+        return f"the {day.day}{ending} of {day:%B %Y}; " + f"{day:%B} {day.day}{ending}, {day:%Y; %d-%b-%Y}".upper()
+
+    for number in range(366):
+        day = datetime.date(1984, 1, 1) + datetime.timedelta(number)
+        assert pseudonym(spellings(day)) == spellings(datetime.date.fromisoformat(pseudonym(day.isoformat())))
+
+
+@pytest.mark.parametrize("value", ["2001:db8::1", "2001:db8:0:a:1b:2c3:4d5e:6", "3fff::20:1"])
+def test_an_ipv6_address_is_linked_across_its_spellings_and_can_be_undone(value):
+    spellings = [value, value.upper(), ipaddress.IPv6Address(value).exploded]
+    [other] = {ipaddress.IPv6Address(pseudonym(spelling)) for spelling in spellings}
+    assert other != ipaddress.IPv6Address(value)
+    assert [len(pseudonym(spelling)) for spelling in spellings] == list(map(len, spellings))
+    assert BACKWARD.rewrite(pseudonym(f"[{value}]:443")) == (f"[{value}]:443", ["ipv6"])
+
+
 def test_identifiers_in_a_row_are_told_apart():
     assert pseudonym(" ".join(IDENTIFIERS)) == " ".join(map(pseudonym, IDENTIFIERS))
 
 
 def test_the_quick_look_at_lines_lets_every_format_through(spark):
     values = [*IDENTIFIERS, "1.2.3.4", "1/2/1990", "1990-1-2", "5 May 1990", "August 15, 1990", "+33 (1) 2.3-4 5 6 7"]
+    values += ["3fff::a:b", "1-MAY-1990", "Sept. 3rd, 1990", "2nd of June, 1990"]
     rewritten = [text for (text,) in rows_of(pseudonymize(documents(spark, values), KEY).select("text"))]
     assert rewritten == list(map(pseudonym, values)) and not set(rewritten) & set(values)
 
