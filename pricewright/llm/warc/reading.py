@@ -75,8 +75,7 @@ def _read_pages(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns
         if kind == "revisit" and None in payload_place:
             return *described, None, None
         payload = (original_at(*payload_place) if kind == "revisit" else record).payload
-        digest, stated = payload_digest(payload), record.fields.get("WARC-Payload-Digest", "")
-        if stated.startswith("sha1:") and stated != f"sha1:{digest}":
+        if record.contradicts(digest := payload_digest(payload)):
             raise InvalidInput(f"the payload of the record at {offset} in {file} does not match its digest")
         return *described, digest, payload
 

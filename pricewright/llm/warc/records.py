@@ -18,6 +18,17 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 PAGE_ID_FIELD = "WARC-Page-ID"
 REFERS_TO_PAGE_ID_FIELD = "WARC-Refers-To-Page-ID"
 
+# The fields that readers ask for. The standard lets a writer spell their names in any letter case.
+_READ_FIELDS = (
+    "Content-Length",
+    "WARC-Type",
+    "WARC-Record-ID",
+    "WARC-Target-URI",
+    "WARC-Payload-Digest",
+    "WARC-Refers-To",
+)
+_USUAL_SPELLING = {name.lower(): name for name in _READ_FIELDS}
+
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 4
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -38,6 +49,11 @@ class Record:
     def number(self, field: str) -> int | None:
         return int(self.fields[field]) if field in self.fields else None
 
+    def contradicts(self, digest: str) -> bool:
+        """Whether the record states a SHA-1, in base 32 or in hexadecimal, that is not this ``payload_digest``."""
+        algorithm, _, stated = self.fields.get("WARC-Payload-Digest", "").upper().partition(":")
+        return algorithm == "SHA1" and stated != digest and stated != base64.b32decode(digest).hex().upper()
+
     def to_member(self) -> bytes:
         fields = {**self.fields, "Content-Length": len(self.block)}
         lines = [VERSION, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
@@ -46,8 +62,9 @@ class Record:
     @classmethod
     def parse(cls, content: bytes) -> Record:
         head, _, rest = content.partition(_BLANK_LINE)
-        version, *lines = head.decode().split("\r\n")
-        fields = {name: value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+        version, *lines = head.decode(errors="replace").split("\r\n")
+        named = (line.partition(":") for line in lines)
+        fields = {_USUAL_SPELLING.get(name.lower(), name): value.strip(" \t") for name, _, value in named}
         if not version.startswith("WARC/") or fields.get("Content-Length") != str(len(rest) - len(_BLANK_LINE)):
             raise InvalidInput("a gzip member does not hold one whole WARC record")
         return cls(fields, rest[: -len(_BLANK_LINE)])

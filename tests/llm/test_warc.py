@@ -15,6 +15,7 @@ from pricewright import InvalidInput
 from pricewright.llm.queries import archived_pages
 from pricewright.llm.warc.captures import index_archive
 from pricewright.llm.warc.reading import Archive
+from pricewright.llm.warc.records import Record, payload_digest
 from pricewright.llm.warc.urls import url_key
 from pricewright.llm.warc.writing import write_archive
 from pricewright.support.frames import small_frame
@@ -118,6 +119,14 @@ def test_existing_files_can_be_indexed(spark, folder, tmp_path):
         index_archive(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("stated", [hashlib.sha1(b"page").hexdigest(), payload_digest(b"page").lower()])
+def test_other_writers_may_spell_fields_and_digests_their_own_way(stated):
+    head = f"WARC/1.0\r\nwarc-target-uri: caf\xe9\r\nWarc-Payload-Digest: sha1:{stated}\r\ncontent-length: 8\r\n\r\n"
+    record = Record.parse(head.encode("latin-1") + b"\r\n\r\npage\r\n\r\n")
+    assert (record.fields["WARC-Target-URI"], record.payload) == ("caf�", b"page")
+    assert not record.contradicts(payload_digest(b"page")) and record.contradicts(payload_digest(b"other"))
+
+
 def test_no_pages_give_an_empty_archive_and_a_used_folder_is_refused(spark, tmp_path):
     pages = small_frame(spark, [], PAGE_COLUMNS)
     archive = write_archive(pages, str(tmp_path))
