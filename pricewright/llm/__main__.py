@@ -1,4 +1,4 @@
-"""Run one text operator on a Parquet table of documents, and write its result as a new table."""
+"""Run one text operator on a Parquet table, and write its result as a new table or a web archive."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricewright.errors import PricewrightError
 from pricewright.llm import queries
+from pricewright.llm.chat import ChatTemplate, format_chats
 from pricewright.llm.decontamination import cut_contaminated_spans, drop_contaminated
 from pricewright.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from pricewright.llm.pseudonyms import pseudonymize
@@ -20,9 +21,19 @@ from pricewright.llm.simhash import drop_near_duplicates
 from pricewright.llm.substrings import remove_repeated_passages
 from pricewright.llm.support.columns import beside_document, documents_with_text
 from pricewright.llm.toxicity import drop_toxic, train_toxicity_model
+from pricewright.llm.warc.reading import Archive
+from pricewright.llm.warc.writing import write_archive
 from pricewright.session import build_session
 from pricewright.sources.tables import read_table, write_table
 
+# The options that name a command's input table, and the columns that it needs.
+_INPUTS = {
+    "documents": "doc_id and text",
+    "pages": "page_id, url and html",
+    "turns": "conv_id, turn, role and text",
+    "urls": "url",
+}
+
 
 def _clean(docs: DataFrame, _: Namespace) -> DataFrame:
     return documents_with_text(clean_lines(beside_document(docs)).where("kept"), F.col("clean_text"))
@@ -45,6 +56,15 @@ def _drop_toxic(docs: DataFrame, args: Namespace) -> DataFrame:
     return drop_toxic(docs, train_toxicity_model(docs, read_table(docs.sparkSession, args.labels)), args.threshold)
 
 
+def _fetch(urls: DataFrame, args: Namespace) -> DataFrame:
+    archive = Archive(urls.sparkSession, args.archive)
+    return archive.read(archive.captures_of_urls(urls))
+
+
+def _format_chats(turns: DataFrame, args: Namespace) -> DataFrame:
+    return format_chats(turns, ChatTemplate(train_on_end=args.train_on_end))
+
+
 def _pack(docs: DataFrame, args: Namespace) -> DataFrame:
     pieces = cut_into_pieces(docs, args.tokenizer, args.end_id, args.capacity)
     return assemble_sequences(pack_pieces(pieces, args.capacity))
@@ -55,15 +75,17 @@ def _pseudonymize(docs: DataFrame, _: Namespace) -> DataFrame:
 
 
 def build_parser() -> ArgumentParser:
-    """A parser whose result holds, as ``operator``, a function of the documents and of that result."""
+    """A parser whose result holds an ``operator`` of the input and of that result, and how to ``write`` its rows."""
     parser = ArgumentParser(prog="pricewright.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, summary: str, operator: Callable[[DataFrame, Namespace], DataFrame]) -> ArgumentParser:
+    def add(
+        name: str, summary: str, operator: Callable[[DataFrame, Namespace], DataFrame], reads: str = "documents"
+    ) -> ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
-        options.add_argument("--documents", required=True, help="a Parquet table with doc_id and text")
+        options.add_argument(f"--{reads}", dest="table", required=True, help=f"a Parquet table with {_INPUTS[reads]}")
         options.add_argument("--output", required=True, help="the folder to write to")
-        options.set_defaults(operator=operator)
+        options.set_defaults(operator=operator, write=write_table)
         return options
 
     add("clean", "remove lines that are not prose, and documents that lose too much", _clean)
@@ -89,6 +111,15 @@ def build_parser() -> ArgumentParser:
     pack.add_argument("--tokenizer", required=True, help="a JSON file of the tokenizers library")
     pack.add_argument("--end-id", type=int, required=True, help="the token that ends a document")
     pack.add_argument("--capacity", type=int, default=queries.SEQUENCE_TOKENS, help="the tokens of a sequence")
+
+    chats = add("format-chats", "render conversations with a template and a loss mask", _format_chats, "turns")
+    chats.add_argument("--train-on-end", action="store_true", help="put the end of a trained turn under the mask")
+
+    archive = add("archive", "write pages into an indexed web archive", lambda pages, _: pages, "pages")
+    archive.set_defaults(write=write_archive)
+
+    fetch = add("fetch", "read the pages of some URLs from a web archive", _fetch, "urls")
+    fetch.add_argument("--archive", required=True, help="the folder of the archive")
     return parser
 
 
@@ -96,7 +127,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
     args = build_parser().parse_args(argv)
     try:
-        write_table(args.operator(read_table(build_session(), args.documents), args), args.output)
+        args.write(args.operator(read_table(build_session(), args.table), args), args.output)
     except PricewrightError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

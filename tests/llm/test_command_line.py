@@ -6,6 +6,8 @@ from pricewright.llm.__main__ import main
 from pricewright.llm.queries import PSEUDONYM_KEY_SETTING, TOKENIZER_FILE
 from pricewright.session import session_settings
 from pricewright.sources.tables import read_table
+from pricewright.support.frames import small_frame
+from tests.helpers import rows_of
 from tests.llm.corpora import BENCHMARK, documents, prose
 
 
@@ -30,6 +32,25 @@ def test_commands_can_be_chained(spark, odd_corpus, tmp_path):
     assert sorted(read_table(spark, f"{tmp_path}/8").first().doc_ids) == [0, 3]
 
 
+def test_an_archived_page_is_fetched_by_its_url(spark, tmp_path):
+    rows = [(1, "https://example.com/a", "<p>a</p>"), (2, "https://example.com/b", "<p>a</p>")]
+    small_frame(spark, rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages")
+    small_frame(spark, [("example.com/a",)], "url string").write.parquet(f"{tmp_path}/urls")
+    assert main(f"archive --pages {tmp_path}/pages --output {tmp_path}/archive".split()) == 0
+    assert main(f"fetch --urls {tmp_path}/urls --archive {tmp_path}/archive --output {tmp_path}/found".split()) == 0
+    found = read_table(spark, f"{tmp_path}/found")
+    assert rows_of(found.select("page_id", "refers_to", "payload")) == [(1, 2, b"<p>a</p>")]
+
+
+def test_chats_are_formatted_with_their_loss_mask(spark, tmp_path):
+    # The turns are made up for the test.
+    rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")]
+    small_frame(spark, rows, "conv_id long, turn long, role string, text string").write.parquet(f"{tmp_path}/turns")
+    assert main(f"format-chats --train-on-end --turns {tmp_path}/turns --output {tmp_path}/chats".split()) == 0
+    [chat] = read_table(spark, f"{tmp_path}/chats").collect()
+    assert [chat.text[start:end] for start, end in chat.loss_spans] == ["Hello<|im_end|>"]
+
+
 def test_pseudonyms_are_refused_without_a_key(spark, odd_corpus, tmp_path, capsys):
     assert main(f"pseudonymize --documents {odd_corpus}/documents.parquet --output {tmp_path}".split()) == 1
     assert "need a key" in capsys.readouterr().err
