@@ -108,7 +108,10 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: counts and a digest of the secrets found by shape, and all spans as ``kind:start:end``."""
+    """Per document: counts and a digest of the secrets found by shape, and all spans as ``kind:start:end``.
+
+    The span of a shape is its whole match, so that of an assignment takes in the name.
+    """
     found = F.col("secrets")
     by_shape = F.filter(found, lambda secret: secret["kind"] != secret_scan.LITERAL)
     return secret_scan.find_secrets(_documents(spark, folder)).select(
@@ -159,4 +162,11 @@ def _count_of(kinds: Column, kind: str) -> Column:
 
 
 def _listed(secrets: Column) -> Column:
-    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    """The whole matches, by start and then by kind."""
+
+    def sortable(secret: Column) -> Column:
+        kind, start, end = secret["kind"], secret["match_start"], secret["end"]
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), kind)
+        return F.struct(start, rank, end, F.concat_ws(":", kind, start, end).alias("span"))
+
+    return F.array_join(F.sort_array(F.transform(secrets, sortable))["span"], ",")

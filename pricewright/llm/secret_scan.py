@@ -74,21 +74,25 @@ _MIN_LITERAL_CHARS = 6
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive."""
+    """A span in code points, end exclusive.
+
+    ``match_start`` is where the whole match begins: at the name for ``assign``, and at ``start`` for other kinds.
+    """
 
     kind: str
     start: int
     end: int
     score: float
+    match_start: int
 
 
 def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Add or replace ``secrets``: the (kind, start, end, score) that ``scan`` finds in each whole text.
+    """Add or replace ``secrets``: the (kind, start, end, score, match_start) that ``scan`` finds in each whole text.
 
     A null or empty text has none. Rows are scanned one by one, so repeated rows and null ids do not
     matter, and an empty table gives an empty one.
     """
-    schema = "secrets array<struct<kind string, start long, end long, score double>>"
+    schema = "secrets array<struct<kind string, start long, end long, score double, match_start long>>"
     return annotate(docs, lambda texts: [[found for _, found in _scan_all(texts, min_score)]], schema, whole_text())
 
 
@@ -111,14 +115,16 @@ def scan(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
     interpolation or the default of a lookup, unless a shape has the very same span.
     """
     shaped = [
-        Secret(kind, *match.span(1), 1.0)
+        Secret(kind, *match.span(1), 1.0, match.start())
         for kind, (pattern, least) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
     ]
     known = {(secret.start, secret.end) for secret in shaped}
     scores = _literal_scores(text).items()
-    literals = [Secret(LITERAL, *span, score) for span, score in scores if score >= min_score and span not in known]
+    literals = [
+        Secret(LITERAL, *span, score, span[0]) for span, score in scores if score >= min_score and span not in known
+    ]
     return sorted([*shaped, *literals], key=lambda secret: (secret.start, KINDS.index(secret.kind), secret))
 
 

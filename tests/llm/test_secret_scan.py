@@ -21,7 +21,7 @@ SECRET = "k9!Zq#4wLm"
 
 def plain_report(text):
     found = sorted(
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, least) in enumerate(PLAIN_SHAPES)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -42,6 +42,15 @@ def test_shapes_match_plain_python_and_stay_among_the_spans(spark, corpus):
         assert hashlib.sha256(by_shape.encode()).hexdigest() == digest
 
 
+def test_an_assignment_is_reported_from_its_name_on_but_only_its_value_is_redacted(spark, tmp_path):
+    docs = documents(spark, [f"😀 Token = '{'0f' * 12}' pwd = '{SECRET}'"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    by_shape = "assign:2:35,hex:11:35"
+    expected = (0, 1, 0, 1, hashlib.sha256(by_shape.encode()).hexdigest(), f"{by_shape},literal:44:54", 1)
+    assert rows_of(secret_spans(spark, str(tmp_path))) == [expected]
+    assert rows_of(redact_secrets(docs)) == [(0, "😀 Token = '[REDACTED]' pwd = '[REDACTED]'")]
+
+
 @pytest.mark.parametrize(
     "notation",
     [
