@@ -48,11 +48,19 @@ def constant_array(values: Sequence, element_type: str) -> Column:
 
 
 def count_at_most(ordered: Sequence[float], element_type: str, value: Column) -> Column:
-    """How many of some sorted constants do not exceed a row's value, by binary search. It is 0 for null."""
+    """How many of some sorted constants do not exceed a row's value, by binary search. It is 0 for null.
+
+    The value travels in the search's state. Spark can mistake a column that is read only inside a lambda for
+    one of the lambda's variables, and then copy a condition on it to the side of a join that lacks the column.
+    """
     constants = constant_array(ordered, element_type)
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(constants, found + step - 1) <= value, found + step).otherwise(found)
+    def state(sought: Column, found: Column) -> Column:
+        return F.struct(sought.alias("sought"), found.alias("found"))
+
+    def advance(search: Column, step: Column) -> Column:
+        sought, found = search["sought"], search["found"]
+        return state(sought, F.when(F.get(constants, found + step - 1) <= sought, found + step).otherwise(found))
 
     steps = [1 << bit for bit in reversed(range(len(ordered).bit_length()))]
-    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+    return F.aggregate(constant_array(steps, "int"), state(value, F.lit(0)), advance, lambda search: search["found"])

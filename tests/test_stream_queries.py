@@ -1,7 +1,10 @@
 """The ready-made streams whose purpose is more than their final rows. All failures are made up for the tests."""
 
+import subprocess
+import sys
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +56,21 @@ def test_scoring_then_learning_prices_all_but_the_first_day_however_the_feed_lie
     assert_same_rows(streams.stream_score_then_learn(spark, changed).collect(), days)
 
 
+def test_scoring_then_learning_can_be_the_first_job_of_an_application(spark, awkward_tables, tmp_path):
+    """Only an application's first columns have ids low enough for Spark to confuse them with a lambda's variables."""
+    script = (
+        "import sys\n"
+        "from pricewright.plans.streams import stream_score_then_learn\n"
+        "from pricewright.session import build_session\n"
+        "stream_score_then_learn(build_session('local[2]'), sys.argv[1]).write.parquet(sys.argv[2])"
+    )
+    output = str(tmp_path / "days")
+    command = [sys.executable, "-c", script, awkward_tables, output]
+    run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert run.returncode == 0, run.stderr
+    assert_same_rows(spark.read.parquet(output), streams.stream_score_then_learn(spark, awkward_tables))
+
+
 def test_the_hourly_monitor_loses_nothing_of_unsorted_files_across_a_restart(spark, sample_tables, tmp_path):
     tables, inbox, output = with_feed(sample_tables, tmp_path), tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
