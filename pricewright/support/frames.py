@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +17,9 @@ from pricewright.functions.columns import as_rows, named
 
 MAX_MERGED_TASKS = 20_000
 
+# Files are split by their compressed size, but a row of 10 bytes there takes some 150 in MLlib's cache for a forest.
+CACHED_ROWS_PER_TASK = 500_000
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow keeps them in the plan, so no Python worker has to start."""
@@ -44,11 +48,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def for_many_passes(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``cached``, but filled at once by all cores. Only an input with few partitions is shuffled for that."""
+    """Like ``cached``, but filled at once by all cores, in partitions that do not grow with the input.
+
+    Only an input with too few or too large partitions is shuffled for that.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     with cached(rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows) as kept:
-        kept.count()
-        yield kept
+        total, largest = kept.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+        if (largest or 0) <= CACHED_ROWS_PER_TASK:
+            yield kept
+            return
+        tasks = cores * math.ceil(total / (cores * CACHED_ROWS_PER_TASK))
+        # Shuffled rows arrive in any order, and a seeded fit repeats itself only on a fixed one.
+        with cached(kept.repartition(tasks).sortWithinPartitions(F.xxhash64(*kept.columns))) as spread:
+            spread.count()
+            kept.unpersist()
+            yield spread
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:

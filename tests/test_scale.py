@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricewright import InvalidInput
 from pricewright.plans import fitting, ingestion, preparation, scoring
 from pricewright.support.folders import SHARED_FOLDER_SETTING, OwnFolder, Scratch, materialize, work_folder
-from pricewright.support.frames import collect_bounded, small_frame
+from pricewright.support.frames import collect_bounded, for_many_passes, small_frame
 from pricewright.support.joins import broadcast_if_small, join_lookup
 from tests.helpers import assert_same_rows, plan
 
@@ -101,6 +101,17 @@ def test_a_job_with_many_passes_leaves_nothing_cached(spark, awkward_tables, que
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_rows_for_many_passes_are_all_kept_in_partitions_of_bounded_size(spark):
+    cores, count = spark.sparkContext.defaultParallelism, 1_200_000
+    lopsided = spark.range(0, 100, numPartitions=cores).union(spark.range(100, count, numPartitions=1))
+    spark.catalog.clearCache()
+    with for_many_passes(lopsided) as kept:
+        assert max(size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()) <= 500_000
+        assert kept.selectExpr("count(*)", "count(DISTINCT id)").first() == (count, count)
+        assert kept.storageLevel.useMemory and not lopsided.storageLevel.useMemory
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 @pytest.mark.parametrize("fails", [False, True])
 def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark, shared_folder, fails):
     (shared_folder / "theirs.parquet").touch()
