near_duplicates: make SimHash's Golay keys after the shuffle

Symptom: Five times the documents (0.10 to 0.51 GB) shuffled 6.5 times the bytes, 47 to 305 MB, a growth power of 1.16.
Evidence: Each fingerprint was shuffled once for each of its 85 Golay keys, 20.1 million rows and 297 of the 305 MB; the rows grow in proportion, but their repeated fingerprints compress less as they spread over more partitions.
Fix: Shuffle a fingerprint once for each of its three exact parts and make the same keys and buckets in the task that receives it; parts are counted first, and those with over 4,096 fingerprints are still shuffled by key, so a cloud of near copies stays spread out.
Effect: at 0.6 GB of input CPU 429 -> 434 s, shuffle 0.50 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.64 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 201 -> 42 MB; at 6 GB of input CPU 1917 -> 1495 s, shuffle 4.87 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.35 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 235 -> 101 MB; with hot keys, at 0.6 GB of input CPU 331 -> 348 s, shuffle 0.39 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 134 -> 42 MB.

@@ -41,19 +41,22 @@ class FuzzyKeys:
     """Keys of which any two fingerprints within ``max_distance`` bits share at least one.
 
     For up to two bits, a fingerprint has some 85 keys of 45 bits or more, and two unrelated ones meet
-    about once in five billion pairs.
+    about once in five billion pairs. The keys fall into a few layouts, and ``exact_masks`` has the bits
+    that each takes as they are: fingerprints that share a key also share that exact part.
     """
 
     def __init__(self, max_distance: int) -> None:
         if not 0 <= max_distance <= 3:
             raise InvalidInput("fingerprints can be linked at 0 to 3 differing bits")
         self._layouts = _LAYOUTS_FOR_THREE if max_distance == 3 else _LAYOUTS_FOR_TWO
+        self.exact_masks = [_exact_mask(layout) for layout in self._layouts]
 
-    def all_keys(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every key of every fingerprint, and beside it the fingerprint."""
+    def all_keys(self, fingerprints: np.ndarray, parts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Every key of every fingerprint, and beside it the fingerprint. Given an exact part of each, only its keys."""
         found = []
         for number, layout in enumerate(self._layouts):
-            keys, owners = np.zeros_like(fingerprints), fingerprints
+            owners = fingerprints if parts is None else fingerprints[(fingerprints & self.exact_masks[number]) == parts]
+            keys = np.zeros_like(owners)
             for (shift, width), tolerance in zip(_SEGMENTS, layout, strict=True):
                 if tolerance == _EXACT:
                     keys = (keys << width) | _bits(owners, shift, width)
@@ -102,6 +105,12 @@ def flips(width: int, most: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in bits) for bits in choices], np.uint64).view(np.int64)
 
 
+def _exact_mask(layout: tuple[int, ...]) -> int:
+    """The bits of a layout's exact segments, as a signed long."""
+    exact = (segment for segment, tolerance in zip(_SEGMENTS, layout, strict=True) if tolerance == _EXACT)
+    return int(np.uint64(sum(((1 << width) - 1) << shift for shift, width in exact)).view(np.int64))
+
+
 def _bits(values: np.ndarray, shift: int, width: int) -> np.ndarray:
     return (values >> shift) & ((1 << width) - 1)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pricewright.errors import InvalidInput
 from pricewright.llm.golay import FuzzyKeys, flips
 from pricewright.llm.support.columns import DOC_ID, TEXT, document_key, whole_text
 from pricewright.llm.support.components import LINKS, connected_components, stars
-from pricewright.llm.support.tasks import Columns, annotate, map_batches
+from pricewright.llm.support.tasks import Columns, annotate, map_batches, spread
 from pricewright.support.folders import Scratch, materialize
 from pricewright.support.joins import join_lookup
 
@@ -26,10 +26,15 @@ HASH_SEED = 42
 # Up to this size, comparing a fingerprint with its whole bucket costs about as much as shuffling it there.
 MAX_BUCKET = 1024
 
+# One task keys all fingerprints of an exact part if they would fill at most so many buckets: some 2 MB of keys.
+_BUCKETS_PER_PART = 4
+
 _SHINGLES_AT_ONCE = 1 << 15
 _FINGERPRINTS_AT_ONCE = 1024
+_KEYS_AT_ONCE = 10_000
 
 type _Pairs = tuple[np.ndarray, np.ndarray]
+type _Verifier = Callable[[Iterable[pa.RecordBatch]], Iterator[Columns]]
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -89,7 +94,7 @@ def link_fingerprints(
     """
     fuzzy = FuzzyKeys(max_distance)
     verify = functools.partial(_verified_links, max_distance, max_bucket, fuzzy.meeting_keys)
-    found = scratch.table(map_batches(_in_buckets(fingerprints, fuzzy.all_keys), verify, LINKS))
+    found = scratch.table(_fuzzy_links(fingerprints, fuzzy, verify, _BUCKETS_PER_PART * max_bucket, scratch))
     crowded = found.where(F.col("high") == F.col("low")).select("high")
     if crowded.isEmpty():
         return found
@@ -130,16 +135,48 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return join_lookup(rows, labels, FINGERPRINT, "copies").select("key", FINGERPRINT, first)
 
 
-def _in_buckets(fingerprints: DataFrame, keys_of: Callable[[np.ndarray], _Pairs]) -> DataFrame:
+def _fuzzy_links(
+    fingerprints: DataFrame, fuzzy: FuzzyKeys, verify: _Verifier, max_part: int, scratch: Scratch
+) -> DataFrame:
+    """What ``verify`` finds in the buckets of the fuzzy keys.
+
+    The members of a bucket share an exact part, so a fingerprint is shuffled once for each of its few
+    parts, and its many keys are made where it arrives. A part of more than ``max_part`` fingerprints
+    would overload one task, so its keys are made first and spread over all tasks.
+    """
+
+    def verify_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for parts, members in _whole_buckets(_in_slices(batches), max_part):
+            keys, owners = fuzzy.all_keys(members, parts)
+            buckets = pa.table({"key": keys, FINGERPRINT: owners}).take(np.argsort(keys))
+            yield from verify(buckets.to_batches(_KEYS_AT_ONCE))
+
+    fingerprint = fingerprints[0]
+    exact_parts = F.array_distinct(F.array(*[fingerprint.bitwiseAND(mask) for mask in fuzzy.exact_masks]))
+    rows = fingerprints.select(fingerprint.alias(FINGERPRINT), F.explode(exact_parts).alias("part"))
+    common_parts = scratch.table(rows.groupBy("part").count().where(F.col("count") > max_part))
+    counted = join_lookup(rows, common_parts, "part", "count")
+    rare = counted.where(F.col("count").isNull()).select("part", FINGERPRINT)
+    common = counted.where(F.col("count").isNotNull()).select(FINGERPRINT, "part")
+    in_rare_parts = map_batches(spread(rare, "part").sortWithinPartitions("part"), verify_parts, LINKS)
+    return in_rare_parts.union(map_batches(_in_buckets(common, fuzzy.all_keys), verify, LINKS))
+
+
+def _in_buckets(fingerprints: DataFrame, keys_of: Callable[..., _Pairs]) -> DataFrame:
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for start in range(0, len(batch), _FINGERPRINTS_AT_ONCE):
-                yield keys_of(batch[0].slice(start, _FINGERPRINTS_AT_ONCE).to_numpy())
+        for batch in _in_slices(batches):
+            yield keys_of(*(column.to_numpy() for column in batch.columns))
 
     keyed = map_batches(fingerprints, with_keys, f"key long, {FINGERPRINT} long")
     return keyed.repartition("key").sortWithinPartitions("key")
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _FINGERPRINTS_AT_ONCE):
+            yield batch.slice(start, _FINGERPRINTS_AT_ONCE)
+
+
 def _flipped(masks: np.ndarray, fingerprints: np.ndarray) -> _Pairs:
     return (fingerprints[:, None] ^ masks).ravel(), np.repeat(fingerprints, len(masks))
 
@@ -148,7 +185,7 @@ def _verified_links(
     max_distance: int,
     max_bucket: int,
     meeting_keys: Callable[[np.ndarray, np.ndarray], np.ndarray] | None,
-    batches: Iterator[pa.RecordBatch],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[Columns]:
     """Links within buckets of up to ``max_bucket`` members. A member of a larger one is linked to itself."""
     for keys, fingerprints in _whole_buckets(batches, max_bucket):
@@ -164,7 +201,7 @@ def _verified_links(
         yield stars(left[counts_here], right[counts_here])
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch], max_bucket: int) -> Iterator[np.ndarray]:
+def _whole_buckets(batches: Iterable[pa.RecordBatch], max_bucket: int) -> Iterator[np.ndarray]:
     """Sorted (keys, fingerprints), recut so that a bucket is whole or else shows more than ``max_bucket`` members."""
     held = np.empty((2, 0), np.int64)
     for batch in batches:
